@@ -1,0 +1,83 @@
+"""Array code for graphs of a checked, small size. Spark deals the graphs out to tasks."""
+
+import sys
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+# Sends this module's functions along with the task, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SOURCES_PER_TASK = 64
+
+Kernel = Callable[[pa.Table], dict[str, np.ndarray | pa.Array]]
+
+
+def per_graph(edges: DataFrame, by: Sequence[str], kernel: Kernel, columns: str) -> DataFrame:
+    """Apply ``kernel`` to the edges of each ``by``. It returns the arrays of ``columns``."""
+    by = list(by)
+
+    def apply(key: tuple[pa.Scalar, ...], graph: pa.Table) -> pa.Table:
+        result = pa.table(kernel(graph))
+        keys = [pa.repeat(value, result.num_rows) for value in key]
+        return pa.table(keys + result.columns, names=by + result.column_names)
+
+    schema = StructType(edges.select(*by).schema.fields + StructType.fromDDL(columns).fields)
+    # The work is large for the bytes, so adaptive execution must not merge the partitions.
+    spread = edges.repartition(edges.sparkSession.sparkContext.defaultParallelism, *by)
+    return spread.groupBy(*by).applyInArrow(apply, schema)
+
+
+def pagerank(graph: pa.Table, damping: float, tolerance: float) -> dict[str, np.ndarray | pa.Array]:
+    """The ``airport`` and ``pagerank`` of every node."""
+    codes, origin, dest = _numbered(graph)
+    weight = graph["weight"].to_numpy()
+    share = damping * weight / np.bincount(origin, weight)[origin]
+    rank, flow = np.ones(len(codes)), np.ones(len(codes))
+    while flow.max() > tolerance:
+        flow = np.bincount(dest, flow[origin] * share, minlength=len(codes))
+        rank += flow
+    return {"airport": codes, "pagerank": rank / rank.sum()}
+
+
+def components(graph: pa.Table) -> dict[str, np.ndarray | pa.Array]:
+    """Every ``airport`` with the smallest code in its ``component``, and the ``component_airports``."""
+    codes, origin, dest = _numbered(graph)
+    label = np.arange(len(codes))
+    while (label[origin] != label[dest]).any():
+        ends = np.stack([label[origin], label[dest]])
+        np.minimum.at(label, ends.max(axis=0), ends.min(axis=0))
+        while (label != label[label]).any():
+            label = label[label]
+    return {"airport": codes, "component": codes.take(label), "component_airports": np.bincount(label)[label]}
+
+
+def distances(graph: pa.Table) -> dict[str, np.ndarray | pa.Array]:
+    """The least total ``weight`` to every other reachable node, from each origin in the graph's ``block``."""
+    codes, origin, dest = _numbered(graph)
+    first = graph["block"][0].as_py() * SOURCES_PER_TASK
+    sources = np.unique(origin)[first : first + SOURCES_PER_TASK]
+    by_dest = np.argsort(dest)
+    origin, weight = origin[by_dest], graph["weight"].to_numpy()[by_dest]
+    reached, starts = np.unique(dest[by_dest], return_index=True)
+
+    is_source = sources[:, None] == np.arange(len(codes))
+    best = np.where(is_source, 0.0, np.inf)
+    while True:
+        offered = np.minimum.reduceat(best[:, origin] + weight, starts, axis=1)
+        if (offered >= best[:, reached]).all():
+            break
+        best[:, reached] = np.minimum(best[:, reached], offered)
+    row, node = np.nonzero(np.isfinite(best) & ~is_source)
+    return {"origin": codes.take(sources[row]), "dest": codes.take(node), "weight": best[row, node]}
+
+
+def _numbered(graph: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The sorted codes, and both ends of each edge as places among them."""
+    ends = np.concatenate([graph["origin"].to_numpy(), graph["dest"].to_numpy()])
+    codes, places = np.unique(ends, return_inverse=True)
+    return pa.array(codes, pa.string()), places[: graph.num_rows], places[graph.num_rows :]

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +19,7 @@ STREAM_SETTINGS = {
     # Merges a hub's events into sessions within each task, before they are shuffled by airport.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_SETTINGS_LOCK = Lock()
 
 
 def catch_up(*tables: AppendedTable | KeyedTable) -> None:
@@ -37,7 +39,7 @@ def keep_current(*tables: AppendedTable | KeyedTable, interval: str = "1 minute"
 
 
 def _start(tables: tuple[AppendedTable | KeyedTable, ...], **trigger: bool | str) -> list[StreamingQuery]:
-    with _stream_settings(tables[0].rows.sparkSession):
+    with _SETTINGS_LOCK, _stream_settings(tables[0].rows.sparkSession):
         return [table.writer().trigger(**trigger).start() for table in tables]
 
 
