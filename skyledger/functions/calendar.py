@@ -2,9 +2,11 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.schemas import PERIOD
+
 # Meteorological seasons. A winter is January, February and December of one calendar year.
 SEASON_MONTHS = {
     "winter": (12, 1, 2),
@@ -38,6 +40,16 @@ def period_at(index: str) -> dict[str, Column]:
     }
 
 
+def periods_present() -> Column:
+    """An aggregate for the sorted (year, month) pairs of a table: twelve a year, however large it is."""
+    return F.sort_array(F.collect_set(F.array(*PERIOD)))
+
+
+def periods_of(rows: DataFrame) -> list[list[int]]:
+    """The (year, month) pairs that have any of the rows, oldest first."""
+    return rows.select(*PERIOD).distinct().select(periods_present()).first()[0]
+
+
 def in_periods(periods: Iterable[Sequence[int]]) -> Column:
     """A condition for the (year, month) pairs, in a form that prunes folders and Parquet row groups."""
     months_by_year: dict[int, set[int]] = {}

@@ -74,4 +74,4 @@ def record(line: Column, columns: Columns, null_text: str = "") -> Column:
 
 def _raw_fields(line: Column) -> Column:
     found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
-    return F.when(line.rlike(_VISIBLE_CHARACTER), found).otherwise(F.array())
+    return F.when(~line.rlike(_VISIBLE_CHARACTER), F.array()).otherwise(found)

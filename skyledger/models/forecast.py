@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.execution import materialize_measuring
-from skyledger.functions.calendar import month_index
-from skyledger.models.holdout import periods_present, split_periods
+from skyledger.functions.calendar import month_index, periods_present
+from skyledger.models.holdout import split_periods
 from skyledger.operators.measures import summarize
 from skyledger.schemas import PERIOD
 

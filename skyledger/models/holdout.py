@@ -1,15 +1,8 @@
 """Separates the months to learn from and the months to predict."""
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import in_periods
-from skyledger.schemas import PERIOD
-
-
-def periods_present() -> Column:
-    """An aggregate for the (year, month) pairs of a table."""
-    return F.collect_set(F.array(*PERIOD))
 
 
 def split_periods(periods: list[list[int]], held_out: int) -> tuple[Column, Column]:

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.execution import materialize_measuring
-from skyledger.models.holdout import periods_present, split_periods
+from skyledger.functions.calendar import periods_present
+from skyledger.models.holdout import split_periods
 from skyledger.operators.measures import DELAY_THRESHOLD_MINUTES
 
 SCORED_MONTHS = 6

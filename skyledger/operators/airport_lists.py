@@ -1,19 +1,24 @@
 """Examines downloaded airport lists before any of them is adopted."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.execution import materialize
 from skyledger.functions.rules import meets_all
 from skyledger.operators.enrichment import DETAILS, airport_lookup
-from skyledger.operators.keys import repeated_keys
+from skyledger.operators.keys import repeated_keys, with_previous
 from skyledger.operators.validation import accept_airports
 from skyledger.sources.airport_csv import SHAPE_RULES, bind_columns, measure_shape, snapshot_lines
 
 
+def listed_airports(snapshots: DataFrame) -> DataFrame:
+    """The raw airports of every well-formed list, with its ``snapshot_id``."""
+    return _parsed(snapshots, _well_formed(snapshots))
+
+
 def duplicate_codes(snapshots: DataFrame) -> DataFrame:
     """The codes that several accepted rows of one list hold, and that would multiply flights in a join."""
-    airports = _accepted(snapshots, _well_formed(snapshots))
+    airports = accept_airports(listed_airports(snapshots))
     distinct_ids = F.expr("count(DISTINCT airport_id) AS distinct_airport_ids")
     return repeated_keys(airports, ["snapshot_id", "iata"], "airport_rows", distinct_ids)
 
@@ -25,30 +30,20 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
     and as the old side of the next.
     """
     well_formed = _well_formed(snapshots)
-    in_order = Window.partitionBy("feed_id").orderBy("retrieved_at", "snapshot_id")
-    neighbours = well_formed.select(
-        "feed_id",
-        "snapshot_id",
-        F.lag("snapshot_id").over(in_order).alias("previous_id"),
-        F.lead("snapshot_id").over(in_order).alias("next_id"),
-    )
+    comparison = ["feed_id", "snapshot_id", "previous_snapshot_id", "iata"]
     sides = (
-        airport_lookup(_accepted(snapshots, well_formed), within=["snapshot_id"])
-        .join(neighbours, "snapshot_id")
-        .withColumn("details", F.struct(*DETAILS))
-        .selectExpr(
-            "feed_id",
-            "iata",
-            """stack(2, snapshot_id, previous_id, details, NULL, next_id, snapshot_id, NULL, details)
-               AS (snapshot_id, previous_snapshot_id, new, old)""",
-        )
-        .dropna(subset=["snapshot_id", "previous_snapshot_id"])
+        with_previous(well_formed, ["feed_id"], ["retrieved_at", "snapshot_id"])
+        .where("previous IS NOT NULL")
+        .selectExpr("feed_id", "snapshot_id", "previous.snapshot_id AS previous_snapshot_id")
+        .selectExpr("*", "stack(2, snapshot_id, true, previous_snapshot_id, false) AS (list_id, is_new)")
     )
-    comparison = ["feed_id", "snapshot_id", "previous_snapshot_id", "iata"]
+    lookups = airport_lookup(accept_airports(_parsed(snapshots, well_formed)), within=["snapshot_id"])
     differences = ", ".join(f"if(old.{name} <=> new.{name}, NULL, '{name}')" for name in DETAILS)
     return (
-        sides.groupBy(*comparison)
-        .agg(F.expr("max(old) AS old"), F.expr("max(new) AS new"))
+        lookups.select(F.col("snapshot_id").alias("list_id"), "iata", F.struct(*DETAILS).alias("details"))
+        .join(sides, "list_id")
+        .groupBy(*comparison)
+        .agg(F.expr("max(if(is_new, NULL, details)) AS old"), F.expr("max(if(is_new, details, NULL)) AS new"))
         .selectExpr(
             *comparison,
             "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change",
@@ -63,6 +58,6 @@ def _well_formed(snapshots: DataFrame) -> DataFrame:
     return materialize(shapes.where(meets_all(SHAPE_RULES)))
 
 
-def _accepted(snapshots: DataFrame, well_formed: DataFrame) -> DataFrame:
+def _parsed(snapshots: DataFrame, well_formed: DataFrame) -> DataFrame:
     texts = snapshots.join(well_formed, "snapshot_id", "left_semi").select("snapshot_id", "file_text")
-    return accept_airports(bind_columns(snapshot_lines(texts)))
+    return bind_columns(snapshot_lines(texts))

@@ -49,10 +49,12 @@ def audit_manifests(manifests: DataFrame, objects: DataFrame) -> DataFrame:
 def run_status(manifests: DataFrame, objects: DataFrame, records: DataFrame) -> DataFrame:
     """The ``state`` of every stage of every slot with a manifest, and the ``action`` of a rerun."""
     known = [dataset for datasets in STAGE_DATASETS.values() for dataset in datasets]
-    present = objects.where(F.col("dataset").isin(known)).groupBy("slot_id").agg(F.collect_set("dataset").alias("present"))
-    stages = F.array(
-        *[F.struct(F.lit(name).alias("stage"), F.lit(list(datasets)).alias("datasets")) for name, datasets in STAGE_DATASETS.items()]
-    )
+    outputs = objects.where(F.col("dataset").isin(known))
+    present = outputs.groupBy("slot_id").agg(F.collect_set("dataset").alias("present"))
+    stages = [
+        F.struct(F.lit(name).alias("stage"), F.lit(list(datasets)).alias("datasets"))
+        for name, datasets in STAGE_DATASETS.items()
+    ]
     same_source = """
         lineage.flight_source_sha256 = source_sha256
         AND (stage = 'flight_silver' OR lineage.airport_source_sha256 = airport_sha256)"""
@@ -68,7 +70,7 @@ def run_status(manifests: DataFrame, objects: DataFrame, records: DataFrame) ->
         END"""
     return (
         manifests.join(present, "slot_id", "left")
-        .select("*", F.inline(stages))
+        .select("*", F.inline(F.array(*stages)))
         .join(records.selectExpr("slot_id", "stage", "lineage", "true AS is_recorded"), ["slot_id", "stage"], "left")
         .withColumn("missing_datasets", F.expr("size(array_except(datasets, coalesce(present, array())))"))
         .withColumn("state", F.expr(state))

@@ -106,8 +106,8 @@ def busiest_routes(routes: DataFrame, filters: DataFrame, limit: int = MAP_ROUTE
 def cancellation_reasons(cancellations: DataFrame, filters: DataFrame) -> DataFrame:
     """The cancellations of each filter's periods by cause, with readable labels."""
     meanings = " ".join(f"WHEN '{code}' THEN '{reason}'" for code, reason in CANCELLATION_REASONS.items())
-    totals = summarize(select_periods(cancellations, filters), ["filter_id", "cancellation_code"], ["cancelled_flights"])
-    return totals.selectExpr(
+    selected = select_periods(cancellations, filters)
+    return summarize(selected, ["filter_id", "cancellation_code"], ["cancelled_flights"]).selectExpr(
         "*",
         f"CASE cancellation_code {meanings} ELSE '{UNDOCUMENTED_REASON}' END AS cancellation_reason",
         "cancellation_reason || ' (' || cancellation_code || ')' AS reason_label",
@@ -138,9 +138,9 @@ def yearly_comparison(months: DataFrame, within: tuple[str, ...] = ()) -> DataFr
 
 
 def filter_domains(flights: DataFrame) -> DataFrame:
-    """The sorted choices of each filter, from flights or their tallies. The default is the latest year."""
+    """The sorted choices of each filter, from flights or from summaries. The default is the latest year."""
     services = flights.select(*PERIOD, "reporting_airline", "origin", "dest").distinct()
-    choices = services.withColumn("season", season()).selectExpr(
+    offered = services.withColumn("season", season()).selectExpr(
         """stack(7,
             'year', CAST(report_year AS string), report_year,
             'month', CAST(report_month AS string), report_month,
@@ -151,9 +151,10 @@ def filter_domains(flights: DataFrame) -> DataFrame:
             'route', origin || '|' || dest, 0
         ) AS (dimension, value, number)"""
     )
+    choices = offered.dropna(subset="value").distinct()
     in_order = Window.partitionBy("dimension").orderBy("number", "value")
     is_last = F.lead("value").over(in_order).isNull()
-    return choices.distinct().select(
+    return choices.select(
         "dimension",
         "value",
         F.row_number().over(in_order).alias("sort_order"),

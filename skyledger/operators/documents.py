@@ -16,9 +16,9 @@ DOCUMENT = {
 
 
 def as_documents(collection: str, rows: DataFrame) -> DataFrame:
-    """Add ``document_id`` to summary rows, and nest their two checksums as ``lineage``."""
+    """Add ``document_id`` to summary rows, and their two checksums nested as ``lineage``."""
     added = {"document_id": document_id(collection, SUMMARIES[collection].key), "lineage": F.struct(*LINEAGE)}
-    return rows.withColumns(added).drop(*LINEAGE)
+    return rows.withColumns(added)
 
 
 def document_changes(before: DataFrame, after: DataFrame, scope: DataFrame, key: Iterable[str]) -> DataFrame:

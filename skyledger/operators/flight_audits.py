@@ -5,6 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.execution import materialize
 from skyledger.functions.calendar import month_index
 from skyledger.functions.geo import great_circle_miles
 from skyledger.functions.text import blank
@@ -37,9 +38,15 @@ def count_contradictions(flights: DataFrame) -> DataFrame:
 
 
 def repeated_flights(flights: DataFrame) -> DataFrame:
-    """Flights reported more than once. More than one of ``distinct_outcomes`` means the reports conflict."""
+    """Flights reported more than once. More than one of ``distinct_outcomes`` means the reports conflict.
+
+    Nearly all keys are unique, and distinct counts would shuffle each of those flights four times. Counting
+    hashes of the keys first leaves only the few suspects for that. A collision merely adds a suspect.
+    """
+    hashed = flights.withColumn("key_hash", F.xxhash64(*FLIGHT_KEY))
+    suspects = materialize(repeated_keys(hashed, ["key_hash"], "holders"))
     return repeated_keys(
-        flights,
+        hashed.join(suspects, "key_hash", "left_semi"),
         FLIGHT_KEY,
         "copies",
         F.count_distinct(month_index()).alias("periods_seen"),

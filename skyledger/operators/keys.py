@@ -1,10 +1,12 @@
-"""Operations on the keys of a table."""
+"""Operations on the keys of a table that stay balanced when one key holds much of it."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.execution import materialize
+
 
 def repeated_keys(rows: DataFrame, key: Iterable[str], count_name: str, *aggregates: Column) -> DataFrame:
     """The keys that more than one row holds, with their number of rows and any further aggregates."""
@@ -16,3 +18,21 @@ def newest(rows: DataFrame, key: Iterable[str | Column], order: Iterable[str]) -
     """The last row of each key by ``order``. Each task keeps only its own last row before the shuffle."""
     place = F.row_number().over(Window.partitionBy(*key).orderBy(*map(F.desc, order)))
     return rows.withColumn("place_from_last", place).where("place_from_last = 1").drop("place_from_last")
+
+
+def with_previous(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add ``previous``: a struct of the ``order`` columns of the key's row before, null for its first.
+
+    A window per key would put a hot key into one task. So the rows are cut into sorted ranges of equal
+    size, and a key's first row in each range gets the last of the range before.
+    """
+    # The bounds come from a sample. Storing the ranges keeps them the same for both uses and for retries.
+    ranges = materialize(rows.repartitionByRange(*key, *order).withColumn("range_id", F.spark_partition_id()))
+    carried_over = (
+        ranges.groupBy(*key, "range_id")
+        .agg(F.max(F.struct(*order)).alias("last"))
+        .select(*key, "range_id", F.lag("last").over(Window.partitionBy(*key).orderBy("range_id")).alias("carried"))
+    )
+    in_range = Window.partitionBy(*key, "range_id").orderBy(*order)
+    previous = F.coalesce(F.lag(F.struct(*order)).over(in_range), "carried").alias("previous")
+    return ranges.join(carried_over, [*key, "range_id"]).select(*rows.columns, previous)

@@ -4,12 +4,17 @@ Validation is row by row, so it adds no shuffle and works unchanged on streams.
 source columns, such as the period or a file id, pass through.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.functions.rules import Rules, breaks_any, broken, meets_all
 from skyledger.functions.text import blank, read_as
 from skyledger.schemas import AIRPORT, FLIGHT, PERIOD, SOURCE_FLIGHT, Columns, require_columns
 
+_FLAGS = ("cancelled", "diverted")
+
 
 def _present(column: str) -> str:
     return f"trim({column}) != ''"
@@ -109,6 +114,30 @@ def reject_airports(raw: DataFrame) -> DataFrame:
     return _rejected(raw, AIRPORT_RULES)
 
 
+def flight_quality(raw: DataFrame, by: Iterable[str]) -> DataFrame:
+    """How validation would split the raw flights of each ``by``, counted in one pass without storing any."""
+    require_columns(raw, PERIOD | SOURCE_FLIGHT, "Raw flights")
+    flags = [f"count_if(is_accepted AND {read_as(flag, 'boolean')}) AS {flag}_rows" for flag in _FLAGS]
+    return _count_split(raw, FLIGHT_RULES, by, *flags)
+
+
+def airport_quality(raw: DataFrame, by: Iterable[str]) -> DataFrame:
+    """Likewise for raw airports. Fewer ``distinct_iata_codes`` than accepted rows make a list unusable."""
+    require_columns(raw, AIRPORT, "Raw airports")
+    codes = "count(DISTINCT if(is_accepted, trim(iata), NULL)) AS distinct_iata_codes"
+    return _count_split(raw, AIRPORT_RULES, by, codes)
+
+
+def _count_split(raw: DataFrame, rules: Rules, by: Iterable[str], *further: str) -> DataFrame:
+    counts = [
+        "count(*) AS input_rows",
+        "count_if(is_accepted) AS accepted_rows",
+        "count_if(NOT is_accepted) AS rejected_rows",
+        *further,
+    ]
+    return raw.withColumn("is_accepted", ~breaks_any(rules)).groupBy(*by).agg(*map(F.expr, counts))
+
+
 def _rejected(raw: DataFrame, rules: Rules) -> DataFrame:
     return raw.where(breaks_any(rules)).withColumn("rejection_reasons", broken(rules))
 

@@ -1,5 +1,7 @@
 """Validates airport lists into a typed table, a quarantine and a quality record per feed."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +13,28 @@ from skyledger.plans.options import EVERYTHING, Options
 from skyledger.plans.runs import StageRun, counts_by_name
 from skyledger.plans.stages import AIRPORT_BRONZE, AIRPORT_SILVER, FEED
 from skyledger.plans.store import Store
-from skyledger.schemas import RAW_AIRPORT, require_columns
+from skyledger.schemas import AIRPORT, RAW_AIRPORT, no_rows, require_columns
 from skyledger.sources.airport_csv import AIRPORT_FILE_WIDTH, bind_columns, measure_shape, read_lines
 
 
+class AirportList(NamedTuple):
+    """The accepted airports of one feed, with the checksum and the number of rows in their record."""
+
+    rows: DataFrame
+    sha256: str | None
+    recorded_rows: int
+
+
+def airport_list_in_force(store: Store, feed_id: int) -> AirportList:
+    """The feed's validated list. Until there is one, it has no rows and no checksum."""
+    of_feed = F.col("feed_id") == feed_id
+    record = store.records(AIRPORT_SILVER).where(of_feed).first()
+    if record is None:
+        return AirportList(no_rows(store.spark, AIRPORT), None, 0)
+    rows = store.scan(AIRPORT_SILVER, "airports", [f"run_id={record.run_id}"]).where(of_feed)
+    return AirportList(rows, record.airport_source_sha256, record.accepted_rows)
+
+
 def validate_landed_airports(store: Store, options: Options = EVERYTHING) -> DataFrame:
     """Validate each feed's landed list, after checking the file against its manifest."""
     manifests = store.records(AIRPORT_BRONZE).where(options.feeds())

@@ -41,16 +41,16 @@ def validate_flight_records(
     """Validate a table of raw flights. ``expected_rows`` is an independently known size of each month."""
     raw = in_scope(raw, options)
     run = StageRun(store, FLIGHT_SILVER, source_versions(raw), options.rerun)
-    if expected_rows is not None:
-        run.check({"row_count_mismatch": f"input_rows = {expected_rows:d}"})
+    _require_size(run, expected_rows)
     return _publish(run, raw)
 
 
-def validate_landed_flights(store: Store, options: Options = EVERYTHING) -> DataFrame:
+def validate_landed_flights(store: Store, options: Options = EVERYTHING, expected_rows: int | None = None) -> DataFrame:
     """Validate the landed files. Nothing is stored of one whose header or record count is wrong."""
     manifests = store.records(FLIGHT_BRONZE).where(options.months())
     wanted = manifests.selectExpr(*MONTH, "sha256 AS flight_source_sha256", "row_count AS input_rows", "file_uri")
     run = StageRun(store, FLIGHT_SILVER, wanted, options.rerun)
+    _require_size(run, expected_rows)
     headers = read_headers(run.pending.select(*MONTH, "file_uri"), "file_uri")
     run.check({"landed_file_missing": "missing_columns IS NOT NULL", **HEADER_RULES}, headers)
     if not run.has_work:
@@ -69,6 +69,11 @@ def validate_landed_flights(store: Store, options: Options = EVERYTHING) -> Data
         raw.unpersist()
 
 
+def _require_size(run: StageRun, expected_rows: int | None) -> None:
+    if expected_rows is not None:
+        run.check({"row_count_mismatch": f"input_rows = {expected_rows:d}"})
+
+
 def _publish(run: StageRun, raw: DataFrame) -> DataFrame:
     if run.has_work:
         stored = run.write(

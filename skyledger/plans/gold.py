@@ -55,7 +55,7 @@ def _publish(store: Store, stage: Stage, source: Stage, source_table: str, optio
             *MONTH,
             *source.version,
             f"{threshold:d} AS delay_threshold_minutes",
-            "run_id AS input_run_id",
+            "array(run_id) AS input_run_ids",
             f"table_rows['{source_table}'] AS input_rows",
         )
     )
@@ -84,7 +84,17 @@ def _write_and_reconcile(run: StageRun, tallies: DataFrame) -> None:
         expectations.append(season_inputs)
     stored = run.write(tables)
     rules = {f"unbalanced_{name}": f"{name} = {balance.expected}" for name, balance in balances_of(stored).items()}
+    written = run.pending
     run.check(rules, summary_totals(stored, MONTH), *expectations)
+    if expectations and run.has_refusals:
+        _refuse_broken_seasons(run, written)
+
+
+def _refuse_broken_seasons(run: StageRun, written: DataFrame) -> None:
+    """A season's row counts all of its ``written`` months, so it is wrong if one of them has been refused."""
+    refused = written.join(run.pending, list(MONTH), "left_anti").withColumn("season", season())
+    affected = run.pending.withColumn("season", season()).join(refused, list(SEASON), "left_semi")
+    run.check({"season_incomplete": "is_affected = 0"}, affected.selectExpr(*MONTH, "1 AS is_affected"))
 
 
 def _refresh_seasons(run: StageRun, new_months: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -8,10 +8,51 @@ from pyspark.sql import functions as F
 
 from skyledger.execution import in_parallel
 from skyledger.plans.options import EVERYTHING, Options
-from skyledger.plans.stages import MONTH, Stage
+from skyledger.plans.stages import (
+    ANALYTICS_GOLD,
+    CARRIER_GOLD,
+    ENRICHED,
+    FLIGHT_BRONZE,
+    FLIGHT_SILVER,
+    MONTH,
+    SERVING,
+    Stage,
+)
 from skyledger.plans.store import Store
 from skyledger.schemas import null_columns
 
+# The stages that a month passes through, each with those whose output it reads.
+_INPUT_STAGES = (
+    (FLIGHT_SILVER, ()),
+    (ENRICHED, (FLIGHT_SILVER,)),
+    (CARRIER_GOLD, (ENRICHED,)),
+    (ANALYTICS_GOLD, (ENRICHED,)),
+    (SERVING, (CARRIER_GOLD, ANALYTICS_GOLD)),
+)
+
+
+def progress(store: Store, options: Options = EVERYTHING) -> DataFrame:
+    """One row per feed and month with a column per stage: ``finished``, ``outdated`` or ``not_finished``.
+
+    A stage is outdated if any stage before it has been rebuilt since.
+    """
+    months = store.records(FLIGHT_BRONZE).selectExpr(*MONTH, f"'finished' AS {FLIGHT_BRONZE.name}")
+    states = [f"coalesce({FLIGHT_BRONZE.name}, 'not_finished') AS {FLIGHT_BRONZE.name}"]
+    for stage, sources in _INPUT_STAGES:
+        runs = store.records(stage).selectExpr(*MONTH, f"struct(run_id, input_run_ids) AS {stage.name}_run")
+        months = months.join(runs, list(MONTH), "full")
+        is_current = [
+            f"{source.name} = 'finished' AND array_contains({stage.name}_run.input_run_ids, {source.name}_run.run_id)"
+            for source in sources
+        ]
+        states.append(
+            f"""CASE WHEN {stage.name}_run IS NULL THEN 'not_finished'
+                     WHEN {" AND ".join(is_current) or "true"} THEN 'finished'
+                     ELSE 'outdated'
+                END AS {stage.name}"""
+        )
+    return months.where(options.months()).selectExpr(*MONTH, *states)
+
 
 def stored_row_counts(store: Store, stages: Iterable[Stage], options: Options = EVERYTHING) -> DataFrame:
     """Count the rows of every finished slot again.

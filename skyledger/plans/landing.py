@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.execution import materialize, materialize_measuring
 from skyledger.operators.deliveries import judge_airport_snapshots, judge_flight_deliveries
 from skyledger.plans.options import EVERYTHING, Options
-from skyledger.plans.stages import AIRPORT_BRONZE, FLIGHT_BRONZE, Stage
+from skyledger.plans.stages import AIRPORT_BRONZE, FLIGHT_BRONZE, MONTH, Stage
 from skyledger.plans.store import Store, new_run_id
 from skyledger.sources.airport_csv import AIRPORT_FILE_WIDTH
 from skyledger.sources.deliveries import fingerprint_airport_snapshots, fingerprint_flight_files
@@ -41,6 +41,18 @@ def land_airport_lists(
     return _land(store, AIRPORT_BRONZE, judged, snapshots, "snapshot_id")
 
 
+def monthly_outcomes(deliveries: DataFrame) -> DataFrame:
+    """The ``outcome`` and ``problem`` of each feed and month, judged by its latest delivery."""
+    months = deliveries.groupBy(*MONTH).agg(
+        F.expr("max_by(status, delivered_at) AS status"), F.expr("any(status = 'ingested') AS is_new")
+    )
+    return months.selectExpr(
+        *MONTH,
+        f"if(status IN {SUCCESSFUL_STATUSES}, NULL, status) AS problem",
+        "CASE WHEN problem IS NOT NULL THEN 'refused' WHEN is_new THEN 'written' ELSE 'already_written' END AS outcome",
+    )
+
+
 def landing_area(store: Store, stage: Stage) -> str:
     """The folder with a landing stage's files, in one ``name=value`` folder per slot column."""
     return store.path(stage, "files")

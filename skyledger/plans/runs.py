@@ -6,8 +6,9 @@ refused, with the name of its problem, and the others go on.
 
 from collections.abc import Mapping
 from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.execution import in_parallel, materialize_measuring
@@ -21,34 +22,58 @@ from skyledger.schemas import null_columns
 
 SUCCESSFUL_OUTCOMES = ("written", "already_written", "reinstated")
 
+# Slots with fewer rows than this, on average, are worth a shuffle to keep them out of a file each.
+_ROWS_WORTH_A_FILE = 10_000
+
+_IS_PENDING = "outcome = 'pending'"
+_WAS_BUILT_BEFORE = "outcome IN ('already_written', 'reinstated')"
+
+
+class _Overview(NamedTuple):
+    """All that a job knows of its slots outside Spark. It grows with the calendar, not with feeds or flights."""
+
+    outcomes: list[str]
+    pending_periods: list[list[int]]
+    mean_pending_rows: float | None
+    input_folders: list[str]
+    target_folders: list[str]
+    recorded_folders: list[str]
+
 
 class StageRun:
     """One run of one stage.
 
     ``wanted`` has a row per slot with the slot and version columns, ``input_rows``, and whatever else the
-    job needs later. If the input is another stage's output, ``input_run_id`` names the run that wrote it,
-    so that a rebuilt input is noticed even when its checksums are the same.
+    job needs later. If the input is the output of other stages, ``input_run_ids`` names the runs that wrote
+    it, so that a rebuilt input is noticed even when its checksums are the same.
     """
 
     def __init__(self, store: Store, stage: Stage, wanted: DataFrame, rerun: Rerun) -> None:
         self.store, self.stage, self.run_id = store, stage, new_run_id()
         self._slot = list(stage.slot)
         self._adopt(_decide(store, stage, wanted, rerun))
+        self._refuse_lost_data()
         if not stage.rebuilds_unrecorded and rerun is not Rerun.REBUILD:
             self._refuse_unrecorded_data()
 
     @property
     def pending(self) -> DataFrame:
         """The slots that are to be built and have passed every check so far."""
-        return self._slots.where("outcome = 'pending'")
+        return self._slots.where(_IS_PENDING)
 
     @property
     def has_work(self) -> bool:
-        return "pending" in self._seen["outcomes"]
+        """Whether any slot is pending."""
+        return "pending" in self._overview.outcomes
+
+    @property
+    def has_refusals(self) -> bool:
+        """Whether any slot has been refused."""
+        return "refused" in self._overview.outcomes
 
     def in_pending_periods(self) -> Column:
         """A condition that keeps scans away from the periods in which nothing is to be built."""
-        return in_periods(self._seen["periods"]) if self.stage.partition else F.lit(True)
+        return in_periods(self._overview.pending_periods) if self.stage.partition else F.lit(True)
 
     def stamp(self, rows: DataFrame) -> DataFrame:
         """Keep the rows of pending slots, and give them their slot's version columns."""
@@ -56,9 +81,9 @@ class StageRun:
         return rows.where(self.in_pending_periods()).drop(*self.stage.version).join(versions, self._slot)
 
     def read_input(self, source: Stage, table: str) -> DataFrame:
-        """The stamped rows that each pending slot's ``input_run_id`` stored in a table of ``source``."""
-        rows = self.store.scan(source, table, self._seen["input_folders"]).drop(*source.version)
-        versions = self.pending.selectExpr(*self._slot, *self.stage.version, "input_run_id AS run_id")
+        """The stamped rows that each pending slot's ``input_run_ids`` stored in a table of ``source``."""
+        rows = self.store.scan(source, table, self._overview.input_folders).drop(*source.version)
+        versions = self.pending.selectExpr(*self._slot, *self.stage.version, "explode(input_run_ids) AS run_id")
         return rows.join(versions, [*self._slot, "run_id"]).drop("run_id")
 
     def check(self, rules: Rules, *figures: DataFrame) -> None:
@@ -72,15 +97,19 @@ class StageRun:
         for found in figures:
             names = [name for name in found.columns if name not in self._slot]
             slots = slots.drop(*names).join(found, self._slot, "left").fillna(0, names)
-        judged = slots.withColumn("problem", first_broken(rules)).withColumn(
-            "outcome", F.expr("if(problem IS NULL, 'pending', 'refused')")
-        )
-        self._adopt(judged.unionByName(self._slots.where("outcome != 'pending'"), allowMissingColumns=True))
+        others = self._slots.where(f"NOT ({_IS_PENDING})")
+        self._adopt(_refuse(slots, first_broken(rules)).unionByName(others, allowMissingColumns=True))
 
     def write(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write stamped rows, which no reader sees yet, and return them as read back from the files."""
-        jobs = [partial(self.store.write, self.stage, name, self.run_id, rows) for name, rows in tables.items()]
-        return dict(zip(tables, in_parallel(self.store.spark, *jobs), strict=True))
+        has_large_slots = self._overview.mean_pending_rows >= _ROWS_WORTH_A_FILE
+
+        def write(name: str) -> DataFrame:
+            stays_in_place = has_large_slots and self.stage.tables[name].bulky
+            return self.store.write(self.stage, name, self.run_id, tables[name], compact=not stays_in_place)
+
+        stored = in_parallel(self.store.spark, *[partial(write, name) for name in tables])
+        return dict(zip(tables, stored, strict=True))
 
     def commit(self, **fields: Column) -> DataFrame:
         """Write the records of the slots that are still pending, with ``fields`` computed from their figures.
@@ -90,43 +119,60 @@ class StageRun:
         slots = self._slots
         if self.has_work:
             fields |= {"run_id": F.lit(self.run_id), "outcome": F.lit("written")}
-            is_pending = F.expr("outcome = 'pending'")
+            is_pending = F.expr(_IS_PENDING)
             slots = slots.withColumns(
                 {name: F.when(is_pending, value).otherwise(F.col(name)) for name, value in fields.items()}
             )
-        if self.has_work or "reinstated" in self._seen["outcomes"]:
+        if self.has_work or "reinstated" in self._overview.outcomes:
             self.store.append_records(self.stage, self.run_id, slots.where("outcome IN ('written', 'reinstated')"))
         return slots.selectExpr(*self.stage.record, "outcome", "problem").drop("processed_at")
 
     def _adopt(self, slots: DataFrame) -> None:
-        """Fix the decisions, since the store that they were read from is about to change.
-
-        Only folder names leave the cluster. Their number follows the calendar, not the number of feeds.
-        """
+        """Fix the decisions, since the store that they were read from is about to change."""
+        stage = self.stage
 
-        def among_pending(value: Column) -> Column:
-            return F.collect_set(F.when(F.expr("outcome = 'pending'"), value))
+        def values(condition: str, value: Column) -> Column:
+            return F.collect_set(F.when(F.expr(condition), value))
 
-        self._slots, self._seen = materialize_measuring(
+        input_folders = F.transform("input_run_ids", lambda run_id: slot_folder(stage, run_id))
+        filled_tables = F.expr("map_keys(map_filter(table_rows, (name, stored_rows) -> stored_rows > 0))")
+        recorded_folder = slot_folder(stage, F.col("run_id"))
+        recorded_folders = F.transform(filled_tables, lambda table: F.concat_ws("/", table, recorded_folder))
+        self._slots, overview = materialize_measuring(
             slots,
             outcomes=F.collect_set("outcome"),
-            periods=among_pending(F.array(*self.stage.partition)),
-            input_folders=among_pending(slot_folder(self.stage, F.col("input_run_id"))),
-            own_folders=among_pending(slot_folder(self.stage, F.lit("*"))),
+            pending_periods=values(_IS_PENDING, F.array(*stage.partition)),
+            mean_pending_rows=F.expr(f"avg(if({_IS_PENDING}, input_rows, NULL))"),
+            input_folders=F.flatten(values(_IS_PENDING, input_folders)),
+            target_folders=values(_IS_PENDING, slot_folder(stage, F.lit("*"))),
+            recorded_folders=F.flatten(values(_WAS_BUILT_BEFORE, recorded_folders)),
         )
+        self._overview = _Overview(**overview)
+
+    def _refuse_lost_data(self) -> None:
+        """A record that counts rows in a folder without files is no reason to skip a slot."""
+        if lost := self.store.empty_folders(self.stage, self._overview.recorded_folders):
+            folder = slot_folder(self.stage, F.col("run_id"))
+            lost_tables = F.map_filter(
+                "table_rows", lambda table, rows: (rows > 0) & F.concat_ws("/", table, folder).isin(lost)
+            )
+            is_lost = F.expr(_WAS_BUILT_BEFORE) & (F.size(lost_tables) > 0)
+            self._adopt(_refuse(self._slots, F.when(is_lost, "data_missing")))
 
     def _refuse_unrecorded_data(self) -> None:
-        """Rows of the wanted version without a record mean that a run stopped or failed its checks."""
-        store, stage, folders = self.store, self.stage, self._seen["own_folders"]
+        """Rows of the wanted version that are newer than any record mean that a run stopped or failed."""
+        store, stage, folders = self.store, self.stage, self._overview.target_folders
         if not store.find_folders(stage, "*", folders):
             return
         identity = [*self._slot, *stage.version]
         stored = [store.scan(stage, table, folders).select(*identity, "run_id") for table in stage.tables]
+        last_recorded = store.history(stage).groupBy(*self._slot).agg(F.expr("max(run_id) AS last_recorded"))
         unrecorded = (
             reduce(DataFrame.union, stored)
             .distinct()
             .join(self.pending, identity, "left_semi")
-            .join(store.history(stage), [*self._slot, "run_id"], "left_anti")
+            .join(last_recorded, self._slot, "left")
+            .where("last_recorded IS NULL OR run_id > last_recorded")
             .groupBy(*self._slot)
             .agg(F.expr("count(*) AS unrecorded_runs"))
         )
@@ -138,54 +184,46 @@ def counts_by_name(columns: Mapping[str, str]) -> Column:
     return F.expr("map({})".format(", ".join(f"'{name}', {column}" for name, column in columns.items())))
 
 
-def slots_with_lost_data(store: Store, stage: Stage, records: DataFrame) -> DataFrame:
-    """The slot and ``run_id`` of the records that count rows in a folder that holds no file."""
-    promised = records.select(*stage.slot, "run_id", F.explode("table_rows").alias("table_name", "stored_rows"))
-    folder = F.concat_ws("/", F.lit(store.path(stage)), "table_name", slot_folder(stage, F.col("run_id")))
-    filled = store.files(stage).selectExpr("regexp_replace(uri, '/[^/]*$', '') AS folder").distinct()
-    lost = promised.where("stored_rows > 0").withColumn("folder", folder).join(filled, "folder", "left_anti")
-    return lost.select(*stage.slot, "run_id").distinct()
+def _refuse(slots: DataFrame, problem: Column) -> DataFrame:
+    """Refuse the slots for which ``problem`` is not null."""
+    judged = slots.withColumn("problem", F.coalesce("problem", problem))
+    return judged.withColumn("outcome", F.expr("if(problem IS NULL, outcome, 'refused')"))
 
 
 def _decide(store: Store, stage: Stage, wanted: DataFrame, rerun: Rerun) -> DataFrame:
-    """Give each wanted slot an ``outcome`` and a ``problem``, and its record if it is finished."""
-    if "input_run_id" not in wanted.columns:
-        wanted = wanted.withColumn("input_run_id", F.lit("source"))
+    """Give each wanted slot an ``outcome`` and a ``problem``, and its record if it was built before."""
+    if "input_run_ids" not in wanted.columns:
+        wanted = wanted.withColumn("input_run_ids", F.expr("CAST(array() AS array<string>)"))
     unknown = {name: kind for name, kind in stage.record.items() if name not in wanted.columns}
     wanted = wanted.selectExpr("*", *null_columns(unknown | {"problem": "string"}), "'pending' AS outcome")
-    history = store.history(stage)
-    if rerun is Rerun.REBUILD or not history.inputFiles():
+    if rerun is Rerun.REBUILD or not store.recorded_runs(stage):
         return wanted
 
-    slot = list(stage.slot)
-    build = [*slot, *stage.version, "input_run_id"]
-    results = [name for name in stage.record if name not in build]
-    builds = newest(history, build, ["processed_at"])
-    lost = slots_with_lost_data(store, stage, history).withColumn("is_lost", F.lit(True))
-    same_build = builds.join(lost, [*slot, "run_id"], "left").select(
-        *build, "is_lost", F.struct(*results).alias("recorded")
+    build = [*stage.version, "input_run_ids"]
+    results = [name for name in stage.record if name not in (*stage.slot, *build)]
+    history = store.history(stage)
+    is_in_force = F.col("processed_at") == F.max("processed_at").over(Window.partitionBy(*stage.slot))
+    same_build = newest(history.withColumn("is_in_force", is_in_force), [*stage.slot, *build], ["processed_at"])
+    slots = wanted.join(
+        same_build.select(*stage.slot, *build, "is_in_force", F.struct(*results).alias("recorded")),
+        [*stage.slot, *build],
+        "left",
     )
-    in_force = history.groupBy(*slot).agg(F.expr("max_by(run_id, processed_at) AS run_in_force"))
+    if stage.guards_source and rerun is Rerun.RESUME:
+        finished = store.records(stage).selectExpr(*stage.slot, "true AS is_finished")
+        problem = F.expr("if(is_finished AND is_in_force IS NOT TRUE, 'other_source', NULL)")
+        slots = slots.join(finished, list(stage.slot), "left").withColumn("problem", problem)
 
-    guarded = stage.guards_source and rerun is Rerun.RESUME
     # An earlier build can be put back in force, unless it describes other months that may have changed since.
-    reusable = not any(table.seasonal for table in stage.tables.values())
-    problem = f"""
-        CASE WHEN recorded.run_id = run_in_force THEN if(is_lost, 'data_missing', NULL)
-             WHEN {guarded} AND run_in_force IS NOT NULL THEN 'other_source'
-        END"""
+    is_reusable = not any(table.seasonal for table in stage.tables.values())
     outcome = f"""
         CASE WHEN problem IS NOT NULL THEN 'refused'
-             WHEN recorded.run_id = run_in_force THEN 'already_written'
-             WHEN {reusable} AND recorded IS NOT NULL AND is_lost IS NULL THEN 'reinstated'
+             WHEN is_in_force THEN 'already_written'
+             WHEN {is_reusable} AND recorded IS NOT NULL THEN 'reinstated'
              ELSE 'pending'
         END"""
-    finished = "outcome IN ('already_written', 'reinstated')"
     return (
-        wanted.join(same_build, build, "left")
-        .join(in_force, slot, "left")
-        .withColumn("problem", F.expr(problem))
-        .withColumn("outcome", F.expr(outcome))
-        .withColumns({name: F.expr(f"if({finished}, recorded.{name}, {name})") for name in results})
-        .select(*wanted.columns)
+        slots.withColumn("outcome", F.expr(outcome))
+        .withColumns({name: F.expr(f"if({_WAS_BUILT_BEFORE}, recorded.{name}, {name})") for name in results})
+        .selectExpr(*wanted.columns)
     )

@@ -14,7 +14,7 @@ MONTH = FEED | PERIOD
 SEASON = ("feed_id", "report_year", "season")
 
 _COUNTS_BY_NAME = "map<string,bigint>"
-_RUN = {"run_id": "string", "input_run_id": "string", "input_rows": "bigint", "table_rows": _COUNTS_BY_NAME}
+_RUN = {"run_id": "string", "input_run_ids": "array<string>", "input_rows": "bigint", "table_rows": _COUNTS_BY_NAME}
 _FLIGHT_SOURCE = {"flight_source_sha256": "string"}
 _THRESHOLD = {"delay_threshold_minutes": "int"}
 
@@ -57,14 +57,17 @@ class Stage:
 
     @property
     def partition(self) -> list[str]:
+        """The slot columns that become folders. Feeds share files, since there may be very many of them."""
         return [name for name in self.slot if name in PERIOD]
 
     @property
     def record(self) -> Columns:
+        """The columns of the stage's records."""
         run = _RUN if self.tables else {}
         return {**self.slot, **self.version, **run, **self.figures, "processed_at": "timestamp"}
 
     def stored_columns(self, table: str) -> Columns:
+        """The columns of one of the stage's tables."""
         return {**self.slot, **self.version, **self.tables[table].columns}
 
 

@@ -16,12 +16,11 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.execution import materialize_measuring
 from skyledger.functions.calendar import season
 from skyledger.operators.keys import newest
 from skyledger.plans.stages import SEASON, Stage
 from skyledger.schemas import ddl, no_rows, require_types
-from skyledger.sources.listing import exists, glob, list_files, qualified
+from skyledger.sources.listing import exists, glob, has_content, qualified
 
 
 def new_run_id() -> str:
@@ -46,6 +45,10 @@ class Store:
         """A location within a stage's folder."""
         return "/".join((self.root, stage.name, *parts))
 
+    def recorded_runs(self, stage: Stage) -> int:
+        """How many runs of the stage have written records."""
+        return len(glob(self.spark, self.path(stage, "records", "*")))
+
     def history(self, stage: Stage) -> DataFrame:
         """Every record that the stage has written, superseded ones included."""
         folder = self.path(stage, "records")
@@ -55,13 +58,15 @@ class Store:
 
     def records(self, stage: Stage) -> DataFrame:
         """The record in force for each finished slot."""
-        return newest(self.history(stage), stage.slot, ["processed_at"])
+        history = self.history(stage)
+        return newest(history, stage.slot, ["processed_at"]) if self.recorded_runs(stage) > 1 else history
 
     def snapshot(self, stage: Stage, records: DataFrame | None = None) -> "Snapshot":
         """What ``records`` stand for, by default those in force. Later runs do not change a snapshot."""
-        folders = F.collect_set(slot_folder(stage, F.col("run_id")))
-        records, seen = materialize_measuring(self.records(stage) if records is None else records, folders=folders)
-        return Snapshot(self, stage, records, seen["folders"])
+        records = self.records(stage) if records is None else records
+        # One name per run and month, whatever the number of feeds.
+        folders = records.select(slot_folder(stage, F.col("run_id"))).distinct().collect()
+        return Snapshot(self, stage, records, [folder for (folder,) in folders])
 
     def read(self, stage: Stage, table: str, where: Column | str = "true") -> DataFrame:
         """The rows in force of one table, for the slots whose records meet ``where``."""
@@ -72,9 +77,9 @@ class Store:
         records = self.history(stage).join(versions, versions.columns, "left_semi")
         return self.snapshot(stage, newest(records, [*stage.slot, *stage.version], ["processed_at"])).table(table)
 
-    def files(self, stage: Stage) -> DataFrame:
-        """A listing of the stage's files, whether or not a record names them."""
-        return list_files(self.spark, self.path(stage))
+    def empty_folders(self, stage: Stage, folders: Iterable[str]) -> list[str]:
+        """Those of the folders, relative to the stage's own, that are gone or hold no file."""
+        return [folder for folder in set(folders) if not has_content(self.spark, self.path(stage, folder))]
 
     def find_folders(self, stage: Stage, table: str, patterns: Iterable[str]) -> list[str]:
         """The folders of a table that exist and match one of the ``slot_folder`` patterns."""
@@ -91,18 +96,21 @@ class Store:
             return no_rows(self.spark, columns)
         return self.spark.read.schema(ddl(columns)).option("basePath", self.path(stage, table)).parquet(*folders)
 
-    def write(self, stage: Stage, table: str, run_id: str, rows: DataFrame) -> DataFrame:
-        """Write a run's rows of one table, and return them as read back from the files."""
-        columns, layout = stage.stored_columns(table), stage.tables[table]
+    def write(self, stage: Stage, table: str, run_id: str, rows: DataFrame, compact: bool) -> DataFrame:
+        """Write a run's rows of one table, and return them as read back from the files.
+
+        ``compact`` shuffles the rows into few, sorted files. Otherwise each task writes the rows that it has.
+        """
+        columns = stage.stored_columns(table)
         folder = self.path(stage, table, f"run_id={run_id}")
         rows = rows.selectExpr(*columns)
-        if not layout.bulky:
+        if compact:
             # Adaptive execution merges small periods into one task and splits a large one over many.
             rows = rows.hint("rebalance", *(stage.partition or stage.slot))
-        rows = rows.sortWithinPartitions(*stage.partition, "feed_id", *layout.sorted_by)
+            rows = rows.sortWithinPartitions(*stage.partition, "feed_id", *stage.tables[table].sorted_by)
         rows.write.partitionBy(*stage.partition).parquet(folder)
 
-        if not glob(self.spark, f"{folder}/[!_.]*"):
+        if not has_content(self.spark, folder):
             return no_rows(self.spark, columns)
         stored = self.spark.read.parquet(folder)
         require_types(stored, columns, f"Stored {table}")
@@ -128,15 +136,12 @@ class Snapshot:
         """One table as readers see it. A season appears once, although each of its months holds a copy."""
         if not self.stage.tables[name].seasonal:
             return self.slot_rows(name)
-        return replace(self, records=newest_of_each_season(self.records)).slot_rows(name).drop("report_month")
+        # The record that was written last saw all of the season's months.
+        last = newest(self.records.withColumn("season", season()), SEASON, ["processed_at", "report_month"])
+        return replace(self, records=last).slot_rows(name).drop("report_month")
 
     def slot_rows(self, name: str) -> DataFrame:
         """The rows that were stored in one table for each of the records."""
         rows = self.store.scan(self.stage, name, self.folders)
         recorded = rows.join(self.records, [*self.stage.slot, "run_id"], "left_semi")
         return recorded.selectExpr(*self.stage.stored_columns(name))
-
-
-def newest_of_each_season(records: DataFrame) -> DataFrame:
-    """The record that was written last in each ``season``, and so saw all of its months."""
-    return newest(records.withColumn("season", season()), SEASON, ["processed_at", "report_month"])

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.functions.calendar import in_periods
+from skyledger.functions.calendar import in_periods, periods_of
 from skyledger.operators import comparisons, profiles, sequences, sketches
 from skyledger.queries import inputs
-from skyledger.schemas import PERIOD
 from skyledger.session import new_workspace
 from skyledger.sources.tables import read_table
 
@@ -13,7 +12,7 @@ from skyledger.sources.tables import read_table
 def reissue_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How the reissued months would change each carrier's published figures."""
     # As a literal condition, these few months keep the scan away from all the others.
-    reissued = in_periods(read_table(spark, folder, "flight_reissues").select(*PERIOD).distinct().collect())
+    reissued = in_periods(periods_of(read_table(spark, folder, "flight_reissues")))
     first_issue = inputs.flights(spark, folder).where(reissued)
     return comparisons.reissue_impact(first_issue, inputs.flights(spark, folder, "flight_reissues"))
 

@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skyledger.execution import in_parallel
 from skyledger.operators.catalog import SUMMARIES
@@ -17,7 +16,7 @@ from skyledger.plans.options import Options
 from skyledger.plans.serving import document_index
 from skyledger.plans.stages import CARRIER_GOLD, MONTH, SERVING
 from skyledger.plans.store import Store
-from skyledger.plans.workflows import TO_SERVING, process_landed_files, run_steps
+from skyledger.plans.workflows import TO_SERVING, run_all_stages, run_steps
 from skyledger.queries.inputs import new_store
 from skyledger.schemas import LINEAGE, PERIOD
 from skyledger.sources.tables import read_table
@@ -119,13 +118,8 @@ def load_serving_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def files_to_serving(spark: SparkSession, folder: str) -> DataFrame:
     """Run every stage from the delivered files on, and return each feed's served route documents."""
-    store = new_store(spark)
-    in_parallel(
-        spark,
-        partial(land_flight_files, store, read_table(spark, folder, "flight_files")),
-        partial(validate_airport_records, store, read_table(spark, folder, "airport_records"), _TOLERANT),
-    )
-    process_landed_files(store, TO_SERVING, _TOLERANT)
+    store, airports = new_store(spark), read_table(spark, folder, "airport_records")
+    run_all_stages(store, read_table(spark, folder, "flight_files"), airports, _TOLERANT)
     return store.read(SERVING, "route_summary").select(
         *MONTH,
         "origin",

@@ -1,30 +1,31 @@
-"""The streaming jobs, each run until it has caught up with its input table."""
+"""The streaming jobs, each run until it has caught up with its input table.
+
+Called again with the same ``root``, a query resumes and takes in only the files that have arrived since.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.measures import measure, measures, tally
-from skyledger.queries import inputs
+from skyledger.operators.measures import summarize, tally
 from skyledger.schemas import PERIOD
 from skyledger.session import new_workspace
-from skyledger.sources.tables import stream_table
-from skyledger.streaming import files, flights
+from skyledger.streaming import jobs
+from skyledger.streaming.files import monthly_arrivals
 from skyledger.streaming.running import catch_up
-from skyledger.streaming.sinks import AppendedTable, KeyedTable
+from skyledger.streaming.sinks import StreamTable
 
 
-def stream_file_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+def stream_file_arrivals(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Log flight files as they arrive, and tell each month's first version and whether another followed."""
-    arriving, root = stream_table(spark, folder, "flight_files"), _root(spark)
-    versions = files.file_versions(arriving, root)
-    catch_up(files.file_log(arriving, root), versions)
-    return files.monthly_arrivals(versions.read())
+    versions, _ = _caught_up(jobs.file_arrivals, spark, folder, root)
+    return monthly_arrivals(versions.read())
 
 
-def stream_flight_validation(spark: SparkSession, folder: str) -> DataFrame:
+def stream_flight_validation(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Validate flights as they arrive, and count the stored rows by month and first reason for rejection."""
-    accepted, rejected = flights.validated_flights(_arriving(spark, folder), _root(spark))
-    catch_up(accepted, rejected)
+    accepted, rejected = _caught_up(jobs.flight_validation, spark, folder, root)
     return (
         accepted.read()
         .selectExpr(*PERIOD, "'accepted' AS outcome")
@@ -34,15 +35,16 @@ def stream_flight_validation(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def stream_carrier_summary(spark: SparkSession, folder: str) -> DataFrame:
+def stream_carrier_summary(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Keep the monthly carrier summary current while flights arrive."""
-    return _caught_up(flights.carrier_summaries(_arriving(spark, folder), _root(spark)))
+    (summary,) = _caught_up(jobs.carrier_summary, spark, folder, root)
+    return summary.read()
 
 
-def stream_route_serving(spark: SparkSession, folder: str) -> DataFrame:
+def stream_route_serving(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Keep the served route documents current while flights arrive."""
-    documents = flights.route_documents(_arriving(spark, folder), inputs.airports(spark, folder), _root(spark))
-    return _caught_up(documents).select(
+    (documents,) = _caught_up(jobs.route_serving, spark, folder, root)
+    return documents.read().select(
         *PERIOD,
         "origin",
         "destination",
@@ -56,31 +58,29 @@ def stream_route_serving(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def stream_airport_hours(spark: SparkSession, folder: str) -> DataFrame:
+def stream_airport_hours(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Watch each airport's departures, delays and cancellations per scheduled hour as flights arrive."""
-    return _caught_up(flights.airport_hours(_arriving(spark, folder), _root(spark)))
+    (hours,) = _caught_up(jobs.airport_hours, spark, folder, root)
+    return hours.read()
 
 
-def stream_distinct_flights(spark: SparkSession, folder: str) -> DataFrame:
+def stream_distinct_flights(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Drop records that are sent again unchanged, and count the kept flights by month and carrier."""
-    kept = _caught_up(flights.distinct_flights(_arriving(spark, folder), _root(spark)))
-    counts = [measure("scheduled_flights", label="distinct_flights"), *measures(["cancelled_flights", "delayed_flights"])]
-    return tally(kept).groupBy(*PERIOD, "reporting_airline").agg(*counts)
+    (kept,) = _caught_up(jobs.distinct_flights, spark, folder, root)
+    counts = ["scheduled_flights", "cancelled_flights", "delayed_flights"]
+    carriers = summarize(tally(kept.read()), [*PERIOD, "reporting_airline"], counts)
+    return carriers.withColumnRenamed("scheduled_flights", "distinct_flights")
 
 
-def stream_cancellation_waves(spark: SparkSession, folder: str) -> DataFrame:
+def stream_cancellation_waves(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Group each airport's cancellations into waves as they arrive, to show when disruptions began and ended."""
-    return _caught_up(flights.cancellation_waves(_arriving(spark, folder), _root(spark)))
-
-
-def _arriving(spark: SparkSession, folder: str) -> DataFrame:
-    return stream_table(spark, folder, "flight_records")
-
-
-def _root(spark: SparkSession) -> str:
-    return new_workspace(spark, "streams")
+    (waves,) = _caught_up(jobs.cancellation_waves, spark, folder, root)
+    return waves.read()
 
 
-def _caught_up(table: AppendedTable | KeyedTable) -> DataFrame:
-    catch_up(table)
-    return table.read()
+def _caught_up(
+    job: Callable[[SparkSession, str, str], list[StreamTable]], spark: SparkSession, folder: str, root: str | None
+) -> list[StreamTable]:
+    tables = job(spark, folder, root or new_workspace(spark, "streams"))
+    catch_up(*tables)
+    return tables

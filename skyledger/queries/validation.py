@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators import validation
 from skyledger.operators.enrichment import attach_airports, match_coverage
 from skyledger.operators.rejections import reason_counts
-from skyledger.operators.validation import reject_airports, reject_flights, type_flights
 from skyledger.queries import inputs
 from skyledger.schemas import PERIOD
 from skyledger.sources.tables import read_table
@@ -13,7 +13,7 @@ from skyledger.sources.tables import read_table
 
 def typed_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw flight with stable types; unreadable values become null and nothing is dropped."""
-    return type_flights(read_table(spark, folder, "flight_records").drop("source_sha256"))
+    return validation.type_flights(read_table(spark, folder, "flight_records").drop("source_sha256"))
 
 
 def flights_accepted(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,7 +23,7 @@ def flights_accepted(spark: SparkSession, folder: str) -> DataFrame:
 
 def flights_rejected(spark: SparkSession, folder: str) -> DataFrame:
     """Every invalid flight as it came, with all the reasons for its rejection."""
-    return _for_display(reject_flights(read_table(spark, folder, "flight_records")))
+    return _for_display(validation.reject_flights(read_table(spark, folder, "flight_records")))
 
 
 def airports_accepted(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,12 +33,17 @@ def airports_accepted(spark: SparkSession, folder: str) -> DataFrame:
 
 def airports_rejected(spark: SparkSession, folder: str) -> DataFrame:
     """Every invalid airport as it came, with all the reasons for its rejection."""
-    return _for_display(reject_airports(read_table(spark, folder, "airport_records")))
+    return _for_display(validation.reject_airports(read_table(spark, folder, "airport_records")))
+
+
+def flight_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each month's flights validation would accept and reject, without storing anything."""
+    return validation.flight_quality(read_table(spark, folder, "flight_records"), PERIOD)
 
 
 def rejection_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's rejected flights by reason."""
-    return reason_counts(reject_flights(read_table(spark, folder, "flight_records")), PERIOD)
+    return reason_counts(validation.reject_flights(read_table(spark, folder, "flight_records")), PERIOD)
 
 
 def enriched_flights(spark: SparkSession, folder: str) -> DataFrame:

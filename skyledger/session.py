@@ -14,7 +14,14 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Splits a hot join key even where that costs the next operator a shuffle of its own.
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task's flights lie in few months. With a file open for each, it need not sort them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "6",
+    # The stages share hundreds of small plans. With one class loader and a larger cache, each is compiled once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "3000",
     # Recording the Python call site of every Column costs more than planning a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -25,8 +32,11 @@ def local_settings(cores: int) -> dict[str, str]:
     return {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
+        # Listing local folders takes less time than starting a job that lists them.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     }
 
 
@@ -50,8 +60,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_workspace(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing has used before. An application's paths share one parent."""
+    return f"{shared_folder(spark)}/skyledger-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
 @cache

@@ -81,6 +81,6 @@ def read_flight_folders(spark: SparkSession, root: str) -> DataFrame:
     Each row has its ``file_name`` and the period of its folder.
     """
     headers = read_headers(list_files(spark, root, PERIOD), "uri").where(meets_all(HEADER_RULES))
-    layouts = headers.selectExpr(*PERIOD, "substring_index(uri, '/', -1) AS file_name", "positions")
+    layouts = headers.select(*PERIOD, "file_name", "positions")
     lines = read_record_lines(spark, root, PERIOD)
     return bind_columns(lines.join(materialize(layouts), [*PERIOD, "file_name"]))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.schemas import Columns, ddl, no_rows
 
-_FILE = {"uri": "string", "size_bytes": "bigint", "modified_at": "timestamp"}
+_FILE = {"uri": "string", "file_name": "string", "size_bytes": "bigint", "modified_at": "timestamp"}
 _BINARY_FILE = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
 
 
@@ -36,10 +36,17 @@ def glob(spark: SparkSession, pattern: str) -> list[Entry]:
     return sorted(Entry(match.getPath().toString(), match.isFile()) for match in matches)
 
 
+def has_content(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder exists and holds anything that Spark's readers do not hide."""
+    file_system, visible = _resolve(spark, f"{folder}/[!_.]*")
+    return bool(file_system.globStatus(visible))
+
+
 def list_files(spark: SparkSession, root: str, folder_columns: Columns | None = None) -> DataFrame:
-    """``uri``, ``size_bytes`` and ``modified_at`` of every visible, non-empty file below ``root``.
+    """``uri``, ``file_name``, ``size_bytes`` and ``modified_at`` of every visible, non-empty file below ``root``.
 
-    No file is opened. ``folder_columns`` are taken from ``name=value`` folders on the way to each file.
+    No file is opened. The name is URL-encoded, as in all of Spark's scans. ``folder_columns`` are taken from
+    ``name=value`` folders on the way to each file.
     """
     folder_columns = dict(folder_columns or {})
     if not exists(spark, root):
@@ -47,10 +54,10 @@ def list_files(spark: SparkSession, root: str, folder_columns: Columns | None =
     reader = spark.read.format("binaryFile").schema(ddl(_BINARY_FILE | folder_columns))
     files = reader.load(root, recursiveFileLookup=not folder_columns)
     return files.selectExpr(
-        "path AS uri", "length AS size_bytes", "modificationTime AS modified_at", *folder_columns
+        "path AS uri", "_metadata.file_name", "length AS size_bytes", "modificationTime AS modified_at", *folder_columns
     )
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -15,7 +15,7 @@ from skyledger.operators.measures import measures, summarize, tally
 from skyledger.operators.summaries import ROUTE_MEASURES, carrier_summary, with_destination_names
 from skyledger.operators.validation import accept_flights, reject_flights
 from skyledger.schemas import PERIOD, RAW_FLIGHT
-from skyledger.streaming.sinks import AppendedTable, KeyedTable
+from skyledger.streaming.sinks import AppendedTable, DistinctTable, KeyedTable
 
 WAVE_GAP = "6 hours"
 WEATHER_CODE = "B"
@@ -29,14 +29,14 @@ def validated_flights(raw: DataFrame, root: str) -> tuple[AppendedTable, Appende
     )
 
 
-def distinct_flights(raw: DataFrame, root: str) -> AppendedTable:
+def distinct_flights(raw: DataFrame, root: str) -> DistinctTable:
     """The accepted flights without the copies of records that were sent again unchanged.
 
-    A record is remembered by the SHA-256 of its raw text: 32 bytes of state instead of the whole row.
+    A record is recognised by its ``digest``, the SHA-256 of its raw text, so a check reads one narrow column.
     """
     digest = F.unhex(F.sha2(F.to_json(F.array(*RAW_FLIGHT)), 256))
-    kept = accept_flights(raw.withColumn("digest", digest)).dropDuplicates([*PERIOD, "digest"])
-    return AppendedTable(kept.drop("digest"), f"{root}/distinct_flights", list(PERIOD))
+    accepted = accept_flights(raw.select(*PERIOD, digest.alias("digest"), *RAW_FLIGHT))
+    return DistinctTable(accepted, f"{root}/distinct_flights", ["digest"])
 
 
 def carrier_summaries(raw: DataFrame, root: str) -> KeyedTable:

@@ -7,7 +7,7 @@ from threading import Lock
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.streaming.sinks import AppendedTable, KeyedTable
+from skyledger.streaming.sinks import StreamTable
 
 # Used unless the session has its own value.
 STREAM_SETTINGS = {
@@ -22,7 +22,7 @@ STREAM_SETTINGS = {
 _SETTINGS_LOCK = Lock()
 
 
-def catch_up(*tables: AppendedTable | KeyedTable) -> None:
+def catch_up(*tables: StreamTable) -> None:
     """Process everything that has arrived, then stop."""
     queries = _start(tables, availableNow=True)
     try:
@@ -33,12 +33,12 @@ def catch_up(*tables: AppendedTable | KeyedTable) -> None:
             query.stop()
 
 
-def keep_current(*tables: AppendedTable | KeyedTable, interval: str = "1 minute") -> list[StreamingQuery]:
+def keep_current(*tables: StreamTable, interval: str = "1 minute") -> list[StreamingQuery]:
     """Look for new input at every ``interval``, until the returned queries are stopped."""
     return _start(tables, processingTime=interval)
 
 
-def _start(tables: tuple[AppendedTable | KeyedTable, ...], **trigger: bool | str) -> list[StreamingQuery]:
+def _start(tables: tuple[StreamTable, ...], **trigger: bool | str) -> list[StreamingQuery]:
     with _SETTINGS_LOCK, _stream_settings(tables[0].rows.sparkSession):
         return [table.writer().trigger(**trigger).start() for table in tables]
 

@@ -1,10 +1,11 @@
 """Tables that a stream keeps current. A batch that is replayed after a failure changes none of them.
 
-Each table keeps its stream's checkpoint in its own folder, so the two are moved and kept together.
+Each table keeps its stream's checkpoint in its own folder, so the two are kept together.
 """
 
 import re
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -13,40 +14,82 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from skyledger.functions.calendar import in_periods, periods_of
 from skyledger.operators.keys import newest
-from skyledger.schemas import ddl, no_rows
+from skyledger.schemas import PERIOD, Columns, ddl, no_rows
 from skyledger.sources.listing import exists, glob
 
-_BATCH_FOLDER = re.compile(r"(?P<uri>.*/(?P<batch_id>[0-9]+)-(?P<kind>changes|whole)-[0-9a-f]+)/_SUCCESS")
+_BATCH_MARKER = re.compile(r"(?P<uri>.*/batch=(?P<batch_id>[0-9]+)-(?P<kind>changes|whole)-[0-9a-f]+)/_SUCCESS")
 
 
 @dataclass(frozen=True)
-class AppendedTable:
-    """Every row of ``rows``, exactly once. Spark's file sink logs which files belong to finished batches."""
+class StreamTable(ABC):
+    """The stream ``rows`` as a table in ``folder``."""
 
     rows: DataFrame
     folder: str
+
+    @abstractmethod
+    def writer(self) -> DataStreamWriter:
+        """The stream's writer, which lacks only a trigger."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table as of the last finished batch."""
+
+    @property
+    def _data(self) -> str:
+        return f"{self.folder}/data"
+
+    def _resumable(self) -> DataStreamWriter:
+        return self.rows.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
+
+
+@dataclass(frozen=True)
+class AppendedTable(StreamTable):
+    """Every row, exactly once. Spark's file sink logs which files belong to finished batches."""
+
     partition_by: Sequence[str] = ()
 
     def writer(self) -> DataStreamWriter:
-        writer = self.rows.writeStream.format("parquet").partitionBy(*self.partition_by)
-        return writer.options(path=f"{self.folder}/data", checkpointLocation=f"{self.folder}/checkpoint")
+        return self._resumable().format("parquet").partitionBy(*self.partition_by).option("path", self._data)
 
     def read(self) -> DataFrame:
-        """The rows of all finished batches."""
         spark, columns = self.rows.sparkSession, dict(self.rows.dtypes)
-        if not exists(spark, f"{self.folder}/data"):
+        if not exists(spark, self._data):
             return no_rows(spark, columns)
-        return spark.read.schema(ddl(columns)).parquet(f"{self.folder}/data").select(*columns)
+        return spark.read.schema(ddl(columns)).parquet(self._data).select(*columns)
 
 
 class _Batch(NamedTuple):
+    batch_id: int
     uri: str
     is_whole: bool
 
 
+class _BatchFolders(StreamTable):
+    """A table with a folder for each attempt at a batch. A folder counts once it is marked as complete."""
+
+    def _finished(self) -> list[_Batch]:
+        markers = glob(self.rows.sparkSession, f"{self._data}/*/_SUCCESS")
+        matches = filter(None, (_BATCH_MARKER.fullmatch(marker.uri) for marker in markers))
+        return sorted(_Batch(int(match["batch_id"]), match["uri"], match["kind"] == "whole") for match in matches)
+
+    def _store(self, rows: DataFrame, batch_id: int, is_whole: bool = False, partition_by: Sequence[str] = ()) -> None:
+        name = f"batch={batch_id:012}-{'whole' if is_whole else 'changes'}-{uuid.uuid4().hex}"
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.partitionBy(*partition_by).parquet(f"{self._data}/{name}")
+
+    def _scan(self, batches: list[_Batch], columns: Columns) -> DataFrame:
+        spark = self.rows.sparkSession
+        if not batches:
+            return no_rows(spark, columns)
+        reader = spark.read.schema(ddl(columns)).option("basePath", self._data)
+        return reader.parquet(*[batch.uri for batch in batches]).select(*columns)
+
+
 @dataclass(frozen=True)
-class KeyedTable:
+class KeyedTable(_BatchFolders):
     """The latest row of each ``key`` of a streaming aggregation.
 
     A batch stores only the rows that it changed. Once ``batches_per_rewrite`` of those have to be read
@@ -54,48 +97,65 @@ class KeyedTable:
     batch stores the whole result, as aggregations whose rows can also disappear require.
     """
 
-    rows: DataFrame
-    folder: str
     key: Sequence[str] = ()
     batches_per_rewrite: int = 20
 
     def writer(self) -> DataStreamWriter:
-        writer = self.rows.writeStream.outputMode("update" if self.key else "complete")
-        return writer.foreachBatch(self.apply_batch).option("checkpointLocation", f"{self.folder}/checkpoint")
+        return self._resumable().outputMode("update" if self.key else "complete").foreachBatch(self.apply_batch)
+
+    def read(self) -> DataFrame:
+        batches = _since_last_rewrite(self._finished())
+        rows = self._versions(batches)
+        return (newest(rows, self.key, ["batch_id"]) if len(batches) > 1 else rows).drop("batch_id")
 
     def apply_batch(self, changes: DataFrame, batch_id: int) -> None:
-        """Store one batch. It counts from the moment at which its folder is marked as complete."""
-        finished = self._finished_batches()
-        if batch_id in finished:
+        """Replace or insert the changed rows by key, and keep all others."""
+        finished = self._finished()
+        if any(batch.batch_id == batch_id for batch in finished):
             # The state store commits a batch only when all of its rows have been computed.
             changes.write.format("noop").mode("append").save()
             return
         rows = changes.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        earlier = _needed(finished) if self.key else []
+        earlier = _since_last_rewrite(finished) if self.key else []
         is_whole = not earlier or len(earlier) >= self.batches_per_rewrite
         if is_whole and earlier:
-            rows = newest(rows.unionByName(self._scan(earlier)), self.key, ["batch_id"])
-        name = f"{batch_id:012}-{'whole' if is_whole else 'changes'}-{uuid.uuid4().hex}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.folder}/data/{name}")
+            rows = newest(rows.unionByName(self._versions(earlier)), self.key, ["batch_id"])
+        self._store(rows, batch_id, is_whole)
 
-    def read(self) -> DataFrame:
-        """The table as of the last finished batch."""
-        folders = _needed(self._finished_batches())
-        rows = self._scan(folders)
-        return (newest(rows, self.key, ["batch_id"]) if len(folders) > 1 else rows).drop("batch_id")
+    def _versions(self, batches: list[_Batch]) -> DataFrame:
+        return self._scan(batches, dict(self.rows.dtypes) | {"batch_id": "bigint"})
 
-    def _finished_batches(self) -> dict[int, _Batch]:
-        markers = glob(self.rows.sparkSession, f"{self.folder}/data/*/_SUCCESS")
-        matches = filter(None, (_BATCH_FOLDER.fullmatch(marker.uri) for marker in markers))
-        return {int(match["batch_id"]): _Batch(match["uri"], match["kind"] == "whole") for match in matches}
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        spark, columns = self.rows.sparkSession, dict(self.rows.dtypes) | {"batch_id": "bigint"}
-        return spark.read.schema(ddl(columns)).parquet(*folders) if folders else no_rows(spark, columns)
+@dataclass(frozen=True)
+class DistinctTable(_BatchFolders):
+    """Each different row once, however far apart its copies arrive. ``key`` tells the rows of a period apart.
+
+    The table is its own memory: a batch appends the rows whose key its months do not hold yet. Unlike with
+    ``dropDuplicates`` on a stream, no state grows with the input, and a row that is copied very often is
+    merged in each task instead of being sent to a single one.
+    """
+
+    key: Sequence[str]
+
+    def writer(self) -> DataStreamWriter:
+        return self._resumable().foreachBatch(self.apply_batch)
+
+    def read(self) -> DataFrame:
+        return self._scan(self._finished(), dict(self.rows.dtypes))
+
+    def apply_batch(self, arrivals: DataFrame, batch_id: int) -> None:
+        """Append the rows that are new. Only the keys of the batch's own months are read."""
+        finished = self._finished()
+        if any(batch.batch_id == batch_id for batch in finished):
+            return
+        new_rows = arrivals.distinct()
+        if finished:
+            known = self._scan(finished, dict(arrivals.dtypes)).where(in_periods(periods_of(arrivals)))
+            new_rows = new_rows.join(known, [*PERIOD, *self.key], "left_anti")
+        self._store(new_rows, batch_id, partition_by=list(PERIOD))
 
 
-def _needed(batches: dict[int, _Batch]) -> list[str]:
-    """The folders of the last whole batch and of all batches after it."""
-    first = max((batch_id for batch_id, batch in batches.items() if batch.is_whole), default=0)
-    return [batch.uri for batch_id, batch in sorted(batches.items()) if batch_id >= first]
+def _since_last_rewrite(batches: list[_Batch]) -> list[_Batch]:
+    """The last whole batch and all batches after it."""
+    first = max((batch.batch_id for batch in batches if batch.is_whole), default=0)
+    return [batch for batch in batches if batch.batch_id >= first]
