@@ -12,7 +12,7 @@ CODES = ["AAA", "BBB", "CCC", "DDD", "EEE", "FFF"]
 ODD_CODES = [" AAA", "bbb", "ZZZ", "A|B", "Zoë", "\U0001f6eb", "Ａ", 'Q"\\/', "\t", "A\x7f\x1f", "REJ", "DUP"]
 ODD_TEXT = {
     "int": [None, "", " ", "07", "+7", " 7\t", "7.0", "1e2", "-3", "2147483648", "٧", "x"],
-    "double": [None, "", "  ", "\t", "15", "14.99", "1.5e1", ".5", "5.", "20d", "3F", " -4 ", "-0.0", "1,2", "91", "x"],
+    "double": [None, "", "  ", "\t", *"15 14.99 1.5e1 .5 5. 20d 3F".split(), " -4 ", "-0.0", "1,2", "91", "x"],
     "boolean": [None, "", "1", "0", "1e0", " 1.0 ", "2", "true", "0.5"],
     "date": [None, "", "2024", "2024-2", "2024-2-29", "2023-02-29", "2024-03-10T07", " 2024-3-1 x", "03/10/2024"],
     "string": [None, "", "  ", " B ", "b", "UNKNOWN", "2400", "2460", "0000", "905", 'say "hi", go'],
@@ -62,7 +62,8 @@ def _flights(random, year, month, count, **fixed):
         if random.random() < 0.5:
             name, kind = random.choice(list(SOURCE_FLIGHT.items()))
             fields[name] = random.choice(ODD_TEXT[kind])
-        flights += [rows.flight(year, month, random.choice([1, 2, 10, 28]), **fields | fixed)] * random.choice([1, 1, 1, 2])
+        flight = rows.flight(year, month, random.choice([1, 2, 10, 28]), **fields | fixed)
+        flights += [flight] * random.choice([1, 1, 1, 2])
     return flights
 
 
@@ -92,7 +93,7 @@ def _flight_reissues(random):
 
 
 def _airports(random):
-    airports = [rows.airport(code, latitude=place * 3 - 5, longitude=(-1) ** place * 179) for place, code in enumerate(CODES)]
+    airports = [rows.airport(code, latitude=n * 3 - 5, longitude=(-1) ** n * 179) for n, code in enumerate(CODES)]
     airports += [rows.airport("rej"), rows.airport("POL", latitude=-90, longitude=180, facility_type=" AirPort ")]
     airports += [rows.airport("NAN", latitude="NaN"), rows.airport("TAB\t"), rows.airport("NUL", city=r"\N ")]
     for letter in "ABCDEFGHIJKLMNOPQRSTUVWXYZ":
@@ -103,7 +104,8 @@ def _airports(random):
 
 def _flight_files(random):
     header = rows.SOUND_HEADER
-    headers = [header] * 6 + [header[::-1], header[1:], [*header, "More"], ["Dest", *header[1:]], [*header[:-2], "", ""]]
+    drifted = [header[::-1], header[1:], [*header, "More"], ["Dest", *header[1:]], [*header[:-2], "", ""]]
+    headers = [header] * 6 + drifted
     damages = [
         lambda text: "",
         lambda text: "\ufeff" + text,
@@ -128,8 +130,8 @@ def _flight_files(random):
                     text = rows.flight_csv(flights, random.choice(headers), random.choice(["\n", "\r\n"]))
                     text = random.choice(damages)(text) if random.random() < 0.6 else text
                 delivery = {"hour": random.randrange(4), "name": random.choice(names)}
-                expected_rows = random.choice([None, None, None, 3, text.count("\n") - 1])
-                files.append(rows.flight_file(len(files), text, feed_id, year, month, **delivery, expected_rows=expected_rows))
+                delivery["expected_rows"] = random.choice([None, None, None, 3, text.count("\n") - 1])
+                files.append(rows.flight_file(len(files), text, feed_id, year, month, **delivery))
     return files
 
 
@@ -190,9 +192,10 @@ def _bookkeeping(random):
         counts = {"flight_silver": (22, 20, 2), "enriched": (20, 20, None), "carrier_gold": (20, 2, None)}
         for stage, datasets in (STAGE_DATASETS | {"Enriched": ["Flights"]}).items():
             for dataset in datasets if mostly(1) else []:
-                parts = range(mostly(2, 1) or 0)
-                tables["stored_objects"] += [slot | {"uri": f"{folder}/{dataset}/{n}", "dataset": dataset} for n in parts]
-            reported = zip(("input_rows", "output_rows", "rejected_rows"), counts.get(stage, (20, 9, None)), strict=True)
+                uris = [f"{folder}/{dataset}/{part}" for part in range(mostly(2, 1) or 0)]
+                tables["stored_objects"] += [slot | {"uri": uri, "dataset": dataset} for uri in uris]
+            names = ("input_rows", "output_rows", "rejected_rows")
+            reported = zip(names, counts.get(stage, (20, 9, None)), strict=True)
             record = {"stage": stage, "lineage": lineage()} | {name: mostly(count, 1) for name, count in reported}
             tables["run_records"] += [slot | record] * bool(mostly(1))
 

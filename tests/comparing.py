@@ -5,6 +5,12 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
+
+
+def result_of(query, *tables):
+    """Runs a test once for each set of ``tables``, with the query's rows in the fixture ``result``."""
+    return pytest.mark.parametrize(("query", "tables"), [(query, name) for name in tables])
 
 
 def run_sql(statement, folder):
@@ -51,11 +57,5 @@ def by_key(frame, key, *values):
     return result
 
 
-def files_under(folder):
-    """Every file below a local folder, with its size and time of modification."""
-    paths = [path for path in Path(str(folder).removeprefix("file:")).rglob("*") if path.is_file()]
-    return {path: (path.stat().st_size, path.stat().st_mtime_ns) for path in paths}
-
-
 def _columns(table):
     return [(field.name, str(field.type)) for field in table.schema]

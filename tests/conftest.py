@@ -1,21 +1,47 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from skyledger.plans.store import Store
+from skyledger.queries.equivalent_sql import equivalent_sql
+from skyledger.queries.index import QUERIES
 from skyledger.session import CHECKPOINT_SETTING, build_session, local_settings
 from tests import awkward_tables
+from tests.comparing import run_sql
+
+# The tests run thousands of tiny plans once each, which the JVM's optimising compiler only slows down.
+_QUICK_JVM = "-Xms2g -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = local_settings(min(os.cpu_count(), 8)) | {CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared"))}
-    session = build_session(settings)
+    own = {CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")), "spark.driver.extraJavaOptions": _QUICK_JVM}
+    session = build_session(local_settings(8) | own)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture
+def store(spark, tmp_path):
+    return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def configure(spark):
+    """Changes session settings until the test ends."""
+    before = {}
+
+    def change(name, value):
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def table_folders(tmp_path_factory):
     """Folders of input tables by name: the given sizes, and two sets that the tests build."""
@@ -26,6 +52,34 @@ def table_folders(tmp_path_factory):
     return {name: str(folder) for name, folder in folders.items()}
 
 
+@pytest.fixture(scope="module")
+def running_queries(request, spark, table_folders):
+    """The module's selected cases, computed a few at a time, since one small query leaves most cores idle."""
+    cases = dict.fromkeys(
+        (item.callspec.params["query"], item.callspec.params["tables"])
+        for item in request.session.items
+        if item.module is request.module and "result" in item.fixturenames
+    )
+
+    def compute(query, tables):
+        return QUERIES[query](spark, table_folders[tables]).toArrow()
+
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {case: pool.submit(compute, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
-def store(spark, tmp_path):
-    return Store(spark, str(tmp_path / "store"))
+def result(running_queries, query, tables):
+    """For a test with the parameters ``query`` and ``tables``: that query's rows, as an Arrow table."""
+    return running_queries[query, tables].result()
+
+
+@pytest.fixture
+def accepted(table_folders, tables):
+    """The accepted flights of the parameter ``tables`` in pandas, found without Spark."""
+    statement = f"""
+        SELECT *, arrival IS NOT NULL AS has_arrival, (arrival >= 15) IS TRUE AS is_delayed,
+            departure IS NOT NULL AS has_departure, (departure >= 15) IS TRUE AS left_late
+        FROM (SELECT * EXCLUDE (raw, reasons) FROM ({equivalent_sql("accepted")}))"""
+    return run_sql(statement, table_folders[tables]).to_pandas()

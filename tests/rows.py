@@ -11,7 +11,7 @@ _INT, _LONG, _TEXT, _TIME = pa.int32(), pa.int64(), pa.string(), pa.timestamp("u
 _PERIOD = {"report_year": _INT, "report_month": _INT}
 _LINEAGE = {"lineage": pa.struct({"flight_source_sha256": _TEXT, "airport_source_sha256": _TEXT})}
 _FLIGHTS = _PERIOD | dict.fromkeys(["source_sha256", *RAW_FLIGHT], _TEXT)
-CARRIER_COUNTS = ["scheduled_flights", "operated_flights", "arrival_result_flights", "delayed_flights", "cancelled_flights"]
+CARRIER_COUNTS = [f"{kind}_flights" for kind in ("scheduled", "operated", "arrival_result", "delayed", "cancelled")]
 CARRIER_RATIOS = ["average_arrival_delay_minutes", "arrival_delay_rate", "cancellation_rate"]
 
 SCHEMAS = {
@@ -34,7 +34,8 @@ SCHEMAS = {
     | dict.fromkeys(CARRIER_RATIOS, pa.float64()),
 }
 
-SOUND_HEADER = [*FLIGHT_HEADERS.values(), *[f"Extra{n}" for n in range(FLIGHT_FILE_WIDTH - len(FLIGHT_HEADERS) - 1)], ""]
+_UNUSED_HEADERS = [f"Extra{number}" for number in range(FLIGHT_FILE_WIDTH - len(FLIGHT_HEADERS) - 1)]
+SOUND_HEADER = [*FLIGHT_HEADERS.values(), *_UNUSED_HEADERS, ""]
 
 
 def arrow_table(name, rows):
@@ -88,7 +89,8 @@ def flight(year=2025, month=1, day=6, **changes):
 
 def airport(iata="AAA", **changes):
     """A raw airport that passes every check, unless ``changes`` say otherwise."""
-    values = [1, f"{iata} Field", "Aton", "Aland", iata, "QAAA", 10.5, -20.25, 100, -5, "A", "Aland/Aton", "airport", "Test"]
+    names = [1, f"{iata} Field", "Aton", "Aland", iata, "QAAA"]
+    values = [*names, 10.5, -20.25, 100, -5, "A", "Aland/Aton", "airport", "Test"]
     return _as_text(dict(zip(RAW_AIRPORT, values, strict=True)) | {"source_sha256": "list-1"} | changes)
 
 

@@ -1,7 +1,5 @@
 """Every query that SQL can state gives the same rows as that SQL: on ordinary, awkward and empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from skyledger.queries.equivalent_sql import equivalent_sql, queries_with_sql
@@ -9,31 +7,13 @@ from skyledger.queries.index import QUERIES
 from tests.comparing import assert_same_table, run_sql
 
 
-@pytest.fixture(scope="module")
-def results(request, spark, table_folders):
-    """The selected cases, computed a few at a time, since one small query leaves most cores idle."""
-    cases = [
-        (item.callspec.params["query"], item.callspec.params["tables"])
-        for item in request.session.items
-        if item.module is request.module
-    ]
-
-    def compute(query, tables):
-        return QUERIES[query](spark, table_folders[tables]).toArrow()
-
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {case: pool.submit(compute, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("tables", ["sf0.01", "awkward", "empty"])
 @pytest.mark.parametrize("query", queries_with_sql())
-def test_query_matches_its_sql(results, table_folders, query, tables):
-    expected = run_sql(equivalent_sql(query), table_folders[tables])
-    assert_same_table(results[query, tables].result(), expected)
+def test_query_matches_its_sql(result, table_folders, query, tables):
+    assert_same_table(result, run_sql(equivalent_sql(query), table_folders[tables]))
 
 
 @pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("query", sorted(QUERIES.keys() - queries_with_sql()))
-def test_query_without_sql_gives_no_rows_for_no_input(results, query, tables):
-    assert results[query, tables].result().num_rows == 0
+def test_query_without_sql_gives_no_rows_for_no_input(result):
+    assert result.num_rows == 0
