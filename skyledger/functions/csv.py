@@ -41,9 +41,9 @@ def without_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def field_count(line: Column) -> Column:
-    """The number of fields in a line."""
-    return F.size(_raw_fields(line))
+def has_width(line: Column, width: int) -> Column:
+    """Whether a line has exactly ``width`` fields."""
+    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z") & line.rlike(_VISIBLE_CHARACTER)
 
 
 def fields(line: Column) -> Column:
@@ -53,7 +53,8 @@ def fields(line: Column) -> Column:
         inner = F.replace(F.regexp_extract(field, f'"({_QUOTED_TEXT})', 1), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), inner).otherwise(field)
 
-    return F.transform(_raw_fields(line), unquoted)
+    found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+    return F.when(~line.rlike(_VISIBLE_CHARACTER), F.array()).otherwise(F.transform(found, unquoted))
 
 
 def record(line: Column, columns: Columns, null_text: str = "") -> Column:
@@ -70,8 +71,3 @@ def record(line: Column, columns: Columns, null_text: str = "") -> Column:
         .otherwise(line)
     )
     return F.from_csv(parseable, ddl(columns), {"escape": '"', "nullValue": null_text})
-
-
-def _raw_fields(line: Column) -> Column:
-    found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
-    return F.when(~line.rlike(_VISIBLE_CHARACTER), F.array()).otherwise(found)

@@ -49,7 +49,7 @@ def peer_groups(tallies: DataFrame, groups: int = PEER_GROUPS, minimum_results:
     fits = [partial(KMeans(k=groups, seed=seed, maxIter=100, tol=1e-3).fit, points) for seed in _SEEDS]
     model = min(in_parallel(tallies.sparkSession, *fits), key=lambda fitted: fitted.summary.trainingCost)
 
-    sizes = [centre[0] for centre in model.clusterCenters()]
-    by_size = sorted(range(len(sizes)), key=sizes.__getitem__)
-    peer_group = (F.array_position(F.lit(by_size), F.col("prediction")) - 1).cast("int")
-    return model.transform(points).select(*profiles.columns, peer_group.alias("peer_group"))
+    assigned = model.transform(points)
+    sizes = dict(assigned.groupBy("prediction").agg(F.avg(F.expr(_FEATURES[0]))).take(groups))
+    peer_group = (F.array_position(F.lit(sorted(sizes, key=sizes.get)), F.col("prediction")) - 1).cast("int")
+    return assigned.select(*profiles.columns, peer_group.alias("peer_group"))

@@ -4,21 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.execution import materialize
-from skyledger.functions.rules import meets_all
 from skyledger.operators.enrichment import DETAILS, airport_lookup
 from skyledger.operators.keys import repeated_keys, with_previous
 from skyledger.operators.validation import accept_airports
-from skyledger.sources.airport_csv import SHAPE_RULES, bind_columns, measure_shape, snapshot_lines
-
-
-def listed_airports(snapshots: DataFrame) -> DataFrame:
-    """The raw airports of every well-formed list, with its ``snapshot_id``."""
-    return _parsed(snapshots, _well_formed(snapshots))
+from skyledger.sources.airport_csv import is_well_formed, parse_snapshots
 
 
 def duplicate_codes(snapshots: DataFrame) -> DataFrame:
     """The codes that several accepted rows of one list hold, and that would multiply flights in a join."""
-    airports = accept_airports(listed_airports(snapshots))
+    airports = accept_airports(parse_snapshots(snapshots))
     distinct_ids = F.expr("count(DISTINCT airport_id) AS distinct_airport_ids")
     return repeated_keys(airports, ["snapshot_id", "iata"], "airport_rows", distinct_ids)
 
@@ -29,15 +23,16 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
     Each list is parsed once. Its airports then take part in two comparisons: as the new side of their own
     and as the old side of the next.
     """
-    well_formed = _well_formed(snapshots)
+    order = ["retrieved_at", "snapshot_id"]
+    well_formed = materialize(snapshots.where(is_well_formed()).select("feed_id", *order))
     comparison = ["feed_id", "snapshot_id", "previous_snapshot_id", "iata"]
     sides = (
-        with_previous(well_formed, ["feed_id"], ["retrieved_at", "snapshot_id"])
+        with_previous(well_formed, ["feed_id"], order)
         .where("previous IS NOT NULL")
         .selectExpr("feed_id", "snapshot_id", "previous.snapshot_id AS previous_snapshot_id")
         .selectExpr("*", "stack(2, snapshot_id, true, previous_snapshot_id, false) AS (list_id, is_new)")
     )
-    lookups = airport_lookup(accept_airports(_parsed(snapshots, well_formed)), within=["snapshot_id"])
+    lookups = airport_lookup(accept_airports(parse_snapshots(snapshots)), within=["snapshot_id"])
     differences = ", ".join(f"if(old.{name} <=> new.{name}, NULL, '{name}')" for name in DETAILS)
     return (
         lookups.select(F.col("snapshot_id").alias("list_id"), "iata", F.struct(*DETAILS).alias("details"))
@@ -51,13 +46,3 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
         )
         .where("change != 'changed' OR changed_fields != ''")
     )
-
-
-def _well_formed(snapshots: DataFrame) -> DataFrame:
-    shapes = measure_shape(snapshot_lines(snapshots), ["feed_id", "snapshot_id", "retrieved_at"])
-    return materialize(shapes.where(meets_all(SHAPE_RULES)))
-
-
-def _parsed(snapshots: DataFrame, well_formed: DataFrame) -> DataFrame:
-    texts = snapshots.join(well_formed, "snapshot_id", "left_semi").select("snapshot_id", "file_text")
-    return bind_columns(snapshot_lines(texts))

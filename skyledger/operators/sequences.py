@@ -7,7 +7,7 @@ one service or flight number accounts for much of the data.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.execution import materialize
+from skyledger.execution import materialize_measuring
 from skyledger.functions.calendar import has_scheduled_departure, month_index, period_at, scheduled_departure
 from skyledger.operators.measures import DELAY_THRESHOLD_MINUTES
 from skyledger.schemas import PERIOD
@@ -77,24 +77,19 @@ def network_changes(flights: DataFrame) -> DataFrame:
     """The routes that each carrier opened or dropped from one loaded month to the next."""
     route = ["reporting_airline", "origin", "destination"]
     by_route = flights.withColumnRenamed("dest", "destination").groupBy(*route, month_index().alias("month"))
-    served = materialize(by_route.agg(F.expr("count(*) AS scheduled_flights")))
-
-    # Twelve rows a year, so one task can order them.
-    calendar = Window.orderBy("month")
-    loaded = served.select("month").distinct()
-    loaded = loaded.withColumns({"previous": F.lag("month").over(calendar), "next": F.lead("month").over(calendar)})
-
+    served, seen = materialize_measuring(
+        by_route.agg(F.expr("count(*) AS scheduled_flights")), months=F.sort_array(F.collect_set("month"))
+    )
+    # Numbering the loaded months from 1 makes neighbours of those with only missing months between them.
+    loaded = F.lit(seen["months"]).cast("array<bigint>")
+    place = F.array_position(loaded, F.col("month")).cast("int")
     history = Window.partitionBy(*route).orderBy("month")
-    neighbours = {"served_before": F.lag("month").over(history), "served_after": F.lead("month").over(history)}
-    changes = """
-        stack(2,
-            'opened', if(previous <=> served_before, NULL, month),
-            'dropped', if(next <=> served_after, NULL, next)
-        ) AS (change, changed_in)"""
+    is_opened = F.lag(place, default=0).over(history) != place - 1
+    is_dropped_next = ~F.lead(place).over(history).eqNullSafe(place + 1)
     return (
-        served.withColumns(neighbours)
-        .join(loaded, "month")
-        .selectExpr(*route, "scheduled_flights", changes)
+        served.withColumn("opened_in", F.when(is_opened, F.col("month")))
+        .withColumn("dropped_in", F.when(is_dropped_next, F.try_element_at(loaded, place + 1)))
+        .selectExpr("*", "stack(2, 'opened', opened_in, 'dropped', dropped_in) AS (change, changed_in)")
         .where("changed_in IS NOT NULL")
         .withColumns(period_at("changed_in"))
         .select(*PERIOD, *route, "change", "scheduled_flights")

@@ -45,9 +45,9 @@ def validate_landed_airports(store: Store, options: Options = EVERYTHING) -> Dat
     if not run.has_work:
         return run.commit()
 
-    files = run.pending.select(*FEED, landed_name("airport_source_sha256").alias("file_name"))
     landed = read_lines(store.spark, landing_area(store, AIRPORT_BRONZE), FEED)
-    lines = materialize(landed.join(files, files.columns, "left_semi").drop("file_name"))
+    file_name = f"{landed_name('airport_source_sha256')} AS file_name"
+    lines = materialize(run.join_pending(landed, file_name, also_on=["file_name"]).drop("file_name"))
     raw = bind_columns(lines)
     rules = {
         "row_count_mismatch": "row_count = input_rows",

@@ -56,9 +56,9 @@ def validate_landed_flights(store: Store, options: Options = EVERYTHING, expecte
     if not run.has_work:
         return run.commit()
 
-    layouts = run.pending.select(*MONTH, landed_name("flight_source_sha256").alias("file_name"), "positions")
     lines = read_record_lines(store.spark, landing_area(store, FLIGHT_BRONZE), MONTH)
-    raw = bind_columns(lines.where(run.in_pending_periods()).join(layouts, [*MONTH, "file_name"]))
+    file_name = f"{landed_name('flight_source_sha256')} AS file_name"
+    raw = bind_columns(run.join_pending(lines, file_name, "positions", also_on=["file_name"]).drop("file_name"))
     # Parsing is the costliest step, and its result is counted and then written twice.
     raw.persist(StorageLevel.MEMORY_AND_DISK)
     try:

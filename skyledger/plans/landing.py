@@ -5,7 +5,7 @@ with. A whole file that is found without a manifest is thus known to be right, a
 add the manifest.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.execution import materialize, materialize_measuring
@@ -58,9 +58,9 @@ def landing_area(store: Store, stage: Stage) -> str:
     return store.path(stage, "files")
 
 
-def landed_name(checksum: str) -> Column:
-    """The name under which the file with this checksum is stored."""
-    return F.expr(f"{checksum} || '.csv'")
+def landed_name(checksum: str) -> str:
+    """SQL for the name under which a file is stored, from the column with its checksum."""
+    return f"{checksum} || '.csv'"
 
 
 def _land(store: Store, stage: Stage, offers: DataFrame, files: DataFrame, file_key: str) -> DataFrame:
@@ -74,7 +74,7 @@ def _land(store: Store, stage: Stage, offers: DataFrame, files: DataFrame, file_
         new_files=F.expr("count_if(status = 'ingested')"),
     )
     if seen["new_files"]:
-        file_uri = F.concat_ws("/", F.lit(area), *folders, landed_name("sha256"))
+        file_uri = F.concat_ws("/", F.lit(area), *folders, F.expr(landed_name("sha256")))
         manifests = offers.where("status = 'ingested'").withColumn("file_uri", file_uri)
         write_files(files.join(manifests.select(file_key, "file_uri", "sha256"), file_key))
         store.append_records(stage, new_run_id(), manifests)

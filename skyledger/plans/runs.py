@@ -4,7 +4,7 @@ All slots of a run move through these steps together, as rows of a DataFrame. A
 refused, with the name of its problem, and the others go on.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -25,6 +25,9 @@ SUCCESSFUL_OUTCOMES = ("written", "already_written", "reinstated")
 # Slots with fewer rows than this, on average, are worth a shuffle to keep them out of a file each.
 _ROWS_WORTH_A_FILE = 10_000
 
+# Slots of up to this measured size, some 500,000 of them, are broadcast so that flights need not be shuffled.
+BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
+
 _IS_PENDING = "outcome = 'pending'"
 _WAS_BUILT_BEFORE = "outcome IN ('already_written', 'reinstated')"
 
@@ -34,6 +37,8 @@ class _Overview(NamedTuple):
 
     outcomes: list[str]
     pending_periods: list[list[int]]
+    pending_feed_range: list[int | None]
+    pending_bytes: int
     mean_pending_rows: float | None
     input_folders: list[str]
     target_folders: list[str]
@@ -71,20 +76,29 @@ class StageRun:
         """Whether any slot has been refused."""
         return "refused" in self._overview.outcomes
 
-    def in_pending_periods(self) -> Column:
-        """A condition that keeps scans away from the periods in which nothing is to be built."""
-        return in_periods(self._overview.pending_periods) if self.stage.partition else F.lit(True)
+    def join_pending(self, rows: DataFrame, *columns: str, also_on: Sequence[str] = ()) -> DataFrame:
+        """Keep the rows of pending slots, and add ``columns``, which are SQL expressions over the slots.
+
+        The scan of ``rows`` skips other periods and feeds. Too many slots for a broadcast are joined by a
+        shuffle, in which adaptive execution splits the large ones.
+        """
+        slots = self.pending.selectExpr(*self._slot, *columns)
+        if self._overview.pending_bytes <= BROADCAST_LIMIT_BYTES:
+            slots = F.broadcast(slots)
+        may_be_pending = F.col("feed_id").between(*self._overview.pending_feed_range)
+        if self.stage.partition:
+            may_be_pending &= in_periods(self._overview.pending_periods)
+        return rows.where(may_be_pending).join(slots, [*self._slot, *also_on])
 
     def stamp(self, rows: DataFrame) -> DataFrame:
         """Keep the rows of pending slots, and give them their slot's version columns."""
-        versions = self.pending.select(*self._slot, *self.stage.version)
-        return rows.where(self.in_pending_periods()).drop(*self.stage.version).join(versions, self._slot)
+        return self.join_pending(rows.drop(*self.stage.version), *self.stage.version)
 
     def read_input(self, source: Stage, table: str) -> DataFrame:
         """The stamped rows that each pending slot's ``input_run_ids`` stored in a table of ``source``."""
         rows = self.store.scan(source, table, self._overview.input_folders).drop(*source.version)
-        versions = self.pending.selectExpr(*self._slot, *self.stage.version, "explode(input_run_ids) AS run_id")
-        return rows.join(versions, [*self._slot, "run_id"]).drop("run_id")
+        columns = (*self.stage.version, "explode(input_run_ids) AS run_id")
+        return self.join_pending(rows, *columns, also_on=["run_id"]).drop("run_id")
 
     def check(self, rules: Rules, *figures: DataFrame) -> None:
         """Attach per-slot figures to the pending slots, and refuse those that break a rule.
@@ -134,6 +148,8 @@ class StageRun:
         def values(condition: str, value: Column) -> Column:
             return F.collect_set(F.when(F.expr(condition), value))
 
+        pending_feed = F.expr(f"if({_IS_PENDING}, feed_id, NULL)")
+        row_bytes = F.expr(f"octet_length(to_json(struct({', '.join(slots.columns)})))")
         input_folders = F.transform("input_run_ids", lambda run_id: slot_folder(stage, run_id))
         filled_tables = F.expr("map_keys(map_filter(table_rows, (name, stored_rows) -> stored_rows > 0))")
         recorded_folder = slot_folder(stage, F.col("run_id"))
@@ -142,6 +158,8 @@ class StageRun:
             slots,
             outcomes=F.collect_set("outcome"),
             pending_periods=values(_IS_PENDING, F.array(*stage.partition)),
+            pending_feed_range=F.array(F.min(pending_feed), F.max(pending_feed)),
+            pending_bytes=F.coalesce(F.sum(F.when(F.expr(_IS_PENDING), row_bytes)), F.lit(0)),
             mean_pending_rows=F.expr(f"avg(if({_IS_PENDING}, input_rows, NULL))"),
             input_folders=F.flatten(values(_IS_PENDING, input_folders)),
             target_folders=values(_IS_PENDING, slot_folder(stage, F.lit("*"))),

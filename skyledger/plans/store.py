@@ -64,9 +64,12 @@ class Store:
     def snapshot(self, stage: Stage, records: DataFrame | None = None) -> "Snapshot":
         """What ``records`` stand for, by default those in force. Later runs do not change a snapshot."""
         records = self.records(stage) if records is None else records
-        # One name per run and month, whatever the number of feeds.
-        folders = records.select(slot_folder(stage, F.col("run_id"))).distinct().collect()
-        return Snapshot(self, stage, records, [folder for (folder,) in folders])
+        # One row per run and month, whatever the number of feeds.
+        by_folder = records.groupBy(slot_folder(stage, F.col("run_id")).alias("folder"))
+        extents = by_folder.agg(F.array(F.min("feed_id"), F.max("feed_id")).alias("feeds")).collect()
+        feeds = [feed for extent in extents for feed in extent.feeds]
+        in_feed_range = F.col("feed_id").between(min(feeds, default=None), max(feeds, default=None))
+        return Snapshot(self, stage, records, [extent.folder for extent in extents], in_feed_range)
 
     def read(self, stage: Stage, table: str, where: Column | str = "true") -> DataFrame:
         """The rows in force of one table, for the slots whose records meet ``where``."""
@@ -125,12 +128,16 @@ class Store:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A fixed set of records, and through them a consistent view of all of a stage's tables."""
+    """A fixed set of records, and through them a consistent view of all of a stage's tables.
+
+    ``folders`` and ``in_feed_range`` keep scans away from the files and row groups of other slots.
+    """
 
     store: Store
     stage: Stage
     records: DataFrame
     folders: list[str]
+    in_feed_range: Column
 
     def table(self, name: str) -> DataFrame:
         """One table as readers see it. A season appears once, although each of its months holds a copy."""
@@ -142,6 +149,6 @@ class Snapshot:
 
     def slot_rows(self, name: str) -> DataFrame:
         """The rows that were stored in one table for each of the records."""
-        rows = self.store.scan(self.stage, name, self.folders)
+        rows = self.store.scan(self.stage, name, self.folders).where(self.in_feed_range)
         recorded = rows.join(self.records, [*self.stage.slot, "run_id"], "left_semi")
         return recorded.selectExpr(*self.stage.stored_columns(name))

@@ -11,8 +11,8 @@ from skyledger.operators.deliveries import resolve_sources
 from skyledger.operators.rejections import reason_counts
 from skyledger.schemas import PERIOD, RAW_AIRPORT, RAW_FLIGHT
 from skyledger.session import new_workspace
-from skyledger.sources.airport_csv import SHAPE_RULES, read_airport_files
-from skyledger.sources.deliveries import fingerprint_airport_snapshots, fingerprint_flight_files, is_csv
+from skyledger.sources.airport_csv import SHAPE_RULES, parse_snapshots, read_airport_files, with_shape
+from skyledger.sources.deliveries import fingerprint_flight_files, is_csv
 from skyledger.sources.file_tasks import write_files
 from skyledger.sources.flight_csv import HEADER_RULES, describe_headers, read_flight_folders
 from skyledger.sources.listing import qualified
@@ -46,7 +46,7 @@ def source_contract_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_shape_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether every line of each downloaded airport list has 14 fields, and where the first one does not."""
-    shapes = fingerprint_airport_snapshots(read_table(spark, folder, "airport_files"))
+    shapes = with_shape(read_table(spark, folder, "airport_files"))
     status = F.coalesce(first_broken(SHAPE_RULES), F.lit("ok")).alias("status")
     return shapes.select("snapshot_id", status, "row_count", "bad_rows", "first_bad_row")
 
@@ -78,13 +78,13 @@ def scan_airports_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def airport_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows of each well-formed airport list validation would accept, and with how many codes."""
-    airports = airport_lists.listed_airports(read_table(spark, folder, "airport_files"))
+    airports = parse_snapshots(read_table(spark, folder, "airport_files"))
     return validation.airport_quality(airports, ["snapshot_id"])
 
 
 def airport_rejection_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The rejected rows of each well-formed airport list by reason."""
-    airports = airport_lists.listed_airports(read_table(spark, folder, "airport_files"))
+    airports = parse_snapshots(read_table(spark, folder, "airport_files"))
     return reason_counts(validation.reject_airports(airports), ["snapshot_id"])
 
 

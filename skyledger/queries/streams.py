@@ -19,7 +19,7 @@ from skyledger.streaming.sinks import StreamTable
 
 def stream_file_arrivals(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Log flight files as they arrive, and tell each month's first version and whether another followed."""
-    versions, _ = _caught_up(jobs.file_arrivals, spark, folder, root)
+    _, versions = _caught_up(jobs.file_arrivals, spark, folder, root)
     return monthly_arrivals(versions.read())
 
 

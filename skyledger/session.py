@@ -33,6 +33,8 @@ def local_settings(cores: int) -> dict[str, str]:
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "8g",
         "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        # By default every small sort, join and aggregation would clear a page of 32 MB or more.
+        "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
         # Listing local folders takes less time than starting a job that lists them.

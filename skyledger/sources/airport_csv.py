@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.execution import materialize
@@ -14,14 +14,29 @@ from skyledger.sources.listing import exists
 AIRPORT_FILE_WIDTH = len(RAW_AIRPORT)
 NULL_TEXT = r"\N"
 
-# What makes a file well-formed, over the columns of ``measure_shape``.
+# What makes a file well-formed. ``row_count`` counts its lines, ``bad_rows`` those without exactly 14 fields.
 SHAPE_RULES: Rules = {"empty": "row_count > 0", "malformed": "bad_rows = 0"}
 
 
-def snapshot_lines(snapshots: DataFrame) -> DataFrame:
-    """Replace ``file_text`` by one row per ``line``, with its ``line_index`` from 0."""
-    lines = F.posexplode(csv.lines(F.col("file_text"))).alias("line_index", "line")
-    return snapshots.select("*", lines).drop("file_text")
+def with_shape(snapshots: DataFrame) -> DataFrame:
+    """Add the ``row_count``, ``bad_rows`` and ``first_bad_row``, from 1, of each ``file_text``."""
+    return snapshots.withColumn("is_bad", F.transform(csv.lines(F.col("file_text")), _is_bad)).selectExpr(
+        "* EXCEPT (is_bad)",
+        "CAST(size(is_bad) AS bigint) AS row_count",
+        "CAST(size(array_remove(is_bad, false)) AS bigint) AS bad_rows",
+        "nullif(array_position(is_bad, true), 0) AS first_bad_row",
+    )
+
+
+def is_well_formed() -> Column:
+    """Whether ``file_text`` meets the ``SHAPE_RULES``."""
+    return (F.col("file_text") != "") & ~F.exists(csv.lines(F.col("file_text")), _is_bad)
+
+
+def parse_snapshots(snapshots: DataFrame) -> DataFrame:
+    """The raw airports in every well-formed ``file_text``, with its ``snapshot_id``."""
+    lines = F.explode(csv.lines(F.col("file_text"))).alias("line")
+    return bind_columns(snapshots.where(is_well_formed()).select("snapshot_id", lines))
 
 
 def read_lines(spark: SparkSession, root: str, folder_columns: Columns) -> DataFrame:
@@ -37,22 +52,16 @@ def read_lines(spark: SparkSession, root: str, folder_columns: Columns) -> DataF
 
 
 def measure_shape(lines: DataFrame, file_key: Iterable[str]) -> DataFrame:
-    """Count each file's lines (``row_count``) and those without exactly 14 fields (``bad_rows``).
-
-    Lines that know their ``line_index`` also give ``first_bad_row``, from 1.
-    """
-    counts = [F.expr("count(*) AS row_count"), F.expr("count_if(is_bad) AS bad_rows")]
-    if "line_index" in lines.columns:
-        counts.append(F.expr("min(line_index + 1L) FILTER (WHERE is_bad) AS first_bad_row"))
-    checked = lines.withColumn("is_bad", csv.field_count(F.col("line")) != AIRPORT_FILE_WIDTH)
-    return checked.groupBy(*file_key).agg(*counts)
+    """The ``row_count`` and ``bad_rows`` of each file, from its lines."""
+    bad_rows = F.count_if(_is_bad(F.col("line"))).alias("bad_rows")
+    return lines.groupBy(*file_key).agg(F.expr("count(*) AS row_count"), bad_rows)
 
 
 def bind_columns(lines: DataFrame) -> DataFrame:
     """Replace ``line`` by the airport columns, as text."""
     # Through a plain projection Spark would push later filters down, and parse the line again for each.
     record = F.inline(F.array(csv.record(F.col("line"), RAW_AIRPORT, NULL_TEXT)))
-    return lines.select("*", record).drop("line", "line_index")
+    return lines.select("*", record).drop("line")
 
 
 def read_airport_files(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -64,3 +73,7 @@ def read_airport_files(spark: SparkSession, root: str) -> tuple[DataFrame, DataF
     shapes = materialize(measure_shape(lines, ["file_name"]))
     well_formed = lines.join(shapes.where(meets_all(SHAPE_RULES)), "file_name", "left_semi")
     return bind_columns(well_formed), shapes.where(breaks_any(SHAPE_RULES))
+
+
+def _is_bad(line: Column) -> Column:
+    return ~csv.has_width(line, AIRPORT_FILE_WIDTH)

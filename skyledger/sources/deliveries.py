@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import csv
 from skyledger.schemas import PERIOD, ddl
-from skyledger.sources.airport_csv import measure_shape, snapshot_lines
+from skyledger.sources.airport_csv import with_shape
 from skyledger.sources.file_tasks import fingerprint, spread
 from skyledger.sources.listing import glob
 
@@ -87,11 +87,9 @@ def read_airport_download(spark: SparkSession, path: str, feed_id: int, source_u
 
 
 def fingerprint_airport_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Replace ``file_text`` by ``size_bytes``, ``sha256`` and the counts of ``measure_shape``."""
-    shapes = measure_shape(snapshot_lines(snapshots), ["snapshot_id"])
-    described = snapshots.selectExpr(
+    """Replace ``file_text`` by ``size_bytes``, ``sha256`` and the counts of ``with_shape``."""
+    return with_shape(snapshots).selectExpr(
         "* EXCEPT (file_text)",
         "CAST(octet_length(file_text) AS bigint) AS size_bytes",
         "sha2(file_text, 256) AS sha256",
     )
-    return described.join(shapes, "snapshot_id", "left").fillna(0, ["row_count", "bad_rows"])

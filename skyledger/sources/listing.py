@@ -29,6 +29,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder and its parents, unless they exist."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[Entry]:
     """The matches of a pattern that selects few entries, such as one per month or run."""
     file_system, location = _resolve(spark, pattern)

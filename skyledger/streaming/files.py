@@ -12,17 +12,19 @@ _MONTH = ["feed_id", *PERIOD]
 
 def file_log(files: DataFrame, root: str) -> AppendedTable:
     """The name, size, checksum and row count of every non-empty CSV file."""
-    return AppendedTable(_fingerprints(files), f"{root}/file_log")
+    sources = files.where(is_csv()).where("file_text != ''")
+    return AppendedTable(fingerprint_flight_files(sources), f"{root}/file_log")
 
 
-def file_versions(files: DataFrame, root: str) -> KeyedTable:
+def file_versions(log: AppendedTable, root: str) -> KeyedTable:
     """How often and when each version, a name with a checksum, was delivered for a feed and month.
 
-    With a row per version, no state grows when one month is sent in ever new forms.
+    The table follows the log, so no file is read twice. With a row per version, no single piece of state
+    grows when one month is sent in ever new forms.
     """
     key = [*_MONTH, "file_name", "sha256"]
     versions = (
-        _fingerprints(files)
+        log.follow()
         .groupBy(*key)
         .agg(
             F.expr("count(*) AS files_seen"),
@@ -43,7 +45,3 @@ def monthly_arrivals(versions: DataFrame) -> DataFrame:
         F.expr("min(first_delivery.delivered_at) AS first_delivered_at"),
         F.expr("max(last_delivered_at) AS last_delivered_at"),
     )
-
-
-def _fingerprints(files: DataFrame) -> DataFrame:
-    return fingerprint_flight_files(files.where(is_csv()).where("file_text != ''"))

@@ -9,9 +9,9 @@ from skyledger.streaming.sinks import StreamTable
 
 
 def file_arrivals(spark: SparkSession, folder: str, root: str) -> list[StreamTable]:
-    """The versions of each feed's months, and the log of all files."""
-    arriving = stream_table(spark, folder, "flight_files")
-    return [files.file_versions(arriving, root), files.file_log(arriving, root)]
+    """The log of all files, and the versions of each feed's months."""
+    log = files.file_log(stream_table(spark, folder, "flight_files"), root)
+    return [log, files.file_versions(log, root)]
 
 
 def flight_validation(spark: SparkSession, folder: str, root: str) -> list[StreamTable]:

@@ -23,24 +23,23 @@ _SETTINGS_LOCK = Lock()
 
 
 def catch_up(*tables: StreamTable) -> None:
-    """Process everything that has arrived, then stop."""
-    queries = _start(tables, availableNow=True)
-    try:
-        for query in queries:
+    """Take in everything that has arrived, then stop. Tables take turns, so one may follow an earlier one."""
+    for table in tables:
+        query = _start(table, availableNow=True)
+        try:
             query.awaitTermination()
-    finally:
-        for query in queries:
+        finally:
             query.stop()
 
 
 def keep_current(*tables: StreamTable, interval: str = "1 minute") -> list[StreamingQuery]:
     """Look for new input at every ``interval``, until the returned queries are stopped."""
-    return _start(tables, processingTime=interval)
+    return [_start(table, processingTime=interval) for table in tables]
 
 
-def _start(tables: tuple[StreamTable, ...], **trigger: bool | str) -> list[StreamingQuery]:
-    with _SETTINGS_LOCK, _stream_settings(tables[0].rows.sparkSession):
-        return [table.writer().trigger(**trigger).start() for table in tables]
+def _start(table: StreamTable, **trigger: bool | str) -> StreamingQuery:
+    with _SETTINGS_LOCK, _stream_settings(table.rows.sparkSession):
+        return table.writer().trigger(**trigger).start()
 
 
 @contextmanager

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from skyledger.functions.calendar import in_periods, periods_of
 from skyledger.operators.keys import newest
 from skyledger.schemas import PERIOD, Columns, ddl, no_rows
-from skyledger.sources.listing import exists, glob
+from skyledger.sources.listing import exists, glob, make_folder
 
 _BATCH_MARKER = re.compile(r"(?P<uri>.*/batch=(?P<batch_id>[0-9]+)-(?P<kind>changes|whole)-[0-9a-f]+)/_SUCCESS")
 
@@ -60,6 +60,12 @@ class AppendedTable(StreamTable):
             return no_rows(spark, columns)
         return spark.read.schema(ddl(columns)).parquet(self._data).select(*columns)
 
+    def follow(self) -> DataFrame:
+        """The rows of finished batches as a stream, for a table that is derived from this one."""
+        spark = self.rows.sparkSession
+        make_folder(spark, self._data)
+        return spark.readStream.schema(self.rows.schema).parquet(self._data)
+
 
 class _Batch(NamedTuple):
     batch_id: int

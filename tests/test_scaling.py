@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from skyledger.execution import materialize
 from skyledger.operators.keys import with_previous
-from skyledger.plans.flight_silver import validate_flight_records
+from skyledger.plans import runs
+from skyledger.plans.flight_silver import in_scope, source_versions, validate_flight_records
+from skyledger.plans.options import EVERYTHING, Rerun
 from skyledger.plans.stages import FLIGHT_SILVER
 from skyledger.queries import analyses, audits, dashboard, summaries, validation
 from skyledger.queries.index import QUERIES
@@ -64,6 +66,16 @@ def test_small_feeds_share_files_and_a_month_is_read_from_its_own_folder_only(sp
     assert february.count() == 200
 
 
+def test_slots_are_broadcast_only_up_to_their_measured_limit(spark, store, plan, monkeypatch):
+    raw = in_scope(rows.frame(spark, "flight_records", [rows.flight()] * 3), EVERYTHING)
+    run = runs.StageRun(store, FLIGHT_SILVER, source_versions(raw), Rerun.RESUME)
+    assert "BroadcastHashJoin" in plan(run.stamp(raw))
+
+    monkeypatch.setattr(runs, "BROADCAST_LIMIT_BYTES", 10)
+    assert "Broadcast" not in plan(run.stamp(raw))
+    assert run.stamp(raw).count() == 3
+
+
 def test_a_hot_key_is_ordered_across_many_tasks(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     numbers = spark.range(3000).selectExpr("if(id < 2000, 0, id DIV 10) AS key", "id")
