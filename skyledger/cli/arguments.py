@@ -30,9 +30,9 @@ def build_parser() -> ArgumentParser:
             add_group(subparser)
         return subparser
 
-    add(commands.ingest_airports, _store, _one_feed, _download, success=_IS_LANDED)
+    add(commands.ingest_airports, _store, _one_feed, _download, _rerun, success=_IS_LANDED)
     add(commands.validate_airports, _store, _any_feed, _settings, success=_IS_PUBLISHED)
-    add(commands.ingest_flights, _store, _one_feed, _period, _drop_folder, _expected_rows, success=_IS_LANDED)
+    add(commands.ingest_flights, _store, _one_feed, _period, _drop_folder, _expected_rows, _rerun, success=_IS_LANDED)
     monthly_job = (_store, _any_feed, _period, _settings)
     validate = add(commands.validate_flights, *monthly_job, _expected_rows, success=_IS_PUBLISHED)
     validate.add_argument("--table", help="a Parquet table of raw flights to read instead of the landed files")
@@ -44,6 +44,7 @@ def build_parser() -> ArgumentParser:
 
     add(commands.status, _store, _any_feed, _period)
     add(commands.verify, _store, _any_feed, _period, success="passed")
+    add(commands.unused, _store)
     add(commands.dashboard, _store, _one_feed, _period, _selection)
     add(commands.choices, _store, _one_feed)
     add(commands.find, _store, _one_feed, _documents)
@@ -77,13 +78,17 @@ def _period(parser: ArgumentParser) -> None:
     parser.add_argument("--month", type=int, choices=range(1, 13), metavar="MONTH", help="default: all months")
 
 
-def _settings(parser: ArgumentParser) -> None:
+def _rerun(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--rerun",
         choices=[rerun.value for rerun in Rerun],
         default=Rerun.RESUME.value,
         help="skip finished work (default), also accept another source for it, or build it all again",
     )
+
+
+def _settings(parser: ArgumentParser) -> None:
+    _rerun(parser)
     parser.add_argument(
         "--delay-threshold",
         type=_positive,

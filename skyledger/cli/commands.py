@@ -4,6 +4,7 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.execution import materialize
 from skyledger.operators.selections import single_filter
 from skyledger.plans import gold, inspection, landing, reports, workflows
 from skyledger.plans.airport_silver import validate_landed_airports
@@ -11,7 +12,7 @@ from skyledger.plans.enriched import enrich_flights
 from skyledger.plans.flight_silver import validate_flight_records, validate_landed_flights
 from skyledger.plans.options import Options, Rerun
 from skyledger.plans.serving import serve_summaries
-from skyledger.plans.stages import MONTH, STAGES
+from skyledger.plans.stages import MONTH, TABLE_STAGES
 from skyledger.plans.store import Store
 from skyledger.queries.index import QUERIES
 from skyledger.sources.deliveries import list_drop_folders, read_airport_download
@@ -22,7 +23,8 @@ from skyledger.streaming.running import catch_up, keep_current
 def ingest_airports(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Land a downloaded airport list, with a manifest."""
     download = read_airport_download(spark, arguments.file, arguments.feed, arguments.source_url)
-    return landing.land_airport_lists(Store(spark, arguments.store), download, license_name=arguments.license)
+    options = Options(rerun=Rerun(arguments.rerun))
+    return landing.land_airport_lists(Store(spark, arguments.store), download, options, arguments.license)
 
 
 def validate_airports(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -32,7 +34,8 @@ def validate_airports(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 def ingest_flights(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Land the CSV file of each YYYY-MM drop folder, with a manifest."""
-    return landing.land_flight_files(Store(spark, arguments.store), _dropped_files(spark, arguments))
+    options = Options(rerun=Rerun(arguments.rerun))
+    return landing.land_flight_files(Store(spark, arguments.store), _dropped_files(spark, arguments), options)
 
 
 def validate_flights(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -82,8 +85,13 @@ def status(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 def verify(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Count the stored rows again and compare them with the quality records."""
-    stages = [stage for stage in STAGES.values() if stage.tables]
-    return inspection.stored_row_counts(Store(spark, arguments.store), stages, _scope(arguments)).orderBy("passed")
+    counts = inspection.stored_row_counts(Store(spark, arguments.store), TABLE_STAGES, _scope(arguments))
+    return materialize(counts).orderBy("passed")
+
+
+def unused(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """List the folders of superseded and unrecorded runs, which readers do not see."""
+    return inspection.unused_folders(Store(spark, arguments.store), TABLE_STAGES).orderBy("folder")
 
 
 def dashboard(spark: SparkSession, arguments: Namespace) -> DataFrame:

@@ -25,7 +25,7 @@ class _Split(NamedTuple):
     best_node: str
 
 
-def find_communities(edges: DataFrame, tolerance: float = 0.015) -> DataFrame:
+def find_communities(edges: DataFrame, tolerance: float = 0.003) -> DataFrame:
     """Each ``airport`` with its flights, its ``community``, named by the smallest code, and that one's size.
 
     Direction is ignored and routes from an airport to itself are left out. Moving stops once all moves

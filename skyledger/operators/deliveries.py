@@ -1,5 +1,8 @@
 """Decides which delivered files to land. A feed lands one flight file per month and one airport list.
 
+A slot keeps the file that is landed, or else takes its first faultless offer. Only with ``supersede`` does it
+take its last faultless offer, whatever is landed. Other offers either repeat that file or conflict with it.
+
 The inputs are fingerprints, never file contents. The landed file of a slot is found by aggregation and
 joined back, so a feed that sends the same month over and over is spread over tasks like any other.
 """
@@ -55,7 +58,7 @@ def resolve_sources(files: DataFrame) -> DataFrame:
     )
 
 
-def judge_flight_deliveries(fingerprints: DataFrame, landed: DataFrame) -> DataFrame:
+def judge_flight_deliveries(fingerprints: DataFrame, landed: DataFrame, supersede: bool = False) -> DataFrame:
     """One row per delivery, with its ``status`` and its file if it has exactly one that is not empty.
 
     ``landed`` has the ``source_file_name`` and ``sha256`` of the months that are already landed.
@@ -69,13 +72,13 @@ def judge_flight_deliveries(fingerprints: DataFrame, landed: DataFrame) -> DataF
         .select(*_MONTH, "delivered_at", "matching_files", "file.*")
     )
     identity = ["source_file_name", "sha256"]
-    return _judge(deliveries, landed, _FLIGHT_DELIVERY_RULES, _MONTH, ["delivered_at"], identity)
+    return _judge(deliveries, landed, _FLIGHT_DELIVERY_RULES, _MONTH, ["delivered_at"], identity, supersede)
 
 
-def judge_airport_snapshots(fingerprints: DataFrame, landed: DataFrame) -> DataFrame:
+def judge_airport_snapshots(fingerprints: DataFrame, landed: DataFrame, supersede: bool = False) -> DataFrame:
     """Add a ``status`` to each snapshot. ``landed`` has the ``source_url`` and ``sha256`` of landed lists."""
     order = ["retrieved_at", "snapshot_id"]
-    return _judge(fingerprints, landed, SHAPE_RULES, ["feed_id"], order, ["source_url", "sha256"])
+    return _judge(fingerprints, landed, SHAPE_RULES, ["feed_id"], order, ["source_url", "sha256"], supersede)
 
 
 def _judge(
@@ -85,21 +88,23 @@ def _judge(
     slot: list[str],
     order: Sequence[str],
     identity: Sequence[str],
+    supersede: bool,
 ) -> DataFrame:
-    """The first faultless offer for a free slot is ingested; the others either repeat it or conflict."""
     offers = offers.withColumns(
         {"fault": first_broken(rules), "turn": F.struct(*order), "identity": F.struct(*identity)}
     )
-    first = offers.where("fault IS NULL").groupBy(*slot).agg(F.expr("min(struct(turn, identity)) AS first"))
-    status = """
+    choose = F.max if supersede else F.min
+    chosen = offers.where("fault IS NULL").groupBy(*slot).agg(choose(F.struct("turn", "identity")).alias("chosen"))
+    kept = "chosen.identity" if supersede else "coalesce(landed, chosen.identity)"
+    status = f"""
         CASE WHEN fault IS NOT NULL THEN fault
-             WHEN landed IS NULL AND turn = first.turn THEN 'ingested'
-             WHEN identity = coalesce(landed, first.identity) THEN 'already_ingested'
-             ELSE 'conflict'
+             WHEN identity != {kept} THEN 'conflict'
+             WHEN turn = chosen.turn AND identity IS DISTINCT FROM landed THEN 'ingested'
+             ELSE 'already_ingested'
         END"""
     return (
-        offers.join(first, slot, "left")
+        offers.join(chosen, slot, "left")
         .join(landed.select(*slot, F.struct(*identity).alias("landed")), slot, "left")
         .withColumn("status", F.expr(status))
-        .drop("fault", "turn", "identity", "first", "landed")
+        .drop("fault", "turn", "identity", "chosen", "landed")
     )

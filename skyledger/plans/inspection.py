@@ -18,8 +18,9 @@ from skyledger.plans.stages import (
     SERVING,
     Stage,
 )
-from skyledger.plans.store import Store
+from skyledger.plans.store import Store, slot_folder
 from skyledger.schemas import null_columns
+from skyledger.sources.listing import list_files
 
 # The stages that a month passes through, each with those whose output it reads.
 _INPUT_STAGES = (
@@ -64,6 +65,31 @@ def stored_row_counts(store: Store, stages: Iterable[Stage], options: Options =
     return reduce(DataFrame.union, counts).withColumn("passed", F.expr("recorded_rows = stored_rows"))
 
 
+def unused_folders(store: Store, stages: Iterable[Stage]) -> DataFrame:
+    """Each data ``folder`` that no record in force names, with its ``size_bytes``.
+
+    Its ``state`` is ``superseded`` if an older record names it, and ``unrecorded`` if none does, as is also
+    the case while a job is still writing it.
+    """
+    return reduce(DataFrame.union, [_unused_in_stage(store, stage) for stage in stages])
+
+
+def _unused_in_stage(store: Store, stage: Stage) -> DataFrame:
+    def named_by(records: DataFrame) -> DataFrame:
+        return records.select(slot_folder(stage, F.col("run_id")).alias("slot_folder")).distinct()
+
+    return (
+        list_files(store.spark, store.path(stage))
+        .groupBy(F.regexp_replace("uri", "/[^/]*$", "").alias("folder"))
+        .agg(F.expr("sum(size_bytes) AS size_bytes"))
+        .withColumn("slot_folder", F.regexp_extract("folder", "/(run_id=[^/]*(/report_[^/]*)*)$", 1))
+        .where("slot_folder != ''")
+        .join(named_by(store.records(stage)), "slot_folder", "left_anti")
+        .join(named_by(store.history(stage)).withColumn("state", F.lit("superseded")), "slot_folder", "left")
+        .selectExpr("folder", "coalesce(state, 'unrecorded') AS state", "size_bytes")
+    )
+
+
 def _count_stage(store: Store, stage: Stage, options: Options) -> DataFrame:
     scope = options.months() if stage.partition else options.feeds()
     snapshot = store.snapshot(stage, store.records(stage).where(scope))

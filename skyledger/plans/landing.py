@@ -2,7 +2,7 @@
 
 A file is stored under its feed and period and named by its checksum; the manifest keeps the name it came
 with. A whole file that is found without a manifest is thus known to be right, and a restart only has to
-add the manifest.
+add the manifest. A file that is asked to supersede another is landed beside it, with a newer manifest.
 """
 
 from pyspark.sql import DataFrame
@@ -25,7 +25,7 @@ def land_flight_files(store: Store, files: DataFrame, options: Options = EVERYTH
     """Land the first good delivery of each feed and month. Returns every delivery with its ``status``."""
     files = files.where(options.months())
     fingerprints = materialize(fingerprint_flight_files(files))
-    deliveries = judge_flight_deliveries(fingerprints, store.records(FLIGHT_BRONZE))
+    deliveries = judge_flight_deliveries(fingerprints, store.records(FLIGHT_BRONZE), options.rerun.accepts_other_source)
     return _land(store, FLIGHT_BRONZE, deliveries, files, "file_id")
 
 
@@ -35,10 +35,9 @@ def land_airport_lists(
     """Land the first well-formed snapshot of each feed. Returns every snapshot with its ``status``."""
     snapshots = snapshots.where(options.feeds())
     fingerprints = materialize(fingerprint_airport_snapshots(snapshots))
-    judged = judge_airport_snapshots(fingerprints, store.records(AIRPORT_BRONZE)).withColumns(
-        {"column_count": F.lit(AIRPORT_FILE_WIDTH), "license": F.lit(license_name).cast("string")}
-    )
-    return _land(store, AIRPORT_BRONZE, judged, snapshots, "snapshot_id")
+    judged = judge_airport_snapshots(fingerprints, store.records(AIRPORT_BRONZE), options.rerun.accepts_other_source)
+    described = {"column_count": F.lit(AIRPORT_FILE_WIDTH), "license": F.lit(license_name).cast("string")}
+    return _land(store, AIRPORT_BRONZE, judged.withColumns(described), snapshots, "snapshot_id")
 
 
 def monthly_outcomes(deliveries: DataFrame) -> DataFrame:

@@ -16,13 +16,18 @@ class Rerun(Enum):
     """How a job treats what the store already holds."""
 
     RESUME = "resume"
-    """Skip finished months, and refuse a month that was validated from another file."""
+    """Skip what is finished, and refuse another file for a month or airport list that has one."""
 
     SUPERSEDE = "supersede"
-    """Also accept another file for a finished month. Its first version stays readable."""
+    """Also accept another file for what is finished. The first version stays readable."""
 
     REBUILD = "rebuild"
-    """Build everything in scope again, whether it is finished, damaged or half-written."""
+    """Also build everything in scope again, whether it is finished, damaged or half-written."""
+
+    @property
+    def accepts_other_source(self) -> bool:
+        """Whether another file may take the place of the one in force."""
+        return self is not Rerun.RESUME
 
 
 @dataclass(frozen=True)

@@ -227,7 +227,7 @@ def _decide(store: Store, stage: Stage, wanted: DataFrame, rerun: Rerun) -> Data
         [*stage.slot, *build],
         "left",
     )
-    if stage.guards_source and rerun is Rerun.RESUME:
+    if stage.guards_source and not rerun.accepts_other_source:
         finished = store.records(stage).selectExpr(*stage.slot, "true AS is_finished")
         problem = F.expr("if(is_finished AND is_in_force IS NOT TRUE, 'other_source', NULL)")
         slots = slots.join(finished, list(stage.slot), "left").withColumn("problem", problem)

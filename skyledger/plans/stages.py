@@ -147,18 +147,13 @@ SERVING = _serving("serving", SUMMARIES)
 PERIOD_GOLD = _gold("period_gold", _FLIGHT_SOURCE, ["month_summary", "season_summary", "cancellation_summary"])
 ROUTE_SERVING = _serving("route_serving", ["route_summary"])
 
-STAGES = {
-    stage.name: stage
-    for stage in (
-        FLIGHT_BRONZE,
-        AIRPORT_BRONZE,
-        FLIGHT_SILVER,
-        AIRPORT_SILVER,
-        ENRICHED,
-        CARRIER_GOLD,
-        ANALYTICS_GOLD,
-        PERIOD_GOLD,
-        SERVING,
-        ROUTE_SERVING,
-    )
-}
+TABLE_STAGES = (
+    FLIGHT_SILVER,
+    AIRPORT_SILVER,
+    ENRICHED,
+    CARRIER_GOLD,
+    ANALYTICS_GOLD,
+    PERIOD_GOLD,
+    SERVING,
+    ROUTE_SERVING,
+)

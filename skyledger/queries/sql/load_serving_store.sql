@@ -11,7 +11,8 @@ WITH monthly AS (
     SELECT 'airport_connectivity', to_json(struct_pack(airport, report_month, report_year))
     FROM airport_connectivity
     UNION ALL
-    SELECT unnest(['route_summary', 'route_score']), to_json(struct_pack(destination, origin, report_month, report_year))
+    SELECT unnest(['route_summary', 'route_score']),
+        to_json(struct_pack(destination, origin, report_month, report_year))
     FROM route_summary
     UNION ALL
     SELECT 'cancellation_summary', to_json(struct_pack(cancellation_code, report_month, report_year))

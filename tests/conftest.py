@@ -52,19 +52,21 @@ def table_folders(tmp_path_factory):
     return {name: str(folder) for name, folder in folders.items()}
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="session", autouse=True)
 def running_queries(request, spark, table_folders):
-    """The module's selected cases, computed a few at a time, since one small query leaves most cores idle."""
+    """Computes the selected tests' queries in the background, since one small job leaves most cores idle."""
     cases = dict.fromkeys(
         (item.callspec.params["query"], item.callspec.params["tables"])
         for item in request.session.items
-        if item.module is request.module and "result" in item.fixturenames
+        if "result" in item.fixturenames
     )
+    # Settings that a test changes must not reach these queries.
+    own_session = spark.newSession()
 
     def compute(query, tables):
-        return QUERIES[query](spark, table_folders[tables]).toArrow()
+        return QUERIES[query](own_session, table_folders[tables]).toArrow()
 
-    pool = ThreadPoolExecutor(max_workers=6)
+    pool = ThreadPoolExecutor(max_workers=5)
     yield {case: pool.submit(compute, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 

@@ -102,6 +102,7 @@ def test_an_exported_season_covers_both_months_and_traces_to_the_later_file(site
 def test_the_store_is_finished_and_matches_its_records(site, ask):
     assert [month["serving"] for month in ask("status", *site.store)] == ["finished", "finished"]
     assert all(table["passed"] for table in ask("verify", *site.store))
+    assert ask("unused", *site.store) == []
 
 
 def test_running_again_changes_nothing_and_a_changed_file_fails(site, ask):

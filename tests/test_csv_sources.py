@@ -62,4 +62,5 @@ def test_a_last_line_end_starts_no_line(spark):
     expected = {"": [], "\n": [""], "a": ["a"], "\ufeffa\r\n": ["a"], "a\n\n": ["a", ""], "a\rb\nc": ["a\rb", "c"]}
     texts = spark.createDataFrame([(text,) for text in expected], "text string")
     split = texts.withColumns({"lines": csv.lines(F.col("text")), "line_count": csv.line_count(F.col("text"))})
-    assert by_key(split, "text", "lines", "line_count") == {text: (found, len(found)) for text, found in expected.items()}
+    assert by_key(split, "text", "lines") == expected
+    assert by_key(split, "text", "line_count") == {text: len(lines) for text, lines in expected.items()}

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from skyledger.plans.landing import land_airport_lists, land_flight_files
+from skyledger.plans.options import Options, Rerun
 from skyledger.plans.stages import AIRPORT_BRONZE, FLIGHT_BRONZE
 from skyledger.sources.deliveries import list_drop_folders
 from skyledger.sources.file_tasks import write_files
@@ -39,6 +40,18 @@ def test_a_file_is_landed_byte_for_byte_and_only_once(spark, store):
     assert files_under(store.root) == before
 
 
+def test_on_request_the_last_good_delivery_is_landed_beside_the_first(spark, store):
+    land_flight_files(store, deliveries(spark, rows.flight_file(1, TEXT)))
+    first = files_under(store.root)
+
+    offered = deliveries(spark, rows.flight_file(1, TEXT), rows.flight_file(2, TEXT + "!"), rows.flight_file(3, ""))
+    statuses = by_key(land_flight_files(store, offered, Options(rerun=Rerun.SUPERSEDE)), "status", "file_id")
+    assert statuses == {"conflict": 1, "ingested": 2, "empty": None}
+    (manifest,) = store.records(FLIGHT_BRONZE).collect()
+    assert local(manifest.file_uri).read_bytes() == (TEXT + "!").encode()
+    assert first.items() <= files_under(store.root).items()
+
+
 def test_a_restart_adds_only_the_missing_manifest(spark, store):
     snapshots = rows.frame(spark, "airport_files", [rows.airport_file(1, rows.airport_csv([rows.airport()]))])
     stop_before_records(land_airport_lists, store, snapshots)

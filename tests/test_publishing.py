@@ -6,11 +6,11 @@ from skyledger.plans.airport_silver import validate_airport_records, validate_la
 from skyledger.plans.enriched import enrich_flights
 from skyledger.plans.flight_silver import validate_flight_records, validate_landed_flights
 from skyledger.plans.gold import publish_analytics, publish_carrier_summary
-from skyledger.plans.inspection import progress
+from skyledger.plans.inspection import progress, unused_folders
 from skyledger.plans.landing import land_airport_lists, land_flight_files
 from skyledger.plans.options import Options, Rerun
 from skyledger.plans.serving import serve_routes, serve_summaries
-from skyledger.plans.stages import AIRPORT_SILVER, CARRIER_GOLD, ENRICHED, FLIGHT_SILVER, PERIOD_GOLD, ROUTE_SERVING
+from skyledger.plans.stages import AIRPORT_SILVER, ENRICHED, FLIGHT_SILVER, PERIOD_GOLD, ROUTE_SERVING
 from skyledger.plans.workflows import TO_PERIOD_SUMMARIES, apply_reissues, process_flight_records
 from tests import rows
 from tests.comparing import by_key
@@ -38,6 +38,10 @@ def rows_by_month(table):
     return by_key(table.groupBy("report_month").count(), "report_month", "count")
 
 
+def unused(store):
+    return {(row.folder.split("/")[-1], row.state) for row in unused_folders(store, [FLIGHT_SILVER]).collect()}
+
+
 def test_validation_skips_finished_months_redoes_unrecorded_ones_and_refuses_damaged_ones(spark, store):
     validate_flight_records(store, months(spark, 1, 2, 3))
     stop_before_records(validate_flight_records, store, months(spark, 4))
@@ -60,6 +64,7 @@ def test_validation_skips_finished_months_redoes_unrecorded_ones_and_refuses_dam
     record = store.records(FLIGHT_SILVER).where("report_month = 4").first()
     assert (record.input_rows, record.accepted_rows, record.cancelled_rows) == (3, 2, 1)
     assert record.rejection_reason_counts == {"missing_origin": 1}
+    assert unused(store) == {("report_month=4", "unrecorded"), ("report_month=6", "unrecorded")}
 
 
 def test_a_wrong_expected_size_stores_nothing(spark, store):
@@ -78,6 +83,7 @@ def test_an_earlier_version_is_put_back_without_being_written_again(spark, store
     assert files_under(store.path(FLIGHT_SILVER, "flights")) == data
     assert [flight.reporting_airline for flight in store.read(FLIGHT_SILVER, "flights").collect()] == ["X1", "X1"]
     assert [flight.reporting_airline for flight in second.collect()] == ["X2", "X2"]
+    assert unused(store) == {("report_month=1", "superseded")}
 
 
 def test_a_lost_flight_file_stops_only_its_own_feed(spark, store):

@@ -10,6 +10,8 @@ import pytest
 from skyledger.queries import streams
 from skyledger.queries.equivalent_sql import equivalent_sql
 from skyledger.queries.index import QUERIES
+from skyledger.streaming.jobs import cancellation_waves
+from skyledger.streaming.running import keep_current
 from skyledger.streaming.sinks import KeyedTable
 from tests import rows
 from tests.comparing import assert_same_table, by_key, run_sql
@@ -18,10 +20,11 @@ STREAM_QUERIES = [name for name, query in QUERIES.items() if query.__module__ ==
 
 
 def deliver(folder, name, table):
-    """Add a file to an input table."""
+    """Add a file to an input table, all at once."""
     target = folder / f"{name}.parquet"
     target.mkdir(exist_ok=True)
-    pq.write_table(table, target / f"part-{len(list(target.iterdir()))}.parquet")
+    pq.write_table(table, target / ".arriving")
+    (target / ".arriving").rename(target / f"part-{len(list(target.iterdir()))}.parquet")
 
 
 def forget_last_commit(root):
@@ -60,16 +63,24 @@ def test_a_replayed_batch_and_a_restart_lose_and_double_nothing(interrupted, tab
     assert_same_table(interrupted[query].result(), run_sql(equivalent_sql(query), table_folders["awkward"]))
 
 
-def test_a_late_cancellation_unites_two_waves(spark, tmp_path):
+def test_a_late_cancellation_unites_two_waves_in_a_running_stream(spark, tmp_path):
+    (waves,) = cancellation_waves(spark, str(tmp_path), str(tmp_path / "streams"))
+    (running,) = keep_current(waves, interval="200 milliseconds")
+
     def waves_after(*times):
         cancellations = [rows.flight(cancelled=1, crs_dep_time=time) for time in times]
         deliver(tmp_path, "flight_records", rows.arrow_table("flight_records", cancellations))
-        waves = streams.stream_cancellation_waves(spark, str(tmp_path), str(tmp_path / "streams"))
-        return by_key(waves, "wave_start", "cancelled_flights")
+        # The first call may end with a look for new files that had begun before the delivery.
+        running.processAllAvailable()
+        running.processAllAvailable()
+        return by_key(waves.read(), "wave_start", "cancelled_flights")
 
     midnight, noon, evening = datetime(2025, 1, 6), datetime(2025, 1, 6, 12), datetime(2025, 1, 6, 18, 1)
-    assert waves_after("0000", "1200", "1801") == {midnight: 1, noon: 1, evening: 1}
-    assert waves_after("0600") == {midnight: 3, evening: 1}
+    try:
+        assert waves_after("0000", "1200", "1801") == {midnight: 1, noon: 1, evening: 1}
+        assert waves_after("0600") == {midnight: 3, evening: 1}
+    finally:
+        running.stop()
 
 
 def test_a_keyed_table_keeps_untouched_rows_through_its_rewrites(spark, tmp_path):

@@ -13,7 +13,7 @@ from skyledger.operators.measures import tally
 from skyledger.operators.selections import single_filter
 from skyledger.operators.summaries import COUNTS, RATES
 from skyledger.operators.validation import accept_airports, accept_flights
-from skyledger.schemas import PERIOD
+from skyledger.schemas import PERIOD, ddl
 from tests import rows
 from tests.comparing import by_key
 
@@ -129,8 +129,9 @@ def test_an_airport_goes_by_the_earliest_name_that_is_known(spark):
 
 def test_any_json_library_can_compute_a_document_id(spark):
     codes = ["AAA", "", " a", 'Q"\\/', "\b\t\n\f\r\x00\x1f\x7f", "Zoë", "\u2028\uffff", "\U0001f6eb", "it's"]
-    keys = spark.createDataFrame([(-1, 12, code) for code in codes], "report_year int, report_month int, airport string")
-    ids = keys.withColumn("id", document_id("airport_score", SUMMARIES["airport_score"].key))
+    key = SUMMARIES["airport_score"].key
+    airports = spark.createDataFrame([(-1, 12, code) for code in codes], ddl(key))
+    ids = airports.withColumn("id", document_id("airport_score", key))
 
     def expected(code):
         identity = {"collection": "airport_score", "keys": {"report_year": -1, "report_month": 12, "airport": code}}
