@@ -1,18 +1,25 @@
 """The ``skyledger`` command. Every job is a subcommand, so each stage can be run and scheduled alone."""
 
 import sys
+from argparse import Namespace
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.cli.arguments import build_parser
-from skyledger.session import build_session, local_settings
+from skyledger.cli.settings import read_settings
+from skyledger.session import build_session, local_settings, scratch_space
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one subcommand and show or save its result. Returns 1 if a job found no input or refused any."""
-    arguments = build_parser().parse_args(argv)
+    arguments = build_parser(read_settings(argv)).parse_args(argv)
     spark = build_session(local_settings(arguments.local_cores) if arguments.local_cores else None)
+    with scratch_space(spark):
+        return _run(spark, arguments)
+
+
+def _run(spark: SparkSession, arguments: Namespace) -> int:
     result = arguments.command(spark, arguments)
     if arguments.output:
         result.write.format(arguments.format).save(arguments.output)

@@ -1,49 +1,59 @@
 """The subcommands' arguments, and what counts as success in each job's report."""
 
 from argparse import ArgumentParser, ArgumentTypeError, RawDescriptionHelpFormatter
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from typing import Any
 
 from skyledger.cli import commands
+from skyledger.cli.settings import ParserWithSettings, add_settings_option
 from skyledger.functions.calendar import SEASON_MONTHS
 from skyledger.operators.catalog import SUMMARIES
 from skyledger.operators.measures import DELAY_THRESHOLD_MINUTES
 from skyledger.plans.landing import SUCCESSFUL_STATUSES
 from skyledger.plans.options import DEFAULT_FEED, Rerun
 from skyledger.plans.runs import SUCCESSFUL_OUTCOMES
+from skyledger.plans.stages import STAGES
 from skyledger.queries.index import QUERIES
+from skyledger.schemas import FLIGHT_FILE_WIDTH
 from skyledger.streaming.jobs import STREAMS
 
+_IS_USABLE = "status = 'ok'"
 _IS_LANDED = f"status IN {SUCCESSFUL_STATUSES}"
 _IS_PUBLISHED = f"outcome IN {SUCCESSFUL_OUTCOMES}"
 
 
-def build_parser() -> ArgumentParser:
+def build_parser(settings: Mapping[str, Any]) -> ArgumentParser:
     """The parser. Its result has the ``command`` to call, and the ``success`` condition for the rows it returns."""
     parser = ArgumentParser(prog="skyledger", description="Validated, reconciled airline punctuality analytics.")
-    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND", parser_class=ParserWithSettings)
 
     def add(command: Callable, *groups: Callable[[ArgumentParser], None], success: str | None = None) -> ArgumentParser:
-        summary = _first_line(command)
-        subparser = subparsers.add_parser(command.__name__.replace("_", "-"), help=summary, description=summary)
+        name, summary = command.__name__.replace("_", "-"), _first_line(command)
+        subparser = subparsers.add_parser(name, help=summary, description=summary, settings=settings)
+        subparser.allow_abbrev = False
         subparser.set_defaults(command=command, success=success, year=None, month=None)
         for add_group in (*groups, _common):
             add_group(subparser)
         return subparser
 
+    add(commands.try_airports, _path, success=_IS_USABLE)
+    add(commands.try_flights, _path, _one_period, _source_columns, success=_IS_USABLE)
     add(commands.ingest_airports, _store, _one_feed, _download, _rerun, success=_IS_LANDED)
-    add(commands.validate_airports, _store, _any_feed, _settings, success=_IS_PUBLISHED)
-    add(commands.ingest_flights, _store, _one_feed, _period, _drop_folder, _expected_rows, _rerun, success=_IS_LANDED)
-    monthly_job = (_store, _any_feed, _period, _settings)
+    add(commands.validate_airports, _store, _any_feed, _job_rules, success=_IS_PUBLISHED)
+    add(commands.ingest_flights, _store, _period, _deliveries, _rerun, success=_IS_LANDED)
+    monthly_job = (_store, _any_feed, _period, _job_rules)
     validate = add(commands.validate_flights, *monthly_job, _expected_rows, success=_IS_PUBLISHED)
     validate.add_argument("--table", help="a Parquet table of raw flights to read instead of the landed files")
     for stage in (commands.enrich, commands.publish_carriers, commands.publish_analytics, commands.load_documents):
         add(stage, *monthly_job, success=_IS_PUBLISHED)
-    add(commands.run, _store, _one_feed, _period, _settings, _drop_folder, _expected_rows, success=_IS_PUBLISHED)
+    add(commands.run, _store, _period, _deliveries, _job_rules, success=_IS_PUBLISHED)
     reissue = add(commands.reissue, *monthly_job, success=_IS_PUBLISHED)
     reissue.add_argument("--table", required=True, help="a Parquet table of raw flights that holds whole months")
 
     add(commands.status, _store, _any_feed, _period)
-    add(commands.verify, _store, _any_feed, _period, success="passed")
+    add(commands.verify, _store, _any_feed, _period, _some_stage, success="passed")
+    add(commands.records, _store, _any_feed, _period).add_argument("stage", choices=STAGES)
+    add(commands.read, _store, _any_feed, _period).add_argument("name", choices=commands.STAGE_OF_TABLE)
     add(commands.unused, _store)
     add(commands.dashboard, _store, _one_feed, _period, _selection)
     add(commands.choices, _store, _one_feed)
@@ -51,10 +61,14 @@ def build_parser() -> ArgumentParser:
     add(commands.export, _store, _one_feed, _target).add_argument("--year", type=int, help="default: all years")
     add(commands.stream, _tables, _target, _stream)
     add(commands.query, _tables, _query)
+
+    if unknown := set(settings).difference(*[subparser.used_settings for subparser in subparsers.choices.values()]):
+        parser.error(f"unknown settings: {', '.join(sorted(unknown))}")
     return parser
 
 
 def _common(parser: ArgumentParser) -> None:
+    add_settings_option(parser)
     parser.add_argument("--output", help="write the whole result to this new folder instead of showing it")
     parser.add_argument("--format", choices=("parquet", "json"), default="parquet", help="the format of --output")
     parser.add_argument("--rows", type=_positive, default=100, help="how many rows to show (default: %(default)s)")
@@ -78,6 +92,11 @@ def _period(parser: ArgumentParser) -> None:
     parser.add_argument("--month", type=int, choices=range(1, 13), metavar="MONTH", help="default: all months")
 
 
+def _one_period(parser: ArgumentParser) -> None:
+    parser.add_argument("--year", type=int, required=True)
+    parser.add_argument("--month", type=int, required=True, choices=range(1, 13), metavar="MONTH")
+
+
 def _rerun(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--rerun",
@@ -87,8 +106,9 @@ def _rerun(parser: ArgumentParser) -> None:
     )
 
 
-def _settings(parser: ArgumentParser) -> None:
+def _job_rules(parser: ArgumentParser) -> None:
     _rerun(parser)
+    _source_columns(parser)
     parser.add_argument(
         "--delay-threshold",
         type=_positive,
@@ -106,8 +126,29 @@ def _download(parser: ArgumentParser) -> None:
     parser.add_argument("--license", help="the licence to note in the manifest")
 
 
-def _drop_folder(parser: ArgumentParser) -> None:
-    parser.add_argument("--drop-folder", required=True, help="the folder that holds one YYYY-MM folder per month")
+def _path(parser: ArgumentParser) -> None:
+    parser.add_argument("path", help="a file, or a folder of files")
+
+
+def _deliveries(parser: ArgumentParser) -> None:
+    parser.add_argument("--drop-folder", help="the folder that holds one YYYY-MM folder per month")
+    parser.add_argument("--file-pattern", default="*.csv", help="the source in such a folder (default: %(default)s)")
+    parser.add_argument("--deliveries", help="instead of a drop folder: a Parquet table of the files of many feeds")
+    parser.add_argument("--feed", type=int, help=f"default: {DEFAULT_FEED} for a drop folder, all feeds of a table")
+    _expected_rows(parser)
+
+
+def _source_columns(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--source-columns",
+        type=_positive,
+        default=FLIGHT_FILE_WIDTH,
+        help="how many fields a flight file's header must have (default: %(default)s)",
+    )
+
+
+def _some_stage(parser: ArgumentParser) -> None:
+    parser.add_argument("--stage", choices=STAGES, help="default: all stages")
 
 
 def _expected_rows(parser: ArgumentParser) -> None:

@@ -1,24 +1,39 @@
 """What the subcommands do. The first line of each docstring is the subcommand's help text."""
 
 from argparse import Namespace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.execution import materialize
 from skyledger.operators.selections import single_filter
-from skyledger.plans import gold, inspection, landing, reports, workflows
+from skyledger.plans import gold, inspection, landing, reports, trials, workflows
 from skyledger.plans.airport_silver import validate_landed_airports
 from skyledger.plans.enriched import enrich_flights
 from skyledger.plans.flight_silver import validate_flight_records, validate_landed_flights
-from skyledger.plans.options import Options, Rerun
+from skyledger.plans.options import DEFAULT_FEED, Options, Rerun
+from skyledger.plans.readback import read_back
 from skyledger.plans.serving import serve_summaries
-from skyledger.plans.stages import MONTH, TABLE_STAGES
+from skyledger.plans.stages import MONTH, STAGES, TABLE_STAGES
 from skyledger.plans.store import Store
 from skyledger.queries.index import QUERIES
 from skyledger.sources.deliveries import list_drop_folders, read_airport_download
 from skyledger.streaming.jobs import STREAMS
 from skyledger.streaming.running import catch_up, keep_current
 
+# A table is read from the first stage that stores it.
+STAGE_OF_TABLE = {table: stage for stage in reversed(TABLE_STAGES) for table in stage.tables}
+
+
+def try_airports(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Show what validation would make of an airport list, without storing anything."""
+    return trials.try_airport_lists(spark, arguments.path)
+
+
+def try_flights(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Show what validation would make of a month's flight file, without storing anything."""
+    return trials.try_flight_files(spark, arguments.path, arguments.year, arguments.month, arguments.source_columns)
+
 
 def ingest_airports(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Land a downloaded airport list, with a manifest."""
@@ -33,9 +48,9 @@ def validate_airports(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 
 def ingest_flights(spark: SparkSession, arguments: Namespace) -> DataFrame:
-    """Land the CSV file of each YYYY-MM drop folder, with a manifest."""
-    options = Options(rerun=Rerun(arguments.rerun))
-    return landing.land_flight_files(Store(spark, arguments.store), _dropped_files(spark, arguments), options)
+    """Land each month's delivered CSV file, with a manifest."""
+    options = replace(_scope(arguments), rerun=Rerun(arguments.rerun))
+    return landing.land_flight_files(Store(spark, arguments.store), _delivered_files(spark, arguments), options)
 
 
 def validate_flights(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -67,9 +82,9 @@ def load_documents(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 
 def run(spark: SparkSession, arguments: Namespace) -> DataFrame:
-    """Run every stage, from the drop folders and the landed airport list to the served documents."""
+    """Run every stage, from the delivered files and the landed airport list to the served documents."""
     store, options = _job(spark, arguments)
-    return workflows.run_all_stages(store, _dropped_files(spark, arguments), options=options).orderBy(*MONTH)
+    return workflows.run_all_stages(store, _delivered_files(spark, arguments), options=options).orderBy(*MONTH)
 
 
 def reissue(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -84,9 +99,21 @@ def status(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 
 def verify(spark: SparkSession, arguments: Namespace) -> DataFrame:
-    """Count the stored rows again and compare them with the quality records."""
-    counts = inspection.stored_row_counts(Store(spark, arguments.store), TABLE_STAGES, _scope(arguments))
-    return materialize(counts).orderBy("passed")
+    """Read the landed files and stored tables again, and hold them against their manifests and records."""
+    stages = [STAGES[arguments.stage]] if arguments.stage else STAGES.values()
+    return materialize(read_back(Store(spark, arguments.store), stages, _scope(arguments))).orderBy("passed")
+
+
+def records(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Show the manifests or quality records that are in force for one stage."""
+    stage = STAGES[arguments.stage]
+    return Store(spark, arguments.store).records(stage).where(_scope(arguments).slots(stage)).orderBy(*stage.slot)
+
+
+def read(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Give the rows in force of a stored table, such as the quarantined flights with their reasons."""
+    stage = STAGE_OF_TABLE[arguments.name]
+    return Store(spark, arguments.store).read(stage, arguments.name, _scope(arguments).slots(stage))
 
 
 def unused(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -142,11 +169,17 @@ def _job(spark: SparkSession, arguments: Namespace) -> tuple[Store, Options]:
         feed_id=arguments.feed,
         rerun=Rerun(arguments.rerun),
         delay_threshold_minutes=arguments.delay_threshold,
+        source_columns=arguments.source_columns,
         airport_feed_id=arguments.airport_feed,
         allow_repeated_codes=arguments.allow_repeated_codes,
     )
 
 
-def _dropped_files(spark: SparkSession, arguments: Namespace) -> DataFrame:
-    period = (arguments.year, arguments.month)
-    return list_drop_folders(spark, arguments.drop_folder, arguments.feed, *period, arguments.expected_rows)
+def _delivered_files(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    if arguments.deliveries:
+        return spark.read.parquet(arguments.deliveries)
+    if not arguments.drop_folder:
+        raise SystemExit("skyledger: name a --drop-folder or a table of --deliveries")
+    feed_id = DEFAULT_FEED if arguments.feed is None else arguments.feed
+    wanted = (arguments.year, arguments.month, arguments.expected_rows, arguments.file_pattern)
+    return list_drop_folders(spark, arguments.drop_folder, feed_id, *wanted)

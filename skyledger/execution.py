@@ -6,11 +6,15 @@ from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.session import new_workspace
 
 Result = TypeVar("Result")
 
+# The most that is broadcast on request: the bookkeeping of some 500,000 slots or files.
+BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table in the shared folder, and return that table.
@@ -32,6 +36,16 @@ def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFram
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def total_bytes(rows: DataFrame, where: str) -> Column:
+    """An aggregate for the size of the rows that meet ``where``. As JSON, they are larger than in memory."""
+    return F.expr(f"coalesce(sum(if({where}, octet_length(to_json(struct({', '.join(rows.columns)}))), 0)), 0)")
+
+
+def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
+    """Spare the other side of a join its shuffle if ``rows`` are within the limit, and else leave them as they are."""
+    return F.broadcast(rows) if measured_bytes <= BROADCAST_LIMIT_BYTES else rows
+
+
 def in_parallel(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Submit independent jobs together, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:

@@ -27,6 +27,11 @@ def month_name(month: Column) -> Column:
     return F.monthname(F.make_date(F.lit(2000), month, F.lit(1)))
 
 
+def days_in_month() -> Column:
+    """The length of the period. The calendar repeats after 400 years, so no year is out of range."""
+    return F.expr("day(last_day(make_date(2000 + pmod(report_year, 400), report_month, 1)))")
+
+
 def month_index() -> Column:
     """The period as a count of months, so that neighbouring months differ by one across a year's end."""
     return F.expr("report_year * 12L + report_month - 1")

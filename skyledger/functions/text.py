@@ -1,5 +1,8 @@
 """SQL fragments that read raw text without ever failing a job."""
 
+# How the source files spell 0 and 1. Comparing text is several times cheaper than parsing a number.
+ZERO, ONE = "'0.00'", "'1.00'"
+
 
 def blank(column: str) -> str:
     """True for null, or for nothing but spaces."""
@@ -14,7 +17,8 @@ def read_as(column: str, kind: str) -> str:
     if kind == "string":
         return column
     if kind == "boolean":
-        return f"CASE try_cast({column} AS double) WHEN 0 THEN false WHEN 1 THEN true END"
+        number = read_as(column, "double")
+        return f"CASE WHEN {column} <=> {ZERO} OR {number} <=> 0 THEN false WHEN {number} <=> 1 THEN true END"
     return f"try_cast({column} AS {kind})"
 
 

@@ -78,6 +78,27 @@ def run_status(manifests: DataFrame, objects: DataFrame, records: DataFrame) ->
     )
 
 
+def unclaimed_objects(manifests: DataFrame, objects: DataFrame, records: DataFrame) -> DataFrame:
+    """The files and bytes per slot and ``stage`` that unfinished uploads and stopped runs have left behind.
+
+    These are the source files that no manifest names, and the outputs of stages without a record. A job that
+    is still running looks the same, so mind ``last_modified_at``. Files of unknown datasets are not judged.
+    """
+    stage_of = " ".join(f"WHEN '{name}' THEN '{stage}'" for stage, names in STAGE_DATASETS.items() for name in names)
+    staged = objects.withColumn("stage", F.expr(f"CASE dataset WHEN 'source' THEN 'flight_bronze' {stage_of} END"))
+    uploads = staged.where("dataset = 'source'").join(manifests.selectExpr("file_uri AS uri"), "uri", "left_anti")
+
+    def totals(files: DataFrame) -> DataFrame:
+        return files.groupBy("slot_id", "stage").agg(
+            F.expr("count(*) AS files"),
+            F.expr("try_sum(size_bytes) AS size_bytes"),
+            F.expr("max(modified_at) AS last_modified_at"),
+        )
+
+    outputs = totals(staged.where(F.col("stage").isin(*STAGE_DATASETS)))
+    return totals(uploads).union(outputs.join(records, ["slot_id", "stage"], "left_anti"))
+
+
 def reconcile_stages(manifests: DataFrame, records: DataFrame) -> DataFrame:
     """Whether each stage took in as many rows as the one before put out, wherever both have reported."""
     reports = records.select("slot_id", "stage", "input_rows", "output_rows", "rejected_rows").where(

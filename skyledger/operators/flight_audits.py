@@ -2,17 +2,17 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.execution import materialize
-from skyledger.functions.calendar import month_index
+from skyledger.functions.calendar import days_in_month, month_index
 from skyledger.functions.geo import great_circle_miles
-from skyledger.functions.text import blank
+from skyledger.functions.text import blank, read_as
 from skyledger.operators.enrichment import ENDS, attach_airports
 from skyledger.operators.keys import repeated_keys
-from skyledger.operators.validation import accept_airports, reject_airports
-from skyledger.schemas import PERIOD
+from skyledger.operators.validation import accept_airports, accept_flights, reject_airports
+from skyledger.schemas import FLIGHT, PERIOD
 
 FLIGHT_KEY = ("flight_date", "reporting_airline", "flight_number", "origin", "dest")
 DISTANCE_TOLERANCE_MILES = 25
@@ -37,16 +37,20 @@ def count_contradictions(flights: DataFrame) -> DataFrame:
     return flights.groupBy(*PERIOD).agg(F.expr("count(*) AS accepted_rows"), *counts)
 
 
-def repeated_flights(flights: DataFrame) -> DataFrame:
-    """Flights reported more than once. More than one of ``distinct_outcomes`` means the reports conflict.
+def repeated_flights(raw: DataFrame) -> DataFrame:
+    """Accepted flights reported more than once. More than one of ``distinct_outcomes`` means the reports conflict.
 
     Nearly all keys are unique, and distinct counts would shuffle each of those flights four times. Counting
-    hashes of the keys first leaves only the few suspects for that. A collision merely adds a suspect.
+    hashes of the keys first leaves only the few suspects to validate and shuffle. A collision or a rejected
+    row merely adds a suspect.
     """
-    hashed = flights.withColumn("key_hash", F.xxhash64(*FLIGHT_KEY))
-    suspects = materialize(repeated_keys(hashed, ["key_hash"], "holders"))
+    key_hash = F.xxhash64(*[F.expr(read_as(name, FLIGHT[name])) for name in FLIGHT_KEY])
+    hashed = raw.withColumn("key_hash", key_hash)
+    repeated = materialize(repeated_keys(hashed, ["key_hash"], "holders"))
+    # Unless the suspects are stored, Spark moves their validation to before the join.
+    suspects = materialize(hashed.join(repeated, "key_hash", "left_semi"))
     return repeated_keys(
-        hashed.join(suspects, "key_hash", "left_semi"),
+        accept_flights(suspects),
         FLIGHT_KEY,
         "copies",
         F.count_distinct(month_index()).alias("periods_seen"),
@@ -54,6 +58,33 @@ def repeated_flights(flights: DataFrame) -> DataFrame:
     )
 
 
+def missing_days(flights: DataFrame) -> DataFrame:
+    """Each run of days in a month on which a carrier of that month reported no flight.
+
+    A file that was cut off at a line end passes every other check, but leaves gaps that reach the month's end.
+    ``usual_daily_flights`` is the carrier's mean over the month's other days, and tells a loss from a carrier
+    that seldom flies. A flight that is dated outside its month fills no day.
+    """
+    carrier = [*PERIOD, "reporting_airline"]
+    # Day 0 is added for every carrier, so that a gap at the month's start follows a day like any other.
+    own_day = f"if({CONTRADICTIONS['date_outside_period']}, 0, day(flight_date))"
+    days = (
+        flights.groupBy(*carrier, F.expr(own_day).alias("day"))
+        .count()
+        .selectExpr(*carrier, "explode(array(0, day)) AS day", "count")
+    )
+    in_month = Window.partitionBy(*carrier)
+    gap_end = F.coalesce(F.lead("day").over(in_month.orderBy("day")) - 1, days_in_month())
+    return days.select(
+        *carrier,
+        F.expr("day + 1 AS first_missing_day"),
+        gap_end.alias("last_missing_day"),
+        (gap_end - F.col("day")).alias("missing_days"),
+        (gap_end == days_in_month()).alias("reaches_month_end"),
+        F.avg(F.expr("if(day > 0, count, NULL)")).over(in_month).alias("usual_daily_flights"),
+    ).where("missing_days > 0")
+
+
 def unmatched_codes(flights: DataFrame, raw_airports: DataFrame) -> DataFrame:
     """The flights' airport codes that find no airport, the flights that they affect, and the ``cause``."""
     codes = (

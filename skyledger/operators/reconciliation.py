@@ -1,6 +1,6 @@
 """Checks that summaries account for every flight that went into them."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
 from typing import NamedTuple
 
@@ -33,11 +33,16 @@ class Balance(NamedTuple):
     expected: str
 
 
+def one_if(condition: str) -> str:
+    """The term that counts the rows that meet ``condition``."""
+    return f"if({condition}, 1L, 0L)"
+
+
 # ``input_rows``, ``cancelled_flights`` and ``season_input_rows`` describe the flights that went in.
 BALANCES = {
     "carrier_summary_flights": Balance("carrier_summary", "scheduled_flights", "input_rows"),
     "carrier_summary_cancellations": Balance("carrier_summary", "cancelled_flights", "cancelled_flights"),
-    "carrier_summary_impossible": Balance("carrier_summary", f"if({IMPOSSIBLE_CARRIER_ROW}, 1L, 0L)", "0L"),
+    "carrier_summary_impossible": Balance("carrier_summary", one_if(IMPOSSIBLE_CARRIER_ROW), "0L"),
     "month_summary_flights": Balance("month_summary", "scheduled_flights", "input_rows"),
     "season_summary_flights": Balance("season_summary", "scheduled_flights", "season_input_rows"),
     "airport_summary_flights": Balance("airport_summary", "scheduled_departures", "input_rows"),
@@ -52,15 +57,17 @@ BALANCES = {
 }
 
 
-def balances_of(tables: Iterable[str]) -> dict[str, Balance]:
-    """The balances that concern the named summaries."""
-    return {name: balance for name, balance in BALANCES.items() if balance.table in tables}
+def balances_of(tables: Collection[str], balances: Mapping[str, Balance] = BALANCES) -> dict[str, Balance]:
+    """Those of the balances that concern the named tables."""
+    return {name: balance for name, balance in balances.items() if balance.table in tables}
 
 
-def summary_totals(tables: Mapping[str, DataFrame], by: Iterable[str]) -> DataFrame:
+def table_totals(
+    tables: Mapping[str, DataFrame], by: Iterable[str], balances: Mapping[str, Balance] = BALANCES
+) -> DataFrame:
     """One row per ``by`` with ``<table>_rows`` and the actual side of each balance, in one aggregation."""
     terms = {f"{table}_rows": (table, "1L") for table in tables}
-    terms |= {name: (balance.table, balance.term) for name, balance in balances_of(tables).items()}
+    terms |= {name: (balance.table, balance.term) for name, balance in balances_of(tables, balances).items()}
     parts = [
         rows.selectExpr(*by, *[f"{term if of == table else '0L'} AS {name}" for name, (of, term) in terms.items()])
         for table, rows in tables.items()
@@ -68,15 +75,19 @@ def summary_totals(tables: Mapping[str, DataFrame], by: Iterable[str]) -> DataFr
     return reduce(DataFrame.union, parts).groupBy(*by).agg(*[F.expr(f"sum({name}) AS {name}") for name in terms])
 
 
-def reconcile(tables: Mapping[str, DataFrame], inputs: DataFrame, by: Iterable[str]) -> DataFrame:
-    """One row per ``by`` and balance: ``check_name``, ``expected``, ``actual`` and ``passed``."""
+def reconcile(
+    tables: Mapping[str, DataFrame], inputs: DataFrame, by: Iterable[str], balances: Mapping[str, Balance] = BALANCES
+) -> DataFrame:
+    """``list_checks`` for the balances of the tables. ``inputs`` has their expected sides for each ``by``."""
+    sides = {name: (balance.expected, name) for name, balance in balances_of(tables, balances).items()}
+    return list_checks(inputs.join(table_totals(tables, by, balances), list(by), "left").fillna(0), by, sides)
+
+
+def list_checks(figures: DataFrame, by: Iterable[str], sides: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """One row per ``by`` and ``check_name``, with ``expected`` and ``actual`` from its two sides, and ``passed``."""
     checks = [
-        f"struct('{name}' AS check_name, {balance.expected} AS expected, {name} AS actual)"
-        for name, balance in balances_of(tables).items()
+        f"struct('{name}' AS check_name, {expected} AS expected, {actual} AS actual)"
+        for name, (expected, actual) in sides.items()
     ]
-    return (
-        inputs.join(summary_totals(tables, by), list(by), "left")
-        .fillna(0)
-        .selectExpr(*by, f"inline(array({', '.join(checks)}))")
-        .withColumn("passed", F.expr("expected <=> actual"))
-    )
+    listed = figures.selectExpr(*by, f"inline(array({', '.join(checks)}))")
+    return listed.withColumn("passed", F.expr("expected <=> actual"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.rules import Rules, breaks_any, broken, meets_all
-from skyledger.functions.text import blank, read_as
+from skyledger.functions.text import ONE, ZERO, blank, read_as
 from skyledger.schemas import AIRPORT, FLIGHT, PERIOD, SOURCE_FLIGHT, Columns, require_columns
 
 _FLAGS = ("cancelled", "diverted")
@@ -25,7 +25,15 @@ def _readable(column: str, kind: str) -> str:
 
 
 def _blank_or_readable(column: str, kind: str) -> str:
-    return f"{blank(column)} OR {_readable(column, kind)}"
+    return f"({_readable(column, kind)} OR trim({column}) = '') IS NOT FALSE"
+
+
+def _blank_or_number_that_is_mostly_zero(column: str) -> str:
+    return f"{column} <=> {ZERO} OR {_blank_or_readable(column, 'double')}"
+
+
+def _flag(column: str) -> str:
+    return f"{column} <=> {ZERO} OR try_cast({column} AS double) IN (0, 1)"
 
 
 def _if_readable(column: str, kind: str, condition: str) -> str:
@@ -49,14 +57,14 @@ FLIGHT_RULES: Rules = {
     "invalid_flight_number_reporting_airline": _readable("flight_number", "int"),
     "invalid_originairportid": _readable("origin_airport_id", "int"),
     "invalid_destairportid": _readable("dest_airport_id", "int"),
-    "invalid_cancelled": "try_cast(cancelled AS double) IN (0, 1)",
-    "invalid_diverted": "try_cast(diverted AS double) IN (0, 1)",
+    "invalid_cancelled": _flag("cancelled"),
+    "invalid_diverted": _flag("diverted"),
     "invalid_depdelay": _blank_or_readable("dep_delay", "double"),
-    "invalid_depdel15": _blank_or_readable("dep_del15", "double"),
+    "invalid_depdel15": _blank_or_number_that_is_mostly_zero("dep_del15"),
     "invalid_arrdelay": _blank_or_readable("arr_delay", "double"),
-    "invalid_arrdelayminutes": _blank_or_readable("arr_delay_minutes", "double"),
-    "invalid_arrdel15": _blank_or_readable("arr_del15", "double"),
-    "invalid_flights": "try_cast(flights AS double) > 0",
+    "invalid_arrdelayminutes": _blank_or_number_that_is_mostly_zero("arr_delay_minutes"),
+    "invalid_arrdel15": _blank_or_number_that_is_mostly_zero("arr_del15"),
+    "invalid_flights": f"flights <=> {ONE} OR try_cast(flights AS double) > 0",
     "invalid_distance": "try_cast(distance AS double) >= 0",
 }
 
@@ -92,8 +100,13 @@ def accept_flights(raw: DataFrame) -> DataFrame:
     return typed.selectExpr(*_other_columns(raw, SOURCE_FLIGHT), *FLIGHT)
 
 
+def accept_cancellations(raw: DataFrame) -> DataFrame:
+    """The accepted flights that were cancelled. The flag is read first, which spares most rows all other rules."""
+    return accept_flights(raw.where(read_as("cancelled", "boolean")))
+
+
 def reject_flights(raw: DataFrame) -> DataFrame:
-    """The other flights, unchanged, with every reason in ``rejection_reasons``."""
+    """The flights that break a rule, unchanged, with every reason in ``rejection_reasons``."""
     require_columns(raw, PERIOD | SOURCE_FLIGHT, "Raw flights")
     return _rejected(raw, FLIGHT_RULES)
 

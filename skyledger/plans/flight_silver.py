@@ -9,10 +9,11 @@ from skyledger.operators.validation import accept_flights, reject_flights
 from skyledger.plans.landing import landed_name, landing_area
 from skyledger.plans.options import DEFAULT_FEED, EVERYTHING, Options
 from skyledger.plans.runs import StageRun, counts_by_name
-from skyledger.plans.stages import FLIGHT_BRONZE, FLIGHT_SILVER, MONTH
+from skyledger.plans.stages import FEED, FLIGHT_BRONZE, FLIGHT_SILVER, MONTH
 from skyledger.plans.store import Store
 from skyledger.schemas import PERIOD, RAW_FLIGHT, require_columns
-from skyledger.sources.flight_csv import HEADER_RULES, bind_columns, read_headers, read_record_lines
+from skyledger.sources.flight_csv import bind_columns, header_rules, read_headers, read_record_lines
+from skyledger.sources.listing import period_folders
 
 
 def in_scope(raw: DataFrame, options: Options) -> DataFrame:
@@ -52,13 +53,15 @@ def validate_landed_flights(store: Store, options: Options = EVERYTHING, expecte
     run = StageRun(store, FLIGHT_SILVER, wanted, options.rerun)
     _require_size(run, expected_rows)
     headers = read_headers(run.pending.select(*MONTH, "file_uri"), "file_uri")
-    run.check({"landed_file_missing": "missing_columns IS NOT NULL", **HEADER_RULES}, headers)
+    run.check({"landed_file_missing": "missing_columns IS NOT NULL", **header_rules(options.source_columns)}, headers)
     if not run.has_work:
         return run.commit()
 
-    lines = read_record_lines(store.spark, landing_area(store, FLIGHT_BRONZE), MONTH)
+    area = landing_area(store, FLIGHT_BRONZE)
+    landed = read_record_lines(store.spark, area, PERIOD | FEED, within=period_folders(run.pending_periods))
     file_name = f"{landed_name('flight_source_sha256')} AS file_name"
-    raw = bind_columns(run.join_pending(lines, file_name, "positions", also_on=["file_name"]).drop("file_name"))
+    lines = run.join_pending(landed, file_name, "positions", also_on=["file_name"]).drop("file_name")
+    raw = bind_columns(lines, options.source_columns)
     # Parsing is the costliest step, and its result is counted and then written twice.
     raw.persist(StorageLevel.MEMORY_AND_DISK)
     try:

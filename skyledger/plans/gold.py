@@ -7,7 +7,7 @@ from skyledger.execution import materialize
 from skyledger.functions.calendar import season
 from skyledger.operators.catalog import SUMMARIES, shared_grain
 from skyledger.operators.measures import add_up, summarize, tally
-from skyledger.operators.reconciliation import balances_of, summary_totals
+from skyledger.operators.reconciliation import balances_of, table_totals
 from skyledger.operators.scores import AIRPORT_WEIGHTS, ROUTE_WEIGHTS, formula
 from skyledger.operators.summaries import COUNTS, as_tallies, season_summary
 from skyledger.plans.options import EVERYTHING, Options
@@ -85,7 +85,7 @@ def _write_and_reconcile(run: StageRun, tallies: DataFrame) -> None:
     stored = run.write(tables)
     rules = {f"unbalanced_{name}": f"{name} = {balance.expected}" for name, balance in balances_of(stored).items()}
     written = run.pending
-    run.check(rules, summary_totals(stored, MONTH), *expectations)
+    run.check(rules, table_totals(stored, MONTH), *expectations)
     if expectations and run.has_refusals:
         _refuse_broken_seasons(run, written)
 

@@ -91,8 +91,7 @@ def _unused_in_stage(store: Store, stage: Stage) -> DataFrame:
 
 
 def _count_stage(store: Store, stage: Stage, options: Options) -> DataFrame:
-    scope = options.months() if stage.partition else options.feeds()
-    snapshot = store.snapshot(stage, store.records(stage).where(scope))
+    snapshot = store.snapshot(stage, store.records(stage).where(options.slots(stage)))
     key = [*stage.slot, "table_name"]
     rows = [snapshot.slot_rows(name).selectExpr(*stage.slot, f"'{name}' AS table_name") for name in stage.tables]
     return (

@@ -1,14 +1,16 @@
 """Lands delivered files once, byte for byte, each with a manifest.
 
-A file is stored under its feed and period and named by its checksum; the manifest keeps the name it came
-with. A whole file that is found without a manifest is thus known to be right, and a restart only has to
-add the manifest. A file that is asked to supersede another is landed beside it, with a newer manifest.
+A file is stored under its period and feed, so a run lists only the folders of its own months. It is named by
+its checksum; the manifest keeps the name it came with. A whole file that is found without a manifest is thus
+known to be right, and a restart only has to add the manifest. A file that is asked to supersede another is
+landed beside it, with a newer manifest.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.execution import materialize, materialize_measuring
+from skyledger.execution import broadcast_if_small, materialize, materialize_measuring, total_bytes
+from skyledger.functions.calendar import periods_present
 from skyledger.operators.deliveries import judge_airport_snapshots, judge_flight_deliveries
 from skyledger.plans.options import EVERYTHING, Options
 from skyledger.plans.stages import AIRPORT_BRONZE, FLIGHT_BRONZE, MONTH, Stage
@@ -16,7 +18,7 @@ from skyledger.plans.store import Store, new_run_id
 from skyledger.sources.airport_csv import AIRPORT_FILE_WIDTH
 from skyledger.sources.deliveries import fingerprint_airport_snapshots, fingerprint_flight_files
 from skyledger.sources.file_tasks import write_files
-from skyledger.sources.listing import list_files
+from skyledger.sources.listing import list_files, period_folders
 
 SUCCESSFUL_STATUSES = ("ingested", "already_ingested")
 
@@ -24,9 +26,9 @@ SUCCESSFUL_STATUSES = ("ingested", "already_ingested")
 def land_flight_files(store: Store, files: DataFrame, options: Options = EVERYTHING) -> DataFrame:
     """Land the first good delivery of each feed and month. Returns every delivery with its ``status``."""
     files = files.where(options.months())
-    fingerprints = materialize(fingerprint_flight_files(files))
+    fingerprints, seen = materialize_measuring(fingerprint_flight_files(files), periods=periods_present())
     deliveries = judge_flight_deliveries(fingerprints, store.records(FLIGHT_BRONZE), options.rerun.accepts_other_source)
-    return _land(store, FLIGHT_BRONZE, deliveries, files, "file_id")
+    return _land(store, FLIGHT_BRONZE, deliveries, files, "file_id", period_folders(seen["periods"]))
 
 
 def land_airport_lists(
@@ -62,19 +64,23 @@ def landed_name(checksum: str) -> str:
     return f"{checksum} || '.csv'"
 
 
-def _land(store: Store, stage: Stage, offers: DataFrame, files: DataFrame, file_key: str) -> DataFrame:
+def _land(
+    store: Store, stage: Stage, offers: DataFrame, files: DataFrame, file_key: str, within: list[str] | None = None
+) -> DataFrame:
+    """Land the files of the offers that are ``ingested``. Earlier files are looked for ``within`` these folders."""
     area = landing_area(store, stage)
-    folders = [F.expr(f"'{name}=' || {name}") for name in stage.slot]
-    present = list_files(store.spark, area).selectExpr("uri AS file_uri")
+    present = list_files(store.spark, area, within=within).selectExpr("uri AS file_uri")
     lost = store.records(stage).join(present, "file_uri", "left_anti").selectExpr(*stage.slot, "true AS is_lost")
-    status = "if(is_lost AND status = 'already_ingested', 'landed_file_missing', status)"
-    offers, seen = materialize_measuring(
-        offers.join(lost, list(stage.slot), "left").withColumn("status", F.expr(status)).drop("is_lost"),
-        new_files=F.expr("count_if(status = 'ingested')"),
-    )
-    if seen["new_files"]:
-        file_uri = F.concat_ws("/", F.lit(area), *folders, F.expr(landed_name("sha256")))
-        manifests = offers.where("status = 'ingested'").withColumn("file_uri", file_uri)
-        write_files(files.join(manifests.select(file_key, "file_uri", "sha256"), file_key))
+    folders = [F.expr(f"'{name}=' || {name}") for name in (*stage.partition, "feed_id")]
+    added = {
+        "status": F.expr("if(is_lost AND status = 'already_ingested', 'landed_file_missing', status)"),
+        "file_uri": F.concat_ws("/", F.lit(area), *folders, F.expr(landed_name("sha256"))),
+    }
+    offers = offers.join(lost, list(stage.slot), "left").withColumns(added).drop("is_lost")
+    offers, seen = materialize_measuring(offers, manifest_bytes=total_bytes(offers, "status = 'ingested'"))
+    if seen["manifest_bytes"]:
+        manifests = offers.where("status = 'ingested'")
+        targets = broadcast_if_small(manifests.select(file_key, "file_uri", "sha256"), seen["manifest_bytes"])
+        write_files(files.join(targets, file_key))
         store.append_records(stage, new_run_id(), manifests)
-    return offers
+    return offers.drop("file_uri")

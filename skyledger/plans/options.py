@@ -7,6 +7,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from skyledger.operators.measures import DELAY_THRESHOLD_MINUTES, require_positive_threshold
+from skyledger.plans.stages import Stage
+from skyledger.schemas import FLIGHT_FILE_WIDTH, FLIGHT_HEADERS
 
 # The feed of rows that name none, as in a store with a single source.
 DEFAULT_FEED = 0
@@ -40,6 +42,9 @@ class Options:
     rerun: Rerun = Rerun.RESUME
     delay_threshold_minutes: int = DELAY_THRESHOLD_MINUTES
 
+    source_columns: int = FLIGHT_FILE_WIDTH
+    """How many fields the header of a flight file must have."""
+
     airport_feed_id: int = DEFAULT_FEED
     """The feed whose airport list enriches the flights."""
 
@@ -50,6 +55,8 @@ class Options:
         require_positive_threshold(self.delay_threshold_minutes)
         if self.month is not None and not 1 <= self.month <= 12:
             raise ValueError(f"The month must be 1 to 12, not {self.month}")
+        if self.source_columns < len(FLIGHT_HEADERS):
+            raise ValueError(f"The source columns must be at least {len(FLIGHT_HEADERS)}, not {self.source_columns}")
 
     def feeds(self) -> Column:
         """The condition for rows of the feeds in scope."""
@@ -59,6 +66,10 @@ class Options:
         """The condition for rows of the feeds and periods in scope."""
         return _all_equal(feed_id=self.feed_id, report_year=self.year, report_month=self.month)
 
+    def slots(self, stage: Stage) -> Column:
+        """The condition for a stage's slots in scope. An airport list has no period, so only its feed counts."""
+        return self.months() if stage.partition else self.feeds()
+
 
 def _all_equal(**values: int | None) -> Column:
     conditions = [f"{column} = {value:d}" for column, value in values.items() if value is not None]

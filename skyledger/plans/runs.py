@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.execution import in_parallel, materialize_measuring
+from skyledger.execution import broadcast_if_small, in_parallel, materialize_measuring, total_bytes
 from skyledger.functions.calendar import in_periods
 from skyledger.functions.rules import Rules, first_broken
 from skyledger.operators.keys import newest
@@ -25,9 +25,6 @@ SUCCESSFUL_OUTCOMES = ("written", "already_written", "reinstated")
 # Slots with fewer rows than this, on average, are worth a shuffle to keep them out of a file each.
 _ROWS_WORTH_A_FILE = 10_000
 
-# Slots of up to this measured size, some 500,000 of them, are broadcast so that flights need not be shuffled.
-BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
-
 _IS_PENDING = "outcome = 'pending'"
 _WAS_BUILT_BEFORE = "outcome IN ('already_written', 'reinstated')"
 
@@ -66,6 +63,11 @@ class StageRun:
         """The slots that are to be built and have passed every check so far."""
         return self._slots.where(_IS_PENDING)
 
+    @property
+    def pending_periods(self) -> list[list[int]]:
+        """The (year, month) pairs in which any feed is pending."""
+        return self._overview.pending_periods
+
     @property
     def has_work(self) -> bool:
         """Whether any slot is pending."""
@@ -82,12 +84,10 @@ class StageRun:
         The scan of ``rows`` skips other periods and feeds. Too many slots for a broadcast are joined by a
         shuffle, in which adaptive execution splits the large ones.
         """
-        slots = self.pending.selectExpr(*self._slot, *columns)
-        if self._overview.pending_bytes <= BROADCAST_LIMIT_BYTES:
-            slots = F.broadcast(slots)
+        slots = broadcast_if_small(self.pending.selectExpr(*self._slot, *columns), self._overview.pending_bytes)
         may_be_pending = F.col("feed_id").between(*self._overview.pending_feed_range)
         if self.stage.partition:
-            may_be_pending &= in_periods(self._overview.pending_periods)
+            may_be_pending &= in_periods(self.pending_periods)
         return rows.where(may_be_pending).join(slots, [*self._slot, *also_on])
 
     def stamp(self, rows: DataFrame) -> DataFrame:
@@ -149,7 +149,6 @@ class StageRun:
             return F.collect_set(F.when(F.expr(condition), value))
 
         pending_feed = F.expr(f"if({_IS_PENDING}, feed_id, NULL)")
-        row_bytes = F.expr(f"octet_length(to_json(struct({', '.join(slots.columns)})))")
         input_folders = F.transform("input_run_ids", lambda run_id: slot_folder(stage, run_id))
         filled_tables = F.expr("map_keys(map_filter(table_rows, (name, stored_rows) -> stored_rows > 0))")
         recorded_folder = slot_folder(stage, F.col("run_id"))
@@ -159,7 +158,7 @@ class StageRun:
             outcomes=F.collect_set("outcome"),
             pending_periods=values(_IS_PENDING, F.array(*stage.partition)),
             pending_feed_range=F.array(F.min(pending_feed), F.max(pending_feed)),
-            pending_bytes=F.coalesce(F.sum(F.when(F.expr(_IS_PENDING), row_bytes)), F.lit(0)),
+            pending_bytes=total_bytes(slots, _IS_PENDING),
             mean_pending_rows=F.expr(f"avg(if({_IS_PENDING}, input_rows, NULL))"),
             input_folders=F.flatten(values(_IS_PENDING, input_folders)),
             target_folders=values(_IS_PENDING, slot_folder(stage, F.lit("*"))),
@@ -186,9 +185,7 @@ class StageRun:
         stored = [store.scan(stage, table, folders).select(*identity, "run_id") for table in stage.tables]
         last_recorded = store.history(stage).groupBy(*self._slot).agg(F.expr("max(run_id) AS last_recorded"))
         unrecorded = (
-            reduce(DataFrame.union, stored)
-            .distinct()
-            .join(self.pending, identity, "left_semi")
+            self.join_pending(reduce(DataFrame.union, stored).distinct(), *stage.version, also_on=list(stage.version))
             .join(last_recorded, self._slot, "left")
             .where("last_recorded IS NULL OR run_id > last_recorded")
             .groupBy(*self._slot)

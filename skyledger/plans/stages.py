@@ -147,13 +147,8 @@ SERVING = _serving("serving", SUMMARIES)
 PERIOD_GOLD = _gold("period_gold", _FLIGHT_SOURCE, ["month_summary", "season_summary", "cancellation_summary"])
 ROUTE_SERVING = _serving("route_serving", ["route_summary"])
 
-TABLE_STAGES = (
-    FLIGHT_SILVER,
-    AIRPORT_SILVER,
-    ENRICHED,
-    CARRIER_GOLD,
-    ANALYTICS_GOLD,
-    PERIOD_GOLD,
-    SERVING,
-    ROUTE_SERVING,
-)
+LANDING_STAGES = (FLIGHT_BRONZE, AIRPORT_BRONZE)
+GOLD_STAGES = (CARRIER_GOLD, ANALYTICS_GOLD, PERIOD_GOLD)
+SERVING_STAGES = (SERVING, ROUTE_SERVING)
+TABLE_STAGES = (FLIGHT_SILVER, AIRPORT_SILVER, ENRICHED, *GOLD_STAGES, *SERVING_STAGES)
+STAGES = {stage.name: stage for stage in (*LANDING_STAGES, *TABLE_STAGES)}

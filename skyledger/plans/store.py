@@ -152,3 +152,10 @@ class Snapshot:
         rows = self.store.scan(self.stage, name, self.folders).where(self.in_feed_range)
         recorded = rows.join(self.records, [*self.stage.slot, "run_id"], "left_semi")
         return recorded.selectExpr(*self.stage.stored_columns(name))
+
+    def require_types(self, name: str) -> None:
+        """Fail unless the files of one table hold its columns with their types. Scans take that on trust."""
+        spark, folders = self.store.spark, self.store.find_folders(self.stage, name, self.folders)
+        if filled := [folder for folder in folders if has_content(spark, folder)]:
+            reader = spark.read.options(basePath=self.store.path(self.stage, name), mergeSchema=True)
+            require_types(reader.parquet(*filled), self.stage.stored_columns(name), f"Stored {name}")

@@ -17,6 +17,11 @@ def run_status(spark: SparkSession, folder: str) -> DataFrame:
     return bookkeeping.run_status(*_tables(spark, folder, "bronze_manifests", "stored_objects", "run_records"))
 
 
+def reclaimable_storage(spark: SparkSession, folder: str) -> DataFrame:
+    """The files and bytes that unfinished uploads and stopped runs have left in each stored month."""
+    return bookkeeping.unclaimed_objects(*_tables(spark, folder, "bronze_manifests", "stored_objects", "run_records"))
+
+
 def stage_count_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Whether any stored month lost or gained rows between its stages."""
     return bookkeeping.reconcile_stages(*_tables(spark, folder, "bronze_manifests", "run_records"))
@@ -39,7 +44,7 @@ def unmatched_airport_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Flights reported more than once, telling plain copies from conflicting reports."""
-    return flight_audits.repeated_flights(inputs.flights(spark, folder))
+    return flight_audits.repeated_flights(read_table(spark, folder, "flight_records"))
 
 
 def flight_consistency_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,6 +52,11 @@ def flight_consistency_audit(spark: SparkSession, folder: str) -> DataFrame:
     return flight_audits.count_contradictions(inputs.flights(spark, folder))
 
 
+def missing_flight_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The runs of days on which a carrier reported no flight, to expose files that were cut off at a line end."""
+    return flight_audits.missing_days(inputs.flights(spark, folder))
+
+
 def route_distance_check(spark: SparkSession, folder: str) -> DataFrame:
     """Each route's reported distances against the distance between its two airports."""
     return flight_audits.check_distances(inputs.flights(spark, folder), inputs.airports(spark, folder))

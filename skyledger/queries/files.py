@@ -14,7 +14,7 @@ from skyledger.session import new_workspace
 from skyledger.sources.airport_csv import SHAPE_RULES, parse_snapshots, read_airport_files, with_shape
 from skyledger.sources.deliveries import fingerprint_flight_files, is_csv
 from skyledger.sources.file_tasks import write_files
-from skyledger.sources.flight_csv import HEADER_RULES, describe_headers, read_flight_folders
+from skyledger.sources.flight_csv import describe_headers, header_rules, read_flight_folders
 from skyledger.sources.listing import qualified
 from skyledger.sources.tables import read_table
 
@@ -37,7 +37,7 @@ def source_contract_check(spark: SparkSession, folder: str) -> DataFrame:
     """Format drift: the repeated, missing and surplus columns of every delivered CSV header."""
     return describe_headers(_csv_files(spark, folder).where("file_text != ''"), "file_text").select(
         "file_id",
-        F.coalesce(first_broken(HEADER_RULES), F.lit("ok")).alias("status"),
+        F.coalesce(first_broken(header_rules()), F.lit("ok")).alias("status"),
         "column_count",
         F.expr("nullif(array_join(duplicate_columns, ', '), '') AS duplicate_columns"),
         F.expr("nullif(array_join(missing_columns, ', '), '') AS missing_columns"),

@@ -13,6 +13,7 @@ from skyledger.queries import (
     jobs,
     models,
     network,
+    readbacks,
     streams,
     summaries,
     updates,
@@ -21,7 +22,7 @@ from skyledger.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-TOPICS = (files, validation, summaries, jobs, updates, dashboard, audits, analyses, streams, network, models)
+TOPICS = (files, validation, summaries, jobs, updates, readbacks, dashboard, audits, analyses, streams, network, models)
 
 QUERIES: dict[str, Query] = {
     name: function

@@ -1,23 +1,36 @@
 """The inputs that many queries start from."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.execution import in_parallel
 from skyledger.operators.enrichment import ENDS, attach_airports
 from skyledger.operators.measures import add_up, tally
-from skyledger.operators.validation import accept_airports, accept_flights
+from skyledger.operators.validation import accept_airports, accept_cancellations, accept_flights
+from skyledger.plans.airport_silver import validate_airport_records
+from skyledger.plans.flight_silver import validate_flight_records
+from skyledger.plans.options import Options
 from skyledger.plans.store import Store
 from skyledger.schemas import PERIOD
 from skyledger.session import new_workspace
 from skyledger.sources.tables import read_table
 
+# A repeated airport code costs a summary some names, which is no reason to withhold its figures.
+TOLERANT = Options(allow_repeated_codes=True)
+
 
 def flights(spark: SparkSession, folder: str, table: str = "flight_records") -> DataFrame:
     """The accepted flights of a raw table, typed."""
     return accept_flights(read_table(spark, folder, table).drop("source_sha256"))
 
 
+def cancellations(spark: SparkSession, folder: str) -> DataFrame:
+    """The accepted flights that were cancelled, typed."""
+    return accept_cancellations(read_table(spark, folder, "flight_records").drop("source_sha256"))
+
+
 def airports(spark: SparkSession, folder: str) -> DataFrame:
     """The accepted rows of the current airport list."""
     return accept_airports(read_table(spark, folder, "airport_records").drop("source_sha256"))
@@ -37,3 +50,14 @@ def route_tallies(spark: SparkSession, folder: str, split_by: Iterable[str] = ()
 def new_store(spark: SparkSession) -> Store:
     """An empty store in the session's shared folder."""
     return Store(spark, new_workspace(spark, "store"))
+
+
+def validated_store(spark: SparkSession, folder: str) -> Store:
+    """A new store that holds the validated flights and the validated airport list."""
+    store = new_store(spark)
+    in_parallel(
+        spark,
+        partial(validate_flight_records, store, read_table(spark, folder, "flight_records")),
+        partial(validate_airport_records, store, read_table(spark, folder, "airport_records"), TOLERANT),
+    )
+    return store

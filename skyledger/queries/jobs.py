@@ -1,29 +1,21 @@
 """The publishing jobs, each run into a new store together with the stages that it depends on."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.execution import in_parallel
 from skyledger.operators.catalog import SUMMARIES
 from skyledger.operators.enrichment import COVERAGE
-from skyledger.plans.airport_silver import validate_airport_records, validate_landed_airports
+from skyledger.plans.airport_silver import validate_landed_airports
 from skyledger.plans.enriched import enrich_flights
 from skyledger.plans.flight_silver import validate_flight_records, validate_landed_flights
 from skyledger.plans.gold import publish_analytics, publish_carrier_summary
 from skyledger.plans.landing import land_airport_lists, land_flight_files
-from skyledger.plans.options import Options
 from skyledger.plans.serving import document_index
 from skyledger.plans.stages import CARRIER_GOLD, MONTH, SERVING
-from skyledger.plans.store import Store
 from skyledger.plans.workflows import TO_SERVING, run_all_stages, run_steps
-from skyledger.queries.inputs import new_store
+from skyledger.queries.inputs import TOLERANT, new_store, validated_store
 from skyledger.schemas import LINEAGE, PERIOD
 from skyledger.sources.tables import read_table
 
-# A repeated airport code costs a summary some names, which is no reason to withhold its figures.
-_TOLERANT = Options(allow_repeated_codes=True)
-
 _STATUS = "coalesce(problem, outcome) AS status"
 _FLIGHT_COUNTS = ("input_rows", "accepted_rows", "rejected_rows", "cancelled_rows", "diverted_rows")
 
@@ -77,7 +69,7 @@ def build_airport_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_enriched_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Store enriched flights, unless an airport code repeats, and return each month's match coverage."""
-    months = enrich_flights(_validated_store(spark, folder)).where("input_rows > 0")
+    months = enrich_flights(validated_store(spark, folder)).where("input_rows > 0")
     return months.selectExpr(
         *PERIOD,
         *LINEAGE,
@@ -91,16 +83,16 @@ def build_enriched_flights(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_carrier_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Publish each carrier's monthly summary, checked and tied to its sources, and return it as stored."""
-    store = _validated_store(spark, folder)
-    enrich_flights(store, _TOLERANT)
+    store = validated_store(spark, folder)
+    enrich_flights(store, TOLERANT)
     publish_carrier_summary(store)
     return store.read(CARRIER_GOLD, "carrier_summary").select(*SUMMARIES["carrier_summary"].columns)
 
 
 def build_analytics_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the eight analytics tables as one bundle, and return the rows and flights stored in each."""
-    store = _validated_store(spark, folder)
-    enrich_flights(store, _TOLERANT)
+    store = validated_store(spark, folder)
+    enrich_flights(store, TOLERANT)
     return (
         publish_analytics(store)
         .where("input_rows > 0")
@@ -111,15 +103,15 @@ def build_analytics_gold(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_serving_store(spark: SparkSession, folder: str) -> DataFrame:
     """Publish and serve all nine summaries, and return the id and lineage of every served document."""
-    store = _validated_store(spark, folder)
-    run_steps(store, TO_SERVING, _TOLERANT)
+    store = validated_store(spark, folder)
+    run_steps(store, TO_SERVING, TOLERANT)
     return document_index(store.snapshot(SERVING)).select("document_id", "collection_name", *PERIOD, "lineage.*")
 
 
 def files_to_serving(spark: SparkSession, folder: str) -> DataFrame:
     """Run every stage from the delivered files on, and return each feed's served route documents."""
     store, airports = new_store(spark), read_table(spark, folder, "airport_records")
-    run_all_stages(store, read_table(spark, folder, "flight_files"), airports, _TOLERANT)
+    run_all_stages(store, read_table(spark, folder, "flight_files"), airports, TOLERANT)
     return store.read(SERVING, "route_summary").select(
         *MONTH,
         "origin",
@@ -133,13 +125,3 @@ def files_to_serving(spark: SparkSession, folder: str) -> DataFrame:
         "arrival_delay_rate",
         "lineage.flight_source_sha256",
     )
-
-
-def _validated_store(spark: SparkSession, folder: str) -> Store:
-    store = new_store(spark)
-    in_parallel(
-        spark,
-        partial(validate_flight_records, store, read_table(spark, folder, "flight_records")),
-        partial(validate_airport_records, store, read_table(spark, folder, "airport_records"), _TOLERANT),
-    )
-    return store

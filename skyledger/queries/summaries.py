@@ -7,7 +7,7 @@ from skyledger.execution import materialize
 from skyledger.functions.calendar import season
 from skyledger.operators import summaries
 from skyledger.operators.catalog import SUMMARIES
-from skyledger.operators.measures import summarize
+from skyledger.operators.measures import summarize, tally
 from skyledger.operators.reconciliation import reconcile
 from skyledger.operators.scores import route_scores
 from skyledger.queries import inputs
@@ -46,7 +46,7 @@ def route_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def cancellation_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's cancellations by cause code, with each code's share."""
-    return summaries.cancellation_summary(inputs.tallies(spark, folder))
+    return summaries.cancellation_summary(tally(inputs.cancellations(spark, folder)))
 
 
 def route_score(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,12 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import SparkSession
 
+from skyledger.sources.listing import temporary_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SCRATCH_PROPERTY = "skyledger.scratch"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -32,7 +36,7 @@ def local_settings(cores: int) -> dict[str, str]:
     return {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "8g",
-        "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-Xms2g -Xmn1g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         # By default every small sort, join and aggregation would clear a page of 32 MB or more.
         "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": str(cores),
@@ -63,7 +67,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used before. An application's paths share one parent."""
-    return f"{shared_folder(spark)}/skyledger-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    parent = spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY) or _application_folder(spark)
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove the workspaces that are made within the block when it ends. Save results before that.
+
+    This covers the calling thread and the jobs that it runs side by side, but no other thread.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCRATCH_PROPERTY)
+    with temporary_folder(spark, _application_folder(spark)) as folder:
+        context.setLocalProperty(_SCRATCH_PROPERTY, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCRATCH_PROPERTY, outer)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/skyledger-{spark.sparkContext.applicationId}"
 
 
 @cache

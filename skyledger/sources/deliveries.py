@@ -1,5 +1,6 @@
 """Describes delivered files, whether they lie in drop folders or in a table that holds their text."""
 
+import posixpath
 import re
 from datetime import UTC, datetime
 
@@ -21,7 +22,7 @@ _DROPPED_FILE = {
     "expected_rows": "bigint",
     "source_uri": "string",
 }
-_DROPPED_PATH = re.compile(r".*/(?P<year>[0-9]{4})-(?P<month>0[1-9]|1[0-2])/(?P<name>[^/]+)")
+_MONTH_FOLDER = re.compile(r"(?P<year>[0-9]{4})-(?P<month>0[1-9]|1[0-2])")
 
 
 def is_csv() -> Column:
@@ -36,16 +37,23 @@ def list_drop_folders(
     year: int | None = None,
     month: int | None = None,
     expected_rows: int | None = None,
+    file_pattern: str = "*.csv",
 ) -> DataFrame:
-    """What one feed's ``YYYY-MM`` folders hold now, as one delivery per month."""
-    folders = "{}-{}".format("*" if year is None else f"{year:04}", "*" if month is None else f"{month:02}")
-    now = datetime.now(UTC)
-    files = [
-        (number, feed_id, int(path["year"]), int(path["month"]), now, path["name"], expected_rows, entry.uri)
-        for number, entry in enumerate(glob(spark, f"{root}/{folders}/*"))
-        if entry.is_file and (path := _DROPPED_PATH.fullmatch(entry.uri))
-    ]
-    return spark.createDataFrame(files, ddl(_DROPPED_FILE))
+    """What one feed's ``YYYY-MM`` folders hold now, as one delivery per month.
+
+    Files that do not match ``file_pattern``, such as the archives that the sources came in, are left out and
+    never read. A folder without a match has one row without a file, so that its delivery is reported as missing.
+    """
+    wanted = "{}-{}".format("*" if year is None else f"{year:04}", "*" if month is None else f"{month:02}")
+    now, files = datetime.now(UTC), []
+    for folder in glob(spark, f"{root}/{wanted}"):
+        period = _MONTH_FOLDER.fullmatch(posixpath.basename(folder.uri))
+        if period and not folder.is_file:
+            delivery = (feed_id, int(period["year"]), int(period["month"]), now)
+            uris = [entry.uri for entry in glob(spark, f"{folder.uri}/{file_pattern}") if entry.is_file]
+            found = [(posixpath.basename(uri), expected_rows, uri) for uri in uris]
+            files += [(*delivery, *file) for file in found or [(None, None, None)]]
+    return spark.createDataFrame([(number, *file) for number, file in enumerate(files)], ddl(_DROPPED_FILE))
 
 
 def fingerprint_flight_files(files: DataFrame) -> DataFrame:

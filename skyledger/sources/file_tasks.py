@@ -30,7 +30,10 @@ def first_line(uri: str) -> Column:
 
 
 def fingerprint(uri: str) -> Column:
-    """A struct of ``size_bytes``, ``sha256`` and ``line_count`` for the file named in column ``uri``."""
+    """A struct of ``size_bytes``, ``sha256`` and ``line_count`` for the file named in column ``uri``.
+
+    A file that is not named, or is gone, has no bytes.
+    """
     return F.pandas_udf(_fingerprints, "size_bytes bigint, sha256 string, line_count bigint")(uri)
 
 
@@ -60,6 +63,11 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(uri, safe=":/@"))
 
 
+def _is_file(uri: str) -> bool:
+    file_system, path = _locate(uri)
+    return file_system.get_file_info(path).is_file
+
+
 def _open(uri: str) -> pa.NativeFile:
     file_system, path = _locate(uri)
     return file_system.open_input_stream(path, compression=None)
@@ -92,9 +100,9 @@ def _first_lines(uris: pd.Series) -> pd.Series:
 
 
 def _fingerprints(uris: pd.Series) -> pd.DataFrame:
-    def measure(uri: str) -> tuple[int, str, int]:
+    def measure(uri: str | None) -> tuple[int, str, int]:
         digest, size, line_ends, open_line = hashlib.sha256(), 0, 0, False
-        for chunk in _chunks(uri):
+        for chunk in _chunks(uri) if pd.notna(uri) and _is_file(uri) else ():
             digest.update(chunk)
             size += len(chunk)
             line_ends += chunk.count(b"\n")
@@ -113,9 +121,9 @@ def _write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _write_once(uri: str, chunks: Iterable[bytes]) -> None:
-    file_system, path = _locate(uri)
-    if file_system.get_file_info(path).is_file:
+    if _is_file(uri):
         return
+    file_system, path = _locate(uri)
     folder, name = posixpath.split(path)
     partial = f"{folder}/.{name}.{uuid.uuid4().hex}.partial"
     file_system.create_dir(folder)

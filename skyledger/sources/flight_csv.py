@@ -1,5 +1,7 @@
 """Monthly flight files: the header contract, and one scan over many files with differing column orders."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,17 +10,18 @@ from skyledger.functions import csv
 from skyledger.functions.rules import Rules, meets_all
 from skyledger.schemas import FLIGHT_FILE_WIDTH, FLIGHT_HEADERS, PERIOD, Columns, ddl, no_rows
 from skyledger.sources.file_tasks import first_line, spread
-from skyledger.sources.listing import exists, list_files
-
-# What makes a header sound, over the columns of ``describe_headers``.
-HEADER_RULES: Rules = {
-    "duplicate_columns": "size(duplicate_columns) = 0",
-    "missing_columns": "size(missing_columns) = 0",
-    "wrong_column_count": f"column_count = {FLIGHT_FILE_WIDTH}",
-}
+from skyledger.sources.listing import existing_folders, list_files
 
 _REQUIRED = "array({})".format(", ".join(f"'{header}'" for header in FLIGHT_HEADERS.values()))
-_POSITIONAL = {f"field_{position}": "string" for position in range(FLIGHT_FILE_WIDTH)}
+
+
+def header_rules(width: int = FLIGHT_FILE_WIDTH) -> Rules:
+    """What makes a header sound, over the columns of ``describe_headers``."""
+    return {
+        "duplicate_columns": "size(duplicate_columns) = 0",
+        "missing_columns": "size(missing_columns) = 0",
+        "wrong_column_count": f"column_count = {width:d}",
+    }
 
 
 def describe_headers(files: DataFrame, text: str) -> DataFrame:
@@ -27,9 +30,10 @@ def describe_headers(files: DataFrame, text: str) -> DataFrame:
     Adds ``column_count``, the sorted lists ``duplicate_columns`` and ``missing_columns``, and
     ``positions``: where each required column stands, from 0. Nameless fields are never duplicates.
     """
-    named = files.withColumn("names", csv.fields(csv.header_line(F.col(text))))
+    # Through a plain projection Spark would push later filters down, and split the header again for every name.
+    named = files.select("*", F.explode(F.array(csv.fields(csv.header_line(F.col(text))))).alias("names"))
     return (
-        named.selectExpr("*", "sort_array(array_remove(names, '')) AS sorted_names")
+        named.selectExpr("*", "explode(array(sort_array(array_remove(names, '')))) AS sorted_names")
         .selectExpr(
             "*",
             "size(names) AS column_count",
@@ -47,16 +51,21 @@ def read_headers(files: DataFrame, uri: str) -> DataFrame:
     return describe_headers(spread(files).withColumn("header", first_line(uri)), "header")
 
 
-def read_record_lines(spark: SparkSession, root: str, folder_columns: Columns) -> DataFrame:
+def read_record_lines(
+    spark: SparkSession, root: str, folder_columns: Columns, within: Iterable[str] | None = None
+) -> DataFrame:
     """Every non-empty ``line`` after the header of each file below ``root``, with the ``file_name``.
 
     Large files are split over tasks. The CSV reader is used only for its knowledge of which line is a
     file's first; with a separator that is not a character, it leaves lines whole.
     """
-    if not exists(spark, root):
+    folders = existing_folders(spark, root, within)
+    if not folders:
         return no_rows(spark, {**folder_columns, "file_name": "string", "line": "string"})
-    schema = ddl({"line": "string", **folder_columns})
-    lines = spark.read.csv(root, schema=schema, header=True, sep="\uffff", quote="", lineSep="\n")
+    reader = spark.read.schema(ddl({"line": "string", **folder_columns}))
+    if folder_columns:
+        reader = reader.option("basePath", root)
+    lines = reader.csv(folders, header=True, sep="\uffff", quote="", lineSep="\n")
     return lines.select(
         *folder_columns,
         F.col("_metadata.file_name"),
@@ -64,12 +73,13 @@ def read_record_lines(spark: SparkSession, root: str, folder_columns: Columns) -
     )
 
 
-def bind_columns(lines: DataFrame) -> DataFrame:
+def bind_columns(lines: DataFrame, width: int = FLIGHT_FILE_WIDTH) -> DataFrame:
     """Replace ``line`` and its file's ``positions`` by the source columns, as text."""
+    positional = {f"field_{position}": "string" for position in range(width)}
     kept = [name for name in lines.columns if name not in ("line", "positions")]
     bound = [f"get(fields, positions[{place}]) AS {name}" for place, name in enumerate(FLIGHT_HEADERS)]
     return (
-        lines.select(*kept, "positions", csv.record(F.col("line"), _POSITIONAL).alias("record"))
+        lines.select(*kept, "positions", csv.record(F.col("line"), positional).alias("record"))
         .selectExpr(*kept, "positions", "array(record.*) AS fields")
         .selectExpr(*kept, *bound)
     )
@@ -80,7 +90,7 @@ def read_flight_folders(spark: SparkSession, root: str) -> DataFrame:
 
     Each row has its ``file_name`` and the period of its folder.
     """
-    headers = read_headers(list_files(spark, root, PERIOD), "uri").where(meets_all(HEADER_RULES))
+    headers = read_headers(list_files(spark, root, PERIOD), "uri").where(meets_all(header_rules()))
     layouts = headers.select(*PERIOD, "file_name", "positions")
     lines = read_record_lines(spark, root, PERIOD)
     return bind_columns(lines.join(materialize(layouts), [*PERIOD, "file_name"]))

@@ -1,5 +1,8 @@
 """Looks at what a file system holds, through Hadoop, so that any location Spark can read will do."""
 
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +38,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a folder with a new name in ``parent``, and remove that folder again when the block ends."""
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
+    file_system, created = _resolve(spark, folder)
+    file_system.mkdirs(created)
+    try:
+        yield folder
+    finally:
+        file_system.delete(created, True)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[Entry]:
     """The matches of a pattern that selects few entries, such as one per month or run."""
     file_system, location = _resolve(spark, pattern)
@@ -48,17 +63,31 @@ def has_content(spark: SparkSession, folder: str) -> bool:
     return bool(file_system.globStatus(visible))
 
 
-def list_files(spark: SparkSession, root: str, folder_columns: Columns | None = None) -> DataFrame:
+def period_folders(periods: Iterable[Sequence[int]]) -> list[str]:
+    """The relative ``name=value`` folders of (year, month) pairs."""
+    return [f"report_year={year}/report_month={month}" for year, month in periods]
+
+
+def existing_folders(spark: SparkSession, root: str, within: Iterable[str] | None = None) -> list[str]:
+    """Those of the folders ``within`` the root that exist. Without any named, the root itself is meant."""
+    folders = [root] if within is None else [f"{root}/{folder}" for folder in within]
+    return [folder for folder in folders if exists(spark, folder)]
+
+
+def list_files(
+    spark: SparkSession, root: str, folder_columns: Columns | None = None, within: Iterable[str] | None = None
+) -> DataFrame:
     """``uri``, ``file_name``, ``size_bytes`` and ``modified_at`` of every visible, non-empty file below ``root``.
 
     No file is opened. The name is URL-encoded, as in all of Spark's scans. ``folder_columns`` are taken from
-    ``name=value`` folders on the way to each file.
+    ``name=value`` folders on the way to each file. ``within`` limits the listing to some of the root's folders.
     """
     folder_columns = dict(folder_columns or {})
-    if not exists(spark, root):
+    folders = existing_folders(spark, root, within)
+    if not folders:
         return no_rows(spark, _FILE | folder_columns)
     reader = spark.read.format("binaryFile").schema(ddl(_BINARY_FILE | folder_columns))
-    files = reader.load(root, recursiveFileLookup=not folder_columns)
+    files = reader.load(folders, basePath=root) if folder_columns else reader.load(folders, recursiveFileLookup=True)
     return files.selectExpr(
         "path AS uri", "_metadata.file_name", "length AS size_bytes", "modificationTime AS modified_at", *folder_columns
     )

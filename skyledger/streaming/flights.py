@@ -13,7 +13,7 @@ from skyledger.operators.catalog import SUMMARIES
 from skyledger.operators.enrichment import ENDS, attach_airports
 from skyledger.operators.measures import measures, summarize, tally
 from skyledger.operators.summaries import ROUTE_MEASURES, carrier_summary, with_destination_names
-from skyledger.operators.validation import accept_flights, reject_flights
+from skyledger.operators.validation import accept_cancellations, accept_flights, reject_flights
 from skyledger.schemas import PERIOD, RAW_FLIGHT
 from skyledger.streaming.sinks import AppendedTable, DistinctTable, KeyedTable
 
@@ -61,7 +61,8 @@ def airport_hours(raw: DataFrame, root: str) -> KeyedTable:
     hour_start = F.expr("departure - make_dt_interval(0, 0, minute(departure)) AS hour_start")
     counts = ["scheduled_departures", "cancelled_departures", "departure_result_flights", "delayed_departures"]
     longest_delay = F.expr("max(dep_delay) FILTER (WHERE NOT cancelled) AS max_departure_delay_minutes")
-    hours = tally(_departures(raw)).groupBy("origin", hour_start).agg(*measures(counts), longest_delay)
+    departures = tally(_with_departure(accept_flights(raw)))
+    hours = departures.groupBy("origin", hour_start).agg(*measures(counts), longest_delay)
     return KeyedTable(hours, f"{root}/airport_hours", ["origin", "hour_start"])
 
 
@@ -72,8 +73,7 @@ def cancellation_waves(raw: DataFrame, root: str) -> KeyedTable:
     four waves a day, however many flights it cancels.
     """
     waves = (
-        _departures(raw)
-        .where("cancelled")
+        _with_departure(accept_cancellations(raw))
         .groupBy("origin", F.session_window("departure", WAVE_GAP))
         .agg(
             F.expr("min(departure) AS wave_start"),
@@ -85,5 +85,5 @@ def cancellation_waves(raw: DataFrame, root: str) -> KeyedTable:
     return KeyedTable(waves.drop("session_window"), f"{root}/cancellation_waves")
 
 
-def _departures(raw: DataFrame) -> DataFrame:
-    return accept_flights(raw).where(has_scheduled_departure()).withColumn("departure", scheduled_departure())
+def _with_departure(flights: DataFrame) -> DataFrame:
+    return flights.where(has_scheduled_departure()).withColumn("departure", scheduled_departure())

@@ -12,7 +12,7 @@ from tests import awkward_tables
 from tests.comparing import run_sql
 
 # The tests run thousands of tiny plans once each, which the JVM's optimising compiler only slows down.
-_QUICK_JVM = "-Xms2g -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+_QUICK_JVM = "-Xms2g -Xmn1g -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")

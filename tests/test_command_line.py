@@ -1,11 +1,16 @@
 """A store is filled from drop folders and then questioned, through nothing but the command line."""
 
 import json
+from pathlib import Path
 from typing import NamedTuple
 
+import pyarrow.parquet as pq
 import pytest
 
 from skyledger.cli import main
+from skyledger.cli.arguments import build_parser
+from skyledger.cli.settings import read_settings
+from skyledger.plans.stages import STAGES
 from tests import rows
 from tests.faults import files_under, local
 
@@ -101,10 +106,19 @@ def test_an_exported_season_covers_both_months_and_traces_to_the_later_file(site
 
 def test_the_store_is_finished_and_matches_its_records(site, ask):
     assert [month["serving"] for month in ask("status", *site.store)] == ["finished", "finished"]
-    assert all(table["passed"] for table in ask("verify", *site.store))
+    checks = ask("verify", *site.store)
+    assert all(check["passed"] for check in checks)
+    assert {check["stage"] for check in checks} == STAGES.keys() - {"period_gold", "route_serving"}
     assert ask("unused", *site.store) == []
 
 
+def test_the_quarantine_and_its_record_can_be_looked_at(site, ask):
+    (rejected,) = ask("read", "rejected_flights", *site.store)
+    assert (rejected["source_month"], rejected["rejection_reasons"]) == ("3", ["unexpected_month"])
+    (record,) = ask("records", "flight_silver", *site.store, "--month", "1")
+    assert record["rejection_reason_counts"] == {"unexpected_month": 1}
+
+
 def test_running_again_changes_nothing_and_a_changed_file_fails(site, ask):
     before = files_under(site.store[1])
     site.drop("2025-02", FEBRUARY[1:])
@@ -124,3 +138,42 @@ def test_a_stream_ends_with_the_result_of_the_query(ask, table_folders, tmp_path
     streamed = ask("stream", "carrier_summary", *tables, "--target", str(tmp_path))
     assert streamed
     assert sorted(map(json.dumps, streamed)) == sorted(map(json.dumps, ask("query", "carrier_summary", *tables)))
+
+
+def test_a_table_of_deliveries_lands_many_feeds_whose_files_may_have_another_width(ask, tmp_path):
+    headers = {1: rows.SOUND_HEADER[:30], 2: rows.SOUND_HEADER}
+    files = [rows.flight_file(n, rows.flight_csv(JANUARY, header), feed_id=n) for n, header in headers.items()]
+    pq.write_table(rows.arrow_table("flight_files", files), tmp_path / "files.parquet")
+    store = ["--store", str(tmp_path / "store")]
+
+    assert len(ask("ingest-flights", *store, "--deliveries", str(tmp_path / "files.parquet"))) == 2
+    report = ask("validate-flights", *store, "--source-columns", "30", status=1)
+    endings = {row["feed_id"]: row.get("problem") or row["accepted_rows"] for row in report}
+    assert endings == {1: 2, 2: "wrong_column_count"}
+
+
+def test_files_can_be_tried_where_they_lie(ask, tmp_path):
+    (tmp_path / "On time (1).csv").write_text(rows.flight_csv(JANUARY))
+    (flights,) = ask("try-flights", str(tmp_path / "On time (1).csv"), "--year", "2025", "--month", "1")
+    assert (flights["accepted_rows"], flights["rejection_reason_counts"]) == (2, {"unexpected_month": 1})
+
+    (tmp_path / "airports.dat").write_text(rows.airport_csv([rows.airport("AAA")] * 2))
+    (airports,) = ask("try-airports", str(tmp_path / "airports.dat"), status=1)
+    assert airports["status"] == "duplicate_codes"
+
+
+def test_settings_give_defaults_and_options_win():
+    example = Path(__file__).parent.parent / "docs" / "settings.example.toml"
+    argv = ["run", "--settings", str(example), "--delay-threshold", "30"]
+    arguments = build_parser(read_settings(argv)).parse_args(argv)
+    assert (arguments.store, arguments.source_columns, arguments.delay_threshold) == ("store", 110, 30)
+    assert arguments.allow_repeated_codes is False
+
+
+@pytest.mark.parametrize(
+    "settings", [{"stor": "x"}, {"delay-threshold": 0}, {"month": 13}, {"allow-repeated-codes": "no"}], ids=str
+)
+def test_a_wrong_setting_is_named(settings, capsys):
+    with pytest.raises(SystemExit):
+        build_parser(settings).parse_args(["enrich", "--store", "store"])
+    assert next(iter(settings)) in capsys.readouterr().err.splitlines()[-1]

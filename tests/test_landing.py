@@ -23,10 +23,10 @@ def test_a_file_is_landed_byte_for_byte_and_only_once(spark, store):
     land_flight_files(store, deliveries(spark, rows.flight_file(1, TEXT), rows.flight_file(2, TEXT, month=2)))
     manifest = store.records(FLIGHT_BRONZE).where("report_month = 1").first()
     assert local(manifest.file_uri).read_bytes() == TEXT.encode()
-    assert "/feed_id=1/report_year=2025/report_month=1/" in manifest.file_uri
+    assert "/report_year=2025/report_month=1/feed_id=1/" in manifest.file_uri
     assert (manifest.sha256, manifest.size_bytes, manifest.row_count) == (rows.sha256(TEXT), len(TEXT.encode()), 3)
 
-    lose_files(store, "flight_bronze/files/*/*/report_month=2/*.csv")
+    lose_files(store, "flight_bronze/files/*/report_month=2/*/*.csv")
     before = files_under(store.root)
     again = deliveries(
         spark,
@@ -78,13 +78,17 @@ def test_drop_folders_need_exactly_one_file_of_the_expected_size(spark, store, t
     for name, text in dropped.items():
         (tmp_path / "drop" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "drop" / name).write_bytes(text.encode())
+    (tmp_path / "drop" / "2025-06").mkdir()
 
     files = list_drop_folders(spark, str(tmp_path / "drop"), feed_id=1, expected_rows=3)
     statuses = by_key(land_flight_files(store, files), "report_month", "status")
-    assert statuses == {1: "ingested", 2: "ambiguous", 3: "empty", 4: "missing", 5: "row_count_mismatch"}
+    assert statuses == {1: "ingested", 2: "ambiguous", 3: "empty", 4: "missing", 5: "row_count_mismatch", 6: "missing"}
     (manifest,) = store.records(FLIGHT_BRONZE).collect()
     assert (local(manifest.file_uri).read_bytes(), manifest.sha256) == (TEXT.encode(), rows.sha256(TEXT))
 
+    narrowed = list_drop_folders(spark, str(tmp_path / "drop"), feed_id=1, month=2, file_pattern="b*.csv")
+    assert by_key(land_flight_files(store, narrowed), "source_file_name", "status") == {"b.csv": "ingested"}
+
 
 def test_a_source_that_changes_during_the_copy_never_gets_its_final_name(spark, tmp_path):
     source, target = tmp_path / "source.csv", tmp_path / "landed" / "final.csv"

@@ -89,7 +89,7 @@ def test_an_earlier_version_is_put_back_without_being_written_again(spark, store
 def test_a_lost_flight_file_stops_only_its_own_feed(spark, store):
     text = rows.flight_csv([rows.flight()])
     land_flight_files(store, rows.frame(spark, "flight_files", [rows.flight_file(n, text, feed_id=n) for n in (1, 2)]))
-    lose_files(store, "flight_bronze/files/feed_id=2/*/*/*.csv")
+    lose_files(store, "flight_bronze/files/*/*/feed_id=2/*.csv")
     assert outcomes(validate_landed_flights(store), "feed_id") == {1: "written", 2: "landed_file_missing"}
     assert outcomes(validate_landed_flights(store, Options(feed_id=1)), "feed_id") == {1: "already_written"}
 
@@ -186,7 +186,7 @@ def test_a_load_replaces_inserts_and_deletes_within_its_months_only(spark, store
     assert files_under(store.root) == before
 
 
-@pytest.mark.parametrize("settings", [{"month": 13}, {"delay_threshold_minutes": 0}])
+@pytest.mark.parametrize("settings", [{"month": 13}, {"delay_threshold_minutes": 0}, {"source_columns": 27}])
 def test_impossible_options_are_refused(settings):
     with pytest.raises(ValueError, match="must be"):
         Options(**settings)

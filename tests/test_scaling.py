@@ -6,7 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.execution import materialize
+from skyledger import execution
+from skyledger.execution import in_parallel, materialize
+from skyledger.functions.rules import meets_all
 from skyledger.operators.keys import with_previous
 from skyledger.plans import runs
 from skyledger.plans.flight_silver import in_scope, source_versions, validate_flight_records
@@ -14,12 +16,16 @@ from skyledger.plans.options import EVERYTHING, Rerun
 from skyledger.plans.stages import FLIGHT_SILVER
 from skyledger.queries import analyses, audits, dashboard, summaries, validation
 from skyledger.queries.index import QUERIES
-from skyledger.session import CHECKPOINT_SETTING, shared_folder
+from skyledger.session import CHECKPOINT_SETTING, scratch_space, shared_folder
+from skyledger.sources.flight_csv import describe_headers, header_rules
 from tests import rows
 from tests.faults import local
 
 RELATIONAL_TOPICS = {topic.__name__ for topic in (validation, summaries, dashboard, audits, analyses)}
 
+# The JVM only ever interprets a longer method, which is several times slower.
+LARGEST_COMPILED_METHOD_BYTES = 8000
+
 
 @pytest.fixture
 def plan(capsys, configure):
@@ -52,6 +58,20 @@ def test_enrichment_does_not_shuffle_flights(spark, table_folders, plan):
     assert set(re.findall(r"hashpartitioning\((\w+)#", explained)) == {"iata"}
 
 
+@pytest.mark.parametrize("name", ["flights_accepted", "flights_rejected", "enriched_flights", "route_summary"])
+def test_the_code_for_validation_is_short_enough_for_the_jvm_to_compile(spark, table_folders, configure, capsys, name):
+    configure("spark.sql.adaptive.enabled", "false")
+    QUERIES[name](spark, table_folders["sf0.001"]).explain("codegen")
+    method_sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, method_sizes)) < LARGEST_COMPILED_METHOD_BYTES
+
+
+def test_a_header_is_split_once_however_many_rules_examine_it(spark, plan):
+    files = materialize(rows.frame(spark, "flight_files", [rows.flight_file(1, rows.flight_csv([]))]))
+    sound = describe_headers(files, "file_text").where(meets_all(header_rules()))
+    assert plan(sound).count("regexp_extract_all") == 1
+
+
 def test_the_reissued_months_are_pushed_into_the_scan_of_all_months(spark, table_folders, plan):
     explained = plan(analyses.reissue_impact(spark, table_folders["awkward"]))
     assert re.search(r"PushedFilters: .*EqualTo\(report_year,2023\),EqualTo\(report_month,12\)", explained)
@@ -71,7 +91,7 @@ def test_slots_are_broadcast_only_up_to_their_measured_limit(spark, store, plan,
     run = runs.StageRun(store, FLIGHT_SILVER, source_versions(raw), Rerun.RESUME)
     assert "BroadcastHashJoin" in plan(run.stamp(raw))
 
-    monkeypatch.setattr(runs, "BROADCAST_LIMIT_BYTES", 10)
+    monkeypatch.setattr(execution, "BROADCAST_LIMIT_BYTES", 10)
     assert "Broadcast" not in plan(run.stamp(raw))
     assert run.stamp(raw).count() == 3
 
@@ -93,6 +113,17 @@ def test_intermediate_results_are_files_in_the_shared_folder(spark):
     assert all(local(uri).resolve().is_relative_to(spark.conf.get(CHECKPOINT_SETTING)) for uri in files)
 
 
+def test_a_scratch_space_removes_what_was_made_in_it_and_nothing_else(spark):
+    def intermediate_file():
+        return local(materialize(spark.range(1)).inputFiles()[0])
+
+    before = intermediate_file()
+    with scratch_space(spark):
+        within = [intermediate_file(), *in_parallel(spark, intermediate_file)]
+        assert all(path.exists() for path in within)
+    assert [path.exists() for path in (before, *within, intermediate_file())] == [True, False, False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://master.invalid:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
