@@ -8,6 +8,7 @@ from skyledger.cli import commands
 from skyledger.cli.settings import ParserWithSettings, add_settings_option
 from skyledger.functions.calendar import SEASON_MONTHS
 from skyledger.operators.catalog import SUMMARIES
+from skyledger.operators.dashboard import REPORTS
 from skyledger.operators.measures import DELAY_THRESHOLD_MINUTES
 from skyledger.plans.landing import SUCCESSFUL_STATUSES
 from skyledger.plans.options import DEFAULT_FEED, Rerun
@@ -104,6 +105,7 @@ def _rerun(parser: ArgumentParser) -> None:
         default=Rerun.RESUME.value,
         help="skip finished work (default), also accept another source for it, or build it all again",
     )
+    parser.add_argument("--dry-run", action="store_true", help="store nothing, and report new work as pending")
 
 
 def _job_rules(parser: ArgumentParser) -> None:
@@ -160,6 +162,7 @@ def _selection(parser: ArgumentParser) -> None:
     parser.add_argument("--carrier", help="narrows the carrier chart")
     parser.add_argument("--airport", help="narrows the airport chart and the map")
     parser.add_argument("--route", metavar="ORIGIN|DEST", help="narrows the map")
+    parser.add_argument("--report", choices=REPORTS, help="give all columns of this part instead of the overview")
 
 
 def _documents(parser: ArgumentParser) -> None:

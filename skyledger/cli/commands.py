@@ -38,7 +38,7 @@ def try_flights(spark: SparkSession, arguments: Namespace) -> DataFrame:
 def ingest_airports(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Land a downloaded airport list, with a manifest."""
     download = read_airport_download(spark, arguments.file, arguments.feed, arguments.source_url)
-    options = Options(rerun=Rerun(arguments.rerun))
+    options = Options(rerun=Rerun(arguments.rerun), dry_run=arguments.dry_run)
     return landing.land_airport_lists(Store(spark, arguments.store), download, options, arguments.license)
 
 
@@ -49,7 +49,7 @@ def validate_airports(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 def ingest_flights(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Land each month's delivered CSV file, with a manifest."""
-    options = replace(_scope(arguments), rerun=Rerun(arguments.rerun))
+    options = replace(_scope(arguments), rerun=Rerun(arguments.rerun), dry_run=arguments.dry_run)
     return landing.land_flight_files(Store(spark, arguments.store), _delivered_files(spark, arguments), options)
 
 
@@ -124,12 +124,15 @@ def unused(spark: SparkSession, arguments: Namespace) -> DataFrame:
 def dashboard(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Give the dashboard's headline figures and chart data for one selection."""
     fields = {name: getattr(arguments, name) for name in ("year", "month", "season", "carrier", "airport", "route")}
-    return reports.dashboard_panels(Store(spark, arguments.store), single_filter(spark, **fields), arguments.feed)
+    store, selection = Store(spark, arguments.store), single_filter(spark, **fields)
+    if arguments.report:
+        return reports.dashboard_report(store, arguments.report, selection, arguments.feed).drop("filter_id")
+    return reports.dashboard_panels(store, selection, arguments.feed).drop("filter_id")
 
 
 def choices(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """List the values that each dashboard filter can take."""
-    return reports.filter_choices(Store(spark, arguments.store), arguments.feed)
+    return reports.filter_choices(Store(spark, arguments.store), arguments.feed).orderBy("dimension", "sort_order")
 
 
 def find(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -168,6 +171,7 @@ def _job(spark: SparkSession, arguments: Namespace) -> tuple[Store, Options]:
         month=arguments.month,
         feed_id=arguments.feed,
         rerun=Rerun(arguments.rerun),
+        dry_run=arguments.dry_run,
         delay_threshold_minutes=arguments.delay_threshold,
         source_columns=arguments.source_columns,
         airport_feed_id=arguments.airport_feed,

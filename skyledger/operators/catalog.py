@@ -6,9 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from skyledger.operators import scores, summaries
-from skyledger.operators.enrichment import ENDS
 from skyledger.operators.measures import measure_types
-from skyledger.operators.summaries import AIRPORT_DETAILS, PUNCTUALITY, ROUTE_DETAILS
+from skyledger.operators.summaries import AIRPORT_DETAILS, PUNCTUALITY, ROUTE_DETAILS, ROUTE_GRAIN
 from skyledger.schemas import PERIOD, Columns
 
 
@@ -23,6 +22,7 @@ class Summary:
 
     @property
     def columns(self) -> Columns:
+        """The key and then the values, in published order."""
         return {**self.key, **self.values}
 
 
@@ -31,8 +31,7 @@ def _route_score(tallies: DataFrame, by: Iterable[str]) -> DataFrame:
 
 
 def _airport_score(tallies: DataFrame, by: Iterable[str]) -> DataFrame:
-    connectivity = summaries.airport_connectivity(tallies, by)
-    return scores.airport_scores(summaries.airport_summary(tallies, by), connectivity, by)
+    return scores.airport_scores(summaries.airport_summary_with_reach(tallies, by), by)
 
 
 def _counts(*names: str) -> dict[str, str]:
@@ -45,7 +44,6 @@ def _fractions(*names: str) -> dict[str, str]:
 
 _AIRPORT_KEY = PERIOD | {"airport": "string"}
 _ROUTE_KEY = PERIOD | {"origin": "string", "destination": "string"}
-_ROUTE_GRAIN = (*ENDS, *[f"{end}_{name}" for end in ENDS for name in AIRPORT_DETAILS])
 
 SUMMARIES = {
     "carrier_summary": Summary(
@@ -69,13 +67,13 @@ SUMMARIES = {
     "airport_summary": Summary(
         key=_AIRPORT_KEY,
         values=AIRPORT_DETAILS | measure_types(summaries.AIRPORT_MEASURES),
-        grain=_ROUTE_GRAIN,
+        grain=ROUTE_GRAIN,
         build=summaries.airport_summary,
     ),
     "route_summary": Summary(
         key=_ROUTE_KEY,
         values=ROUTE_DETAILS | measure_types(summaries.ROUTE_MEASURES),
-        grain=_ROUTE_GRAIN,
+        grain=ROUTE_GRAIN,
         build=summaries.route_summary,
     ),
     "cancellation_summary": Summary(
@@ -88,7 +86,7 @@ SUMMARIES = {
         key=_AIRPORT_KEY,
         values=AIRPORT_DETAILS
         | _counts("scheduled_departures", "operated_departures", "unique_destinations", "unique_carriers"),
-        grain=(*_ROUTE_GRAIN, "reporting_airline"),
+        grain=(*ROUTE_GRAIN, "reporting_airline"),
         build=summaries.airport_connectivity,
     ),
     "airport_score": Summary(
@@ -96,14 +94,14 @@ SUMMARIES = {
         values=AIRPORT_DETAILS
         | _counts("scheduled_flights", "delay_result_flights", "unique_destinations")
         | _fractions(*scores.AIRPORT_WEIGHTS, "airport_score"),
-        grain=(*_ROUTE_GRAIN, "reporting_airline"),
+        grain=ROUTE_GRAIN,
         build=_airport_score,
     ),
     "route_score": Summary(
         key=_ROUTE_KEY,
         values=_counts("scheduled_flights", "arrival_result_flights")
         | _fractions(*scores.ROUTE_WEIGHTS, "route_score"),
-        grain=_ROUTE_GRAIN,
+        grain=ROUTE_GRAIN,
         build=_route_score,
     ),
 }

@@ -1,6 +1,6 @@
 """The figures and chart data of the dashboard, answered from monthly summaries rather than single flights."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -168,6 +168,19 @@ def look_up_airports(documents: DataFrame, filters: DataFrame, limit: int = LOOK
     return _top(selected.drop("document_id", "lineage", *FILTER_FIELDS), "sort_order", [*PERIOD, "airport"], limit)
 
 
+# The table behind each part of the dashboard: the summary that it reads, and its function of that and the filters.
+REPORTS: Mapping[str, tuple[str, Callable[[DataFrame, DataFrame], DataFrame]]] = {
+    "kpis": ("month_summary", period_kpis),
+    "coverage": ("month_summary", period_coverage),
+    "carriers": ("carrier_summary", carrier_performance),
+    "cancellations": ("cancellation_summary", cancellation_reasons),
+    "airports": ("airport_summary", busiest_airports),
+    "routes": ("route_summary", busiest_routes),
+    "trend": ("month_summary", lambda months, _: monthly_trend(months)),
+    "years": ("month_summary", lambda months, _: yearly_comparison(months)),
+}
+
+
 def panels(summaries: Mapping[str, DataFrame], filters: DataFrame) -> DataFrame:
     """Everything that the dashboard shows for each filter, as rows of ``panel``, ``item`` and ``value``."""
     months, carriers, cancellations, airports, routes = (summaries[name] for name in PANEL_SUMMARIES)

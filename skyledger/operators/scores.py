@@ -43,15 +43,15 @@ def route_scores(routes: DataFrame, by: Iterable[str] = PERIOD) -> DataFrame:
     return parts.withColumn("route_score", F.expr(formula(ROUTE_WEIGHTS)))
 
 
-def airport_scores(airports: DataFrame, connectivity: DataFrame, by: Iterable[str] = PERIOD) -> DataFrame:
-    """Score each row of an airport summary, counting its departures and arrivals together."""
-    key = [*by, "airport"]
-    both_sides = airports.join(connectivity.select(*key, "unique_destinations"), key, "left").selectExpr(
-        *key,
+def airport_scores(airports: DataFrame, by: Iterable[str] = PERIOD) -> DataFrame:
+    """Score each row of an airport summary with ``unique_destinations``. Departures and arrivals count together."""
+    both_sides = airports.selectExpr(
+        *by,
+        "airport",
         *AIRPORT_DETAILS,
         "scheduled_departures + scheduled_arrivals AS scheduled_flights",
         "departure_result_flights + arrival_result_flights AS delay_result_flights",
-        "coalesce(unique_destinations, 0) AS unique_destinations",
+        "unique_destinations",
         "1 - try_divide(delayed_departures + delayed_arrivals, delay_result_flights) AS on_time_rate",
         "1 - (cancelled_departures + cancelled_arrivals) / scheduled_flights AS completion_rate",
     )

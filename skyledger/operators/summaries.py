@@ -6,11 +6,12 @@ the code, so grouping by them changes no group.
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import season
 from skyledger.functions.text import trimmed_or_unknown
+from skyledger.operators.enrichment import ENDS
 from skyledger.operators.measures import add_up, measure, measures, summarize
 from skyledger.schemas import PERIOD
 
@@ -53,6 +54,7 @@ ROUTE_DETAILS = {
     "destination_latitude": "double",
     "destination_longitude": "double",
 }
+ROUTE_GRAIN = (*ENDS, *[f"{end}_{name}" for end in ENDS for name in AIRPORT_DETAILS])
 
 
 def carrier_summary(tallies: DataFrame, by: Iterable[str] = PERIOD) -> DataFrame:
@@ -76,17 +78,14 @@ def season_summary(tallies: DataFrame, by: Iterable[str] = PERIOD) -> DataFrame:
 
 
 def airport_summary(tallies: DataFrame, by: Iterable[str] = PERIOD) -> DataFrame:
-    """Each airport's departures and arrivals side by side.
+    """Each airport's departures and arrivals side by side."""
+    return _by_airport(tallies, by)
 
-    Every tally is listed under both of its ends, so one aggregation serves both sides and no join is needed.
-    """
-    ends = [f"struct('{end}' AS at_end, {', '.join(_as_airport(end))})" for end in ("origin", "dest")]
-    sides = [measure(name, f"at_end = '{end}'") for name, end in AIRPORT_MEASURES.items()]
-    return (
-        tallies.selectExpr("*", f"inline(array({', '.join(ends)}))")
-        .groupBy(*by, "airport", *AIRPORT_DETAILS)
-        .agg(*sides)
-    )
+
+def airport_summary_with_reach(tallies: DataFrame, by: Iterable[str] = PERIOD) -> DataFrame:
+    """The airport summary with ``unique_destinations``, which is the number of routes that leave an airport."""
+    routes = add_up(tallies, [*by, *ROUTE_GRAIN])
+    return _by_airport(routes, by, F.expr("count_if(at_end = 'origin') AS unique_destinations"))
 
 
 def airport_connectivity(tallies: DataFrame, by: Iterable[str] = PERIOD) -> DataFrame:
@@ -135,5 +134,16 @@ def as_tallies(summary: DataFrame) -> DataFrame:
     return summary.withColumnsRenamed(arrivals).withColumn("total_arrival_delay", total)
 
 
+def _by_airport(tallies: DataFrame, by: Iterable[str], *further: Column) -> DataFrame:
+    """Every tally is listed under both of its ends, so one aggregation serves both sides and no join is needed."""
+    ends = [f"struct('{end}' AS at_end, {', '.join(_as_airport(end))})" for end in ENDS]
+    sides = [measure(name, f"at_end = '{end}'") for name, end in AIRPORT_MEASURES.items()]
+    return (
+        tallies.selectExpr("*", f"inline(array({', '.join(ends)}))")
+        .groupBy(*by, "airport", *AIRPORT_DETAILS)
+        .agg(*sides, *further)
+    )
+
+
 def _as_airport(end: str) -> list[str]:
     return [f"{end} AS airport", *[f"{end}_{name} AS {name}" for name in AIRPORT_DETAILS]]

@@ -41,7 +41,7 @@ def validate_landed_airports(store: Store, options: Options = EVERYTHING) -> Dat
     wanted = manifests.selectExpr(
         *FEED, "sha256 AS airport_source_sha256", "row_count AS input_rows", "snapshot_id", "column_count"
     )
-    run = StageRun(store, AIRPORT_SILVER, wanted, options.rerun)
+    run = StageRun(store, AIRPORT_SILVER, wanted, options)
     if not run.has_work:
         return run.commit()
 
@@ -63,7 +63,7 @@ def validate_airport_records(store: Store, raw: DataFrame, options: Options = EV
     require_columns(raw, [*RAW_AIRPORT, "source_sha256"], "Raw airports")
     feed_id = F.lit(options.airport_feed_id).cast("bigint")
     wanted = raw.selectExpr("coalesce(max(source_sha256), '') AS airport_source_sha256", "count(*) AS input_rows")
-    run = StageRun(store, AIRPORT_SILVER, wanted.withColumn("feed_id", feed_id), options.rerun)
+    run = StageRun(store, AIRPORT_SILVER, wanted.withColumn("feed_id", feed_id), options)
     checksum = run.pending.select("airport_source_sha256").scalar()
     raw = raw.withColumns({"feed_id": feed_id, "airport_source_sha256": checksum})
     run.check({"duplicate_codes": _codes_are_usable(options)}, _code_counts(accept_airports(raw)))

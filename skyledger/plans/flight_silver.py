@@ -41,7 +41,7 @@ def validate_flight_records(
 ) -> DataFrame:
     """Validate a table of raw flights. ``expected_rows`` is an independently known size of each month."""
     raw = in_scope(raw, options)
-    run = StageRun(store, FLIGHT_SILVER, source_versions(raw), options.rerun)
+    run = StageRun(store, FLIGHT_SILVER, source_versions(raw), options)
     _require_size(run, expected_rows)
     return _publish(run, raw)
 
@@ -50,7 +50,7 @@ def validate_landed_flights(store: Store, options: Options = EVERYTHING, expecte
     """Validate the landed files. Nothing is stored of one whose header or record count is wrong."""
     manifests = store.records(FLIGHT_BRONZE).where(options.months())
     wanted = manifests.selectExpr(*MONTH, "sha256 AS flight_source_sha256", "row_count AS input_rows", "file_uri")
-    run = StageRun(store, FLIGHT_SILVER, wanted, options.rerun)
+    run = StageRun(store, FLIGHT_SILVER, wanted, options)
     _require_size(run, expected_rows)
     headers = read_headers(run.pending.select(*MONTH, "file_uri"), "file_uri")
     run.check({"landed_file_missing": "missing_columns IS NOT NULL", **header_rules(options.source_columns)}, headers)

@@ -59,7 +59,7 @@ def _publish(store: Store, stage: Stage, source: Stage, source_table: str, optio
             f"table_rows['{source_table}'] AS input_rows",
         )
     )
-    run = StageRun(store, stage, wanted, options.rerun)
+    run = StageRun(store, stage, wanted, options)
     if not run.has_work:
         return run.commit()
 

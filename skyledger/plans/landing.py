@@ -20,7 +20,7 @@ from skyledger.sources.deliveries import fingerprint_airport_snapshots, fingerpr
 from skyledger.sources.file_tasks import write_files
 from skyledger.sources.listing import list_files, period_folders
 
-SUCCESSFUL_STATUSES = ("ingested", "already_ingested")
+SUCCESSFUL_STATUSES = ("ingested", "already_ingested", "pending")
 
 
 def land_flight_files(store: Store, files: DataFrame, options: Options = EVERYTHING) -> DataFrame:
@@ -28,7 +28,7 @@ def land_flight_files(store: Store, files: DataFrame, options: Options = EVERYTH
     files = files.where(options.months())
     fingerprints, seen = materialize_measuring(fingerprint_flight_files(files), periods=periods_present())
     deliveries = judge_flight_deliveries(fingerprints, store.records(FLIGHT_BRONZE), options.rerun.accepts_other_source)
-    return _land(store, FLIGHT_BRONZE, deliveries, files, "file_id", period_folders(seen["periods"]))
+    return _land(store, FLIGHT_BRONZE, _held_back(deliveries, options), files, "file_id", period_folders(seen["periods"]))
 
 
 def land_airport_lists(
@@ -39,19 +39,22 @@ def land_airport_lists(
     fingerprints = materialize(fingerprint_airport_snapshots(snapshots))
     judged = judge_airport_snapshots(fingerprints, store.records(AIRPORT_BRONZE), options.rerun.accepts_other_source)
     described = {"column_count": F.lit(AIRPORT_FILE_WIDTH), "license": F.lit(license_name).cast("string")}
-    return _land(store, AIRPORT_BRONZE, judged.withColumns(described), snapshots, "snapshot_id")
+    return _land(store, AIRPORT_BRONZE, _held_back(judged, options).withColumns(described), snapshots, "snapshot_id")
 
 
 def monthly_outcomes(deliveries: DataFrame) -> DataFrame:
     """The ``outcome`` and ``problem`` of each feed and month, judged by its latest delivery."""
     months = deliveries.groupBy(*MONTH).agg(
-        F.expr("max_by(status, delivered_at) AS status"), F.expr("any(status = 'ingested') AS is_new")
-    )
-    return months.selectExpr(
-        *MONTH,
-        f"if(status IN {SUCCESSFUL_STATUSES}, NULL, status) AS problem",
-        "CASE WHEN problem IS NOT NULL THEN 'refused' WHEN is_new THEN 'written' ELSE 'already_written' END AS outcome",
+        F.expr("max_by(status, delivered_at) AS status"), F.expr("collect_set(status) AS statuses")
     )
+    outcome = """
+        CASE WHEN problem IS NOT NULL THEN 'refused'
+             WHEN array_contains(statuses, 'ingested') THEN 'written'
+             WHEN array_contains(statuses, 'pending') THEN 'pending'
+             ELSE 'already_written'
+        END"""
+    problem = f"if(status IN {SUCCESSFUL_STATUSES}, NULL, status)"
+    return months.selectExpr(*MONTH, f"{problem} AS problem", f"{outcome} AS outcome")
 
 
 def landing_area(store: Store, stage: Stage) -> str:
@@ -64,6 +67,11 @@ def landed_name(checksum: str) -> str:
     return f"{checksum} || '.csv'"
 
 
+def _held_back(offers: DataFrame, options: Options) -> DataFrame:
+    """A dry run leaves the files that it would land ``pending``."""
+    return offers.replace("ingested", "pending", "status") if options.dry_run else offers
+
+
 def _land(
     store: Store, stage: Stage, offers: DataFrame, files: DataFrame, file_key: str, within: list[str] | None = None
 ) -> DataFrame:

@@ -42,6 +42,9 @@ class Options:
     rerun: Rerun = Rerun.RESUME
     delay_threshold_minutes: int = DELAY_THRESHOLD_MINUTES
 
+    dry_run: bool = False
+    """Only decide what is to be done. Nothing is stored, and what would be built is reported as ``pending``."""
+
     source_columns: int = FLIGHT_FILE_WIDTH
     """How many fields the header of a flight file must have."""
 

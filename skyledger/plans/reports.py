@@ -1,5 +1,6 @@
 """Answers questions from one feed's served documents. Only the folders of the months in question are read."""
 
+from collections.abc import Iterable
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,14 +17,13 @@ from skyledger.schemas import PERIOD
 
 def dashboard_panels(store: Store, filters: DataFrame, feed_id: int = DEFAULT_FEED) -> DataFrame:
     """The headline figures and chart data for each of the filters, such as one from ``single_filter``."""
-    served = _served(store, feed_id)
-    in_selection = served.records.join(select_periods(served.records, filters), list(MONTH), "left_semi")
-    selected = store.snapshot(SERVING, in_selection)
-    # The trend and the comparison of years ignore the filter, so they need every month.
-    summaries = {
-        name: (served if name == "month_summary" else selected).table(name) for name in dashboard.PANEL_SUMMARIES
-    }
-    return dashboard.panels(summaries, filters)
+    return dashboard.panels(_summaries_for(store, filters, feed_id, dashboard.PANEL_SUMMARIES), filters)
+
+
+def dashboard_report(store: Store, name: str, filters: DataFrame, feed_id: int = DEFAULT_FEED) -> DataFrame:
+    """One of the dashboard's ``REPORTS`` with all its columns, such as the map's lines with their coordinates."""
+    summary, report = dashboard.REPORTS[name]
+    return report(_summaries_for(store, filters, feed_id, [summary])[summary], filters)
 
 
 def filter_choices(store: Store, feed_id: int = DEFAULT_FEED) -> DataFrame:
@@ -57,5 +57,13 @@ def export_documents(store: Store, target: str, feed_id: int = DEFAULT_FEED, yea
     return reduce(DataFrame.union, in_parallel(store.spark, *[partial(export, name) for name in SUMMARIES]))
 
 
+def _summaries_for(store: Store, filters: DataFrame, feed_id: int, names: Iterable[str]) -> dict[str, DataFrame]:
+    served = _served(store, feed_id)
+    in_selection = served.records.join(select_periods(served.records, filters), list(MONTH), "left_semi")
+    selected = store.snapshot(SERVING, in_selection)
+    # The trend and the comparison of years ignore the filter, so they need every month.
+    return {name: (served if name == "month_summary" else selected).table(name) for name in names}
+
+
 def _served(store: Store, feed_id: int, year: int | None = None) -> Snapshot:
     return store.snapshot(SERVING, store.records(SERVING).where(Options(year=year, feed_id=feed_id).months()))

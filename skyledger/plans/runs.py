@@ -15,12 +15,13 @@ from skyledger.execution import broadcast_if_small, in_parallel, materialize_mea
 from skyledger.functions.calendar import in_periods
 from skyledger.functions.rules import Rules, first_broken
 from skyledger.operators.keys import newest
-from skyledger.plans.options import Rerun
+from skyledger.plans.options import Options, Rerun
 from skyledger.plans.stages import Stage
 from skyledger.plans.store import Store, new_run_id, slot_folder
 from skyledger.schemas import null_columns
 
-SUCCESSFUL_OUTCOMES = ("written", "already_written", "reinstated")
+# Only a dry run leaves a slot pending.
+SUCCESSFUL_OUTCOMES = ("written", "already_written", "reinstated", "pending")
 
 # Slots with fewer rows than this, on average, are worth a shuffle to keep them out of a file each.
 _ROWS_WORTH_A_FILE = 10_000
@@ -50,12 +51,12 @@ class StageRun:
     it, so that a rebuilt input is noticed even when its checksums are the same.
     """
 
-    def __init__(self, store: Store, stage: Stage, wanted: DataFrame, rerun: Rerun) -> None:
+    def __init__(self, store: Store, stage: Stage, wanted: DataFrame, options: Options) -> None:
         self.store, self.stage, self.run_id = store, stage, new_run_id()
-        self._slot = list(stage.slot)
-        self._adopt(_decide(store, stage, wanted, rerun))
+        self._slot, self._is_dry = list(stage.slot), options.dry_run
+        self._adopt(_decide(store, stage, wanted, options.rerun))
         self._refuse_lost_data()
-        if not stage.rebuilds_unrecorded and rerun is not Rerun.REBUILD:
+        if not stage.rebuilds_unrecorded and options.rerun is not Rerun.REBUILD:
             self._refuse_unrecorded_data()
 
     @property
@@ -70,8 +71,8 @@ class StageRun:
 
     @property
     def has_work(self) -> bool:
-        """Whether any slot is pending."""
-        return "pending" in self._overview.outcomes
+        """Whether any slot is still to be built by this run."""
+        return "pending" in self._overview.outcomes and not self._is_dry
 
     @property
     def has_refusals(self) -> bool:
@@ -105,7 +106,7 @@ class StageRun:
 
         A slot that is absent from one of the ``figures`` has counted nothing there, so it gets zeros.
         """
-        if not self.has_work:
+        if "pending" not in self._overview.outcomes:
             return
         slots = self.pending
         for found in figures:
@@ -137,7 +138,7 @@ class StageRun:
             slots = slots.withColumns(
                 {name: F.when(is_pending, value).otherwise(F.col(name)) for name, value in fields.items()}
             )
-        if self.has_work or "reinstated" in self._overview.outcomes:
+        if self.has_work or ("reinstated" in self._overview.outcomes and not self._is_dry):
             self.store.append_records(self.stage, self.run_id, slots.where("outcome IN ('written', 'reinstated')"))
         return slots.selectExpr(*self.stage.record, "outcome", "problem").drop("processed_at")
 

@@ -9,7 +9,7 @@ from skyledger.operators import summaries
 from skyledger.operators.catalog import SUMMARIES
 from skyledger.operators.measures import summarize, tally
 from skyledger.operators.reconciliation import reconcile
-from skyledger.operators.scores import route_scores
+from skyledger.operators.scores import airport_scores, route_scores
 from skyledger.queries import inputs
 from skyledger.schemas import PERIOD
 
@@ -57,8 +57,7 @@ def route_score(spark: SparkSession, folder: str) -> DataFrame:
 
 def airport_score(spark: SparkSession, folder: str) -> DataFrame:
     """Each airport's monthly score from its punctuality, completion, connectivity and relative volume."""
-    tallies = materialize(inputs.route_tallies(spark, folder, ["reporting_airline"]))
-    return SUMMARIES["airport_score"].build(tallies, PERIOD)
+    return airport_scores(summaries.airport_summary_with_reach(inputs.route_tallies(spark, folder)))
 
 
 def summary_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

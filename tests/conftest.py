@@ -1,5 +1,5 @@
 import os
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -11,14 +11,12 @@ from skyledger.session import CHECKPOINT_SETTING, build_session, local_settings
 from tests import awkward_tables
 from tests.comparing import run_sql
 
-# The tests run thousands of tiny plans once each, which the JVM's optimising compiler only slows down.
-_QUICK_JVM = "-Xms2g -Xmn1g -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+_SCENARIO = pytest.StashKey[Future]()
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    own = {CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")), "spark.driver.extraJavaOptions": _QUICK_JVM}
-    session = build_session(local_settings(8) | own)
+    session = build_session(local_settings(8) | {CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared"))})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -52,23 +50,54 @@ def table_folders(tmp_path_factory):
     return {name: str(folder) for name, folder in folders.items()}
 
 
+@pytest.fixture(scope="session")
+def background(spark):
+    """Runs a function of a session in the background, since one small job leaves most cores idle."""
+    # Settings that a test changes must not reach these jobs.
+    own_session = spark.newSession()
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield lambda function, *arguments: pool.submit(function, own_session, *arguments)
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session", autouse=True)
-def running_queries(request, spark, table_folders):
-    """Computes the selected tests' queries in the background, since one small job leaves most cores idle."""
+def running_queries(request, background, table_folders):
+    """Starts the queries of all selected tests at once."""
     cases = dict.fromkeys(
         (item.callspec.params["query"], item.callspec.params["tables"])
         for item in request.session.items
         if "result" in item.fixturenames
     )
-    # Settings that a test changes must not reach these queries.
-    own_session = spark.newSession()
 
-    def compute(query, tables):
-        return QUERIES[query](own_session, table_folders[tables]).toArrow()
+    def compute(spark, query, tables):
+        return QUERIES[query](spark, table_folders[tables]).toArrow()
 
-    pool = ThreadPoolExecutor(max_workers=5)
-    yield {case: pool.submit(compute, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    return {case: background(compute, *case) for case in cases}
+
+
+@pytest.fixture(scope="session", autouse=True)
+def running_scenarios(request, background, tmp_path_factory):
+    """Starts all selected tests that are marked as a ``scenario``, each with a store of its own."""
+
+    def play(spark, test, folder):
+        test(spark, Store(spark, str(folder / "store")))
+
+    for item in request.session.items:
+        if item.get_closest_marker("scenario"):
+            item.stash[_SCENARIO] = background(play, item.obj, tmp_path_factory.mktemp("scenario"))
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """A scenario is running already when its turn comes, so it is only waited for."""
+    if _SCENARIO not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[_SCENARIO].result()
+    return True
+
+
+def pytest_collection_modifyitems(items):
+    """Tests that wait for the background come last, so that the others run in the meantime."""
+    items.sort(key=lambda item: "result" in item.fixturenames or item.get_closest_marker("scenario") is not None)
 
 
 @pytest.fixture

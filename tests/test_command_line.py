@@ -84,6 +84,13 @@ def test_the_dashboard_follows_the_selection_except_for_trend_and_years(site, as
     }
 
 
+def test_a_part_of_the_dashboard_can_be_had_with_all_its_columns(site, ask):
+    (coverage,) = ask("dashboard", *site.store, "--year", "2025", "--report", "coverage")
+    assert coverage == {"loaded_months": 2, "month_names": "Jan, Feb", "whole_year_view": True}
+    (line,) = ask("dashboard", *site.store, "--report", "routes")
+    assert (line["destination"], line["origin_latitude"], line["scheduled_flights"]) == ("BBB", 10.5, 4)
+
+
 def test_the_filter_choices_come_from_all_served_months(site, ask):
     values = {row["value"] for row in ask("choices", *site.store)}
     assert values == {"2025", "1", "2", "winter", "X1", "X2", "AAA", "BBB", "ZZZ", "AAA|BBB", "AAA|ZZZ"}

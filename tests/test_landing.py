@@ -19,6 +19,7 @@ def deliveries(spark, *files):
     return rows.frame(spark, "flight_files", files)
 
 
+@pytest.mark.scenario
 def test_a_file_is_landed_byte_for_byte_and_only_once(spark, store):
     land_flight_files(store, deliveries(spark, rows.flight_file(1, TEXT), rows.flight_file(2, TEXT, month=2)))
     manifest = store.records(FLIGHT_BRONZE).where("report_month = 1").first()
@@ -40,6 +41,7 @@ def test_a_file_is_landed_byte_for_byte_and_only_once(spark, store):
     assert files_under(store.root) == before
 
 
+@pytest.mark.scenario
 def test_on_request_the_last_good_delivery_is_landed_beside_the_first(spark, store):
     land_flight_files(store, deliveries(spark, rows.flight_file(1, TEXT)))
     first = files_under(store.root)
@@ -52,6 +54,7 @@ def test_on_request_the_last_good_delivery_is_landed_beside_the_first(spark, sto
     assert first.items() <= files_under(store.root).items()
 
 
+@pytest.mark.scenario
 def test_a_restart_adds_only_the_missing_manifest(spark, store):
     snapshots = rows.frame(spark, "airport_files", [rows.airport_file(1, rows.airport_csv([rows.airport()]))])
     stop_before_records(land_airport_lists, store, snapshots)

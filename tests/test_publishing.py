@@ -7,7 +7,7 @@ from skyledger.plans.enriched import enrich_flights
 from skyledger.plans.flight_silver import validate_flight_records, validate_landed_flights
 from skyledger.plans.gold import publish_analytics, publish_carrier_summary
 from skyledger.plans.inspection import progress, unused_folders
-from skyledger.plans.landing import land_airport_lists, land_flight_files
+from skyledger.plans.landing import land_airport_lists, land_flight_files, monthly_outcomes
 from skyledger.plans.options import Options, Rerun
 from skyledger.plans.serving import serve_routes, serve_summaries
 from skyledger.plans.stages import AIRPORT_SILVER, ENRICHED, FLIGHT_SILVER, PERIOD_GOLD, ROUTE_SERVING
@@ -42,6 +42,7 @@ def unused(store):
     return {(row.folder.split("/")[-1], row.state) for row in unused_folders(store, [FLIGHT_SILVER]).collect()}
 
 
+@pytest.mark.scenario
 def test_validation_skips_finished_months_redoes_unrecorded_ones_and_refuses_damaged_ones(spark, store):
     validate_flight_records(store, months(spark, 1, 2, 3))
     stop_before_records(validate_flight_records, store, months(spark, 4))
@@ -67,12 +68,14 @@ def test_validation_skips_finished_months_redoes_unrecorded_ones_and_refuses_dam
     assert unused(store) == {("report_month=4", "unrecorded"), ("report_month=6", "unrecorded")}
 
 
+@pytest.mark.scenario
 def test_a_wrong_expected_size_stores_nothing(spark, store):
     report = validate_flight_records(store, months(spark, 1, 2), Options(year=2025, month=2), expected_rows=4)
     assert outcomes(report) == {2: "row_count_mismatch"}
     assert not files_under(store.root)
 
 
+@pytest.mark.scenario
 def test_an_earlier_version_is_put_back_without_being_written_again(spark, store):
     validate_flight_records(store, months(spark, 1))
     validate_flight_records(store, months(spark, 1, source_sha256="second", reporting_airline="X2"), SUPERSEDE)
@@ -86,6 +89,7 @@ def test_an_earlier_version_is_put_back_without_being_written_again(spark, store
     assert unused(store) == {("report_month=1", "superseded")}
 
 
+@pytest.mark.scenario
 def test_a_lost_flight_file_stops_only_its_own_feed(spark, store):
     text = rows.flight_csv([rows.flight()])
     land_flight_files(store, rows.frame(spark, "flight_files", [rows.flight_file(n, text, feed_id=n) for n in (1, 2)]))
@@ -94,6 +98,7 @@ def test_a_lost_flight_file_stops_only_its_own_feed(spark, store):
     assert outcomes(validate_landed_flights(store, Options(feed_id=1)), "feed_id") == {1: "already_written"}
 
 
+@pytest.mark.scenario
 def test_an_airport_list_must_match_its_manifest_and_have_unique_codes(spark, store):
     lists = {1: ["AAA", "BBB", "aaa"], 2: ["AAA", " AAA"], 3: ["AAA"]}
     files = [rows.airport_file(n, rows.airport_csv(map(rows.airport, codes)), feed_id=n) for n, codes in lists.items()]
@@ -107,6 +112,7 @@ def test_an_airport_list_must_match_its_manifest_and_have_unique_codes(spark, st
     assert outcomes(validate_landed_airports(store, Options(feed_id=1)), "feed_id") == {1: "already_written"}
 
 
+@pytest.mark.scenario
 def test_enrichment_needs_a_finished_airport_list_with_unique_codes(spark, store):
     validate_flight_records(store, months(spark, 1))
     assert outcomes(enrich_flights(store)) == {1: "airports_unfinished"}
@@ -115,6 +121,7 @@ def test_enrichment_needs_a_finished_airport_list_with_unique_codes(spark, store
     assert not files_under(store.path(ENRICHED))
 
 
+@pytest.mark.scenario
 def test_each_stage_refuses_its_own_faults_and_the_other_months_go_on(spark, store):
     validate_airport_records(store, airports(spark, "AAA", "BBB"))
     validate_flight_records(store, months(spark, 1, 2, 3, 4, 5, 6, 7, 10))
@@ -145,6 +152,7 @@ def test_each_stage_refuses_its_own_faults_and_the_other_months_go_on(spark, sto
     assert states[2] == states[10] == ("finished", "finished", "not_finished")
 
 
+@pytest.mark.scenario
 def test_a_new_month_refreshes_its_season_and_a_reissue_leaves_nothing_behind(spark, store):
     def seasons():
         return by_key(store.read(PERIOD_GOLD, "season_summary"), "season", "included_months", "scheduled_flights")
@@ -163,6 +171,7 @@ def test_a_new_month_refreshes_its_season_and_a_reissue_leaves_nothing_behind(sp
     assert rows_by_month(store.read(PERIOD_GOLD, "cancellation_summary")) == {4: 1}
 
 
+@pytest.mark.scenario
 def test_another_threshold_is_another_version(spark, store):
     for minutes, delayed in [(15, 1), (30, 0)]:
         process_flight_records(store, months(spark, 1), TO_PERIOD_SUMMARIES, Options(delay_threshold_minutes=minutes))
@@ -170,6 +179,7 @@ def test_another_threshold_is_another_version(spark, store):
         assert (month.delay_threshold_minutes, month.delayed_flights) == (minutes, delayed)
 
 
+@pytest.mark.scenario
 def test_a_load_replaces_inserts_and_deletes_within_its_months_only(spark, store):
     serve_routes(store, months(spark, 1, 2, 3))
     changes = [{"month": 1}, {"month": 1, "dest": "DDD"}, {"month": 2, "origin": None}]
@@ -186,6 +196,38 @@ def test_a_load_replaces_inserts_and_deletes_within_its_months_only(spark, store
     assert files_under(store.root) == before
 
 
+@pytest.mark.scenario
+def test_a_revised_airport_list_is_adopted_without_validating_flights_again(spark, store):
+    validate_flight_records(store, months(spark, 1))
+    validate_airport_records(store, airports(spark, "AAA"))
+    enrich_flights(store)
+    validated = files_under(store.path(FLIGHT_SILVER))
+
+    revised = [rows.airport(code, source_sha256="list-2") for code in ("AAA", "BBB")]
+    validate_airport_records(store, rows.frame(spark, "airport_records", revised))
+    assert outcomes(enrich_flights(store)) == {1: "written"}
+    enriched = by_key(store.read(ENRICHED, "enriched_flights"), "dest", "dest_airport_name", "airport_source_sha256")
+    assert enriched == {"BBB": ("BBB Field", "list-2"), "CCC": (None, "list-2")}
+    assert files_under(store.path(FLIGHT_SILVER)) == validated
+
+
+@pytest.mark.scenario
+def test_a_dry_run_tells_what_a_rerun_would_do_and_stores_nothing(spark, store):
+    validate_airport_records(store, airports(spark, "AAA"))
+    validate_flight_records(store, months(spark, 1, 2, 3))
+    validate_flight_records(store, months(spark, 3, source_sha256="second"), SUPERSEDE)
+    enrich_flights(store, Options(month=1))
+    stop_before_records(enrich_flights, store, Options(month=2))
+    before = files_under(store.root)
+
+    dry = Options(dry_run=True, rerun=Rerun.SUPERSEDE)
+    assert outcomes(enrich_flights(store, dry)) == {1: "already_written", 2: "unrecorded_data", 3: "pending"}
+    assert outcomes(validate_flight_records(store, months(spark, 3, 4), dry)) == {3: "reinstated", 4: "pending"}
+    files = rows.frame(spark, "flight_files", [rows.flight_file(1, "Name"), rows.flight_file(2, "", month=2)])
+    assert outcomes(monthly_outcomes(land_flight_files(store, files, dry))) == {1: "pending", 2: "empty"}
+    assert files_under(store.root) == before
+
+
 @pytest.mark.parametrize("settings", [{"month": 13}, {"delay_threshold_minutes": 0}, {"source_columns": 27}])
 def test_impossible_options_are_refused(settings):
     with pytest.raises(ValueError, match="must be"):

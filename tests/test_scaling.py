@@ -12,7 +12,7 @@ from skyledger.functions.rules import meets_all
 from skyledger.operators.keys import with_previous
 from skyledger.plans import runs
 from skyledger.plans.flight_silver import in_scope, source_versions, validate_flight_records
-from skyledger.plans.options import EVERYTHING, Rerun
+from skyledger.plans.options import EVERYTHING
 from skyledger.plans.stages import FLIGHT_SILVER
 from skyledger.queries import analyses, audits, dashboard, summaries, validation
 from skyledger.queries.index import QUERIES
@@ -77,6 +77,7 @@ def test_the_reissued_months_are_pushed_into_the_scan_of_all_months(spark, table
     assert re.search(r"PushedFilters: .*EqualTo\(report_year,2023\),EqualTo\(report_month,12\)", explained)
 
 
+@pytest.mark.scenario
 def test_small_feeds_share_files_and_a_month_is_read_from_its_own_folder_only(spark, store):
     flights = rows.frame(spark, "flight_records", [rows.flight(month=1), rows.flight(month=2)])
     validate_flight_records(store, flights.selectExpr("*", "explode(sequence(1L, 200L)) AS feed_id").repartition(8))
@@ -88,7 +89,7 @@ def test_small_feeds_share_files_and_a_month_is_read_from_its_own_folder_only(sp
 
 def test_slots_are_broadcast_only_up_to_their_measured_limit(spark, store, plan, monkeypatch):
     raw = in_scope(rows.frame(spark, "flight_records", [rows.flight()] * 3), EVERYTHING)
-    run = runs.StageRun(store, FLIGHT_SILVER, source_versions(raw), Rerun.RESUME)
+    run = runs.StageRun(store, FLIGHT_SILVER, source_versions(raw), EVERYTHING)
     assert "BroadcastHashJoin" in plan(run.stamp(raw))
 
     monkeypatch.setattr(execution, "BROADCAST_LIMIT_BYTES", 10)
