@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.measures import add_up, measure, measures, require_positive_threshold, summarize, tally
-from skyledger.schemas import PERIOD
+from skyledger.schemas import FLIGHT_KEY, PERIOD
 
 SWEEP_THRESHOLDS_MINUTES = (5, 15, 30, 60, 120, 180)
 
+# What a record reports about its flight, as opposed to which flight it is.
+REPORTED_FIELDS = ("crs_dep_time", "dep_delay", "arr_delay", "cancelled", "cancellation_code", "diverted", "distance")
+
 
 def reissue_impact(old_flights: DataFrame, new_flights: DataFrame) -> DataFrame:
     """How each carrier's monthly figures would change if ``new_flights`` replaced ``old_flights``."""
@@ -38,13 +41,39 @@ def reissue_impact(old_flights: DataFrame, new_flights: DataFrame) -> DataFrame:
     )
 
 
+def flight_changes(old_flights: DataFrame, new_flights: DataFrame) -> DataFrame:
+    """The flights whose records ``new_flights`` add, remove or correct, with the ``changed_fields`` of a correction.
+
+    Equal records cancel out one for one, so a flight that is merely reported less often counts as removed.
+    Two aggregations take the place of a join, which would pair all copies of a much-repeated flight.
+    """
+    key = [*PERIOD, *FLIGHT_KEY]
+    both = old_flights.withColumn("gain", F.lit(-1)).unionByName(new_flights.withColumn("gain", F.lit(1)))
+    differing = [
+        f"if(min({name}) != max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)"
+        for name in REPORTED_FIELDS
+    ]
+    return (
+        both.groupBy(*key, *REPORTED_FIELDS)
+        .agg(F.expr("sum(gain) AS gain"))
+        .where("gain != 0")
+        .groupBy(*key)
+        .agg(
+            F.expr("sum(greatest(-gain, 0)) AS withdrawn_rows"),
+            F.expr("sum(greatest(gain, 0)) AS new_rows"),
+            F.expr(f"concat_ws(',', {', '.join(differing)}) AS differing"),
+        )
+        .selectExpr(
+            "* EXCEPT (differing)",
+            "CASE WHEN withdrawn_rows = 0 THEN 'added' WHEN new_rows = 0 THEN 'removed' ELSE 'corrected' END AS change",
+            "if(change = 'corrected', differing, NULL) AS changed_fields",
+        )
+    )
+
+
 def like_for_like_years(tallies: DataFrame) -> DataFrame:
     """Each carrier against its previous year, over only the months that are loaded in both years."""
-    # Every month counts twice: in its own year, and as the year before in the next.
-    months = add_up(tallies, [*PERIOD, "reporting_airline"]).selectExpr(
-        "* EXCEPT (report_year)",
-        "stack(2, report_year, true, try_add(report_year, 1), false) AS (report_year, is_current)",
-    )
+    months = _in_both_years(tallies)
     same_month = Window.partitionBy("report_year").orderBy("report_month").rangeBetween(0, 0)
     is_common = F.max("is_current").over(same_month) & ~F.min("is_current").over(same_month)
     common_months = F.size(F.collect_set("report_month").over(Window.partitionBy("report_year")))
@@ -62,6 +91,38 @@ def like_for_like_years(tallies: DataFrame) -> DataFrame:
     )
 
 
+def decompose_delay_rate(tallies: DataFrame) -> DataFrame:
+    """Split each month's change in the arrival delay rate since the year before into two effects per carrier.
+
+    ``rate_effect`` comes from the carrier's own punctuality, and ``mix_effect`` from its share of the results
+    (Kitagawa, 1955). A carrier that flew in only one of the years has no rate effect. Over a month's carriers,
+    the two add up to the whole change.
+    """
+    sides = {"": "is_current", "previous_": "NOT is_current"}
+    figures = [
+        measure(name, condition, prefix + name)
+        for name in ("arrival_result_flights", "arrival_delay_rate")
+        for prefix, condition in sides.items()
+    ]
+    results = {f"{prefix}result_share": F.col(f"{prefix}arrival_result_flights") for prefix in sides}
+    all_carriers = Window.partitionBy(*PERIOD)
+    shares = [F.try_divide(own, F.sum(own).over(all_carriers)).alias(name) for name, own in results.items()]
+    rate, previous_rate = "arrival_delay_rate", "previous_arrival_delay_rate"
+    mean_rate = f"coalesce(({rate} + {previous_rate}) / 2, {rate}, {previous_rate})"
+    return (
+        _in_both_years(tallies.where("arrival_result_flights > 0"))
+        .groupBy(*PERIOD, "reporting_airline")
+        .agg(*figures)
+        .select(*PERIOD, "reporting_airline", *shares, rate, previous_rate)
+        .dropna(subset=list(results))
+        .selectExpr(
+            "*",
+            f"(result_share + previous_result_share) / 2 * coalesce({rate} - {previous_rate}, 0) AS rate_effect",
+            f"(result_share - previous_result_share) * {mean_rate} AS mix_effect",
+        )
+    )
+
+
 def threshold_sweep(flights: DataFrame, thresholds: Sequence[int] = SWEEP_THRESHOLDS_MINUTES) -> DataFrame:
     """Each carrier's monthly delay rate and rank under every threshold, from one pass over the flights."""
     require_positive_threshold(min(thresholds))
@@ -93,3 +154,11 @@ def route_adjusted_delay(tallies: DataFrame) -> DataFrame:
         .agg(*measures(counts), F.expr("sum(usual_rate * arrival_result_flights) AS expected_delayed_flights"))
         .withColumn("delay_ratio", F.try_divide("delayed_flights", "expected_delayed_flights"))
     )
+
+
+def _in_both_years(tallies: DataFrame) -> DataFrame:
+    """Each carrier's months twice: in their own year, where they are current, and as the year before in the next."""
+    return add_up(tallies, [*PERIOD, "reporting_airline"]).selectExpr(
+        "* EXCEPT (report_year)",
+        "stack(2, report_year, true, try_add(report_year, 1), false) AS (report_year, is_current)",
+    )

@@ -12,9 +12,8 @@ from skyledger.functions.text import blank, read_as
 from skyledger.operators.enrichment import ENDS, attach_airports
 from skyledger.operators.keys import repeated_keys
 from skyledger.operators.validation import accept_airports, accept_flights, reject_airports
-from skyledger.schemas import FLIGHT, PERIOD
+from skyledger.schemas import FLIGHT, FLIGHT_KEY, PERIOD
 
-FLIGHT_KEY = ("flight_date", "reporting_airline", "flight_number", "origin", "dest")
 DISTANCE_TOLERANCE_MILES = 25
 
 # The source's own flags are defined at 15 minutes, whatever threshold the summaries use.

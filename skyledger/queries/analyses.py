@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.functions.calendar import in_periods, periods_of
-from skyledger.operators import comparisons, profiles, sequences, sketches
+from skyledger.operators import anomalies, comparisons, profiles, sequences, sketches
 from skyledger.queries import inputs
 from skyledger.session import new_workspace
 from skyledger.sources.tables import read_table
@@ -11,10 +11,12 @@ from skyledger.sources.tables import read_table
 
 def reissue_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How the reissued months would change each carrier's published figures."""
-    # As a literal condition, these few months keep the scan away from all the others.
-    reissued = in_periods(periods_of(read_table(spark, folder, "flight_reissues")))
-    first_issue = inputs.flights(spark, folder).where(reissued)
-    return comparisons.reissue_impact(first_issue, inputs.flights(spark, folder, "flight_reissues"))
+    return comparisons.reissue_impact(*_both_issues(spark, folder))
+
+
+def reissued_flight_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The single flights that the reissued months add, remove or correct, and in which fields."""
+    return comparisons.flight_changes(*_both_issues(spark, folder))
 
 
 def like_for_like_years(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,6 +24,11 @@ def like_for_like_years(spark: SparkSession, folder: str) -> DataFrame:
     return comparisons.like_for_like_years(inputs.tallies(spark, folder))
 
 
+def delay_rate_decomposition(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of a month's change in the delay rate since last year is due to each carrier's rate or size."""
+    return comparisons.decompose_delay_rate(inputs.tallies(spark, folder))
+
+
 def delay_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """How the carriers' delay rates and ranking change with the delay threshold."""
     return comparisons.threshold_sweep(inputs.flights(spark, folder))
@@ -52,6 +59,11 @@ def rolling_airport_reliability(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.rolling_reliability(inputs.tallies(spark, folder))
 
 
+def disruption_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The days on which an airport did far worse than it usually does, and how many others did too."""
+    return anomalies.disruption_days(inputs.tallies(spark, folder))
+
+
 def chronic_delay_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """The services that are mostly late or cancelled, and for how many months in a row."""
     return sequences.chronic_streaks(inputs.tallies(spark, folder))
@@ -82,3 +94,10 @@ def approx_airport_connectivity(spark: SparkSession, folder: str) -> DataFrame:
 def approx_heavy_delay_routes(spark: SparkSession, folder: str) -> DataFrame:
     """The routes that account for at least 0.2% of a year's delayed flights."""
     return sketches.heavy_delay_routes(inputs.tallies(spark, folder))
+
+
+def _both_issues(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The accepted flights of the reissued months, as first issued and as issued again."""
+    # As a literal condition, these few months keep the scan away from all the others.
+    reissued = in_periods(periods_of(read_table(spark, folder, "flight_reissues")))
+    return inputs.flights(spark, folder).where(reissued), inputs.flights(spark, folder, "flight_reissues")

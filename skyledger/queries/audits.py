@@ -1,8 +1,8 @@
-"""Audits of stored months from their bookkeeping, and of accepted flights beyond the source checks."""
+"""Audits of stored months from their bookkeeping, and of flights beyond the source checks."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.operators import bookkeeping, flight_audits
+from skyledger.operators import anomalies, bookkeeping, flight_audits
 from skyledger.queries import inputs
 from skyledger.sources.tables import read_table
 
@@ -57,6 +57,11 @@ def missing_flight_days(spark: SparkSession, folder: str) -> DataFrame:
     return flight_audits.missing_days(inputs.flights(spark, folder))
 
 
+def blank_column_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each source column is blank from month to month, to expose one that is no longer filled."""
+    return anomalies.blank_column_drift(read_table(spark, folder, "flight_records"))
+
+
 def route_distance_check(spark: SparkSession, folder: str) -> DataFrame:
     """Each route's reported distances against the distance between its two airports."""
     return flight_audits.check_distances(inputs.flights(spark, folder), inputs.airports(spark, folder))

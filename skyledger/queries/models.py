@@ -6,9 +6,8 @@ from skyledger.models.forecast import backtest_departure_delays
 from skyledger.models.peer_groups import peer_groups
 from skyledger.models.regression import fit_arrival_delay
 from skyledger.models.risk import cancellation_risk, delay_risk
-from skyledger.operators.flight_audits import FLIGHT_KEY
 from skyledger.queries import inputs
-from skyledger.schemas import PERIOD
+from skyledger.schemas import FLIGHT_KEY, PERIOD
 
 
 def delay_risk_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,6 +49,9 @@ RAW_FLIGHT = dict.fromkeys(SOURCE_FLIGHT, "string")
 # An accepted flight's own year and month equal its period, so they are not kept.
 FLIGHT = {name: kind for name, kind in SOURCE_FLIGHT.items() if name not in ("source_year", "source_month")}
 
+# What tells flights apart. Sources do repeat it, and every repeat counts.
+FLIGHT_KEY = ("flight_date", "reporting_airline", "flight_number", "origin", "dest")
+
 # The fields of a headerless airport list, in file order, with their types once accepted.
 AIRPORT = {
     "airport_id": "int",

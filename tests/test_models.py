@@ -7,10 +7,9 @@ import pytest
 from skyledger.models.forecast import backtest_departure_delays
 from skyledger.models.regression import fit_arrival_delay
 from skyledger.models.risk import cancellation_risk, delay_risk
-from skyledger.operators.flight_audits import FLIGHT_KEY
 from skyledger.operators.measures import tally
 from skyledger.operators.validation import accept_flights
-from skyledger.schemas import PERIOD
+from skyledger.schemas import FLIGHT_KEY, PERIOD
 from tests import rows
 from tests.comparing import by_key, result_of
 
