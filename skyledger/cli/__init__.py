@@ -1,5 +1,6 @@
 """The ``skyledger`` command. Every job is a subcommand, so each stage can be run and scheduled alone."""
 
+import logging
 import sys
 from argparse import Namespace
 from collections.abc import Sequence
@@ -14,6 +15,8 @@ from skyledger.session import build_session, local_settings, scratch_space
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one subcommand and show or save its result. Returns 1 if a job found no input or refused any."""
     arguments = build_parser(read_settings(argv)).parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("skyledger").setLevel(logging.INFO)
     spark = build_session(local_settings(arguments.local_cores) if arguments.local_cores else None)
     with scratch_space(spark):
         return _run(spark, arguments)

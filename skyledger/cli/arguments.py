@@ -118,6 +118,7 @@ def _job_rules(parser: ArgumentParser) -> None:
         metavar="MINUTES",
         help="from when a flight counts as delayed (default: %(default)s)",
     )
+    parser.add_argument("--max-rejected-share", type=_share, default=1.0, help="refuse months with more bad rows")
     parser.add_argument("--airport-feed", type=int, default=DEFAULT_FEED, help="the feed whose airport list is used")
     parser.add_argument("--allow-repeated-codes", action="store_true", help="leave repeated airport codes unmatched")
 
@@ -197,3 +198,9 @@ def _positive(text: str) -> int:
     if int(text) < 1:
         raise ArgumentTypeError(f"{text} is not positive")
     return int(text)
+
+
+def _share(text: str) -> float:
+    if not 0 <= float(text) <= 1:
+        raise ArgumentTypeError(f"{text} is not between 0 and 1")
+    return float(text)

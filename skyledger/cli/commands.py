@@ -174,6 +174,7 @@ def _job(spark: SparkSession, arguments: Namespace) -> tuple[Store, Options]:
         dry_run=arguments.dry_run,
         delay_threshold_minutes=arguments.delay_threshold,
         source_columns=arguments.source_columns,
+        max_rejected_share=arguments.max_rejected_share,
         airport_feed_id=arguments.airport_feed,
         allow_repeated_codes=arguments.allow_repeated_codes,
     )

@@ -1,22 +1,26 @@
 """Connected components of many graphs at once. An edge links its ends in both directions."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.execution import materialize, materialize_measuring
 from skyledger.graphs import kernels
-from skyledger.graphs.routes import TASK_EDGE_LIMIT, airports_of, fit_in_tasks
+from skyledger.graphs.routes import TASK_EDGE_LIMIT, airports_of, search_by_size
 
 
 def connected_components(edges: DataFrame, by: Sequence[str], task_edge_limit: int = TASK_EDGE_LIMIT) -> DataFrame:
     """Each ``airport`` with its ``component``, named by the smallest code in it, and that one's size."""
-    edges = materialize(edges.select(*by, "origin", "dest"))
-    if fit_in_tasks(edges, by, task_edge_limit):
-        columns = "airport string, component string, component_airports bigint"
-        return kernels.per_graph(edges, by, kernels.components, columns)
-    labels = _by_contraction(edges, list(by))
+    by = list(by)
+    columns = "airport string, component string, component_airports bigint"
+    in_tasks = partial(kernels.per_graph, by=by, kernel=kernels.components, columns=columns)
+    return search_by_size(edges.select(*by, "origin", "dest"), by, task_edge_limit, in_tasks, partial(_by_joins, by=by))
+
+
+def _by_joins(edges: DataFrame, by: list[str]) -> DataFrame:
+    labels = _by_contraction(edges, by)
     sizes = labels.groupBy(*by, "component").agg(F.expr("count(*) AS component_airports"))
     return labels.join(sizes, [*by, "component"]).select(*by, "airport", "component", "component_airports")
 

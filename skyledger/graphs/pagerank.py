@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skyledger.execution import materialize, materialize_measuring
 from skyledger.graphs import kernels
-from skyledger.graphs.routes import TASK_EDGE_LIMIT, airports_of, fit_in_tasks
+from skyledger.graphs.routes import TASK_EDGE_LIMIT, airports_of, search_by_size
 
 
 def pagerank(
@@ -27,11 +27,10 @@ def pagerank(
     """The ``pagerank`` of each ``airport`` in each graph ``by``, to within the relative ``tolerance``."""
     if not 0 <= damping < 1:
         raise ValueError(f"The damping must be at least 0 and below 1, not {damping}")
-    edges = materialize(edges)
-    if fit_in_tasks(edges, by, task_edge_limit):
-        kernel = partial(kernels.pagerank, damping=damping, tolerance=tolerance)
-        return kernels.per_graph(edges, by, kernel, "airport string, pagerank double")
-    return _by_joins(edges, list(by), damping, tolerance)
+    kernel = partial(kernels.pagerank, damping=damping, tolerance=tolerance)
+    in_tasks = partial(kernels.per_graph, by=by, kernel=kernel, columns="airport string, pagerank double")
+    by_joins = partial(_by_joins, by=list(by), damping=damping, tolerance=tolerance)
+    return search_by_size(edges, by, task_edge_limit, in_tasks, by_joins)
 
 
 def _by_joins(edges: DataFrame, by: list[str], damping: float, tolerance: float) -> DataFrame:

@@ -1,13 +1,14 @@
 """Shortest paths from every airport. Pairs are found by following routes, never by listing all of them."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.execution import materialize, materialize_measuring
+from skyledger.execution import materialize_measuring
 from skyledger.graphs import kernels
-from skyledger.graphs.routes import TASK_EDGE_LIMIT
+from skyledger.graphs.routes import TASK_EDGE_LIMIT, search_by_size
 
 
 def shortest_paths(edges: DataFrame, by: Sequence[str] = (), task_edge_limit: int = TASK_EDGE_LIMIT) -> DataFrame:
@@ -15,15 +16,14 @@ def shortest_paths(edges: DataFrame, by: Sequence[str] = (), task_edge_limit: in
 
     ``edges`` has one row with a positive weight per graph ``by`` and route.
     """
-    edges = materialize(edges.selectExpr(*by, "origin", "dest", "CAST(weight AS double) AS weight"))
-    sizes = edges.groupBy(*by).agg(F.expr("count(*) AS edges"), F.expr("count(DISTINCT origin) AS origins"))
-    most_edges, most_origins = sizes.selectExpr("max(edges)", "max(origins)").first()
-    if not most_edges:
-        return edges
-    if most_edges > task_edge_limit:
-        return _by_joins(edges, list(by))
-
-    # The searches are split by origin. Each task gets its own copy of the edges, as in a broadcast join.
+    edges = edges.selectExpr(*by, "origin", "dest", "CAST(weight AS double) AS weight")
+    return search_by_size(edges, by, task_edge_limit, partial(_in_tasks, by=by), partial(_by_joins, by=list(by)))
+
+
+def _in_tasks(edges: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The searches are split by origin. Each task gets its own copy of the edges, as in a broadcast join."""
+    origins = edges.groupBy(*by).agg(F.expr("count(DISTINCT origin) AS origins"))
+    most_origins = origins.selectExpr("greatest(max(origins), 1)").first()[0]
     blocks = F.sequence(F.lit(0), F.lit((most_origins - 1) // kernels.SOURCES_PER_TASK))
     copies = edges.withColumn("block", F.explode(blocks))
     columns = "origin string, dest string, weight double"

@@ -1,14 +1,18 @@
 """Reduces flights to the edges of the route network. Cancelled flights connect nothing."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.execution import materialize
+
 # Graphs with at most this many edges, a few megabytes, are searched inside tasks. Larger ones are searched
 # by repeated joins, which need no task to hold more than a partition.
 TASK_EDGE_LIMIT = 100_000
 
+Search = Callable[[DataFrame], DataFrame]
+
 
 def flown_routes(flights: DataFrame, by: Iterable[str] = ()) -> DataFrame:
     """One edge per ``by``, ``origin`` and ``dest``, whose ``weight`` is its number of flights."""
@@ -26,9 +30,16 @@ def route_lengths(flights: DataFrame) -> DataFrame:
     )
 
 
-def fit_in_tasks(edges: DataFrame, by: Iterable[str], edge_limit: int) -> bool:
-    """Whether none of the graphs, one per ``by``, has more than ``edge_limit`` edges."""
-    return edges.groupBy(*by).count().where(F.col("count") > edge_limit).isEmpty()
+def search_by_size(edges: DataFrame, by: Sequence[str], limit: int, in_tasks: Search, by_joins: Search) -> DataFrame:
+    """Search the graphs, one per ``by``, of up to ``limit`` edges ``in_tasks``, and the larger ones ``by_joins``."""
+    edges = materialize(edges)
+    large = edges.groupBy(*by).count().where(F.col("count") > limit)
+    if large.isEmpty():
+        return in_tasks(edges)
+    if not by:
+        return by_joins(edges)
+    of_large, of_small = (materialize(edges.join(large, list(by), how)) for how in ("left_semi", "left_anti"))
+    return in_tasks(of_small).unionByName(by_joins(of_large))
 
 
 def airports_of(edges: DataFrame, by: Iterable[str]) -> DataFrame:

@@ -43,7 +43,7 @@ def validate_flight_records(
     raw = in_scope(raw, options)
     run = StageRun(store, FLIGHT_SILVER, source_versions(raw), options)
     _require_size(run, expected_rows)
-    return _publish(run, raw)
+    return _publish(run, raw, options)
 
 
 def validate_landed_flights(store: Store, options: Options = EVERYTHING, expected_rows: int | None = None) -> DataFrame:
@@ -67,7 +67,7 @@ def validate_landed_flights(store: Store, options: Options = EVERYTHING, expecte
     try:
         counts = raw.groupBy(*MONTH).agg(F.expr("count(*) AS parsed_rows"))
         run.check({"row_count_mismatch": "parsed_rows = input_rows"}, counts)
-        return _publish(run, raw)
+        return _publish(run, raw, options)
     finally:
         raw.unpersist()
 
@@ -77,7 +77,7 @@ def _require_size(run: StageRun, expected_rows: int | None) -> None:
         run.check({"row_count_mismatch": f"input_rows = {expected_rows:d}"})
 
 
-def _publish(run: StageRun, raw: DataFrame) -> DataFrame:
+def _publish(run: StageRun, raw: DataFrame, options: Options) -> DataFrame:
     if run.has_work:
         stored = run.write(
             {"flights": run.stamp(accept_flights(raw)), "rejected_flights": run.stamp(reject_flights(raw))}
@@ -92,7 +92,11 @@ def _publish(run: StageRun, raw: DataFrame) -> DataFrame:
             )
         )
         rejected = rejection_figures(stored["rejected_flights"], MONTH)
-        run.check({"stored_count_mismatch": "accepted_rows + rejected_rows = input_rows"}, accepted, rejected)
+        rules = {
+            "stored_count_mismatch": "accepted_rows + rejected_rows = input_rows",
+            "too_many_rejected": f"rejected_rows <= {options.max_rejected_share:.12f} * input_rows",
+        }
+        run.check(rules, accepted, rejected)
     return run.commit(
         table_rows=counts_by_name({"flights": "accepted_rows", "rejected_flights": "rejected_rows"}),
         rejection_reason_counts=F.expr("coalesce(rejection_reason_counts, map())"),

@@ -28,7 +28,8 @@ def land_flight_files(store: Store, files: DataFrame, options: Options = EVERYTH
     files = files.where(options.months())
     fingerprints, seen = materialize_measuring(fingerprint_flight_files(files), periods=periods_present())
     deliveries = judge_flight_deliveries(fingerprints, store.records(FLIGHT_BRONZE), options.rerun.accepts_other_source)
-    return _land(store, FLIGHT_BRONZE, _held_back(deliveries, options), files, "file_id", period_folders(seen["periods"]))
+    months = period_folders(seen["periods"])
+    return _land(store, FLIGHT_BRONZE, _held_back(deliveries, options), files, "file_id", within=months)
 
 
 def land_airport_lists(

@@ -48,6 +48,9 @@ class Options:
     source_columns: int = FLIGHT_FILE_WIDTH
     """How many fields the header of a flight file must have."""
 
+    max_rejected_share: float = 1.0
+    """Refuse a month that has more than this share of its rows rejected, as a file in the wrong folder has."""
+
     airport_feed_id: int = DEFAULT_FEED
     """The feed whose airport list enriches the flights."""
 
@@ -60,6 +63,8 @@ class Options:
             raise ValueError(f"The month must be 1 to 12, not {self.month}")
         if self.source_columns < len(FLIGHT_HEADERS):
             raise ValueError(f"The source columns must be at least {len(FLIGHT_HEADERS)}, not {self.source_columns}")
+        if not 0 <= self.max_rejected_share <= 1:
+            raise ValueError(f"The share of rejected rows must be 0 to 1, not {self.max_rejected_share}")
 
     def feeds(self) -> Column:
         """The condition for rows of the feeds in scope."""

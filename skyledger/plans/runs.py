@@ -4,6 +4,7 @@ All slots of a run move through these steps together, as rows of a DataFrame. A
 refused, with the name of its problem, and the others go on.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
@@ -20,8 +21,11 @@ from skyledger.plans.stages import Stage
 from skyledger.plans.store import Store, new_run_id, slot_folder
 from skyledger.schemas import null_columns
 
+_log = logging.getLogger(__name__)
+
 # Only a dry run leaves a slot pending.
 SUCCESSFUL_OUTCOMES = ("written", "already_written", "reinstated", "pending")
+_OUTCOMES = (*SUCCESSFUL_OUTCOMES, "refused")
 
 # Slots with fewer rows than this, on average, are worth a shuffle to keep them out of a file each.
 _ROWS_WORTH_A_FILE = 10_000
@@ -33,7 +37,7 @@ _WAS_BUILT_BEFORE = "outcome IN ('already_written', 'reinstated')"
 class _Overview(NamedTuple):
     """All that a job knows of its slots outside Spark. It grows with the calendar, not with feeds or flights."""
 
-    outcomes: list[str]
+    slots_by_outcome: dict[str, int]
     pending_periods: list[list[int]]
     pending_feed_range: list[int | None]
     pending_bytes: int
@@ -72,12 +76,12 @@ class StageRun:
     @property
     def has_work(self) -> bool:
         """Whether any slot is still to be built by this run."""
-        return "pending" in self._overview.outcomes and not self._is_dry
+        return self._has("pending") and not self._is_dry
 
     @property
     def has_refusals(self) -> bool:
         """Whether any slot has been refused."""
-        return "refused" in self._overview.outcomes
+        return self._has("refused")
 
     def join_pending(self, rows: DataFrame, *columns: str, also_on: Sequence[str] = ()) -> DataFrame:
         """Keep the rows of pending slots, and add ``columns``, which are SQL expressions over the slots.
@@ -106,7 +110,7 @@ class StageRun:
 
         A slot that is absent from one of the ``figures`` has counted nothing there, so it gets zeros.
         """
-        if "pending" not in self._overview.outcomes:
+        if not self._has("pending"):
             return
         slots = self.pending
         for found in figures:
@@ -138,10 +142,21 @@ class StageRun:
             slots = slots.withColumns(
                 {name: F.when(is_pending, value).otherwise(F.col(name)) for name, value in fields.items()}
             )
-        if self.has_work or ("reinstated" in self._overview.outcomes and not self._is_dry):
+        if self.has_work or (self._has("reinstated") and not self._is_dry):
             self.store.append_records(self.stage, self.run_id, slots.where("outcome IN ('written', 'reinstated')"))
+        self._log_outcomes()
         return slots.selectExpr(*self.stage.record, "outcome", "problem").drop("processed_at")
 
+    def _has(self, outcome: str) -> bool:
+        return self._overview.slots_by_outcome[outcome] > 0
+
+    def _log_outcomes(self) -> None:
+        counts = dict(self._overview.slots_by_outcome)
+        if self.has_work:
+            counts["written"] = counts.pop("pending")
+        told = ", ".join(f"{count} {outcome}" for outcome, count in sorted(counts.items()) if count)
+        _log.info("%s, run %s: %s", self.stage.name, self.run_id, told or "no input")
+
     def _adopt(self, slots: DataFrame) -> None:
         """Fix the decisions, since the store that they were read from is about to change."""
         stage = self.stage
@@ -156,7 +171,7 @@ class StageRun:
         recorded_folders = F.transform(filled_tables, lambda table: F.concat_ws("/", table, recorded_folder))
         self._slots, overview = materialize_measuring(
             slots,
-            outcomes=F.collect_set("outcome"),
+            slots_by_outcome=counts_by_name({name: f"count_if(outcome = '{name}')" for name in _OUTCOMES}),
             pending_periods=values(_IS_PENDING, F.array(*stage.partition)),
             pending_feed_range=F.array(F.min(pending_feed), F.max(pending_feed)),
             pending_bytes=total_bytes(slots, _IS_PENDING),

@@ -20,7 +20,7 @@ from skyledger.functions.calendar import season
 from skyledger.operators.keys import newest
 from skyledger.plans.stages import SEASON, Stage
 from skyledger.schemas import ddl, no_rows, require_types
-from skyledger.sources.listing import exists, glob, has_content, qualified
+from skyledger.sources.listing import count_matches, exists, glob, has_content, qualified
 
 
 def new_run_id() -> str:
@@ -47,7 +47,7 @@ class Store:
 
     def recorded_runs(self, stage: Stage) -> int:
         """How many runs of the stage have written records."""
-        return len(glob(self.spark, self.path(stage, "records", "*")))
+        return count_matches(self.spark, self.path(stage, "records", "*"))
 
     def history(self, stage: Stage) -> DataFrame:
         """Every record that the stage has written, superseded ones included."""

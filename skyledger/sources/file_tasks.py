@@ -127,7 +127,11 @@ def _write_once(uri: str, chunks: Iterable[bytes]) -> None:
     folder, name = posixpath.split(path)
     partial = f"{folder}/.{name}.{uuid.uuid4().hex}.partial"
     file_system.create_dir(folder)
-    with file_system.open_output_stream(partial, compression=None) as target:
-        for chunk in chunks:
-            target.write(chunk)
+    target = file_system.open_output_stream(partial, compression=None)
+    try:
+        with target:
+            target.writelines(chunks)
+    except OSError:
+        file_system.delete_file(partial)
+        raise
     file_system.move(partial, path)

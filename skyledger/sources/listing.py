@@ -57,10 +57,15 @@ def glob(spark: SparkSession, pattern: str) -> list[Entry]:
     return sorted(Entry(match.getPath().toString(), match.isFile()) for match in matches)
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders match a pattern."""
+    file_system, location = _resolve(spark, pattern)
+    return len(file_system.globStatus(location) or [])
+
+
 def has_content(spark: SparkSession, folder: str) -> bool:
     """Whether the folder exists and holds anything that Spark's readers do not hide."""
-    file_system, visible = _resolve(spark, f"{folder}/[!_.]*")
-    return bool(file_system.globStatus(visible))
+    return count_matches(spark, f"{folder}/[!_.]*") > 0
 
 
 def period_folders(periods: Iterable[Sequence[int]]) -> list[str]:

@@ -14,7 +14,7 @@ from skyledger.graphs.routes import TASK_EDGE_LIMIT
 from skyledger.schemas import PERIOD
 from tests.comparing import by_key, result_of
 
-both_methods = pytest.mark.parametrize("limit", [TASK_EDGE_LIMIT, 0], ids=["in tasks", "by joins"])
+both_methods = pytest.mark.parametrize("limit", [TASK_EDGE_LIMIT, 0, 6], ids=["in tasks", "by joins", "by size"])
 
 # A detour that is shorter than the direct route, a dead end, a loop, and an island with odd codes.
 ROUTES = {
@@ -108,9 +108,9 @@ def test_shortest_paths_of_several_graphs(spark, limit):
 @both_methods
 def test_components_of_islands_and_of_a_long_chain(spark, limit):
     chain = Random(3).sample([f"N{number:02}" for number in range(20)], 20)
-    graphs = {1: ROUTES, 2: dict.fromkeys(zip(chain, chain[1:], strict=False), 1)}
+    graphs = {1: ROUTES, 2: dict.fromkeys(zip(chain, chain[1:], strict=False), 1), 3: {("B", "A"): 1}}
     components = connected_components(edges(spark, graphs), ["graph"], task_edge_limit=limit)
-    groups = [(1, list("ABCD")), (1, ["E"]), (1, ["Ａ", "\U0001f6eb"]), (2, chain)]
+    groups = [(1, list("ABCD")), (1, ["E"]), (1, ["Ａ", "\U0001f6eb"]), (2, chain), (3, ["A", "B"])]
     exact = {(graph, code): (min(codes), len(codes)) for graph, codes in groups for code in codes}
     assert by_key(components, ["graph", "airport"], "component", "component_airports") == exact
 

@@ -93,10 +93,10 @@ def test_drop_folders_need_exactly_one_file_of_the_expected_size(spark, store, t
     assert by_key(land_flight_files(store, narrowed), "source_file_name", "status") == {"b.csv": "ingested"}
 
 
-def test_a_source_that_changes_during_the_copy_never_gets_its_final_name(spark, tmp_path):
+def test_a_source_that_changes_during_the_copy_leaves_no_file(spark, tmp_path):
     source, target = tmp_path / "source.csv", tmp_path / "landed" / "final.csv"
     source.write_text("changed")
     copy = [(f"file:{target}", f"file:{source}", rows.sha256("original"))]
     with pytest.raises(PythonException, match="changed while it was being copied"):
         write_files(spark.createDataFrame(copy, "file_uri string, source_uri string, sha256 string"))
-    assert not target.exists()
+    assert list(target.parent.iterdir()) == []

@@ -75,6 +75,15 @@ def test_a_wrong_expected_size_stores_nothing(spark, store):
     assert not files_under(store.root)
 
 
+@pytest.mark.scenario
+def test_a_month_with_too_many_bad_rows_does_not_replace_a_good_one(spark, store):
+    strict = Options(rerun=Rerun.SUPERSEDE, max_rejected_share=0.5)
+    assert outcomes(validate_flight_records(store, months(spark, 1), strict)) == {1: "written"}
+    misplaced = months(spark, 1, source_sha256="second", source_month=2)
+    assert outcomes(validate_flight_records(store, misplaced, strict)) == {1: "too_many_rejected"}
+    assert rows_by_month(store.read(FLIGHT_SILVER, "flights")) == {1: 2}
+
+
 @pytest.mark.scenario
 def test_an_earlier_version_is_put_back_without_being_written_again(spark, store):
     validate_flight_records(store, months(spark, 1))
