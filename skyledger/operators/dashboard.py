@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import month_index, month_name, season
+from skyledger.operators.keys import with_places
 from skyledger.operators.measures import measures, summarize
 from skyledger.operators.selections import (
     FILTER_FIELDS,
@@ -151,14 +152,9 @@ def filter_domains(flights: DataFrame) -> DataFrame:
             'route', origin || '|' || dest, 0
         ) AS (dimension, value, number)"""
     )
-    choices = offered.dropna(subset="value").distinct()
-    in_order = Window.partitionBy("dimension").orderBy("number", "value")
-    is_last = F.lead("value").over(in_order).isNull()
-    return choices.select(
-        "dimension",
-        "value",
-        F.row_number().over(in_order).alias("sort_order"),
-        ((F.col("dimension") == "year") & is_last).alias("is_default"),
+    choices = with_places(offered.dropna(subset="value").distinct(), ["dimension"], ["number", "value"])
+    return choices.selectExpr(
+        "dimension", "value", "CAST(place AS int) AS sort_order", "dimension = 'year' AND place = places AS is_default"
     )
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.execution import materialize
@@ -21,18 +21,36 @@ def newest(rows: DataFrame, key: Iterable[str | Column], order: Iterable[str]) -
 
 
 def with_previous(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``previous``: a struct of the ``order`` columns of the key's row before, null for its first.
-
-    A window per key would put a hot key into one task. So the rows are cut into sorted ranges of equal
-    size, and a key's first row in each range gets the last of the range before.
-    """
-    # The bounds come from a sample. Storing the ranges keeps them the same for both uses and for retries.
-    ranges = materialize(rows.repartitionByRange(*key, *order).withColumn("range_id", F.spark_partition_id()))
+    """Add ``previous``: a struct of the ``order`` columns of the key's row before, null for its first."""
+    ranges, in_range, across_ranges = _in_ranges(rows, key, order)
     carried_over = (
         ranges.groupBy(*key, "range_id")
         .agg(F.max(F.struct(*order)).alias("last"))
-        .select(*key, "range_id", F.lag("last").over(Window.partitionBy(*key).orderBy("range_id")).alias("carried"))
+        .select(*key, "range_id", F.lag("last").over(across_ranges).alias("carried"))
     )
-    in_range = Window.partitionBy(*key, "range_id").orderBy(*order)
     previous = F.coalesce(F.lag(F.struct(*order)).over(in_range), "carried").alias("previous")
     return ranges.join(carried_over, [*key, "range_id"]).select(*rows.columns, previous)
+
+
+def with_places(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's ``place`` among its key's rows by ``order``, from 1, and the key's number of ``places``."""
+    ranges, in_range, across_ranges = _in_ranges(rows, key, order)
+    sizes = ranges.groupBy(*key, "range_id").agg(F.expr("count(*) AS size"))
+    offsets = sizes.select(
+        *key,
+        "range_id",
+        (F.sum("size").over(across_ranges) - F.col("size")).alias("offset"),
+        F.sum("size").over(Window.partitionBy(*key)).alias("places"),
+    )
+    place = (F.col("offset") + F.row_number().over(in_range)).alias("place")
+    return ranges.join(offsets, [*key, "range_id"]).select(*rows.columns, place, "places")
+
+
+def _in_ranges(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, WindowSpec, WindowSpec]:
+    """Cut the rows into sorted ranges of equal size, since a window per key would put a hot key into one task.
+
+    Returns the rows with their ``range_id``, the window for a key's rows in one range, and that for its ranges.
+    """
+    # The bounds come from a sample. Storing the ranges keeps them the same for every use and for retries.
+    ranges = materialize(rows.repartitionByRange(*key, *order).withColumn("range_id", F.spark_partition_id()))
+    return ranges, Window.partitionBy(*key, "range_id").orderBy(*order), Window.partitionBy(*key).orderBy("range_id")

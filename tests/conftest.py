@@ -16,7 +16,9 @@ _SCENARIO = pytest.StashKey[Future]()
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(local_settings(8) | {CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared"))})
+    """A local session in which, as on a cluster, a failed task is tried again."""
+    own = {CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")), "spark.master": "local[8, 2]"}
+    session = build_session(local_settings(8) | own)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

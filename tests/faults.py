@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from skyledger.plans.store import Store
 
@@ -33,6 +34,17 @@ def stop_before_records(job, store, *arguments):
         job(_StoppingStore(store.spark, store.root), *arguments)
 
 
+def failing_once(frame):
+    """The same rows, but every task that reads them dies after passing them on, and has to be run again."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up loss of an executor")
+
+    return frame.mapInArrow(pass_on, frame.schema)
+
+
 def local(uri):
     return Path(str(uri).removeprefix("file:"))
 

@@ -1,6 +1,7 @@
 """A store is filled from drop folders and then questioned, through nothing but the command line."""
 
 import json
+from collections import Counter
 from pathlib import Path
 from typing import NamedTuple
 
@@ -135,6 +136,17 @@ def test_running_again_changes_nothing_and_a_changed_file_fails(site, ask):
     assert files_under(site.store[1]) == before
 
 
+def test_a_dry_run_of_a_new_month_is_pending_in_every_stage(site, ask, tmp_path):
+    before, elsewhere = files_under(site.store[1]), Site(site.store, ["--drop-folder", str(tmp_path)])
+    elsewhere.drop("2025-04", [rows.flight(month=4)])
+    report = ask("run", *site.store, *elsewhere.drop_folder, "--month", "4", "--dry-run")
+    assert Counter((row.get("report_month"), row["outcome"]) for row in report) == {
+        (None, "already_written"): 1,
+        (4, "pending"): 6,
+    }
+    assert files_under(site.store[1]) == before
+
+
 def test_a_stage_without_finished_input_fails(site, capsys):
     assert main(["publish-carriers", *site.store, "--year", "2025", "--month", "3"]) == 1
     assert "no finished input" in capsys.readouterr().err
@@ -175,6 +187,7 @@ def test_settings_give_defaults_and_options_win():
     arguments = build_parser(read_settings(argv)).parse_args(argv)
     assert (arguments.store, arguments.source_columns, arguments.delay_threshold) == ("store", 110, 30)
     assert arguments.allow_repeated_codes is False
+    assert build_parser({"year": 2025, "month": 2}).parse_args(["status", "--store", "store"]).month == 2
 
 
 @pytest.mark.parametrize(

@@ -14,7 +14,7 @@ from skyledger.plans.stages import AIRPORT_SILVER, ENRICHED, FLIGHT_SILVER, PERI
 from skyledger.plans.workflows import TO_PERIOD_SUMMARIES, apply_reissues, process_flight_records
 from tests import rows
 from tests.comparing import by_key
-from tests.faults import LossyStore, files_under, lose_files, stop_before_records
+from tests.faults import LossyStore, failing_once, files_under, lose_files, stop_before_records
 
 REBUILD, SUPERSEDE = Options(rerun=Rerun.REBUILD), Options(rerun=Rerun.SUPERSEDE)
 
@@ -68,6 +68,18 @@ def test_validation_skips_finished_months_redoes_unrecorded_ones_and_refuses_dam
     assert unused(store) == {("report_month=4", "unrecorded"), ("report_month=6", "unrecorded")}
 
 
+@pytest.mark.scenario
+def test_tasks_that_are_run_again_lose_and_double_nothing(spark, store):
+    files = [rows.flight_file(n, rows.flight_csv([rows.flight(month=n)]), month=n) for n in (1, 2)]
+    land_flight_files(store, failing_once(rows.frame(spark, "flight_files", files)))
+    assert outcomes(validate_landed_flights(store)) == {1: "written", 2: "written"}
+
+    report = validate_flight_records(store, failing_once(months(spark, 3, 4).coalesce(2)))
+    assert outcomes(report) == {3: "written", 4: "written"}
+    assert rows_by_month(store.read(FLIGHT_SILVER, "flights")) == {1: 1, 2: 1, 3: 2, 4: 2}
+    assert rows_by_month(store.read(FLIGHT_SILVER, "rejected_flights")) == {3: 1, 4: 1}
+
+
 @pytest.mark.scenario
 def test_a_wrong_expected_size_stores_nothing(spark, store):
     report = validate_flight_records(store, months(spark, 1, 2), Options(year=2025, month=2), expected_rows=4)

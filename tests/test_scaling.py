@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skyledger import execution
 from skyledger.execution import in_parallel, materialize
 from skyledger.functions.rules import meets_all
-from skyledger.operators.keys import with_previous
+from skyledger.operators.keys import with_places, with_previous
 from skyledger.plans import runs
 from skyledger.plans.flight_silver import in_scope, source_versions, validate_flight_records
 from skyledger.plans.options import EVERYTHING
@@ -108,6 +108,13 @@ def test_a_hot_key_is_ordered_across_many_tasks(spark, configure):
     assert ranges.select(F.max("count")).first()[0] < 1000
 
 
+def test_a_hot_key_is_numbered_across_many_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    numbered = with_places(spark.range(3000).selectExpr("if(id < 2000, 0, id DIV 10) AS key", "id"), ["key"], ["id"])
+    is_right = "if(key = 0, place = id + 1 AND places = 2000, place = id % 10 + 1 AND places = 10)"
+    assert numbered.where(is_right).count() == numbered.count() == 3000
+
+
 def test_intermediate_results_are_files_in_the_shared_folder(spark):
     files = materialize(spark.range(5)).inputFiles()
     assert files
