@@ -34,9 +34,12 @@ def is_well_formed() -> Column:
 
 
 def parse_snapshots(snapshots: DataFrame) -> DataFrame:
-    """The raw airports in every well-formed ``file_text``, with its ``snapshot_id``."""
+    """The raw airports in every well-formed ``file_text``, with its ``snapshot_id``.
+
+    A text is one row, so its lines are dealt out before they are parsed. A very long list then holds up no task.
+    """
     lines = F.explode(csv.lines(F.col("file_text"))).alias("line")
-    return bind_columns(snapshots.where(is_well_formed()).select("snapshot_id", lines))
+    return bind_columns(snapshots.where(is_well_formed()).select("snapshot_id", lines).hint("rebalance"))
 
 
 def read_lines(spark: SparkSession, root: str, folder_columns: Columns) -> DataFrame:
