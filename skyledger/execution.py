@@ -8,7 +8,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.session import new_workspace
+from skyledger.session import new_workspace, removable_workspace
+from skyledger.sources.listing import OwnFolder
 
 Result = TypeVar("Result")
 
@@ -16,7 +17,7 @@ Result = TypeVar("Result")
 BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once, into a Parquet table in the shared folder, and return that table.
 
     This cuts the lineage in a way that survives lost executors. It also replaces Spark's size estimate
@@ -24,16 +25,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it beyond that.
     """
     spark = rows.sparkSession
-    folder = new_workspace(spark, "intermediate")
+    folder = folder or new_workspace(spark, "intermediate")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measuring(
+    rows: DataFrame, folder: str | None = None, /, **measures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and evaluate whole-table aggregates in the same pass."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return materialize(rows.observe(observation, *named), folder), observation.get
+
+
+class Iteration:
+    """The changing table of a loop. Each state is materialized, and the one that it replaces is removed."""
+
+    def __init__(self) -> None:
+        self._current: OwnFolder | None = None
+
+    def advance(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Store the next state and measure it. The state before it can no longer be read."""
+        spent, self._current = self._current, removable_workspace(rows.sparkSession, "iteration")
+        state = materialize_measuring(rows, f"{self._current.path}/rows", **measures)
+        if spent:
+            spent.remove()
+        return state
 
 
 def total_bytes(rows: DataFrame, where: str) -> Column:

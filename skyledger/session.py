@@ -8,7 +8,7 @@ from functools import cache
 
 from pyspark.sql import SparkSession
 
-from skyledger.sources.listing import temporary_folder
+from skyledger.sources.listing import OwnFolder, temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SCRATCH_PROPERTY = "skyledger.scratch"
@@ -67,8 +67,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used before. An application's paths share one parent."""
-    parent = spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY) or _application_folder(spark)
-    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_workspace_parent(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def removable_workspace(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A new workspace that is created at once, and that its maker may remove again."""
+    return OwnFolder(spark, _workspace_parent(spark), purpose)
 
 
 @contextmanager
@@ -87,6 +91,10 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
             context.setLocalProperty(_SCRATCH_PROPERTY, outer)
 
 
+def _workspace_parent(spark: SparkSession) -> str:
+    return spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY) or _application_folder(spark)
+
+
 def _application_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/skyledger-{spark.sparkContext.applicationId}"
 

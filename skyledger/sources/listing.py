@@ -38,16 +38,27 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+class OwnFolder:
+    """A folder with a new name that is created here. Only such a folder, or a part of it, is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+        self._file_system, self._created = _resolve(spark, self.path)
+        self._file_system.mkdirs(self._created)
+
+    def remove(self) -> None:
+        """Remove the folder with all that it holds."""
+        self._file_system.delete(self._created, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Create a folder with a new name in ``parent``, and remove that folder again when the block ends."""
-    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
-    file_system, created = _resolve(spark, folder)
-    file_system.mkdirs(created)
+    folder = OwnFolder(spark, parent, "scratch")
     try:
-        yield folder
+        yield folder.path
     finally:
-        file_system.delete(created, True)
+        folder.remove()
 
 
 def glob(spark: SparkSession, pattern: str) -> list[Entry]:
