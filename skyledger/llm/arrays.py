@@ -1,6 +1,7 @@
 """Array helpers for code that runs in tasks. A ragged array is flat values and the offsets of its rows."""
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,22 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return is_first
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values, ascending."""
+    ascending = np.sort(values)
+    return ascending[run_starts(ascending)]
+
+
+def row_sets(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values of each row, ascending. The given rows are sorted in place."""
+    for start, end in pairwise(offsets.tolist()):
+        values[start:end].sort()
+    is_first = run_starts(values)
+    is_first[offsets[offsets < len(values)]] = True
+    kept = np.flatnonzero(is_first)
+    return values[kept], np.searchsorted(kept, offsets)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers, one to one."""
     values = values.view(np.uint64)
@@ -68,12 +85,23 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return row_sums(mix(mix(pieces) + left.view(np.uint64) * GOLDEN_GAMMA), offsets)
 
 
+def word_hashes(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each text's words: its longest runs of bytes of one class, other than class 0."""
+    kinds = classes.take(data)
+    is_cut = np.append(run_starts(kinds), True)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    words = np.flatnonzero(kinds[cuts[:-1]])
+    starts = cuts[words]
+    return span_hashes(data, starts, cuts[words + 1]), np.searchsorted(starts, offsets)
+
+
 class KeySet:
     """Sorted 64-bit keys behind a bitmap, for lookups of which most fail."""
 
-    def __init__(self, keys: np.ndarray):
-        self.keys = np.unique(keys).view(keys.dtype)
-        bits = max(10, (32 * len(self.keys)).bit_length())
+    def __init__(self, keys: np.ndarray, slots_per_key: int = 32):
+        self.keys = distinct(keys)
+        bits = max(16, (slots_per_key * len(self.keys)).bit_length())
         self._shift = np.uint64(64 - bits)
         self._occupied = np.zeros(1 << bits, bool)
         self._occupied[self._slots(self.keys)] = True

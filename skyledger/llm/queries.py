@@ -6,12 +6,48 @@ from pyspark.sql import functions as F
 from skyledger.llm.bpe import decode_documents, encode_documents
 from skyledger.llm.corpus import texts
 from skyledger.llm.credentials import credential_report
+from skyledger.llm.decontamination import leak_report
+from skyledger.llm.jaccard import JaccardJoin
+from skyledger.llm.neighbours import TreeIndex
+from skyledger.llm.quality import select_by_quality
 from skyledger.llm.sharding import assign_shards
 from skyledger.llm.token_files import read_documents, write_token_files
+from skyledger.llm.toxicity import score_toxicity, train_toxicity_model
 from skyledger.session import new_workspace
 from skyledger.sources.tables import read_table
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds a benchmark item with at most a tenth of its characters edited, and where."""
+    return leak_report(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def quality_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's importance weight against the well-labelled ones, and whether resampling selects it."""
+    return select_by_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group and number of links, where a link means 85% of four-word shingles in common."""
+    return JaccardJoin(read_table(spark, folder, "documents"), words=4, threshold=0.85).classes()
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic. The labels of a third are held out, to measure the model on."""
+    held_out = F.expr("crc32(CAST(doc_id AS string)) % 3 = 1")
+    documents = read_table(spark, folder, "documents")
+    model = train_toxicity_model(documents, read_table(spark, folder, "labels").where(~held_out))
+    return score_toxicity(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", F.expr("CAST(score >= 0.7D AS int) AS predicted")
+    )
+
+
+def tree_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth vector, searched among all at a recall of 95%."""
+    vectors = read_table(spark, folder, "embeddings")
+    return TreeIndex(vectors).search(vectors.where("vec_id % 20 = 0"), k=20)
+
+
 def ring_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in one of 24 shards whose row counts are at most one apart.
 
