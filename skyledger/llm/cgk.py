@@ -13,16 +13,13 @@ collide. Three things make this affordable for a window at every word of a corpu
   independent chances of a collision, and tolerates a changed beginning, without further walks over the corpus.
 """
 
-import sys
-import unicodedata
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 from skyledger.llm.arrays import KeySet, code_points, offsets_of, ranges, row_numbers
-
-_SPACE = ord(" ")
+from skyledger.llm.folding import SPACE
 
 # Thai to Myanmar, Khmer, kana and ideographs are written without spaces, so any of their characters may start a word.
 _UNSPACED_BLOCKS = np.array([0x0E00, 0x10A0, 0x1780, 0x1800, 0x3040, 0xA000, 0x20000, 0x40000])
@@ -39,22 +36,6 @@ _MOST_SAMPLES = 16
 SHORTEST_ITEM = _STRIDE * _FIRST_SAMPLES
 
 
-class Folded(NamedTuple):
-    """Texts in lower case, as one run of code points in which a single space precedes every word.
-
-    ``offsets`` says where each text begins, and ``origins`` which of the original code points each one was.
-    """
-
-    characters: np.ndarray
-    offsets: np.ndarray
-    origins: np.ndarray
-    original_offsets: np.ndarray
-
-    def text(self, start: int, end: int) -> str:
-        """A part of the run."""
-        return self.characters[start:end].tobytes().decode("utf-32-le")
-
-
 class Collisions(NamedTuple):
     """The ``item`` of each collision, and the ``start`` in the text that the whole item would have."""
 
@@ -62,23 +43,6 @@ class Collisions(NamedTuple):
     start: np.ndarray
 
 
-def folding_table() -> np.ndarray:
-    """For each code point, its lower case if it is a letter, mark or digit, and else a space."""
-    characters = map(chr, range(sys.maxunicode + 1))
-    folded = (each.lower()[0] if unicodedata.category(each)[0] in "LMN" else " " for each in characters)
-    return code_points(["".join(folded).replace("ς", "σ")])[0]
-
-
-def fold(texts: Sequence[str], table: np.ndarray) -> Folded:
-    """Remove case, punctuation and layout from texts."""
-    original, original_offsets = code_points(" " + text for text in texts)
-    characters = table.take(original)
-    is_kept = characters != _SPACE
-    is_kept[:-1] |= is_kept[1:]
-    origins = np.flatnonzero(is_kept)
-    return Folded(characters.take(origins), np.searchsorted(origins, original_offsets), origins, original_offsets + 1)
-
-
 class _Windows(NamedTuple):
     """Where words start, and for each place the hashes of the next four characters."""
 
@@ -87,7 +51,7 @@ class _Windows(NamedTuple):
 
     @classmethod
     def of(cls, characters: np.ndarray) -> "_Windows":
-        starts = np.flatnonzero(characters[:-1] == _SPACE) + 1
+        starts = np.flatnonzero(characters[:-1] == SPACE) + 1
         beyond = np.flatnonzero(characters >= _UNSPACED_BLOCKS[0])
         unspaced = beyond[np.searchsorted(_UNSPACED_BLOCKS, characters[beyond], side="right") % 2 == 1]
         hashes = np.zeros(len(characters) + _STRIDE, np.uint16)
@@ -143,7 +107,7 @@ class WindowIndex:
 
     def __init__(self, items: Sequence[str], seed: int, repetitions: int = 0):
         characters, offsets = code_points(" " + item for item in items)
-        windows = _Windows.of(np.append(characters, np.uint32(_SPACE)))
+        windows = _Windows.of(np.append(characters, np.uint32(SPACE)))
         item = np.searchsorted(offsets, windows.starts, side="right") - 1
         shift, rest = windows.starts - offsets[item] - 1, offsets[item + 1] - windows.starts
         is_used = (rest >= shift) & (rest >= SHORTEST_ITEM)

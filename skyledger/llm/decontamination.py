@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from skyledger.execution import materialize
 from skyledger.llm.arrays import blocks
-from skyledger.llm.cgk import SHORTEST_ITEM, Folded, WindowIndex, fold, folding_table, repetitions_for_recall
+from skyledger.llm.cgk import SHORTEST_ITEM, WindowIndex, repetitions_for_recall
 from skyledger.llm.corpus import identified, texts, whole_text, without
 from skyledger.llm.edit_distance import best_alignment
+from skyledger.llm.folding import Folded, fold, folding_table
 from skyledger.llm.workers import PerWorker
 
 _BLOCK_BYTES = 1 << 19

@@ -33,7 +33,7 @@ def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's probability of being toxic. The labels of a third are held out, to measure the model on."""
+    """How toxic each document is, from 0 to 1. The labels of a third are held out, to measure the model on."""
     held_out = F.expr("crc32(CAST(doc_id AS string)) % 3 = 1")
     documents = read_table(spark, folder, "documents")
     model = train_toxicity_model(documents, read_table(spark, folder, "labels").where(~held_out))

@@ -1,31 +1,35 @@
 """Toxicity scoring by a linear classifier on naive Bayes features (Wang and Manning, 2012).
 
-A text is the set of its hashed character n-grams, which survive misspellings and need no word list for any
-language. Each n-gram that is present counts with its log-count ratio: the log of its share among the n-grams of
-toxic texts over its share among those of clean ones. Logistic regression then weighs these features. As they
-are not standardized, its penalty trusts an n-gram as far as naive Bayes does.
+A text is the set of the hashed character n-grams of its words, which survive misspellings and need no word list
+for any language. Each n-gram that is present counts with its log-count ratio: the log of its share among the n-grams
+of toxic texts over its share among those of clean ones. Logistic regression then weighs these features. As they
+are not standardized, its penalty trusts an n-gram as far as naive Bayes does. Both classes weigh the same, so a
+score does not depend on how many clean texts happen to be labelled.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyledger.execution import materialize, materialize_measuring
-from skyledger.llm.arrays import GOLDEN_GAMMA, blocks, code_points, offsets_of, row_sets, row_sums, to_lists
+from skyledger.llm.arrays import GOLDEN_GAMMA, blocks, distinct, row_numbers, row_sums, to_lists
 from skyledger.llm.corpus import binary_labels, labelled_sample, texts
+from skyledger.llm.folding import SPACE, fold, folding_table
 from skyledger.llm.workers import PerWorker
 
-NGRAM_SIZES = (4, 6, 8)
+NGRAM_SIZES = range(3, 11)
 BUCKET_BITS = 23
 
-_BLOCK_BYTES = 1 << 17
+# Symbols, such as emoji, can be abusive too.
+_WORD_CATEGORIES = "LMNS"
+_BLOCK_BYTES = 1 << 16
 _BUCKETS_PER_ROW = 1 << 16
 
 
@@ -62,42 +66,45 @@ def train_toxicity_model(
     buckets, ratios = _naive_bayes_features(training, class_sizes, max_features, min_evidence)
     if not len(buckets) or not class_sizes.all():
         return ToxicityModel(buckets, ratios, 0 * ratios, float(np.log((seen["toxic"] + 1) / (seen["clean"] + 1))))
-    regression = LogisticRegression(regParam=float(penalty / class_sizes.sum()), standardization=False, maxIter=60)
-    fitted = regression.fit(materialize(_feature_vectors(training, buckets, ratios)))
+    examples = materialize(_feature_vectors(training, buckets, ratios))
+    weight = F.when(F.col("label") == 1, seen["clean"] / seen["toxic"]).otherwise(1.0)
+    regression = LogisticRegression(
+        regParam=penalty / (2 * seen["clean"]), weightCol="weight", standardization=False, maxIter=60
+    )
+    fitted = regression.fit(examples.withColumn("weight", weight))
     return ToxicityModel(buckets, ratios, fitted.coefficients.toArray(), fitted.intercept)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Each row's ``doc_id`` and ``score``, the probability that its whole text is toxic. Only the text is an input.
+    """Each row's ``doc_id`` and ``score``, from 0 to 1, for how toxic its whole text is. Only the text is an input.
 
     A null or empty text has no feature and gets the model's base score. Rows are independent, so equal texts tie
     and null and repeated ids pass through. Other columns are ignored, and an empty table gives an empty result.
     """
-    numbers = PerWorker(documents.sparkSession, lambda: _feature_numbers(model.buckets))
+    finder = _feature_finder(documents.sparkSession, model.buckets)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         effects = model.ratios * model.weights
         for block in blocks(batches, _BLOCK_BYTES):
-            features, offsets = _present_features(block["text"], numbers.get())
+            features, offsets = finder.get()(block["text"])
             log_odds = row_sums(effects[features], offsets) + model.intercept
             yield pa.record_batch({"doc_id": block["doc_id"], "score": np.exp(-np.logaddexp(0, -log_odds))})
 
     return texts(documents).mapInArrow(score, "doc_id bigint, score double")
 
 
-def ngram_buckets(documents: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of each lower-cased text's n-grams, as a ragged array. Bucket 0 stands for no n-gram."""
-    characters, offsets = code_points(f" {text.lower()} " for text in documents)
-    characters = np.pad(np.maximum(characters, ord(" ")).astype(np.uint64), (0, max(NGRAM_SIZES)))
-    hashes, buckets = np.zeros(offsets[-1], np.uint64), np.empty((offsets[-1], len(NGRAM_SIZES)), np.int32)
-    for size in range(1, max(NGRAM_SIZES) + 1):
-        hashes += characters[size - 1 : size - 1 + len(hashes)]
-        hashes *= GOLDEN_GAMMA
+def ngram_buckets(column: pa.Array, table: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each size, the buckets of each text's n-grams as a ragged array. A space can only begin or end an n-gram."""
+    characters, offsets, *_ = fold(column.to_pylist(), table)
+    starts, hashes = np.arange(len(characters)), characters * GOLDEN_GAMMA
+    characters = np.append(characters, np.uint32(SPACE))
+    for size in range(2, NGRAM_SIZES.stop):
+        last = characters[size - 1 :].take(starts)
+        hashes = (hashes + last) * GOLDEN_GAMMA
         if size in NGRAM_SIZES:
-            of_size = buckets[:, NGRAM_SIZES.index(size)]
-            of_size[:] = hashes >> np.uint64(64 - BUCKET_BITS)
-            of_size[np.maximum(offsets[1:, None] - np.arange(1, size), offsets[:-1, None])] = 0
-    return buckets.ravel(), offsets * len(NGRAM_SIZES)
+            yield (hashes >> np.uint64(64 - BUCKET_BITS)).view(np.int64), np.searchsorted(starts, offsets)
+        goes_on = np.flatnonzero(last != SPACE)
+        starts, hashes = starts.take(goes_on), hashes.take(goes_on)
 
 
 def g_statistic(present: np.ndarray, class_sizes: np.ndarray) -> np.ndarray:
@@ -112,13 +119,13 @@ def _naive_bayes_features(
     training: DataFrame, class_sizes: np.ndarray, max_features: int, min_evidence: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """The chosen buckets and their log-count ratios. Tasks count documents, and add up by ranges of buckets."""
+    table = PerWorker.holding(training.sparkSession, folding_table(_WORD_CATEGORIES))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 << BUCKET_BITS, np.int32)
         for block in blocks(batches, _BLOCK_BYTES):
-            buckets, offsets = row_sets(*ngram_buckets(block["text"].to_pylist()))
+            buckets, offsets = _united(ngram_buckets(block["text"], table.get()), block.num_rows)
             np.add.at(counts, 2 * buckets + np.repeat(block["label"].to_numpy(), np.diff(offsets)), np.int32(1))
-        counts[:2] = 0
         for part, cells in enumerate(counts.reshape(-1, 2 * _BUCKETS_PER_ROW)):
             yield pa.record_batch({"part": [part], "counts": [pa.compress(cells.tobytes(), "zstd", asbytes=True)]})
 
@@ -150,10 +157,11 @@ def _naive_bayes_features(
 
 
 def _feature_vectors(training: DataFrame, buckets: np.ndarray, ratios: np.ndarray) -> DataFrame:
+    finder = _feature_finder(training.sparkSession, buckets)
+
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = _feature_numbers(buckets)
         for block in blocks(batches, _BLOCK_BYTES):
-            features, offsets = _present_features(block["text"], numbers)
+            features, offsets = finder.get()(block["text"])
             sparse = {
                 "type": np.zeros(block.num_rows, np.int8),
                 "size": np.full(block.num_rows, len(buckets), np.int32),
@@ -165,14 +173,25 @@ def _feature_vectors(training: DataFrame, buckets: np.ndarray, ratios: np.ndarra
     return training.mapInArrow(vectorize, StructType().add("label", "integer").add("features", VectorUDT()))
 
 
-def _feature_numbers(buckets: np.ndarray) -> np.ndarray:
-    numbers = np.full(1 << BUCKET_BITS, -1, np.min_scalar_type(-1 - len(buckets)))
-    numbers[buckets] = np.arange(len(buckets))
-    return numbers
+def _feature_finder(spark: SparkSession, buckets: np.ndarray) -> PerWorker[Callable]:
+    """A function that gives the numbers of the features that each text has, as a ragged array."""
+    table = folding_table(_WORD_CATEGORIES)
+
+    def build() -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+        numbers = np.full(1 << BUCKET_BITS, -1, np.min_scalar_type(-1 - len(buckets)))
+        numbers[buckets] = np.arange(len(buckets))
+
+        def known(ngrams: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            features = numbers.take(ngrams)
+            found = np.flatnonzero(features >= 0)
+            return features[found], np.searchsorted(found, offsets)
+
+        return lambda column: _united((known(*of_size) for of_size in ngram_buckets(column, table)), len(column))
+
+    return PerWorker(spark, build)
 
 
-def _present_features(column: pa.Array, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    buckets, offsets = ngram_buckets(column.to_pylist())
-    features = numbers.take(buckets)
-    found = np.flatnonzero(features >= 0)
-    return row_sets(features[found].astype(np.int32), np.searchsorted(found, offsets))
+def _united(parts: Iterable[tuple[np.ndarray, np.ndarray]], rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different values that each row has in any of several ragged arrays."""
+    keys = distinct(np.concatenate([row_numbers(np.diff(offsets)) << 32 | values for values, offsets in parts]))
+    return keys.astype(np.int32), np.searchsorted(keys, np.arange(rows + 1) << 32)
