@@ -1,7 +1,7 @@
 """Encodes texts word by word, so that a word that occurs again costs only a lookup.
 
-A word here runs from one stretch of white space, which it includes, up to the next. The supported
-tokenizers never let a token or a normalization reach from other characters into following white space.
+A word here includes the white space before it, and ends before the next white space or where a full stop or
+comma follows a letter. The supported tokenizers let neither a token nor a normalization reach over such a place.
 """
 
 import json
@@ -12,7 +12,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from skyledger.llm.arrays import from_bytes, offsets_of, ranges, to_bytes
 from skyledger.sources.storage import Storage
@@ -25,9 +25,14 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 # A word may end with any byte that is not the last of a white space character in UTF-8.
 _MAY_END_WORD = np.ones(256, bool)
 _MAY_END_WORD[[chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]] = False
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 _BYTES_PER_ENTRY = 130
-_PROBE_WORDS = ["It's", " 12", "  o'clock,", "\n\nÉté", " ́x", " (so)", "\n "]
+_PROBE_TEXT = "It's 12  o'clock,\n\nÉté \u0301x (so) a.b, 1.5\n "
+
+# A word ends within this text, so no word can hold it.
+_SEPARATOR = "\x7f "
+_WORDS_PER_CALL = 64
 
 
 class WordCache:
@@ -42,18 +47,12 @@ class WordCache:
         """The ids of the texts, as a ragged array."""
         if self._used_bytes > self._capacity_bytes:
             self._clear()
-        data, text_offsets = from_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
-        is_cut[spaces] = _MAY_END_WORD[data[spaces - 1]]
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        words = to_bytes(data, cuts).dictionary_encode()
-
+        words, offsets = split_words(texts)
+        words = words.dictionary_encode()
         entries = self._entries_of(words.dictionary.to_numpy(zero_copy_only=False))
         firsts, occurrences = self._offsets[entries], words.indices.to_numpy()
         counts = (self._offsets[entries + 1] - firsts)[occurrences]
-        return self._ids[ranges(firsts[occurrences], counts)], offsets_of(counts)[np.searchsorted(cuts, text_offsets)]
+        return self._ids[ranges(firsts[occurrences], counts)], offsets_of(counts)[offsets]
 
     def _entries_of(self, words: np.ndarray) -> np.ndarray:
         entries = np.fromiter(map(self._entries.get, words, repeat(-1)), np.int64, len(words))
@@ -74,6 +73,18 @@ class WordCache:
         self._used_bytes = 0
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of the texts in UTF-8, as a ragged array."""
+    data, offsets = from_bytes(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    for (one, other), may_precede in ((b" \n", _MAY_END_WORD), (b".,", _IS_LETTER)):
+        places = np.flatnonzero((data == one) | (data == other))
+        is_cut[places] = may_precede.take(data.take(places - 1))
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return to_bytes(data, cuts), np.searchsorted(cuts, offsets)
+
+
 def read_tokenizer(spark: SparkSession, path: str | None = None) -> str:
     """The definition in a tokenizer file, by default ``word_bpe_49k.json`` in the folder ``TOKENIZER_DIR``.
 
@@ -84,26 +95,30 @@ def read_tokenizer(spark: SparkSession, path: str | None = None) -> str:
         settings = json.loads(source.read()) | {"truncation": None, "padding": None}
     definition = json.dumps(settings)
     tokenizer = Tokenizer.from_str(definition)
-    whole = tokenizer.encode("".join(_PROBE_WORDS), add_special_tokens=False)
-    by_word = tokenizer.encode(_PROBE_WORDS, is_pretokenized=True, add_special_tokens=False)
-    spans_words = any(token["rstrip"] or len(token["content"].split()) > 1 for token in settings["added_tokens"])
-    if whole.ids != by_word.ids or spans_words:
+    probe_words = split_words(pa.array([_PROBE_TEXT]))[0].cast(pa.string()).to_pylist()
+    whole = tokenizer.encode(_PROBE_TEXT, add_special_tokens=False)
+    by_word = tokenizer.encode(probe_words, is_pretokenized=True, add_special_tokens=False)
+    added = settings["added_tokens"]
+    added_words, _ = split_words(pa.array([token["content"] for token in added], pa.string()))
+    if whole.ids != by_word.ids or len(added_words) > len(added) or any(token["rstrip"] for token in added):
         raise ValueError(f"The tokens of {path} depend on neighbouring words")
     return definition
 
 
 def library_encoder(definition: str) -> WordEncoder:
-    """Encodes words with the tokenizers library."""
+    """Encodes words with the tokenizers library. An added token keeps many words apart within one call."""
+    # Spark gives a task one core, and threads that wait for work would only burn it.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
-    words_per_call = 256
+    tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
+    separator_id = tokenizer.token_to_id(_SEPARATOR)
 
     def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [], []
-        for first in range(0, len(words), words_per_call):
-            some = words[first : first + words_per_call]
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return np.array(ids, np.int32), np.concatenate(counts)
+        separated = []
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            text = _SEPARATOR.join(words[first : first + _WORDS_PER_CALL]) + _SEPARATOR
+            separated += tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        ids = np.array(separated, np.int32)
+        return ids[ids != separator_id], np.diff(np.flatnonzero(ids == separator_id), prepend=-1) - 1
 
     return encode_words
