@@ -95,7 +95,7 @@ def rare_first_sets(documents: DataFrame, words: int, threshold: Fraction) -> Sh
     )
 
     buckets = max(spark.sparkContext.defaultParallelism, math.ceil((seen["shingles"] or 0) / _SHINGLES_PER_BUCKET))
-    representatives = classes.selectExpr("representative AS doc_id", "copies", "size")
+    representatives = classes.where("size > 0").selectExpr("representative AS doc_id", "copies", "size")
     shared = _shared_tokens(documents, words, buckets, hot)
     candidates = materialize(_assemble(shared, representatives, buckets, threshold))
     hot.release()
