@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.execution import broadcast_if_small, materialize, materialize_measuring
-from skyledger.llm.corpus import identified, texts, unused_name, with_columns_of
+from skyledger.llm.corpus import identified, texts, unused_name, whole_text, with_columns_of
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 
@@ -101,8 +101,14 @@ def redact_credentials(
         pieces.agg(F.concat(F.sort_array(before), rest).alias(kept)), pieces=F.sum(F.size(kept))
     )
     joined = documents.join(broadcast_if_small(pieces, (seen["pieces"] or 0) * _BYTES_PER_SPAN), "doc_id", "left")
-    cut = F.transform(kept, lambda piece: F.substring("text", piece["first"] + 1, piece["size"]))
-    return with_columns_of(documents, joined.withColumn("text", F.coalesce(F.array_join(cut, marker), "text")))
+
+    def pieced_together(characters: Column) -> Column:
+        cut = F.transform(kept, lambda piece: F.array_join(F.slice(characters, piece["first"] + 1, piece["size"]), ""))
+        return F.array_join(cut, marker)
+
+    # A substring is found by counting from the start of its text, which is quadratic for many pieces.
+    masked = F.transform(F.array(F.split(whole_text(), "")), pieced_together)[0]
+    return with_columns_of(documents, joined.withColumn("text", F.nvl2(kept, masked, "text")))
 
 
 def _spans(documents: DataFrame, max_gap: int, rules: Sequence[Rule]) -> DataFrame:
