@@ -81,8 +81,9 @@ def audit_fixity(forest: MerkleForest) -> DataFrame:
     """A row for each file in each replica, and one for each range and record that departs from the other replicas.
 
     A row has ``file``, ``replica``, ``scope`` (file, range or record), ``status``, ``offset``, ``length``, a record's
-    ``record_id`` and ``url``, and the ``expected`` and ``actual`` digests. Expected is what most replicas have, and
-    on a tie what the first-named has. A status is ``intact`` (files only), ``changed``, ``missing`` (absent, or
+    ``record_id`` and ``url``, and the ``expected`` and ``actual`` digests. Of a range or record, what most replicas
+    have is expected, and on a tie what the first-named has; of a file, the root of an intact replica, if there is one.
+    A status is ``intact`` (files only), ``changed``, ``missing`` (absent, or
     no longer readable), ``extra``, or ``moved``: a sound record at another offset, since bytes before it were
     added or lost.
 
@@ -99,9 +100,9 @@ def audit_fixity(forest: MerkleForest) -> DataFrame:
 
     ranges = leaves.selectExpr("replica", "file", f"node * {forest.range_bytes} AS offset", "length", "bytes_digest AS digest")
     records = leaves.selectExpr("replica", "file", "inline(records)")
-    damaged_ranges = _judged(ranges, replicas, "range").where("status != 'intact'")
+    damaged_ranges = materialize(_judged(ranges, replicas, "range").where("status != 'intact'"))
     damaged_records = _with_moves(materialize(_judged(records, replicas, "record").where("status != 'intact'")))
-    return roots.unionByName(damaged_ranges).unionByName(damaged_records)
+    return _by_their_ranges(roots, damaged_ranges).unionByName(damaged_ranges).unionByName(damaged_records)
 
 
 def _leaves(splits: DataFrame, range_bytes: int) -> DataFrame:
@@ -164,6 +165,15 @@ def _judged(items: DataFrame, replicas: Sequence[str], scope: str) -> DataFrame:
     )
 
 
+def _by_their_ranges(files: DataFrame, damaged_ranges: DataFrame) -> DataFrame:
+    """Judge files range by range. If two of three replicas are damaged in different places, no root has a majority."""
+    damaged = damaged_ranges.selectExpr("file", "replica", "true AS is_damaged").distinct()
+    status = "CASE WHEN is_damaged IS NULL THEN 'intact' WHEN status = 'intact' THEN 'changed' ELSE status END"
+    expected = "max(if(is_damaged, NULL, actual)) OVER (PARTITION BY file)"
+    judged = files.join(damaged, ["file", "replica"], "left")
+    return judged.withColumns({"status": F.expr(status), "expected": F.expr(expected)}).select(files.columns)
+
+
 def _with_moves(findings: DataFrame) -> DataFrame:
     """A record that is due at one offset and found at another has moved, and is reported once, where it was due."""
 
