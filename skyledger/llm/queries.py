@@ -16,6 +16,36 @@ from skyledger.llm.toxicity import score_toxicity, train_toxicity_model
 from skyledger.session import new_workspace
 from skyledger.sources.tables import read_table
 
+# What ``jaccard_components`` returns, for DuckDB. It compares all documents that share any shingle.
+JACCARD_COMPONENTS_SQL = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id,
+        unnest(list_transform(range(1, greatest(len(words) - 2, 2)), lambda n: array_to_string(words[n:n + 3], ' ')))
+            AS shingle
+    FROM split
+    WHERE len(words) > 0
+), sized AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+), links AS (
+    SELECT a.doc_id, b.doc_id AS partner
+    FROM sized AS a JOIN sized AS b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
+    GROUP BY a.doc_id, b.doc_id, a.size, b.size
+    HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION
+    SELECT reached.doc_id, partner FROM reached JOIN links ON links.doc_id = other
+)
+SELECT doc_id, (SELECT count(*) FROM shingles WHERE shingles.doc_id = reached.doc_id) AS n_shingles,
+    min(other) AS component_id, (SELECT count(*) FROM links WHERE links.doc_id = reached.doc_id) AS n_links
+FROM reached
+GROUP BY doc_id
+"""
+
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds a benchmark item with at most a tenth of its characters edited, and where."""
