@@ -119,7 +119,8 @@ class KeySet:
 
 def from_bytes(column: pa.Array, dtype: type | str = np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """A string or binary column as a ragged array, without a copy of its values. A null is an empty row."""
-    column = column.cast(pa.large_binary()).fill_null(b"")
+    column = column.cast(pa.large_binary())
+    column = column.fill_null(b"") if column.null_count else column
     _, offset_buffer, data = column.buffers()
     offsets = np.frombuffer(offset_buffer, np.int64, len(column) + 1, 8 * column.offset)
     values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
@@ -128,7 +129,7 @@ def from_bytes(column: pa.Array, dtype: type | str = np.uint8) -> tuple[np.ndarr
 
 def to_bytes(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """A ragged array as a binary column, which Spark moves far faster than a column of arrays."""
-    buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(np.ascontiguousarray(values))]
+    buffers = [None, pa.py_buffer(offsets * np.int64(values.itemsize)), pa.py_buffer(np.ascontiguousarray(values))]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
@@ -147,9 +148,12 @@ def code_points(texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
 def blocks(batches: Iterable[pa.RecordBatch], block_bytes: int, column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most ``block_bytes`` of ``column`` besides its last row.
 
-    Spark sizes batches by rows, while the arrays that are derived from a text are many times its size.
+    Spark sizes batches by rows, while the arrays that are derived from a text are many times its size. A Python
+    worker serves task after task, so before each batch its allocators give back what earlier work has freed.
     """
     for batch in batches:
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
         if batch.num_rows:
             _, offsets = from_bytes(batch[column])
             firsts = np.flatnonzero(run_starts(offsets[:-1] // block_bytes)).tolist()

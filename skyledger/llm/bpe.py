@@ -29,8 +29,7 @@ def encode_documents(documents: DataFrame, tokenizer_path: str | None = None, pa
     columns are ignored, and an empty table gives an empty result.
     """
     spark = documents.sparkSession
-    definition = read_tokenizer(spark, tokenizer_path)
-    encoder = PerWorker(spark, lambda: WordCache(BytePairEncoder(definition)))
+    encoder = PerWorker.holding(spark, WordCache(BytePairEncoder(read_tokenizer(spark, tokenizer_path))))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, _BLOCK_BYTES):

@@ -7,14 +7,14 @@ comma follows a letter. The supported tokenizers let neither a token nor a norma
 import json
 import os
 from collections.abc import Callable
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
 
-from skyledger.llm.arrays import from_bytes, offsets_of, ranges, to_bytes
+from skyledger.llm.arrays import from_bytes, offsets_of, ranges, span_hashes, to_bytes
 from skyledger.sources.storage import Storage
 
 # Takes words, and gives all their ids and the number of ids of each.
@@ -27,7 +27,6 @@ _MAY_END_WORD = np.ones(256, bool)
 _MAY_END_WORD[[chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()]] = False
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
-_BYTES_PER_ENTRY = 130
 _PROBE_TEXT = "It's 12  o'clock,\n\nÉté \u0301x (so) a.b, 1.5\n "
 
 # A word ends within this text, so no word can hold it.
@@ -36,41 +35,80 @@ _WORDS_PER_CALL = 64
 
 
 class WordCache:
-    """Remembers the ids of words in about ``capacity_bytes``, and starts afresh when those are used up."""
+    """Remembers the ids of words in about ``capacity_bytes``, and starts afresh when those are used up.
 
-    def __init__(self, encode_words: WordEncoder, capacity_bytes: int = 128 << 20):
+    All of it lies in a few flat arrays, which take a third of the memory of a dictionary. A word is found by its
+    hash and then compared byte by byte.
+    """
+
+    def __init__(self, encode_words: WordEncoder, capacity_bytes: int = 56 << 20):
         self._encode_words = encode_words
         self._capacity_bytes = capacity_bytes
         self._clear()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, as a ragged array."""
-        if self._used_bytes > self._capacity_bytes:
+        if self._words.nbytes + self._ids.nbytes + self._hashes.nbytes + self._entries.nbytes > self._capacity_bytes:
             self._clear()
         words, offsets = split_words(texts)
         words = words.dictionary_encode()
-        entries = self._entries_of(words.dictionary.to_numpy(zero_copy_only=False))
-        firsts, occurrences = self._offsets[entries], words.indices.to_numpy()
-        counts = (self._offsets[entries + 1] - firsts)[occurrences]
-        return self._ids[ranges(firsts[occurrences], counts)], offsets_of(counts)[offsets]
-
-    def _entries_of(self, words: np.ndarray) -> np.ndarray:
-        entries = np.fromiter(map(self._entries.get, words, repeat(-1)), np.int64, len(words))
-        is_new = entries < 0
-        if new_words := words[is_new].tolist():
-            ids, counts = self._encode_words(list(map(bytes.decode, new_words)))
-            numbers = np.arange(len(new_words)) + len(self._entries)
-            entries[is_new] = numbers
-            self._entries.update(zip(new_words, numbers.tolist(), strict=True))
-            self._offsets = np.concatenate([self._offsets, len(self._ids) + np.cumsum(counts)])
-            self._ids = np.concatenate([self._ids, ids.astype(np.int32)])
-            self._used_bytes += _BYTES_PER_ENTRY * len(new_words) + sum(map(len, new_words)) + 4 * len(ids)
+        entries = self._entries_of(words.dictionary)
+        ids, id_offsets = self._ids.arrays()
+        firsts, occurrences = id_offsets[entries], words.indices.to_numpy()
+        counts = (id_offsets[entries + 1] - firsts)[occurrences]
+        return ids[ranges(firsts[occurrences], counts)], offsets_of(counts)[offsets]
+
+    def _entries_of(self, words: pa.Array) -> np.ndarray:
+        data, offsets = from_bytes(words)
+        hashes = span_hashes(data, offsets[:-1], offsets[1:])
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+        entries = np.empty(len(words), np.int32)
+        entries[order] = self._entries.take(places, mode="clip")
+        found = to_bytes(*self._words.arrays()).take(entries)
+        is_new = pc.not_equal(found, words).to_numpy(zero_copy_only=False)[order]
+        if is_new.any():
+            new, new_words = order[is_new], words.take(order[is_new])
+            ids, counts = self._encode_words(new_words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist())
+            entries[new] = len(self._entries) + np.arange(len(new))
+            self._hashes = np.insert(self._hashes, places[is_new], hashes[new])
+            self._entries = np.insert(self._entries, places[is_new], entries[new])
+            self._words.extend(*from_bytes(new_words))
+            self._ids.extend(ids, offsets_of(counts))
         return entries
 
     def _clear(self) -> None:
-        self._entries: dict[bytes, int] = {}
-        self._ids, self._offsets = np.zeros(0, np.int32), np.zeros(1, np.int64)
-        self._used_bytes = 0
+        """Entry 0 is the empty word, which no text has, so that every search ends at some entry."""
+        self._hashes, self._entries = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+        self._words, self._ids = _GrowingRows(np.uint8), _GrowingRows(np.int32)
+
+
+class _GrowingRows:
+    """A ragged array that starts with one empty row, and is copied only when it has doubled."""
+
+    def __init__(self, dtype: type):
+        self._values, self._offsets, self._rows = np.zeros(0, dtype), np.zeros(2, np.int32), 1
+
+    @property
+    def nbytes(self) -> int:
+        return sum(array.nbytes for array in self.arrays())
+
+    def arrays(self) -> tuple[np.ndarray, np.ndarray]:
+        return self._values[: self._offsets[self._rows]], self._offsets[: self._rows + 1]
+
+    def extend(self, values: np.ndarray, offsets: np.ndarray) -> None:
+        end = int(self._offsets[self._rows])
+        self._values = _written(self._values, end, values)
+        self._offsets = _written(self._offsets, self._rows, end + offsets)
+        self._rows += len(offsets) - 1
+
+
+def _written(array: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+    if start + len(values) > len(array):
+        array, full = np.empty(2 * (start + len(values)), array.dtype), array
+        array[:start] = full[:start]
+    array[start : start + len(values)] = values
+    return array
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
