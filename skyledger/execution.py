@@ -1,7 +1,8 @@
 """Reuse of intermediate results, and independent Spark jobs run side by side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -35,10 +36,18 @@ def materialize_measuring(
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and evaluate whole-table aggregates in the same pass."""
     observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
+    named = [aggregate.alias(name) for name, aggregate in measures.items()]
     return materialize(rows.observe(observation, *named), folder), observation.get
 
 
+def measure(rows: DataFrame, /, **measures: Column) -> dict[str, Any]:
+    """Evaluate whole-table aggregates of bounded size in one job, without the shuffle that a query would take."""
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in measures.items()]
+    rows.observe(observation, *named).write.format("noop").mode("append").save()
+    return observation.get
+
+
 class Iteration:
     """The changing table of a loop. Each state is materialized, and the one that it replaces is removed."""
 
@@ -54,6 +63,19 @@ class Iteration:
         return state
 
 
+@contextmanager
+def partitioned(rows: DataFrame, key: Sequence[str]) -> Iterator[DataFrame]:
+    """Keep the rows on the executors during the block, laid out so that no step by ``key`` shuffles them again.
+
+    The rows should come from stored tables, from which a lost partition is computed anew.
+    """
+    laid_out = rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key).persist()
+    try:
+        yield laid_out
+    finally:
+        laid_out.unpersist()
+
+
 def total_bytes(rows: DataFrame, where: str) -> Column:
     """An aggregate for the size of the rows that meet ``where``. As JSON, they are larger than in memory."""
     return F.expr(f"coalesce(sum(if({where}, octet_length(to_json(struct({', '.join(rows.columns)}))), 0)), 0)")

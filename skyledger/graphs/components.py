@@ -1,60 +1,22 @@
 """Connected components of many graphs at once. An edge links its ends in both directions."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.execution import materialize, materialize_measuring
-from skyledger.graphs import kernels
-from skyledger.graphs.routes import TASK_EDGE_LIMIT, airports_of, search_by_size
+from skyledger.execution import materialize
+from skyledger.graphs.routes import airports_of
+from skyledger.graphs.stars import smallest_reachable
 
 
-def connected_components(edges: DataFrame, by: Sequence[str], task_edge_limit: int = TASK_EDGE_LIMIT) -> DataFrame:
+def connected_components(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each ``airport`` with its ``component``, named by the smallest code in it, and that one's size."""
-    by = list(by)
-    columns = "airport string, component string, component_airports bigint"
-    in_tasks = partial(kernels.per_graph, by=by, kernel=kernels.components, columns=columns)
-    return search_by_size(edges.select(*by, "origin", "dest"), by, task_edge_limit, in_tasks, partial(_by_joins, by=by))
-
-
-def _by_joins(edges: DataFrame, by: list[str]) -> DataFrame:
-    labels = _by_contraction(edges, by)
-    sizes = labels.groupBy(*by, "component").agg(F.expr("count(*) AS component_airports"))
-    return labels.join(sizes, [*by, "component"]).select(*by, "airport", "component", "component_airports")
-
-
-def _by_contraction(edges: DataFrame, by: list[str]) -> DataFrame:
-    """Merge every node into its smallest neighbour until no edge is left.
-
-    The graph shrinks with each step, and their number grows with the logarithm of its size, not with the
-    length of its paths.
-    """
-    labels = airports_of(edges, by).withColumn("component", F.col("airport"))
-    while True:
-        links = edges.selectExpr(*by, "greatest(origin, dest) AS origin", "least(origin, dest) AS dest")
-        links, seen = materialize_measuring(links.where("origin != dest").distinct(), links=F.count("*"))
-        if not seen["links"]:
-            return labels
-        parents = links.groupBy(*by, F.col("origin").alias("node")).agg(F.expr("min(dest) AS parent"))
-        roots = _follow_to_roots(materialize(parents), by)
-        labels = materialize(_replaced(labels, "component", roots, by))
-        edges = _replaced(_replaced(links, "origin", roots, by), "dest", roots, by)
-
-
-def _follow_to_roots(parents: DataFrame, by: list[str]) -> DataFrame:
-    """Halve every chain of parents until each node points at one that has none."""
-    while True:
-        jumped = _replaced(parents.withColumn("before", F.col("parent")), "parent", parents, by)
-        jumped, seen = materialize_measuring(jumped, moved=F.expr("count_if(parent != before)"))
-        parents = jumped.drop("before")
-        if not seen["moved"]:
-            return parents
-
-
-def _replaced(rows: DataFrame, column: str, parents: DataFrame, by: list[str]) -> DataFrame:
-    """Replace the codes in ``column`` by their parents, where they have one."""
-    replacements = parents.selectExpr(*by, f"node AS {column}", "parent AS replacement")
-    joined = rows.join(replacements, [*by, column], "left")
-    return joined.withColumn(column, F.coalesce("replacement", column)).drop("replacement")
+    edges = materialize(edges.select(*by, "origin", "dest"))
+    roots = smallest_reachable(edges, ("origin", "dest"), by).withColumnRenamed("node", "airport")
+    labels = airports_of(edges, by).join(roots, [*by, "airport"], "left")
+    labels = labels.selectExpr(*by, "airport", "coalesce(root, airport) AS component")
+    sizes = roots.groupBy(*by, F.col("root").alias("component")).agg(F.expr("count(*) AS others"))
+    return labels.join(sizes, [*by, "component"], "left").selectExpr(
+        *by, "airport", "component", "coalesce(others, 0) + 1 AS component_airports"
+    )

@@ -1,51 +1,62 @@
-"""Weighted PageRank for many graphs at once.
+"""Weighted PageRank for many graphs at once, by power iteration.
 
-Every airport starts with one unit of flow, passes it on along its routes, damped, and adds up all that it
-receives. Rank that leaves an airport without departures would go to all airports equally, just as the
-starting flow does, so it only scales the result and is accounted for by normalising at the end. Once no
-airport receives more than ``tolerance`` in a step, what is still to come is below that share of its rank.
+An airport's rank is 1 plus the damped rank that flows to it along the routes. Rank that leaves an airport
+without departures would go to all airports equally, just as that 1 does, so it only scales the result and is
+accounted for by normalising at the end. Once a step changes no rank by more than ``tolerance``, every rank is
+within that share of its limit.
+
+The routes are partitioned once and stay where they are. A step shuffles only sums of flow.
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.execution import materialize, materialize_measuring
-from skyledger.graphs import kernels
-from skyledger.graphs.routes import TASK_EDGE_LIMIT, airports_of, search_by_size
+from skyledger.execution import Iteration, materialize, partitioned
+from skyledger.graphs.routes import airports_of
+
+# Steps between two stored states.
+_STEPS = 6
 
 
-def pagerank(
-    edges: DataFrame,
-    by: Sequence[str],
-    damping: float = 0.85,
-    tolerance: float = 1e-5,
-    task_edge_limit: int = TASK_EDGE_LIMIT,
-) -> DataFrame:
+def pagerank(edges: DataFrame, by: Sequence[str], damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
     """The ``pagerank`` of each ``airport`` in each graph ``by``, to within the relative ``tolerance``."""
     if not 0 <= damping < 1:
         raise ValueError(f"The damping must be at least 0 and below 1, not {damping}")
-    kernel = partial(kernels.pagerank, damping=damping, tolerance=tolerance)
-    in_tasks = partial(kernels.per_graph, by=by, kernel=kernel, columns="airport string, pagerank double")
-    by_joins = partial(_by_joins, by=list(by), damping=damping, tolerance=tolerance)
-    return search_by_size(edges, by, task_edge_limit, in_tasks, by_joins)
+    by, node = list(by), [*by, "airport"]
+    iteration, decay = Iteration(), damping**_STEPS
+    with partitioned(_routes(materialize(edges), by, damping), node) as routes:
+        ranks, change = routes.where("stays").selectExpr(*node, f"{1 / (1 - damping)}D AS rank"), float("inf")
+        while True:
+            ranks = ranks.selectExpr(*node, "rank", "rank AS first")
+            for _ in range(_STEPS):
+                ranks = _step(ranks, routes, by)
+            ranks, seen = iteration.advance(ranks, change=F.expr("nvl(max(abs(rank - before)), 0)"))
+            if seen["change"] <= tolerance:
+                break
+            # An error that shrinks no faster than the damping is rank that circles in a closed set of airports.
+            # Knowing its rate, one can subtract it at once (Haveliwala et al., 2003).
+            if abs(seen["change"] / change - decay) < decay / 4:
+                ranks = ranks.withColumn("rank", (F.col("rank") - decay * F.col("first")) / (1 - decay))
+            change = seen["change"]
+    totals = ranks.groupBy(*by).agg(F.expr("sum(rank) AS total"))
+    return ranks.join(totals, by).selectExpr(*node, "rank / total AS pagerank")
+
+
+def _routes(edges: DataFrame, by: list[str], damping: float) -> DataFrame:
+    """Each route's ``share`` of rank, and for each airport an empty route on which its state ``stays``."""
+    departures = edges.groupBy(*by, "origin").agg(F.expr("sum(weight) AS departures"))
+    flown = edges.join(departures, [*by, "origin"]).selectExpr(
+        *by, "origin AS airport", "dest", f"{damping}D * weight / departures AS share", "false AS stays"
+    )
+    return flown.union(airports_of(edges, by).selectExpr(*by, "airport", "airport", "0D", "true"))
 
 
-def _by_joins(edges: DataFrame, by: list[str], damping: float, tolerance: float) -> DataFrame:
-    node = [*by, "airport"]
-    departures = edges.groupBy(*by, "origin").agg(F.expr("sum(weight) AS departures"))
-    share = (damping * F.col("weight") / F.col("departures")).alias("share")
-    routes = materialize(
-        edges.join(departures, [*by, "origin"]).select(*by, F.col("origin").alias("airport"), "dest", share)
+def _step(ranks: DataFrame, routes: DataFrame, by: list[str]) -> DataFrame:
+    flows = routes.join(ranks.hint("shuffle_hash"), [*by, "airport"])
+    return flows.groupBy(*by, F.col("dest").alias("airport")).agg(
+        F.expr("1 + sum(rank * share) AS rank"),
+        F.expr("max(if(stays, rank, NULL)) AS before"),
+        F.expr("max(if(stays, first, NULL)) AS first"),
     )
-    ranks, largest_flow = airports_of(edges, by).selectExpr(*node, "1D AS rank", "1D AS flow"), 1.0
-    while largest_flow > tolerance:
-        passed_on = ranks.join(routes, node).selectExpr(*by, "dest", "flow * share", "flow * share")
-        received = ranks.withColumn("flow", F.lit(0.0)).union(passed_on).groupBy(*node)
-        totals = received.agg(F.expr("sum(rank) AS rank"), F.expr("sum(flow) AS flow"))
-        ranks, seen = materialize_measuring(totals, largest_flow=F.max("flow"))
-        largest_flow = seen["largest_flow"]
-    graph_totals = ranks.groupBy(*by).agg(F.expr("sum(rank) AS total"))
-    return ranks.join(graph_totals, by).selectExpr(*node, "rank / total AS pagerank")

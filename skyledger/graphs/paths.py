@@ -1,48 +1,41 @@
 """Shortest paths from every airport. Pairs are found by following routes, never by listing all of them."""
 
 from collections.abc import Sequence
-from functools import partial
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.execution import materialize_measuring
-from skyledger.graphs import kernels
-from skyledger.graphs.routes import TASK_EDGE_LIMIT, search_by_size
+from skyledger.execution import materialize, materialize_measuring, partitioned
+from skyledger.session import removable_workspace
 
 
-def shortest_paths(edges: DataFrame, by: Sequence[str] = (), task_edge_limit: int = TASK_EDGE_LIMIT) -> DataFrame:
+def shortest_paths(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The least total ``weight`` from each ``origin`` to every other ``dest`` that it can reach.
 
-    ``edges`` has one row with a positive weight per graph ``by`` and route.
+    ``edges`` has one row with a positive weight per graph ``by`` and route. Each hop extends only the frontier,
+    the paths that the hop before found or improved, and stores only its own. The routes and the earlier frontiers
+    are partitioned once and not shuffled again.
     """
-    edges = edges.selectExpr(*by, "origin", "dest", "CAST(weight AS double) AS weight")
-    return search_by_size(edges, by, task_edge_limit, partial(_in_tasks, by=by), partial(_by_joins, by=list(by)))
-
-
-def _in_tasks(edges: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The searches are split by origin. Each task gets its own copy of the edges, as in a broadcast join."""
-    origins = edges.groupBy(*by).agg(F.expr("count(DISTINCT origin) AS origins"))
-    most_origins = origins.selectExpr("greatest(max(origins), 1)").first()[0]
-    blocks = F.sequence(F.lit(0), F.lit((most_origins - 1) // kernels.SOURCES_PER_TASK))
-    copies = edges.withColumn("block", F.explode(blocks))
-    columns = "origin string, dest string, weight double"
-    return kernels.per_graph(copies, [*by, "block"], kernels.distances, columns).drop("block")
-
-
-def _by_joins(edges: DataFrame, by: list[str]) -> DataFrame:
-    """Extend by one route the paths that the last step found or improved, until there are none."""
     pair = [*by, "origin", "dest"]
-    onward = edges.selectExpr(*by, "origin AS dest", "dest AS next", "weight AS step")
-    paths = edges.where("origin != dest").withColumn("is_new", F.lit(True))
-    while True:
-        longer = paths.where("is_new").join(onward, [*by, "dest"]).where("origin != next")
-        offers = paths.selectExpr(*pair, "weight", "weight AS known").union(
-            longer.selectExpr(*by, "origin", "next", "weight + step", "NULL")
-        )
-        best = offers.groupBy(*pair).agg(
-            F.expr("min(weight) AS weight"), F.expr("NOT (min(weight) <=> min(known)) AS is_new")
-        )
-        paths, seen = materialize_measuring(best, new_paths=F.count_if("is_new"))
-        if not seen["new_paths"]:
-            return paths.drop("is_new")
+    edges = materialize(edges.where("origin != dest").selectExpr(*pair, "CAST(weight AS double) AS weight"))
+    frontiers = removable_workspace(edges.sparkSession, "frontiers")
+    with ExitStack() as held:
+        held.callback(frontiers.remove)
+        onward = edges.selectExpr(*by, "origin AS dest", "dest AS next", "weight AS step")
+        onward = held.enter_context(partitioned(onward, [*by, "dest"]))
+        frontier, known, hops = edges, held.enter_context(partitioned(edges, pair)), 1
+        while True:
+            longer = frontier.join(onward, [*by, "dest"]).where("origin != next")
+            offers = longer.groupBy(
+                *by, "origin", F.col("next").alias("dest")
+            ).agg(F.expr("min(weight + step) AS offer"))
+            best = known.groupBy(*pair).agg(F.expr("min(weight) AS weight"))
+            better = offers.join(best.hint("shuffle_hash"), pair, "left").where("weight IS NULL OR offer < weight")
+            hops += 1
+            frontier, seen = materialize_measuring(
+                better.selectExpr(*pair, "offer AS weight"), f"{frontiers.path}/{hops}", paths=F.count("*")
+            )
+            if not seen["paths"]:
+                return materialize(best)
+            known = known.union(held.enter_context(partitioned(frontier, pair)))

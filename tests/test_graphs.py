@@ -1,4 +1,4 @@
-"""The network analyses against brute force on adjacency matrices, both within tasks and by joins."""
+"""The network analyses against brute force on adjacency matrices."""
 
 from random import Random
 
@@ -10,12 +10,9 @@ from skyledger.graphs.communities import find_communities
 from skyledger.graphs.components import connected_components
 from skyledger.graphs.pagerank import pagerank
 from skyledger.graphs.paths import shortest_paths
-from skyledger.graphs.routes import TASK_EDGE_LIMIT
 from skyledger.schemas import PERIOD
 from tests.comparing import by_key, result_of
 
-both_methods = pytest.mark.parametrize("limit", [TASK_EDGE_LIMIT, 0, 6], ids=["in tasks", "by joins", "by size"])
-
 # A detour that is shorter than the direct route, a dead end, a loop, and an island with odd codes.
 ROUTES = {
     ("A", "B"): 1,
@@ -89,27 +86,26 @@ def as_dict(table, key, value):
     return table.to_pandas().set_index(key, verify_integrity=True)[value].to_dict()
 
 
-@both_methods
-def test_pagerank_of_several_graphs(spark, limit):
-    graphs = {1: ROUTES, 2: {("A", "B"): 1}}
-    ranks = pagerank(edges(spark, graphs), ["graph"], damping=0.3, tolerance=1e-3, task_edge_limit=limit)
-    exact = {(n, code): rank for n, routes in graphs.items() for code, rank in exact_pagerank(routes, 0.3).items()}
-    assert by_key(ranks, ["graph", "airport"], "pagerank") == pytest.approx(exact, rel=1e-3)
+@pytest.mark.parametrize("damping", [0, 0.3, 0.85])
+def test_pagerank_of_several_graphs(spark, damping):
+    circle_with_entrance = dict.fromkeys(map(tuple, ["XA", "AB", "BC", "CD", "DE", "EA"]), 1)
+    graphs = {1: ROUTES, 2: {("A", "B"): 1}, 3: circle_with_entrance}
+    ranks = pagerank(edges(spark, graphs), ["graph"], damping=damping)
+    exact = {(n, code): rank for n, routes in graphs.items() for code, rank in exact_pagerank(routes, damping).items()}
+    assert by_key(ranks, ["graph", "airport"], "pagerank") == pytest.approx(exact, rel=1e-4)
 
 
-@both_methods
-def test_shortest_paths_of_several_graphs(spark, limit):
+def test_shortest_paths_of_several_graphs(spark):
     graphs = {1: ROUTES, 2: {("D", "A"): 1}}
-    paths = shortest_paths(edges(spark, graphs), ["graph"], task_edge_limit=limit)
+    paths = shortest_paths(edges(spark, graphs), ["graph"])
     exact = {(n, *pair): length for n, routes in graphs.items() for pair, length in exact_distances(routes).items()}
     assert by_key(paths, ["graph", "origin", "dest"], "weight") == exact
 
 
-@both_methods
-def test_components_of_islands_and_of_a_long_chain(spark, limit):
-    chain = Random(3).sample([f"N{number:02}" for number in range(20)], 20)
+def test_components_of_islands_and_of_a_long_chain(spark):
+    chain = Random(3).sample([f"N{number:02}" for number in range(300)], 300)
     graphs = {1: ROUTES, 2: dict.fromkeys(zip(chain, chain[1:], strict=False), 1), 3: {("B", "A"): 1}}
-    components = connected_components(edges(spark, graphs), ["graph"], task_edge_limit=limit)
+    components = connected_components(edges(spark, graphs), ["graph"])
     groups = [(1, list("ABCD")), (1, ["E"]), (1, ["Ａ", "\U0001f6eb"]), (2, chain), (3, ["A", "B"])]
     exact = {(graph, code): (min(codes), len(codes)) for graph, codes in groups for code in codes}
     assert by_key(components, ["graph", "airport"], "component", "component_airports") == exact
