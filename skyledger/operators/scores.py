@@ -1,67 +1,88 @@
 """Scores from 0 to 100 that weigh reliability against size.
 
+Every part of a score is a fraction of two counts. The weighted sum is formed as one exact fraction and only then
+rounded, since a sum of doubles can fall just short of a half that is due to be rounded up.
+
 Percentiles rank summary rows within a month. A window therefore holds one row per route or airport,
 however many flights stand behind it.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from skyledger.operators.summaries import AIRPORT_DETAILS
 from skyledger.schemas import PERIOD
 
-# The parts of each score, with their weights.
-ROUTE_WEIGHTS = {"on_time_rate": 0.45, "completion_rate": 0.35, "volume_percentile": 0.20}
-AIRPORT_WEIGHTS = {
-    "on_time_rate": 0.35,
-    "completion_rate": 0.30,
-    "connectivity_percentile": 0.20,
-    "volume_percentile": 0.15,
-}
+# The parts of each score, with their weights in percent.
+ROUTE_WEIGHTS = {"on_time_rate": 45, "completion_rate": 35, "volume_percentile": 20}
+AIRPORT_WEIGHTS = {"on_time_rate": 35, "completion_rate": 30, "connectivity_percentile": 20, "volume_percentile": 15}
+
+
+class _Fraction(NamedTuple):
+    """SQL for two counts."""
 
+    top: str
+    bottom: str
 
-def formula(weights: Mapping[str, float]) -> str:
-    """A score as SQL. The same text computes the score and documents it in quality records."""
-    terms = " + ".join(f"{weight} * {part}" for part, weight in weights.items())
+
+def formula(weights: Mapping[str, int]) -> str:
+    """How quality records document a score."""
+    terms = " + ".join(f"{weight / 100} * {part}" for part, weight in weights.items())
     return f"round(100 * ({terms}), 2)"
 
 
 def route_scores(routes: DataFrame, by: Iterable[str] = PERIOD) -> DataFrame:
     """Score each row of a route summary. A route without results has no score, but is still ranked."""
-    parts = routes.select(
-        *by,
-        "origin",
-        "destination",
-        "scheduled_flights",
-        "arrival_result_flights",
-        F.expr("1 - arrival_delay_rate AS on_time_rate"),
-        F.expr("1 - cancellation_rate AS completion_rate"),
-        _percentile("scheduled_flights", by).alias("volume_percentile"),
-    )
-    return parts.withColumn("route_score", F.expr(formula(ROUTE_WEIGHTS)))
+    parts = {
+        "on_time_rate": _Fraction("arrival_result_flights - delayed_flights", "arrival_result_flights"),
+        "completion_rate": _Fraction("scheduled_flights - cancelled_flights", "scheduled_flights"),
+        "volume_percentile": _percentile("scheduled_flights", by),
+    }
+    kept = [*by, "origin", "destination", "scheduled_flights", "arrival_result_flights"]
+    return _scored(routes, kept, parts, ROUTE_WEIGHTS, "route_score")
 
 
 def airport_scores(airports: DataFrame, by: Iterable[str] = PERIOD) -> DataFrame:
     """Score each row of an airport summary with ``unique_destinations``. Departures and arrivals count together."""
     both_sides = airports.selectExpr(
-        *by,
-        "airport",
-        *AIRPORT_DETAILS,
+        "*",
         "scheduled_departures + scheduled_arrivals AS scheduled_flights",
         "departure_result_flights + arrival_result_flights AS delay_result_flights",
-        "unique_destinations",
-        "1 - try_divide(delayed_departures + delayed_arrivals, delay_result_flights) AS on_time_rate",
-        "1 - (cancelled_departures + cancelled_arrivals) / scheduled_flights AS completion_rate",
     )
-    percentiles = {
+    parts = {
+        "on_time_rate": _Fraction(
+            "delay_result_flights - delayed_departures - delayed_arrivals", "delay_result_flights"
+        ),
+        "completion_rate": _Fraction("operated_departures + operated_arrivals", "scheduled_flights"),
         "connectivity_percentile": _percentile("unique_destinations", by),
         "volume_percentile": _percentile("scheduled_flights", by),
     }
-    return both_sides.withColumns(percentiles).withColumn("airport_score", F.expr(formula(AIRPORT_WEIGHTS)))
+    kept = [*by, "airport", *AIRPORT_DETAILS, "scheduled_flights", "delay_result_flights", "unique_destinations"]
+    return _scored(both_sides, kept, parts, AIRPORT_WEIGHTS, "airport_score")
 
 
-def _percentile(column: str, by: Iterable[str]) -> Column:
+def _percentile(column: str, by: Iterable[str]) -> _Fraction:
     """The share of the other rows with a strictly lower value. Ties share it, and a lone row gets 0."""
-    return F.percent_rank().over(Window.partitionBy(*by).orderBy(column))
+    month = f"PARTITION BY {', '.join(by)}"
+    return _Fraction(f"rank() OVER ({month} ORDER BY {column}) - 1", f"greatest(count(*) OVER ({month}) - 1, 1)")
+
+
+def _scored(
+    rows: DataFrame, kept: Sequence[str], parts: Mapping[str, _Fraction], weights: Mapping[str, int], name: str
+) -> DataFrame:
+    """The ``kept`` columns, each part as a double, and the score, rounded half up to hundredths."""
+    counts, top, bottom = [], "0", "1"
+    for part, fraction in parts.items():
+        counts += [f"{fraction.top} AS {part}_top", f"nullif({fraction.bottom}, 0) AS {part}_bottom"]
+    for denominator in dict.fromkeys(fraction.bottom for fraction in parts.values()):
+        alike = [part for part, fraction in parts.items() if fraction.bottom == denominator]
+        weighted = " + ".join(f"{weights[part]}L * {part}_top" for part in alike)
+        factor = f"CAST({alike[0]}_bottom AS decimal(38, 0))"
+        top, bottom = f"({top} * {factor} + ({weighted}) * {bottom})", f"({bottom} * {factor})"
+    return rows.selectExpr(*kept, *counts).selectExpr(
+        *kept,
+        *[f"{part}_top / {part}_bottom AS {part}" for part in parts],
+        f"((200 * {top} + {bottom}) DIV (2 * {bottom})) / 100D AS {name}",
+    )

@@ -1,11 +1,16 @@
--- Going through text rounds the decimal digits of the score, not its binary value.
+-- The score is rounded as a fraction of 128-bit integers: points over scale.
 SELECT report_year, report_month, origin, destination, scheduled_flights, arrival_result_flights,
-    1 - delayed_flights / nullif(arrival_result_flights, 0) AS on_time_rate,
+    1 - delayed_flights / results AS on_time_rate,
     1 - cancelled_flights / scheduled_flights AS completion_rate,
-    percent_rank() OVER (PARTITION BY report_year, report_month ORDER BY scheduled_flights) AS volume_percentile,
-    round(
-        (100 * (0.45e0 * on_time_rate + 0.35e0 * completion_rate + 0.20e0 * volume_percentile))
-            ::VARCHAR::DECIMAL(38, 20),
-        2
-    )::DOUBLE AS route_score
-FROM route_summary
+    smaller / peers AS volume_percentile,
+    (100 * points // scale + (2 * (100 * points % scale) >= scale)::INTEGER) / 100 AS route_score
+FROM (
+    SELECT *, nullif(arrival_result_flights, 0)::HUGEINT AS results, results * scheduled_flights * peers AS scale,
+        80 * scale - 45 * delayed_flights * (scale // results) - 35 * cancelled_flights * (scale // scheduled_flights)
+            + 20 * smaller * (scale // peers) AS points
+    FROM (
+        SELECT *, rank() OVER (PARTITION BY report_year, report_month ORDER BY scheduled_flights) - 1 AS smaller,
+            greatest(count(*) OVER (PARTITION BY report_year, report_month) - 1, 1) AS peers
+        FROM route_summary
+    )
+)
