@@ -30,6 +30,15 @@ def first_broken(rules: Rules) -> Column:
     return F.expr(f"coalesce({_faults(rules)})")
 
 
+def compiled_apart(condition: Column) -> Column:
+    """The same condition, kept out of the one method that Spark generates for a whole stage.
+
+    The JVM only interprets a method of over 8,000 bytes, which many rules and a wide row together exceed. An
+    operator that holds a lambda is compiled by itself, in as many methods as it needs.
+    """
+    return condition & F.expr("exists(array(1), one -> true)")
+
+
 def _conjunction(rules: Rules) -> str:
     return " AND ".join(f"({condition})" for condition in rules.values())
 

@@ -1,23 +1,52 @@
 """SQL fragments that read raw text without ever failing a job."""
 
+from collections.abc import Mapping
+from itertools import batched
+
 # How the source files spell 0 and 1. Comparing text is several times cheaper than parsing a number.
 ZERO, ONE = "'0.00'", "'1.00'"
 
+# Spark's casts also read hexadecimal numbers, a signed NaN, control characters as padding, and years with a sign or
+# up to seven digits, which no timestamp can hold. These patterns match only text that has none of that.
+_NUMBERS = r"\A(?:[\x20-9]*+|(?:(?![+-]NaN)[^xX\x00-\x08\x0E-\x1F\x7F])*+)\z"
+_DATE = r"\A\s*+\d{4}(?:-\d\d?+(?:-\d\d?+(?s:[ T].*+)?+)?+)?+\s*+\z"
+
+_NUMBERS_PER_MATCH = 6
+
 
 def blank(column: str) -> str:
     """True for null, or for nothing but spaces."""
     return f"({column} IS NULL OR trim({column}) = '')"
 
 
+def keeps_grammar(columns: Mapping[str, str]) -> str:
+    """Whether no text is in a form that only a cast would accept for its SQL type. It may still be unreadable.
+
+    Several numbers are examined in one match, which costs a fraction of one match for each. They must stay few,
+    since Spark's optimizer restates a condition for every subset of its columns that a plan renames.
+    """
+    numbers = [name for name, kind in columns.items() if kind in ("int", "double", "boolean")]
+    checks = [f"{name} RLIKE r'{_DATE}'" for name, kind in columns.items() if kind == "date"]
+    checks += [
+        f"concat_ws(' ', {', '.join(some)}) RLIKE r'{_NUMBERS}'" for some in batched(numbers, _NUMBERS_PER_MATCH)
+    ]
+    return " AND ".join(checks) or "true"
+
+
 def read_as(column: str, kind: str) -> str:
-    """The text as a value of the SQL type ``kind``, or null if it is none.
+    """The text as a value of the SQL type ``kind``, or null if it is none. White space around it is ignored."""
+    return f"if({keeps_grammar({column: kind})}, {convert(column, kind)}, NULL)"
+
+
+def convert(column: str, kind: str) -> str:
+    """Like ``read_as``, for text that is known to keep the grammar.
 
     Sources write flags as numbers, so ``1.00`` is true and the word ``true`` is unreadable.
     """
     if kind == "string":
         return column
     if kind == "boolean":
-        number = read_as(column, "double")
+        number = convert(column, "double")
         return f"CASE WHEN {column} <=> {ZERO} OR {number} <=> 0 THEN false WHEN {number} <=> 1 THEN true END"
     return f"try_cast({column} AS {kind})"
 

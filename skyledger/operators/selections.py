@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import SEASON_MONTHS
+from skyledger.functions.text import read_as
 from skyledger.schemas import null_columns
 
 FILTER_FIELDS = {
@@ -20,6 +21,8 @@ FILTER_FIELDS = {
 
 HAS_MONTH = "coalesce(filter_month, '') NOT IN ('', 'all')"
 
+_CYCLE_YEARS = 16
+
 
 def single_filter(spark: SparkSession, **fields: int | str | None) -> DataFrame:
     """A table with one filter, from any of ``year``, ``month``, ``season``, ``carrier``, ``airport``, ``route``."""
@@ -38,16 +41,23 @@ def cleared(filters: DataFrame) -> DataFrame:
 def select_periods(summary: DataFrame, filters: DataFrame) -> DataFrame:
     """Pair each filter with the summary rows of its periods. A month wins over a season.
 
-    Each filter is spelled out as at most twelve months, which makes this an equi-join.
+    Each filter is spelled out as the months that it admits in a cycle of sixteen years. That makes this an
+    equi-join on year and month, even for a filter without a year, and without asking which years there are.
     """
     seasons = " ".join(f"WHEN filter_season = '{name}' THEN array{months}" for name, months in SEASON_MONTHS.items())
     months = f"""
-        CASE WHEN {HAS_MONTH} THEN array(try_cast(filter_month AS int))
+        CASE WHEN {HAS_MONTH} THEN array({read_as("filter_month", "int")})
              WHEN {_unset("filter_season")} THEN sequence(1, 12)
              {seasons}
         END"""
     wanted = filters.selectExpr("filter_id", *FILTER_FIELDS, f"explode({months}) AS report_month")
-    return summary.join(wanted, "report_month").where("filter_year IS NULL OR filter_year = report_year")
+    years = f"if(filter_year IS NULL, sequence(0, {_CYCLE_YEARS - 1}), array(pmod(filter_year, {_CYCLE_YEARS})))"
+    return (
+        summary.withColumn("cycle_year", F.expr(f"pmod(report_year, {_CYCLE_YEARS})"))
+        .join(wanted.withColumn("cycle_year", F.expr(f"explode({years})")), ["cycle_year", "report_month"])
+        .where("filter_year IS NULL OR filter_year = report_year")
+        .drop("cycle_year")
+    )
 
 
 def is_selected_carrier() -> Column:

@@ -4,73 +4,82 @@ Validation is row by row, so it adds no shuffle and works unchanged on streams.
 source columns, such as the period or a file id, pass through.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.rules import Rules, breaks_any, broken, meets_all
-from skyledger.functions.text import ONE, ZERO, blank, read_as
+from skyledger.functions.rules import Rules, breaks_any, broken, compiled_apart, meets_all
+from skyledger.functions.text import ONE, ZERO, blank, convert, keeps_grammar, read_as
 from skyledger.schemas import AIRPORT, FLIGHT, PERIOD, SOURCE_FLIGHT, Columns, require_columns
 
 _FLAGS = ("cancelled", "diverted")
+_CONVERTED_FLIGHT = [name if kind == "string" else f"{convert(name, kind)} AS {name}" for name, kind in FLIGHT.items()]
+
+# Gives SQL for the value of a text column as an SQL type.
+_Reader = Callable[[str, str], str]
 
 
 def _present(column: str) -> str:
     return f"trim({column}) != ''"
 
 
-def _readable(column: str, kind: str) -> str:
-    return f"{read_as(column, kind)} IS NOT NULL"
-
-
-def _blank_or_readable(column: str, kind: str) -> str:
-    return f"({_readable(column, kind)} OR trim({column}) = '') IS NOT FALSE"
-
-
-def _blank_or_number_that_is_mostly_zero(column: str) -> str:
-    return f"{column} <=> {ZERO} OR {_blank_or_readable(column, 'double')}"
+def _blank_or_readable(column: str, kind: str, read: _Reader = read_as) -> str:
+    return f"({read(column, kind)} IS NOT NULL OR trim({column}) = '') IS NOT FALSE"
 
 
-def _flag(column: str) -> str:
-    return f"{column} <=> {ZERO} OR try_cast({column} AS double) IN (0, 1)"
-
-
-def _if_readable(column: str, kind: str, condition: str) -> str:
+def _if_readable(column: str, kind: str, condition: str, read: _Reader = read_as) -> str:
     """Unreadable text is left to the rule about that, so that one fault gives one reason."""
-    return f"({read_as(column, kind)} {condition}) IS NOT FALSE"
-
-
-# The reasons for rejecting a flight, in reporting order, each with the condition that a good row meets.
-FLIGHT_RULES: Rules = {
-    "invalid_year": _readable("source_year", "int"),
-    "unexpected_year": _if_readable("source_year", "int", "= report_year"),
-    "invalid_month": _readable("source_month", "int"),
-    "unexpected_month": _if_readable("source_month", "int", "= report_month"),
-    "invalid_day_of_month": _readable("day_of_month", "int"),
-    "invalid_day_of_week": _readable("day_of_week", "int"),
-    "invalid_flight_date": _readable("flight_date", "date"),
-    "missing_reporting_airline": _present("reporting_airline"),
-    "missing_origin": _present("origin"),
-    "missing_destination": _present("dest"),
-    "invalid_dot_id_reporting_airline": _readable("dot_id", "int"),
-    "invalid_flight_number_reporting_airline": _readable("flight_number", "int"),
-    "invalid_originairportid": _readable("origin_airport_id", "int"),
-    "invalid_destairportid": _readable("dest_airport_id", "int"),
-    "invalid_cancelled": _flag("cancelled"),
-    "invalid_diverted": _flag("diverted"),
-    "invalid_depdelay": _blank_or_readable("dep_delay", "double"),
-    "invalid_depdel15": _blank_or_number_that_is_mostly_zero("dep_del15"),
-    "invalid_arrdelay": _blank_or_readable("arr_delay", "double"),
-    "invalid_arrdelayminutes": _blank_or_number_that_is_mostly_zero("arr_delay_minutes"),
-    "invalid_arrdel15": _blank_or_number_that_is_mostly_zero("arr_del15"),
-    "invalid_flights": f"flights <=> {ONE} OR try_cast(flights AS double) > 0",
-    "invalid_distance": "try_cast(distance AS double) >= 0",
-}
+    return f"({read(column, kind)} {condition}) IS NOT FALSE"
+
+
+def _flight_rules(read: _Reader) -> Rules:
+    """The reasons for rejecting a flight, in reporting order, each with the condition that a good row meets."""
+
+    def integer(column: str) -> str:
+        return f"{read(column, 'int')} IS NOT NULL"
+
+    def flag(column: str) -> str:
+        return f"{column} <=> {ZERO} OR {read(column, 'double')} IN (0, 1)"
+
+    def mostly_zero(column: str) -> str:
+        return f"{column} <=> {ZERO} OR {_blank_or_readable(column, 'double', read)}"
+
+    return {
+        "invalid_year": integer("source_year"),
+        "unexpected_year": _if_readable("source_year", "int", "= report_year", read),
+        "invalid_month": integer("source_month"),
+        "unexpected_month": _if_readable("source_month", "int", "= report_month", read),
+        "invalid_day_of_month": integer("day_of_month"),
+        "invalid_day_of_week": integer("day_of_week"),
+        "invalid_flight_date": f"{read('flight_date', 'date')} IS NOT NULL",
+        "missing_reporting_airline": _present("reporting_airline"),
+        "missing_origin": _present("origin"),
+        "missing_destination": _present("dest"),
+        "invalid_dot_id_reporting_airline": integer("dot_id"),
+        "invalid_flight_number_reporting_airline": integer("flight_number"),
+        "invalid_originairportid": integer("origin_airport_id"),
+        "invalid_destairportid": integer("dest_airport_id"),
+        "invalid_cancelled": flag("cancelled"),
+        "invalid_diverted": flag("diverted"),
+        "invalid_depdelay": _blank_or_readable("dep_delay", "double", read),
+        "invalid_depdel15": mostly_zero("dep_del15"),
+        "invalid_arrdelay": _blank_or_readable("arr_delay", "double", read),
+        "invalid_arrdelayminutes": mostly_zero("arr_delay_minutes"),
+        "invalid_arrdel15": mostly_zero("arr_del15"),
+        "invalid_flights": f"flights <=> {ONE} OR {read('flights', 'double')} > 0",
+        "invalid_distance": f"{read('distance', 'double')} >= 0",
+    }
+
+
+FLIGHT_RULES = _flight_rules(read_as)
+
+# Met by the same rows, at less cost: the grammar is checked once for a whole row, which cannot name a reason.
+_SOUND_FLIGHT = {**_flight_rules(convert), "grammar": keeps_grammar(SOURCE_FLIGHT)}
 
 # The reasons for rejecting an airport, likewise.
 AIRPORT_RULES: Rules = {
-    "invalid_airport_id": "try_cast(airport_id AS int) > 0",
+    "invalid_airport_id": f"{read_as('airport_id', 'int')} > 0",
     "missing_name": _present("airport_name"),
     "missing_iata": _present("iata"),
     "invalid_iata": blank("iata") + r" OR trim(iata) RLIKE r'\A[A-Z]{3}\z'",
@@ -96,26 +105,55 @@ def type_flights(raw: DataFrame) -> DataFrame:
 def accept_flights(raw: DataFrame) -> DataFrame:
     """The flights that meet every rule, typed. Text stays as it came, untrimmed."""
     require_columns(raw, PERIOD | SOURCE_FLIGHT, "Raw flights")
-    typed = type_flights(raw.where(meets_all(FLIGHT_RULES)))
-    return typed.selectExpr(*_other_columns(raw, SOURCE_FLIGHT), *FLIGHT)
+    return raw.where(meets_all(_SOUND_FLIGHT)).selectExpr(*_other_columns(raw, SOURCE_FLIGHT), *_CONVERTED_FLIGHT)
+
+
+def accept_whole_flights(raw: DataFrame) -> DataFrame:
+    """The same rows, planned for a caller that uses all their columns."""
+    return accept_flights(raw.where(compiled_apart(F.lit(True))))
+
+
+def classify_flights(raw: DataFrame) -> DataFrame:
+    """Both sides in one pass: every flight with ``is_rejected``, the typed columns and a struct ``rejected``.
+
+    The typed columns mean something only for accepted flights. For the others, ``rejected`` has the source columns
+    as they came.
+    """
+    require_columns(raw, PERIOD | SOURCE_FLIGHT, "Raw flights")
+    # The flag comes last. Spark would restate it for every subset of the conversions that are named after it.
+    conversions = [
+        F.expr(f"{convert(name, kind)} AS typed_{name}") for name, kind in FLIGHT.items() if kind != "string"
+    ]
+    return raw.select("*", *conversions, compiled_apart(breaks_any(_SOUND_FLIGHT)).alias("is_rejected")).selectExpr(
+        *_other_columns(raw, SOURCE_FLIGHT),
+        "is_rejected",
+        *[name if kind == "string" else f"typed_{name} AS {name}" for name, kind in FLIGHT.items()],
+        f"if(is_rejected, struct({', '.join(SOURCE_FLIGHT)}), NULL) AS rejected",
+    )
+
+
+def quarantined(classified: DataFrame) -> DataFrame:
+    """What ``reject_flights`` gives, from classified flights. Reasons are worked out for these few rows only."""
+    rejected = classified.where("is_rejected").drop("is_rejected", *FLIGHT).select("*", "rejected.*").drop("rejected")
+    return _with_reasons(rejected, FLIGHT_RULES)
 
 
 def accept_cancellations(raw: DataFrame) -> DataFrame:
     """The accepted flights that were cancelled. The flag is read first, which spares most rows all other rules."""
-    return accept_flights(raw.where(read_as("cancelled", "boolean")))
+    return accept_flights(raw.where(convert("cancelled", "boolean")))
 
 
 def reject_flights(raw: DataFrame) -> DataFrame:
     """The flights that break a rule, unchanged, with every reason in ``rejection_reasons``."""
     require_columns(raw, PERIOD | SOURCE_FLIGHT, "Raw flights")
-    return _rejected(raw, FLIGHT_RULES)
+    return _with_reasons(raw.where(compiled_apart(breaks_any(_SOUND_FLIGHT))), FLIGHT_RULES)
 
 
 def accept_airports(raw: DataFrame) -> DataFrame:
     """The airports that meet every rule, with numbers typed and text trimmed."""
     require_columns(raw, AIRPORT, "Raw airports")
     typed = [
-        f"trim({name}) AS {name}" if kind == "string" else f"{read_as(name, kind)} AS {name}"
+        f"trim({name}) AS {name}" if kind == "string" else f"{convert(name, kind)} AS {name}"
         for name, kind in AIRPORT.items()
     ]
     return raw.where(meets_all(AIRPORT_RULES)).selectExpr(*_other_columns(raw, AIRPORT), *typed)
@@ -124,14 +162,14 @@ def accept_airports(raw: DataFrame) -> DataFrame:
 def reject_airports(raw: DataFrame) -> DataFrame:
     """The other airports, unchanged, with every reason in ``rejection_reasons``."""
     require_columns(raw, AIRPORT, "Raw airports")
-    return _rejected(raw, AIRPORT_RULES)
+    return _with_reasons(raw.where(breaks_any(AIRPORT_RULES)), AIRPORT_RULES)
 
 
 def flight_quality(raw: DataFrame, by: Iterable[str]) -> DataFrame:
     """How validation would split the raw flights of each ``by``, counted in one pass without storing any."""
     require_columns(raw, PERIOD | SOURCE_FLIGHT, "Raw flights")
-    flags = [f"count_if(is_accepted AND {read_as(flag, 'boolean')}) AS {flag}_rows" for flag in _FLAGS]
-    return _count_split(raw, FLIGHT_RULES, by, *flags)
+    flags = [f"count_if(is_accepted AND {convert(flag, 'boolean')}) AS {flag}_rows" for flag in _FLAGS]
+    return _count_split(raw, _SOUND_FLIGHT, by, *flags)
 
 
 def airport_quality(raw: DataFrame, by: Iterable[str]) -> DataFrame:
@@ -151,8 +189,8 @@ def _count_split(raw: DataFrame, rules: Rules, by: Iterable[str], *further: str)
     return raw.withColumn("is_accepted", ~breaks_any(rules)).groupBy(*by).agg(*map(F.expr, counts))
 
 
-def _rejected(raw: DataFrame, rules: Rules) -> DataFrame:
-    return raw.where(breaks_any(rules)).withColumn("rejection_reasons", broken(rules))
+def _with_reasons(rejected: DataFrame, rules: Rules) -> DataFrame:
+    return rejected.withColumn("rejection_reasons", broken(rules))
 
 
 def _other_columns(raw: DataFrame, source: Columns) -> list[str]:

@@ -18,7 +18,7 @@ def typed_flights(spark: SparkSession, folder: str) -> DataFrame:
 
 def flights_accepted(spark: SparkSession, folder: str) -> DataFrame:
     """The flights that pass all 23 source checks, typed."""
-    return inputs.flights(spark, folder)
+    return validation.accept_whole_flights(read_table(spark, folder, "flight_records").drop("source_sha256"))
 
 
 def flights_rejected(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,12 +48,12 @@ def rejection_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def enriched_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Every accepted flight with the name, country, position and time zone of both its airports."""
-    return attach_airports(inputs.flights(spark, folder), inputs.airports(spark, folder))
+    return attach_airports(flights_accepted(spark, folder), inputs.airports(spark, folder))
 
 
 def join_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each month's flights the airport list would match, without storing anything."""
-    return match_coverage(enriched_flights(spark, folder), PERIOD)
+    return match_coverage(attach_airports(inputs.flights(spark, folder), inputs.airports(spark, folder)), PERIOD)
 
 
 def _for_display(rejected: DataFrame) -> DataFrame:

@@ -22,10 +22,12 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A task's flights lie in few months. With a file open for each, it need not sort them first.
-    "spark.sql.maxConcurrentOutputFileWriters": "6",
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
     # The stages share hundreds of small plans. With one class loader and a larger cache, each is compiled once.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "3000",
+    # The JVM would only interpret a longer method. Beyond this, Spark compiles each operator by itself.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every Column costs more than planning a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -17,6 +17,14 @@ ODD_TEXT = {
     "date": [None, "", "2024", "2024-2", "2024-2-29", "2023-02-29", "2024-03-10T07", " 2024-3-1 x", "03/10/2024"],
     "string": [None, "", "  ", " B ", "b", "UNKNOWN", "2400", "2460", "0000", "905", 'say "hi", go'],
 }
+# Text that Spark's casts would read, although it is no integer, number or date.
+BEYOND_THE_GRAMMAR = {
+    "int": ["\x017", "7\x7f", "+"],
+    "double": ["0x1p4", "\x011", "1\x00", "-NaN"],
+    "boolean": ["0x1p0", "\x1f0"],
+    "date": ["202501", "2025011", "20250-01-05", "-2025-01-05", "+2025-01-05", "\x012025-01-05"],
+    "string": [],
+}
 NOT_FINITE = ["NaN", "nan", "Inf", "-Infinity"]
 MONTHS = [(2023, 11), (2023, 12), (2024, 1), (2024, 3), (2024, 11), (2024, 12), (2025, 1), (2025, 2), (2025, 3)]
 
@@ -32,6 +40,7 @@ def generate(seed):
         "airport_files": _airport_files(random),
         "dashboard_filters": _filters(random),
         **_bookkeeping(random),
+        "airport_reissues": _revised_airports(),
     }
 
 
@@ -75,6 +84,8 @@ def _flight_records(random):
         flights += [rows.flight(2024, 3, **{name: text}) for text in ODD_TEXT[kind]]
     for name in ("dep_delay", "arr_delay", "arr_delay_minutes", "flights", "distance", "cancelled"):
         flights += [rows.flight(2023, 11, reporting_airline="X9", **{name: text}) for text in NOT_FINITE]
+    for name, kind in SOURCE_FLIGHT.items():
+        flights += [rows.flight(2024, 3, **{"cancelled": 1, name: text}) for text in BEYOND_THE_GRAMMAR[kind]]
     flights += _flights(random, 2024, 1, 3, source_sha256="greater")
     flights += _flights(random, 2024, 4, 5, cancelled=1)
     flights += _flights(random, 2024, 7, 5, origin=None) + _flights(random, 2025, 4, 5, flights=0)
@@ -102,6 +113,20 @@ def _airports(random):
     return airports
 
 
+def _revised_airports():
+    """Renamed, moved, respelled, repeated, newly invalid and mended airports. The others are dropped."""
+    changes = {
+        "AAA": {"airport_name": "New name", "latitude": -5, "longitude": 179},
+        "BBB": {},
+        "CCC": {"airport_name": " CCC Field", "latitude": "1.0", "longitude": "179d"},
+        "DDD": {},
+        " DDD": {},
+        "EEE": {"latitude": "0x1p4"},
+        "DUP": {},
+    }
+    return [rows.airport(code, source_sha256="revised", **fields) for code, fields in changes.items()]
+
+
 def _flight_files(random):
     header = rows.SOUND_HEADER
     drifted = [header[::-1], header[1:], [*header, "More"], ["Dest", *header[1:]], [*header[:-2], "", ""]]

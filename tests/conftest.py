@@ -42,14 +42,19 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+class _TableFolders(dict):
+    def __missing__(self, size):
+        """Only a test that asks for a given size needs ``TEST_DATA_DIR``."""
+        return str(Path(os.environ["TEST_DATA_DIR"], size))
+
+
 @pytest.fixture(scope="session")
 def table_folders(tmp_path_factory):
     """Folders of input tables by name: the given sizes, and two sets that the tests build."""
-    given = Path(os.environ["TEST_DATA_DIR"])
-    folders = {name: given / name for name in ("sf0.001", "sf0.01", "sf0.1")}
-    folders["awkward"] = awkward_tables.write(tmp_path_factory.mktemp("awkward"), awkward_tables.generate(seed=7))
-    folders["empty"] = awkward_tables.write(tmp_path_factory.mktemp("empty"), {})
-    return {name: str(folder) for name, folder in folders.items()}
+    built = {"awkward": awkward_tables.generate(seed=7), "empty": {}}
+    return _TableFolders(
+        {name: str(awkward_tables.write(tmp_path_factory.mktemp(name), built[name])) for name in built}
+    )
 
 
 @pytest.fixture(scope="session")

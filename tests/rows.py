@@ -18,6 +18,7 @@ SCHEMAS = {
     "flight_records": _FLIGHTS,
     "flight_reissues": _FLIGHTS,
     "airport_records": dict.fromkeys([*RAW_AIRPORT, "source_sha256"], _TEXT),
+    "airport_reissues": dict.fromkeys([*RAW_AIRPORT, "source_sha256"], _TEXT),
     "flight_files": {"file_id": _LONG, "feed_id": _LONG, **_PERIOD, "delivered_at": _TIME}
     | {"file_name": _TEXT, "expected_rows": _LONG, "file_text": _TEXT},
     "airport_files": {"snapshot_id": _LONG, "feed_id": _LONG, "retrieved_at": _TIME}

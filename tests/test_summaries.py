@@ -138,3 +138,12 @@ def test_any_json_library_can_compute_a_document_id(spark):
         return hashlib.sha256(json.dumps(identity, sort_keys=True, separators=(",", ":")).encode()).hexdigest()
 
     assert by_key(ids, "airport", "id") == {code: expected(code) for code in codes}
+
+
+def test_a_lookup_stops_after_the_first_ten_thousand_documents(spark):
+    documents = spark.range(12 * 900).selectExpr(
+        "2025 AS report_year", "int(id % 12 + 1) AS report_month", "format_string('%03d', id DIV 12) AS airport"
+    )
+    page = by_key(dashboard.look_up_airports(documents, single_filter(spark)), "sort_order", "report_month", "airport")
+    # Eleven whole months are 9,900 documents, so the hundredth airport of December is the last.
+    assert (len(page), page[1], page[10_000]) == (10_000, (1, "000"), (12, "099"))
