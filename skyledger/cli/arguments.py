@@ -48,8 +48,13 @@ def build_parser(settings: Mapping[str, Any]) -> ArgumentParser:
     for stage in (commands.enrich, commands.publish_carriers, commands.publish_analytics, commands.load_documents):
         add(stage, *monthly_job, success=_IS_PUBLISHED)
     add(commands.run, _store, _period, _deliveries, _job_rules, success=_IS_PUBLISHED)
+    add(commands.backfill, _store, _period, _deliveries, _job_rules, success="outcome = 'served'")
     reissue = add(commands.reissue, *monthly_job, success=_IS_PUBLISHED)
     reissue.add_argument("--table", required=True, help="a Parquet table of raw flights that holds whole months")
+    adopt = add(commands.adopt_airports, *monthly_job, success=_IS_PUBLISHED)
+    adopt.add_argument("--table", required=True, help="a Parquet table of raw airports that holds the whole list")
+    add(commands.publish_versions, _store, _one_feed, _period, _target, success=_IS_PUBLISHED)
+    add(commands.consolidate, _store, _target)
 
     add(commands.status, _store, _any_feed, _period)
     add(commands.verify, _store, _any_feed, _period, _some_stage, success="passed")
@@ -61,6 +66,8 @@ def build_parser(settings: Mapping[str, Any]) -> ArgumentParser:
     add(commands.find, _store, _one_feed, _documents)
     add(commands.export, _store, _one_feed, _target).add_argument("--year", type=int, help="default: all years")
     add(commands.stream, _tables, _target, _stream)
+    compact = add(commands.compact, _tables, _target)
+    compact.add_argument("--file-megabytes", type=_positive, default=128, help="the size to aim for (default: 128)")
     add(commands.query, _tables, _query)
 
     if unknown := set(settings).difference(*[subparser.used_settings for subparser in subparsers.choices.values()]):

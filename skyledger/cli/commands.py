@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.execution import materialize
 from skyledger.operators.selections import single_filter
-from skyledger.plans import gold, inspection, landing, reports, trials, workflows
+from skyledger.plans import consolidation, gold, inspection, landing, reports, trials, versions, workflows
 from skyledger.plans.airport_silver import validate_landed_airports
 from skyledger.plans.enriched import enrich_flights
 from skyledger.plans.flight_silver import validate_flight_records, validate_landed_flights
 from skyledger.plans.options import DEFAULT_FEED, Options, Rerun
-from skyledger.plans.readback import read_back
+from skyledger.plans.readback import read_back_all_months
 from skyledger.plans.serving import serve_summaries
 from skyledger.plans.stages import MONTH, STAGES, TABLE_STAGES
 from skyledger.plans.store import Store
 from skyledger.queries.index import QUERIES
+from skyledger.schemas import PERIOD
 from skyledger.sources.deliveries import list_drop_folders, read_airport_download
 from skyledger.streaming.jobs import STREAMS
 from skyledger.streaming.running import catch_up, keep_current
@@ -87,6 +88,33 @@ def run(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return workflows.run_all_stages(store, _delivered_files(spark, arguments), options=options).orderBy(*MONTH)
 
 
+def backfill(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Run every stage, and account for each delivered month in one row: served, or refused where and why."""
+    if arguments.dry_run:
+        raise SystemExit("skyledger: for a dry run of all stages, use the command run")
+    return materialize(
+        inspection.account_for_months(Store(spark, arguments.store), run(spark, arguments))
+    ).orderBy(*MONTH)
+
+
+def adopt_airports(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Put a table of raw airports in force, and rebuild enrichment, summaries and documents with it."""
+    store, options = _job(spark, arguments)
+    return workflows.adopt_airport_list(store, spark.read.parquet(arguments.table), options).orderBy(*MONTH)
+
+
+def publish_versions(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Publish each version of the enriched flights and summaries in a folder named by month and checksums."""
+    return versions.publish_versions(
+        Store(spark, arguments.store), arguments.target, _scope(arguments)
+    ).orderBy("folder")
+
+
+def consolidate(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Copy what is in force to a new store, leaving replaced issues and stopped runs behind."""
+    return consolidation.consolidate(Store(spark, arguments.store), Store(spark, arguments.target))
+
+
 def reissue(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Rebuild, in every stage, the months that a table of raw flights issues again."""
     store, options = _job(spark, arguments)
@@ -100,8 +128,10 @@ def status(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 def verify(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Read the landed files and stored tables again, and hold them against their manifests and records."""
-    stages = [STAGES[arguments.stage]] if arguments.stage else STAGES.values()
-    return materialize(read_back(Store(spark, arguments.store), stages, _scope(arguments))).orderBy("passed")
+    store = Store(spark, arguments.store)
+    in_use = [stage for stage in STAGES.values() if store.recorded_runs(stage) or not stage.tables]
+    stages = [STAGES[arguments.stage]] if arguments.stage else in_use
+    return materialize(read_back_all_months(store, stages, _scope(arguments))).orderBy("passed")
 
 
 def records(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -156,6 +186,13 @@ def stream(spark: SparkSession, arguments: Namespace) -> DataFrame:
     return tables[0].read()
 
 
+def compact(spark: SparkSession, arguments: Namespace) -> DataFrame:
+    """Catch up with streamed validation, and merge each month's small files in the flights and the quarantine."""
+    (validated,) = STREAMS["flight_validation"](spark, arguments.tables, arguments.target)
+    catch_up(validated)
+    return validated.compact(arguments.file_megabytes << 20).orderBy(*PERIOD, "dataset")
+
+
 def query(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Run a ready-made query over a folder of input tables."""
     return QUERIES[arguments.name](spark, arguments.tables)

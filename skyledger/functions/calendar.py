@@ -22,6 +22,12 @@ def season() -> Column:
     return F.expr(f"CASE {cases} END")
 
 
+def whole_seasons(periods: Iterable[Sequence[int]]) -> list[tuple[int, int]]:
+    """All (year, month) pairs that share a season with one of the given ones."""
+    months_with = {month: months for months in SEASON_MONTHS.values() for month in months}
+    return sorted({(year, other) for year, month in periods for other in months_with[month]})
+
+
 def month_name(month: Column) -> Column:
     """The English three-letter name of a month number."""
     return F.monthname(F.make_date(F.lit(2000), month, F.lit(1)))

@@ -3,20 +3,17 @@
 A record is one line, ending in LF or CRLF. A field in double quotes may hold commas and doubled quotes;
 one that is left open ends with its line. A line of only white space is empty and has no fields. A leading
 byte-order mark belongs to no field.
+
+Every line is taken apart by regular expressions alone, so nothing carries over from one line to the next, and no
+character or length is special.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.schemas import Columns, ddl
-
 # Possessive quantifiers keep the matching linear, and off the stack, for lines of any length.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT})?+[^,]*+'
-_VISIBLE_CHARACTER = r"[^\x00-\x20]"
-
-# Spark's parser fails the whole job on a line with more fields than this.
-_PARSER_FIELD_LIMIT = 20_480
 
 
 def line_count(text: Column) -> Column:
@@ -43,31 +40,40 @@ def without_carriage_return(line: Column) -> Column:
 
 def has_width(line: Column, width: int) -> Column:
     """Whether a line has exactly ``width`` fields."""
-    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z") & line.rlike(_VISIBLE_CHARACTER)
+    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z") & ~is_empty(line)
 
 
 def fields(line: Column) -> Column:
     """All fields of a line of unknown width, without their quotes."""
+    return F.when(is_empty(line), F.array()).otherwise(F.transform(quoted_fields(line), unquoted))
+
+
+def quoted_fields(line: Column) -> Column:
+    """All fields of a line as they are written."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+
+
+def field_picker(positions: Column) -> Column:
+    """A pattern that captures the fields at these ascending positions, from 0, and skips all others."""
+
+    def up_to(position: Column, place: Column) -> Column:
+        skipped = position - F.coalesce(F.get(positions, place - 1) + 1, F.lit(0))
+        return F.concat(F.lit(f"(?:{_FIELD},?+){{"), skipped.cast("string"), F.lit(f"}}+({_FIELD}),?+"))
+
+    return F.concat(F.lit(r"(?s)\A"), F.array_join(F.transform(positions, up_to), ""), F.lit(".*+"))
+
 
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(F.regexp_extract(field, f'"({_QUOTED_TEXT})', 1), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
+def picked_fields(line: Column, picker: Column, count: int) -> Column:
+    """The ``count`` fields that a ``field_picker`` captures, with their quotes. Those beyond the line are empty."""
+    # A line cannot hold a line feed, so that keeps the fields apart.
+    return F.split(F.regexp_replace(line, picker, F.lit("\n".join(f"${group + 1}" for group in range(count)))), "\n")
 
-    found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
-    return F.when(~line.rlike(_VISIBLE_CHARACTER), F.array()).otherwise(F.transform(found, unquoted))
 
+def unquoted(field: Column) -> Column:
+    """A field's text. Anything that follows its closing quote is kept."""
+    return F.when(field.startswith('"'), F.regexp_replace(field, r'\A"|"("?)', "$1")).otherwise(field)
 
-def record(line: Column, columns: Columns, null_text: str = "") -> Column:
-    """A struct of the line's fields by position. Missing fields are null and surplus ones are dropped.
 
-    An unquoted empty field is null, and so is any field that holds ``null_text``.
-    """
-    leading_fields = rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(columns) - 1}}}+"
-    # A file that was cut off just after an opening quote; the parser would take that quote for the value.
-    ends_in_opening_quote = line.endswith(',"') & line.rlike(rf'\A(?:{_FIELD},)*+"\z')
-    parseable = (
-        F.when(F.octet_length(line) >= _PARSER_FIELD_LIMIT, F.regexp_extract(line, leading_fields, 0))
-        .when(ends_in_opening_quote | (line == '"'), F.concat(line, F.lit('"')))
-        .otherwise(line)
-    )
-    return F.from_csv(parseable, ddl(columns), {"escape": '"', "nullValue": null_text})
+def is_empty(line: Column) -> Column:
+    """Whether a line has nothing but white space."""
+    return ~line.rlike(r"[^\x00-\x20]")

@@ -38,13 +38,13 @@ def airport_lookup(airports: DataFrame, within: Iterable[str] = ()) -> DataFrame
 
     A code held by several rows is left out: it would multiply flights, and no row has the better claim.
     """
-    within = list(within)
-    return (
-        airports.groupBy(*within, "iata")
-        .agg(F.expr("count(*) AS holders"), *[F.expr(f"first({field}) AS {field}") for field in DETAILS])
-        .where("holders = 1")
-        .drop("holders")
-    )
+    return airport_codes(airports, within).where("holders = 1").drop("holders")
+
+
+def airport_codes(airports: DataFrame, within: Iterable[str] = ()) -> DataFrame:
+    """Each code of the accepted airports, with its number of ``holders`` and the details of one of them."""
+    details = [F.expr(f"first({field}) AS {field}") for field in DETAILS]
+    return airports.groupBy(*within, "iata").agg(F.expr("count(*) AS holders"), *details)
 
 
 def attach_airports(rows: DataFrame, airports: DataFrame) -> DataFrame:
@@ -53,9 +53,13 @@ def attach_airports(rows: DataFrame, airports: DataFrame) -> DataFrame:
     ``airports`` are the accepted rows of one list. Their codes are three capitals, so the lookup has at
     most 26 ** 3 = 17,576 rows however long the list is, and can always be broadcast.
     """
-    require_columns(rows, ENDS, "Flights")
     require_columns(airports, ("iata", *DETAILS), "Airports")
-    lookup = airport_lookup(airports)
+    return attach_lookup(rows, airport_lookup(airports))
+
+
+def attach_lookup(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Like ``attach_airports``, from the ``airport_lookup`` of one list."""
+    require_columns(rows, ENDS, "Flights")
     joined = rows
     for end in ENDS:
         details = [f"{field} AS {end}_{name}" for field, name in DETAILS.items()]
@@ -65,7 +69,7 @@ def attach_airports(rows: DataFrame, airports: DataFrame) -> DataFrame:
     return joined.selectExpr("*", *flags).drop(*[f"{end}_iata" for end in ENDS])
 
 
-def match_coverage(enriched: DataFrame, keys: Iterable[str]) -> DataFrame:
-    """Count enriched flights (``flight_rows``) by which of their ends found an airport."""
-    counts = [F.expr(f"count_if({condition}) AS {name}") for name, condition in COVERAGE.items()]
-    return enriched.groupBy(*keys).agg(F.expr("count(*) AS flight_rows"), *counts)
+def match_coverage(enriched: DataFrame, keys: Iterable[str], flights: str = "1L") -> DataFrame:
+    """Count flights (``flight_rows``) by which of their ends found an airport. Each row stands for ``flights``."""
+    counts = [F.expr(f"sum(if({condition}, {flights}, 0)) AS {name}") for name, condition in COVERAGE.items()]
+    return enriched.groupBy(*keys).agg(F.expr(f"sum({flights}) AS flight_rows"), *counts)

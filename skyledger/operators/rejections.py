@@ -21,6 +21,21 @@ def rejection_figures(rejected: DataFrame, by: Iterable[str]) -> DataFrame:
     )
 
 
+def split_figures(
+    accepted: DataFrame, rejected: DataFrame, by: Iterable[str], reasons: Iterable[str], *of_accepted: str
+) -> DataFrame:
+    """``accepted_rows``, the ``rejection_figures`` and further aggregates ``of_accepted``, with a single shuffle."""
+    counts = ", ".join(f"'{name}', count_if(array_contains(rejection_reasons, '{name}'))" for name in sorted(reasons))
+    figures = [
+        "count_if(rejection_reasons IS NULL) AS accepted_rows",
+        "count(rejection_reasons) AS rejected_rows",
+        f"map_filter(map({counts}), (reason, found) -> found > 0) AS rejection_reason_counts",
+        *of_accepted,
+    ]
+    both = accepted.unionByName(rejected.select(*by, "rejection_reasons"), allowMissingColumns=True)
+    return both.groupBy(*by).agg(*map(F.expr, figures))
+
+
 def _by_reason(rejected: DataFrame, by: Iterable[str]) -> DataFrame:
     reasons = rejected.selectExpr(
         *by, "size(rejection_reasons) AS reasons", "posexplode(rejection_reasons) AS (place, reason)"

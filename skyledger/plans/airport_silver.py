@@ -5,16 +5,21 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.execution import materialize
-from skyledger.operators.rejections import rejection_figures
-from skyledger.operators.validation import accept_airports, reject_airports
+from skyledger.execution import materialize, measure
+from skyledger.functions.rules import meets_all
+from skyledger.operators.rejections import split_figures
+from skyledger.operators.validation import AIRPORT_RULES, accept_airports, reject_airports
 from skyledger.plans.landing import landed_name, landing_area
 from skyledger.plans.options import EVERYTHING, Options
 from skyledger.plans.runs import StageRun, counts_by_name
 from skyledger.plans.stages import AIRPORT_BRONZE, AIRPORT_SILVER, FEED
-from skyledger.plans.store import Store
+from skyledger.plans.store import Extent, Store
 from skyledger.schemas import AIRPORT, RAW_AIRPORT, no_rows, require_columns
-from skyledger.sources.airport_csv import AIRPORT_FILE_WIDTH, bind_columns, measure_shape, read_lines
+from skyledger.sources.airport_csv import AIRPORT_FILE_WIDTH, bind_columns, measure_shape
+from skyledger.sources.lines import read_lines
+
+# There are only 17,576 valid codes, so a set of them is cheaper than the second shuffle of a distinct count.
+_CODES = "bigint(size(collect_set(iata)))"
 
 
 class AirportList(NamedTuple):
@@ -27,11 +32,10 @@ class AirportList(NamedTuple):
 
 def airport_list_in_force(store: Store, feed_id: int) -> AirportList:
     """The feed's validated list. Until there is one, it has no rows and no checksum."""
-    of_feed = F.col("feed_id") == feed_id
-    record = store.records(AIRPORT_SILVER).where(of_feed).first()
+    record = store.records(AIRPORT_SILVER).where(F.col("feed_id") == feed_id).first()
     if record is None:
         return AirportList(no_rows(store.spark, AIRPORT), None, 0)
-    rows = store.scan(AIRPORT_SILVER, "airports", [f"run_id={record.run_id}"]).where(of_feed)
+    rows = store.scan(AIRPORT_SILVER, "airports", Extent([[]], [feed_id], [record.run_id]))
     return AirportList(rows, record.airport_source_sha256, record.accepted_rows)
 
 
@@ -61,13 +65,17 @@ def validate_landed_airports(store: Store, options: Options = EVERYTHING) -> Dat
 def validate_airport_records(store: Store, raw: DataFrame, options: Options = EVERYTHING) -> DataFrame:
     """Validate a table of raw airports as the list of ``options.airport_feed_id``."""
     require_columns(raw, [*RAW_AIRPORT, "source_sha256"], "Raw airports")
-    feed_id = F.lit(options.airport_feed_id).cast("bigint")
-    wanted = raw.selectExpr("coalesce(max(source_sha256), '') AS airport_source_sha256", "count(*) AS input_rows")
-    run = StageRun(store, AIRPORT_SILVER, wanted.withColumn("feed_id", feed_id), options)
-    checksum = run.pending.select("airport_source_sha256").scalar()
-    raw = raw.withColumns({"feed_id": feed_id, "airport_source_sha256": checksum})
-    run.check({"duplicate_codes": _codes_are_usable(options)}, _code_counts(accept_airports(raw)))
-    return _publish(run, raw)
+    values = {"feed_id": options.airport_feed_id} | measure(
+        raw.select("source_sha256", F.when(meets_all(AIRPORT_RULES), F.trim("iata")).alias("iata")),
+        airport_source_sha256=F.expr("coalesce(max(source_sha256), '')"),
+        input_rows=F.count("*"),
+        accepted_rows=F.count("iata"),
+        distinct_iata_codes=F.expr(_CODES),
+    )
+    described = {name: F.lit(value).cast(AIRPORT_SILVER.record[name]) for name, value in values.items()}
+    wanted = store.spark.range(1, numPartitions=1).withColumns(described).drop("id")
+    run = StageRun(store, AIRPORT_SILVER, wanted, options, {"duplicate_codes": _codes_are_usable(options)})
+    return _publish(run, raw.withColumns(described))
 
 
 def _codes_are_usable(options: Options) -> str:
@@ -75,20 +83,18 @@ def _codes_are_usable(options: Options) -> str:
 
 
 def _code_counts(airports: DataFrame) -> DataFrame:
-    return airports.groupBy(*FEED).agg(
-        F.expr("count(*) AS accepted_rows"), F.expr("count(DISTINCT iata) AS distinct_iata_codes")
-    )
+    return airports.groupBy(*FEED).agg(F.expr("count(*) AS accepted_rows"), F.expr(f"{_CODES} AS distinct_iata_codes"))
 
 
 def _publish(run: StageRun, raw: DataFrame) -> DataFrame:
     if run.has_work:
         stored = run.write({"airports": accept_airports(raw), "rejected_airports": reject_airports(raw)})
-        read_back = _code_counts(stored["airports"]).toDF(*FEED, "stored_rows", "stored_codes")
+        read_back = split_figures(*stored.values(), FEED, AIRPORT_RULES, f"{_CODES} AS stored_codes")
         rules = {
             "stored_count_mismatch": "stored_rows = accepted_rows AND stored_rows + rejected_rows = input_rows",
             "stored_code_mismatch": "stored_codes = distinct_iata_codes",
         }
-        run.check(rules, read_back, rejection_figures(stored["rejected_airports"], FEED))
+        run.check(rules, read_back.withColumnRenamed("accepted_rows", "stored_rows"))
     return run.commit(
         table_rows=counts_by_name({"airports": "accepted_rows", "rejected_airports": "rejected_rows"}),
         rejection_reason_counts=F.expr("coalesce(rejection_reason_counts, map())"),

@@ -1,19 +1,19 @@
 """Validates raw flights into typed flights, a quarantine and a quality record per feed and month."""
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.rejections import rejection_figures
-from skyledger.operators.validation import accept_flights, reject_flights
+from skyledger.operators.rejections import split_figures
+from skyledger.operators.validation import FLIGHT_RULES, classify_flights, quarantined
 from skyledger.plans.landing import landed_name, landing_area
 from skyledger.plans.options import DEFAULT_FEED, EVERYTHING, Options
 from skyledger.plans.runs import StageRun, counts_by_name
 from skyledger.plans.stages import FEED, FLIGHT_BRONZE, FLIGHT_SILVER, MONTH
 from skyledger.plans.store import Store
 from skyledger.schemas import PERIOD, RAW_FLIGHT, require_columns
-from skyledger.sources.flight_csv import bind_columns, header_rules, read_headers, read_record_lines
+from skyledger.sources.flight_csv import bind_columns, describe_files, header_rules, read_record_lines
 from skyledger.sources.listing import period_folders
+from skyledger.sources.staging import staged
 
 
 def in_scope(raw: DataFrame, options: Options) -> DataFrame:
@@ -27,13 +27,9 @@ def in_scope(raw: DataFrame, options: Options) -> DataFrame:
 
 def source_versions(raw: DataFrame) -> DataFrame:
     """Each feed and month's checksum and number of raw rows. Should rows disagree, the greatest counts."""
-    # The maximum of a string is a sort-based aggregate, so it is taken only after a hash-based count.
-    return (
-        raw.groupBy(*MONTH, "source_sha256")
-        .count()
-        .groupBy(*MONTH)
-        .agg(F.expr("max(source_sha256) AS flight_source_sha256"), F.expr("sum(count) AS input_rows"))
-    )
+    # The plain maximum of a string would be a sort-based aggregate.
+    checksum = F.expr("array_max(collect_set(source_sha256)) AS flight_source_sha256")
+    return raw.groupBy(*MONTH).agg(checksum, F.expr("count(*) AS input_rows"))
 
 
 def validate_flight_records(
@@ -52,24 +48,21 @@ def validate_landed_flights(store: Store, options: Options = EVERYTHING, expecte
     wanted = manifests.selectExpr(*MONTH, "sha256 AS flight_source_sha256", "row_count AS input_rows", "file_uri")
     run = StageRun(store, FLIGHT_SILVER, wanted, options)
     _require_size(run, expected_rows)
-    headers = read_headers(run.pending.select(*MONTH, "file_uri"), "file_uri")
-    run.check({"landed_file_missing": "missing_columns IS NOT NULL", **header_rules(options.source_columns)}, headers)
+    area, months = landing_area(store, FLIGHT_BRONZE), period_folders(run.input_extent.periods)
+    file_name = f"{landed_name('flight_source_sha256')} AS file_name"
+    files = run.join_pending(describe_files(store.spark, area, PERIOD | FEED, months), file_name, also_on=["file_name"])
+    rules = {
+        "landed_file_missing": "missing_columns IS NOT NULL",
+        **header_rules(options.source_columns),
+        "row_count_mismatch": "parsed_rows = input_rows",
+    }
+    run.check(rules, files.drop("file_name"))
     if not run.has_work:
         return run.commit()
 
-    area = landing_area(store, FLIGHT_BRONZE)
-    landed = read_record_lines(store.spark, area, PERIOD | FEED, within=period_folders(run.pending_periods))
-    file_name = f"{landed_name('flight_source_sha256')} AS file_name"
-    lines = run.join_pending(landed, file_name, "positions", also_on=["file_name"]).drop("file_name")
-    raw = bind_columns(lines, options.source_columns)
-    # Parsing is the costliest step, and its result is counted and then written twice.
-    raw.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = raw.groupBy(*MONTH).agg(F.expr("count(*) AS parsed_rows"))
-        run.check({"row_count_mismatch": "parsed_rows = input_rows"}, counts)
-        return _publish(run, raw, options)
-    finally:
-        raw.unpersist()
+    landed = read_record_lines(store.spark, area, PERIOD | FEED, months)
+    lines = run.join_pending(landed, file_name, "layout", also_on=["file_name"]).drop("file_name")
+    return _publish(run, bind_columns(lines), options)
 
 
 def _require_size(run: StageRun, expected_rows: int | None) -> None:
@@ -77,26 +70,24 @@ def _require_size(run: StageRun, expected_rows: int | None) -> None:
         run.check({"row_count_mismatch": f"input_rows = {expected_rows:d}"})
 
 
+def _write_both_sides(run: StageRun, raw: DataFrame) -> dict[str, DataFrame]:
+    """Validate and write every flight in one pass. Only the few rejected ones are then read and written again."""
+    classified = classify_flights(run.stamp(raw.select(*MONTH, *RAW_FLIGHT)))
+    with staged(classified, run.store.path(run.stage), ["is_rejected", *PERIOD]) as files:
+        stored = run.write({"rejected_flights": quarantined(files.read())})
+        return stored | {"flights": run.store.adopt(run.stage, "flights", run.run_id, files.with_first("false"))}
+
+
 def _publish(run: StageRun, raw: DataFrame, options: Options) -> DataFrame:
     if run.has_work:
-        stored = run.write(
-            {"flights": run.stamp(accept_flights(raw)), "rejected_flights": run.stamp(reject_flights(raw))}
-        )
-        accepted = (
-            stored["flights"]
-            .groupBy(*MONTH)
-            .agg(
-                F.expr("count(*) AS accepted_rows"),
-                F.expr("count_if(cancelled) AS cancelled_rows"),
-                F.expr("count_if(diverted) AS diverted_rows"),
-            )
-        )
-        rejected = rejection_figures(stored["rejected_flights"], MONTH)
+        stored = _write_both_sides(run, raw)
+        flags = [f"count_if({flag}) AS {flag}_rows" for flag in ("cancelled", "diverted")]
+        read_back = split_figures(stored["flights"], stored["rejected_flights"], MONTH, FLIGHT_RULES, *flags)
         rules = {
             "stored_count_mismatch": "accepted_rows + rejected_rows = input_rows",
             "too_many_rejected": f"rejected_rows <= {options.max_rejected_share:.12f} * input_rows",
         }
-        run.check(rules, accepted, rejected)
+        run.check(rules, read_back)
     return run.commit(
         table_rows=counts_by_name({"flights": "accepted_rows", "rejected_flights": "rejected_rows"}),
         rejection_reason_counts=F.expr("coalesce(rejection_reason_counts, map())"),

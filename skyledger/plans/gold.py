@@ -1,17 +1,20 @@
 """Publishes summaries as reconciled bundles: one scan of the flights, one shared record per month."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.execution import materialize
+from skyledger.execution import in_parallel, partitioned
 from skyledger.functions.calendar import season
 from skyledger.operators.catalog import SUMMARIES, shared_grain
 from skyledger.operators.measures import add_up, summarize, tally
-from skyledger.operators.reconciliation import balances_of, table_totals
+from skyledger.operators.reconciliation import BALANCES, Balance, balances_of, table_totals
 from skyledger.operators.scores import AIRPORT_WEIGHTS, ROUTE_WEIGHTS, formula
 from skyledger.operators.summaries import COUNTS, as_tallies, season_summary
 from skyledger.plans.options import EVERYTHING, Options
-from skyledger.plans.runs import StageRun, counts_by_name
+from skyledger.plans.runs import StageRun, counts_by_name, read_shared_input
 from skyledger.plans.stages import (
     ANALYTICS_GOLD,
     CARRIER_GOLD,
@@ -24,6 +27,11 @@ from skyledger.plans.stages import (
 )
 from skyledger.plans.store import Store
 
+NO_FLIGHTS = "no_accepted_flights"
+
+# Lets the aggregation over the stored tables also carry the flights that each season must cover.
+_SEASON_INPUT = {"season_input_rows": Balance("seasons", "season_input_rows", "season_input_rows")}
+
 _RATE_FORMULAS = {
     "arrival_delay_rate": "delayed_flights / arrival_result_flights",
     "cancellation_rate": "cancelled_flights / scheduled_flights",
@@ -31,22 +39,29 @@ _RATE_FORMULAS = {
 _SCORE_FORMULAS = {"route_score": formula(ROUTE_WEIGHTS), "airport_score": formula(AIRPORT_WEIGHTS)}
 
 
+def publish_summaries(store: Store, options: Options = EVERYTHING) -> dict[str, DataFrame]:
+    """Publish both bundles from one scan of the enriched flights. Returns each stage's report by its name."""
+    return _publish(store, [CARRIER_GOLD, ANALYTICS_GOLD], ENRICHED, "enriched_flights", options)
+
+
 def publish_carrier_summary(store: Store, options: Options = EVERYTHING) -> DataFrame:
     """Publish each carrier's monthly summary from the enriched flights."""
-    return _publish(store, CARRIER_GOLD, ENRICHED, "enriched_flights", options)
+    return _publish(store, [CARRIER_GOLD], ENRICHED, "enriched_flights", options)[CARRIER_GOLD.name]
 
 
 def publish_analytics(store: Store, options: Options = EVERYTHING) -> DataFrame:
     """Publish the eight month, season, airport, route, cancellation, connectivity and score tables."""
-    return _publish(store, ANALYTICS_GOLD, ENRICHED, "enriched_flights", options)
+    return _publish(store, [ANALYTICS_GOLD], ENRICHED, "enriched_flights", options)[ANALYTICS_GOLD.name]
 
 
 def publish_period_summaries(store: Store, options: Options = EVERYTHING) -> DataFrame:
     """Publish the month, season and cancellation summaries straight from the validated flights."""
-    return _publish(store, PERIOD_GOLD, FLIGHT_SILVER, "flights", options)
+    return _publish(store, [PERIOD_GOLD], FLIGHT_SILVER, "flights", options)[PERIOD_GOLD.name]
 
 
-def _publish(store: Store, stage: Stage, source: Stage, source_table: str, options: Options) -> DataFrame:
+def _publish(
+    store: Store, bundles: Sequence[Stage], source: Stage, source_table: str, options: Options
+) -> dict[str, DataFrame]:
     threshold = options.delay_threshold_minutes
     wanted = (
         store.records(source)
@@ -59,34 +74,56 @@ def _publish(store: Store, stage: Stage, source: Stage, source_table: str, optio
             f"table_rows['{source_table}'] AS input_rows",
         )
     )
-    run = StageRun(store, stage, wanted, options)
-    if not run.has_work:
-        return run.commit()
+    runs = in_parallel(store.spark, *[partial(StageRun, store, stage, wanted, options) for stage in bundles])
+    if working := [run for run in runs if run.has_work]:
+        flights = read_shared_input(working, source, source_table)
+        grain = shared_grain(name for run in working for name in run.stage.tables)
+        tallies = add_up(tally(flights, threshold), [*MONTH, *source.version, *grain])
+        # A month's tallies are bounded by its network. Once they lie together, no monthly summary needs a shuffle.
+        with partitioned(tallies.withColumn("delay_threshold_minutes", F.lit(threshold)), list(MONTH)) as tallies:
+            in_parallel(store.spark, *[partial(_build, run, tallies) for run in working])
+    return {
+        run.stage.name: run.commit(
+            table_rows=counts_by_name({name: f"{name}_rows" for name in run.stage.tables}),
+            table_flights=counts_by_name({name: f"{name}_flights" for name in run.stage.tables}),
+            formulas=_formulas(run.stage),
+        )
+        for run in runs
+    }
+
 
-    flights = run.read_input(source, source_table)
-    tallies = materialize(add_up(tally(flights, threshold), [*MONTH, *shared_grain(stage.tables)]))
-    run.check({"input_count_mismatch": "scheduled_flights = input_rows"}, summarize(tallies, MONTH, COUNTS))
+def _build(run: StageRun, tallies: DataFrame) -> None:
+    _check_input(run, tallies)
     if run.has_work:
-        _write_and_reconcile(run, tallies)
-    return run.commit(
-        table_rows=counts_by_name({name: f"{name}_rows" for name in stage.tables}),
-        table_flights=counts_by_name({name: f"{name}_flights" for name in stage.tables}),
-        formulas=_formulas(stage),
-    )
+        _write_and_reconcile(run, run.join_pending(tallies) if run.problems - {NO_FLIGHTS} else tallies)
+
+
+def _check_input(run: StageRun, tallies: DataFrame) -> None:
+    """A month without flights is refused, unless its empty summaries must take the place of published ones."""
+    published = run.store.records(run.stage)
+    rules = {"input_count_mismatch": "scheduled_flights = input_rows"}
+    if run.stage is not PERIOD_GOLD:
+        rules[NO_FLIGHTS] = "input_rows > 0 OR replaces = 1"
+    run.check(rules, summarize(tallies, MONTH, COUNTS), published.selectExpr(*MONTH, "1 AS replaces"))
+    if run.store.recorded_runs(run.stage):
+        # Seasons and reports add months up, so a feed changes its threshold for all of them or for none.
+        staying = published.where("input_rows > 0").join(run.pending, list(MONTH), "left_anti")
+        differing = staying.join(run.pending, ["feed_id", "delay_threshold_minutes"], "left_anti")
+        affected = run.pending.join(differing, "feed_id", "left_semi")
+        run.check({"mixed_thresholds": "is_mixed = 0"}, affected.selectExpr(*MONTH, "1 AS is_mixed"))
 
 
 def _write_and_reconcile(run: StageRun, tallies: DataFrame) -> None:
     monthly = [name for name, table in run.stage.tables.items() if not table.seasonal]
-    tables = {name: run.stamp(SUMMARIES[name].build(tallies, MONTH)) for name in monthly}
-    expectations = []
+    tables = {name: SUMMARIES[name].build(tallies, [*MONTH, *run.stage.version]) for name in monthly}
+    expected = {}
     if "season_summary" in run.stage.tables:
-        tables["season_summary"], season_inputs = _refresh_seasons(run, tables["month_summary"])
-        expectations.append(season_inputs)
+        tables["season_summary"], expected["seasons"] = _refresh_seasons(run, tables["month_summary"])
     stored = run.write(tables)
     rules = {f"unbalanced_{name}": f"{name} = {balance.expected}" for name, balance in balances_of(stored).items()}
-    written = run.pending
-    run.check(rules, table_totals(stored, MONTH), *expectations)
-    if expectations and run.has_refusals:
+    written, earlier_problems = run.pending, run.problems
+    run.check(rules, table_totals(stored | expected, MONTH, BALANCES | _SEASON_INPUT))
+    if expected and run.problems != earlier_problems:
         _refuse_broken_seasons(run, written)
 
 
@@ -106,7 +143,7 @@ def _refresh_seasons(run: StageRun, new_months: DataFrame) -> tuple[DataFrame, D
     other_records = (
         run.store.records(run.stage)
         .withColumn("season", season())
-        .join(pending, [*SEASON, "delay_threshold_minutes"], "left_semi")
+        .join(pending, list(SEASON), "left_semi")
         .join(pending, list(MONTH), "left_anti")
     )
     others = run.store.snapshot(run.stage, other_records)

@@ -18,9 +18,8 @@ from skyledger.plans.stages import (
     SERVING,
     Stage,
 )
-from skyledger.plans.store import Store, slot_folder
+from skyledger.plans.store import Store
 from skyledger.schemas import null_columns
-from skyledger.sources.listing import list_files
 
 # The stages that a month passes through, each with those whose output it reads.
 _INPUT_STAGES = (
@@ -55,6 +54,41 @@ def progress(store: Store, options: Options = EVERYTHING) -> DataFrame:
     return months.where(options.months()).selectExpr(*MONTH, *states)
 
 
+def account_for_months(store: Store, report: DataFrame) -> DataFrame:
+    """One row for each feed and month in the ``report`` of a run through all stages.
+
+    The ``outcome`` is ``served``, ``not_landed`` or the problem of the first stage that refused the month, which is
+    the ``refused_stage``. The landed file's checksum and the counts of flights come from the records, and
+    ``served_documents`` are counted in the monthly collections themselves.
+    """
+    order = ", ".join(f"'{stage.name}'" for stage, _ in _INPUT_STAGES)
+    place = f"nullif(array_position(array({order}), stage), 0)"
+    first_refusal = f"min_by(struct(stage, problem), if(problem IS NULL, NULL, {place}))"
+    months = report.where("report_year IS NOT NULL").groupBy(*MONTH).agg(F.expr(f"{first_refusal} AS refusal"))
+    served = store.snapshot(SERVING)
+    documents = [served.table(name).select(*MONTH) for name, table in SERVING.tables.items() if not table.seasonal]
+    return (
+        months.join(store.records(FLIGHT_BRONZE).select(*MONTH, "sha256"), list(MONTH), "left")
+        .join(store.records(FLIGHT_SILVER).select(*MONTH, "accepted_rows", "rejected_rows"), list(MONTH), "left")
+        .join(reduce(DataFrame.union, documents).groupBy(*MONTH).count(), list(MONTH), "left")
+        .selectExpr(
+            *MONTH,
+            "if(sha256 IS NULL, 'not_landed', coalesce(refusal.problem, 'served')) AS outcome",
+            "if(sha256 IS NULL, 'landing', refusal.stage) AS refused_stage",
+            "sha256 AS source_sha256",
+            "accepted_rows",
+            "rejected_rows",
+            "coalesce(count, 0) AS served_documents",
+        )
+    )
+
+
+def unfinished_months(store: Store, stage: Stage, options: Options = EVERYTHING) -> DataFrame:
+    """The validated months with flights for which a later ``stage`` has no record."""
+    validated = store.records(FLIGHT_SILVER).where(options.months()).where("accepted_rows > 0")
+    return validated.select(*MONTH).join(store.records(stage), list(MONTH), "left_anti")
+
+
 def stored_row_counts(store: Store, stages: Iterable[Stage], options: Options = EVERYTHING) -> DataFrame:
     """Count the rows of every finished slot again.
 
@@ -75,17 +109,14 @@ def unused_folders(store: Store, stages: Iterable[Stage]) -> DataFrame:
 
 
 def _unused_in_stage(store: Store, stage: Stage) -> DataFrame:
-    def named_by(records: DataFrame) -> DataFrame:
-        return records.select(slot_folder(stage, F.col("run_id")).alias("slot_folder")).distinct()
-
+    run_folder = [*stage.partition, "run_id"]
+    superseded = store.history(stage).selectExpr(*run_folder, "'superseded' AS state").distinct()
     return (
-        list_files(store.spark, store.path(stage))
-        .groupBy(F.regexp_replace("uri", "/[^/]*$", "").alias("folder"))
+        reduce(DataFrame.union, [store.files(stage, table) for table in stage.tables])
+        .groupBy(*run_folder, F.regexp_replace("uri", "/[^/]*$", "").alias("folder"))
         .agg(F.expr("sum(size_bytes) AS size_bytes"))
-        .withColumn("slot_folder", F.regexp_extract("folder", "/(run_id=[^/]*(/report_[^/]*)*)$", 1))
-        .where("slot_folder != ''")
-        .join(named_by(store.records(stage)), "slot_folder", "left_anti")
-        .join(named_by(store.history(stage)).withColumn("state", F.lit("superseded")), "slot_folder", "left")
+        .join(store.records(stage), run_folder, "left_anti")
+        .join(superseded, run_folder, "left")
         .selectExpr("folder", "coalesce(state, 'unrecorded') AS state", "size_bytes")
     )
 

@@ -57,6 +57,9 @@ class Options:
     allow_repeated_codes: bool = False
     """Go on when several airports hold one code, which then matches no flight, instead of refusing."""
 
+    tolerated_problems: tuple[str, ...] | None = None
+    """If given, a stage that refuses a slot for any other problem records the rest and raises ``RefusedError``."""
+
     def __post_init__(self) -> None:
         require_positive_threshold(self.delay_threshold_minutes)
         if self.month is not None and not 1 <= self.month <= 12:

@@ -4,7 +4,7 @@ A job checks its output once, before it records it. These checks can be run at a
 files that have been lost, doubled or altered since. They change nothing.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,7 @@ from skyledger.operators.catalog import SUMMARIES
 from skyledger.operators.enrichment import COVERAGE
 from skyledger.operators.reconciliation import Balance, balances_of, list_checks, one_if, reconcile
 from skyledger.plans import stages
+from skyledger.plans.inspection import unfinished_months
 from skyledger.plans.options import EVERYTHING, Options
 from skyledger.plans.stages import MONTH, Stage
 from skyledger.plans.store import Snapshot, Store
@@ -46,6 +47,18 @@ def read_back(store: Store, published: Iterable[Stage], options: Options = EVERY
     return reduce(DataFrame.union, reports)
 
 
+def read_back_all_months(store: Store, published: Sequence[Stage], options: Options = EVERYTHING) -> DataFrame:
+    """Like ``read_back``, with a failed check ``finished`` for each validated month that a later stage lacks."""
+    lacking = [
+        unfinished_months(store, stage, options).selectExpr(
+            *MONTH, f"'{stage.name}'", "'finished'", "1L", "0L", "false"
+        )
+        for stage in published
+        if stage.partition and stage not in (stages.FLIGHT_BRONZE, stages.FLIGHT_SILVER)
+    ]
+    return reduce(DataFrame.union, lacking, read_back(store, published, options))
+
+
 def _read_back_stage(store: Store, stage: Stage, options: Options) -> DataFrame:
     records = store.records(stage).where(options.slots(stage))
     checks = _check_tables(store.snapshot(stage, records)) if stage.tables else _check_landed_files(stage, records)
@@ -63,7 +76,8 @@ def _check_landed_files(stage: Stage, manifests: DataFrame) -> DataFrame:
         "file_rows": ("row_count", f"greatest(found.line_count - {header_lines}, 0)"),
         "files_with_checksum": ("1L", one_if("found.sha256 = sha256")),
     }
-    return list_checks(spread(manifests).withColumn("found", fingerprint("file_uri")), stage.slot, sides)
+    found = fingerprint(manifests.sparkSession, "file_uri")
+    return list_checks(spread(manifests).withColumn("found", found), stage.slot, sides)
 
 
 def _check_tables(snapshot: Snapshot) -> DataFrame:

@@ -59,6 +59,8 @@ def export_documents(store: Store, target: str, feed_id: int = DEFAULT_FEED, yea
 
 def _summaries_for(store: Store, filters: DataFrame, feed_id: int, names: Iterable[str]) -> dict[str, DataFrame]:
     served = _served(store, feed_id)
+    if served.records.where("input_rows > 0").select("delay_threshold_minutes").distinct().count() > 1:
+        raise ValueError("The served months have different delay thresholds, so they cannot be added up")
     in_selection = served.records.join(select_periods(served.records, filters), list(MONTH), "left_semi")
     selected = store.snapshot(SERVING, in_selection)
     # The trend and the comparison of years ignore the filter, so they need every month.

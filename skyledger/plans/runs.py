@@ -18,7 +18,7 @@ from skyledger.functions.rules import Rules, first_broken
 from skyledger.operators.keys import newest
 from skyledger.plans.options import Options, Rerun
 from skyledger.plans.stages import Stage
-from skyledger.plans.store import Store, new_run_id, slot_folder
+from skyledger.plans.store import Extent, Store, new_run_id
 from skyledger.schemas import null_columns
 
 _log = logging.getLogger(__name__)
@@ -27,9 +27,6 @@ _log = logging.getLogger(__name__)
 SUCCESSFUL_OUTCOMES = ("written", "already_written", "reinstated", "pending")
 _OUTCOMES = (*SUCCESSFUL_OUTCOMES, "refused")
 
-# Slots with fewer rows than this, on average, are worth a shuffle to keep them out of a file each.
-_ROWS_WORTH_A_FILE = 10_000
-
 _IS_PENDING = "outcome = 'pending'"
 _WAS_BUILT_BEFORE = "outcome IN ('already_written', 'reinstated')"
 
@@ -38,13 +35,14 @@ class _Overview(NamedTuple):
     """All that a job knows of its slots outside Spark. It grows with the calendar, not with feeds or flights."""
 
     slots_by_outcome: dict[str, int]
-    pending_periods: list[list[int]]
-    pending_feed_range: list[int | None]
+    problems: list[str]
     pending_bytes: int
-    mean_pending_rows: float | None
-    input_folders: list[str]
-    target_folders: list[str]
-    recorded_folders: list[str]
+    pending_input: Extent
+    built_before: Extent
+
+
+class RefusedError(RuntimeError):
+    """A stage has refused slots, so a result that is read from the store would lack them."""
 
 
 class StageRun:
@@ -52,13 +50,15 @@ class StageRun:
 
     ``wanted`` has a row per slot with the slot and version columns, ``input_rows``, and whatever else the
     job needs later. If the input is the output of other stages, ``input_run_ids`` names the runs that wrote
-    it, so that a rebuilt input is noticed even when its checksums are the same.
+    it, so that a rebuilt input is noticed even when its checksums are the same. A slot that is to be built must
+    meet the ``rules``, which need no figures but those of ``wanted``.
     """
 
-    def __init__(self, store: Store, stage: Stage, wanted: DataFrame, options: Options) -> None:
+    def __init__(self, store: Store, stage: Stage, wanted: DataFrame, options: Options, rules: Rules | None = None):
         self.store, self.stage, self.run_id = store, stage, new_run_id()
-        self._slot, self._is_dry = list(stage.slot), options.dry_run
-        self._adopt(_decide(store, stage, wanted, options.rerun))
+        self._slot, self._is_dry, self._options = list(stage.slot), options.dry_run, options
+        decided = _decide(store, stage, wanted, options.rerun)
+        self._adopt(_refuse(decided, F.when(F.expr(_IS_PENDING), first_broken(rules))) if rules else decided)
         self._refuse_lost_data()
         if not stage.rebuilds_unrecorded and options.rerun is not Rerun.REBUILD:
             self._refuse_unrecorded_data()
@@ -69,9 +69,14 @@ class StageRun:
         return self._slots.where(_IS_PENDING)
 
     @property
-    def pending_periods(self) -> list[list[int]]:
-        """The (year, month) pairs in which any feed is pending."""
-        return self._overview.pending_periods
+    def input_extent(self) -> Extent:
+        """The periods and feeds of the pending slots, and the runs that wrote their input."""
+        return self._overview.pending_input
+
+    @property
+    def pending_bytes(self) -> int:
+        """The measured size of the pending slots."""
+        return self._overview.pending_bytes
 
     @property
     def has_work(self) -> bool:
@@ -79,9 +84,13 @@ class StageRun:
         return self._has("pending") and not self._is_dry
 
     @property
-    def has_refusals(self) -> bool:
-        """Whether any slot has been refused."""
-        return self._has("refused")
+    def problems(self) -> set[str]:
+        """The problems for which slots have been refused so far."""
+        return set(self._overview.problems)
+
+    def pending_columns(self, *columns: str) -> DataFrame:
+        """SQL expressions over the pending slots, marked for a broadcast if their measured size allows it."""
+        return broadcast_if_small(self.pending.selectExpr(*columns), self.pending_bytes)
 
     def join_pending(self, rows: DataFrame, *columns: str, also_on: Sequence[str] = ()) -> DataFrame:
         """Keep the rows of pending slots, and add ``columns``, which are SQL expressions over the slots.
@@ -89,10 +98,10 @@ class StageRun:
         The scan of ``rows`` skips other periods and feeds. Too many slots for a broadcast are joined by a
         shuffle, in which adaptive execution splits the large ones.
         """
-        slots = broadcast_if_small(self.pending.selectExpr(*self._slot, *columns), self._overview.pending_bytes)
-        may_be_pending = F.col("feed_id").between(*self._overview.pending_feed_range)
+        slots = self.pending_columns(*self._slot, *columns)
+        may_be_pending = self.input_extent._replace(runs=()).condition()
         if self.stage.partition:
-            may_be_pending &= in_periods(self.pending_periods)
+            may_be_pending &= in_periods(self.input_extent.periods)
         return rows.where(may_be_pending).join(slots, [*self._slot, *also_on])
 
     def stamp(self, rows: DataFrame) -> DataFrame:
@@ -101,7 +110,7 @@ class StageRun:
 
     def read_input(self, source: Stage, table: str) -> DataFrame:
         """The stamped rows that each pending slot's ``input_run_ids`` stored in a table of ``source``."""
-        rows = self.store.scan(source, table, self._overview.input_folders).drop(*source.version)
+        rows = self.store.scan(source, table, self.input_extent).drop(*source.version)
         columns = (*self.stage.version, "explode(input_run_ids) AS run_id")
         return self.join_pending(rows, *columns, also_on=["run_id"]).drop("run_id")
 
@@ -121,13 +130,8 @@ class StageRun:
 
     def write(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write stamped rows, which no reader sees yet, and return them as read back from the files."""
-        has_large_slots = self._overview.mean_pending_rows >= _ROWS_WORTH_A_FILE
-
-        def write(name: str) -> DataFrame:
-            stays_in_place = has_large_slots and self.stage.tables[name].bulky
-            return self.store.write(self.stage, name, self.run_id, tables[name], compact=not stays_in_place)
-
-        stored = in_parallel(self.store.spark, *[partial(write, name) for name in tables])
+        writes = [partial(self.store.write, self.stage, name, self.run_id, rows) for name, rows in tables.items()]
+        stored = in_parallel(self.store.spark, *writes)
         return dict(zip(tables, stored, strict=True))
 
     def commit(self, **fields: Column) -> DataFrame:
@@ -145,6 +149,7 @@ class StageRun:
         if self.has_work or (self._has("reinstated") and not self._is_dry):
             self.store.append_records(self.stage, self.run_id, slots.where("outcome IN ('written', 'reinstated')"))
         self._log_outcomes()
+        require_tolerated(self.stage.name, self._overview.problems, self._options)
         return slots.selectExpr(*self.stage.record, "outcome", "problem").drop("processed_at")
 
     def _has(self, outcome: str) -> bool:
@@ -159,46 +164,37 @@ class StageRun:
 
     def _adopt(self, slots: DataFrame) -> None:
         """Fix the decisions, since the store that they were read from is about to change."""
-        stage = self.stage
-
-        def values(condition: str, value: Column) -> Column:
-            return F.collect_set(F.when(F.expr(condition), value))
-
-        pending_feed = F.expr(f"if({_IS_PENDING}, feed_id, NULL)")
-        input_folders = F.transform("input_run_ids", lambda run_id: slot_folder(stage, run_id))
-        filled_tables = F.expr("map_keys(map_filter(table_rows, (name, stored_rows) -> stored_rows > 0))")
-        recorded_folder = slot_folder(stage, F.col("run_id"))
-        recorded_folders = F.transform(filled_tables, lambda table: F.concat_ws("/", table, recorded_folder))
-        self._slots, overview = materialize_measuring(
+        self._slots, seen = materialize_measuring(
             slots,
-            slots_by_outcome=counts_by_name({name: f"count_if(outcome = '{name}')" for name in _OUTCOMES}),
-            pending_periods=values(_IS_PENDING, F.array(*stage.partition)),
-            pending_feed_range=F.array(F.min(pending_feed), F.max(pending_feed)),
-            pending_bytes=total_bytes(slots, _IS_PENDING),
-            mean_pending_rows=F.expr(f"avg(if({_IS_PENDING}, input_rows, NULL))"),
-            input_folders=F.flatten(values(_IS_PENDING, input_folders)),
-            target_folders=values(_IS_PENDING, slot_folder(stage, F.lit("*"))),
-            recorded_folders=F.flatten(values(_WAS_BUILT_BEFORE, recorded_folders)),
+            outcomes=counts_by_name({name: f"count_if(outcome = '{name}')" for name in _OUTCOMES}),
+            problems=F.collect_set("problem"),
+            bytes=total_bytes(slots, _IS_PENDING),
+            input=Extent.measure(self.stage, "input_run_ids", _IS_PENDING),
+            built=Extent.measure(self.stage, "array(run_id)", _WAS_BUILT_BEFORE),
         )
-        self._overview = _Overview(**overview)
+        extents = Extent(*seen["input"]), Extent(*seen["built"])
+        self._overview = _Overview(seen["outcomes"], seen["problems"], seen["bytes"], *extents)
 
     def _refuse_lost_data(self) -> None:
         """A record that counts rows in a folder without files is no reason to skip a slot."""
-        if lost := self.store.empty_folders(self.stage, self._overview.recorded_folders):
-            folder = slot_folder(self.stage, F.col("run_id"))
-            lost_tables = F.map_filter(
-                "table_rows", lambda table, rows: (rows > 0) & F.concat_ws("/", table, folder).isin(lost)
-            )
-            is_lost = F.expr(_WAS_BUILT_BEFORE) & (F.size(lost_tables) > 0)
-            self._adopt(_refuse(self._slots, F.when(is_lost, "data_missing")))
+        store, stage, extent = self.store, self.stage, self._overview.built_before
+        if not extent.periods:
+            return
+        folder = [*stage.partition, "run_id"]
+        files = [store.files(stage, table, extent).selectExpr(*folder, f"'{table}' AS name") for table in stage.tables]
+        present = reduce(DataFrame.union, files).groupBy(*folder).agg(F.expr("collect_set(name) AS present"))
+        filled = "map_keys(map_filter(table_rows, (name, stored_rows) -> stored_rows > 0))"
+        is_lost = F.expr(f"{_WAS_BUILT_BEFORE} AND size(array_except({filled}, coalesce(present, array()))) > 0")
+        judged = _refuse(self._slots.join(present, folder, "left"), F.when(is_lost, "data_missing"))
+        self._adopt(judged.select(self._slots.columns))
 
     def _refuse_unrecorded_data(self) -> None:
         """Rows of the wanted version that are newer than any record mean that a run stopped or failed."""
-        store, stage, folders = self.store, self.stage, self._overview.target_folders
-        if not store.find_folders(stage, "*", folders):
+        store, stage, any_run = self.store, self.stage, self.input_extent._replace(runs=())
+        if not any(store.period_folders(stage, table, any_run) for table in stage.tables):
             return
         identity = [*self._slot, *stage.version]
-        stored = [store.scan(stage, table, folders).select(*identity, "run_id") for table in stage.tables]
+        stored = [store.scan(stage, table, any_run).select(*identity, "run_id") for table in stage.tables]
         last_recorded = store.history(stage).groupBy(*self._slot).agg(F.expr("max(run_id) AS last_recorded"))
         unrecorded = (
             self.join_pending(reduce(DataFrame.union, stored).distinct(), *stage.version, also_on=list(stage.version))
@@ -210,6 +206,20 @@ class StageRun:
         self.check({"unrecorded_data": "unrecorded_runs = 0"}, unrecorded)
 
 
+def read_shared_input(runs: Sequence[StageRun], source: Stage, table: str) -> DataFrame:
+    """The rows of a table of ``source`` that any of the runs needs, each once."""
+    origin = [*source.slot, "explode(input_run_ids) AS run_id"]
+    needed = reduce(DataFrame.union, [run.pending.selectExpr(*origin) for run in runs])
+    rows = runs[0].store.scan(source, table, reduce(Extent.united, [run.input_extent for run in runs]))
+    return rows.join(broadcast_if_small(needed, sum(run.pending_bytes for run in runs)), needed.columns, "left_semi")
+
+
+def require_tolerated(job: str, problems: Sequence[str], options: Options) -> None:
+    """Raise ``RefusedError`` if the options name the problems to tolerate, and a job has met another."""
+    if options.tolerated_problems is not None and (others := set(problems) - set(options.tolerated_problems)):
+        raise RefusedError(f"{job} refused slots for {', '.join(sorted(others))}")
+
+
 def counts_by_name(columns: Mapping[str, str]) -> Column:
     """A map for a record, from each name to the value of its column."""
     return F.expr("map({})".format(", ".join(f"'{name}', {column}" for name, column in columns.items())))

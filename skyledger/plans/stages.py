@@ -29,7 +29,7 @@ class Table:
     """The order of a feed's rows within a file, which lets key lookups skip most of it."""
 
     bulky: bool = False
-    """As large as the input, so written from where the rows were read rather than shuffled into few files."""
+    """As large as the input, so written in the order in which the rows were read rather than sorted."""
 
     seasonal: bool = False
     """Each month holds its whole season as of its own run; readers get the newest of these copies."""

@@ -1,26 +1,43 @@
 """The layout of a store: partitioned Parquet under one root, to which jobs only ever add.
 
-    <root>/<stage>/<table>/run_id=R/report_year=Y/report_month=M/   rows, clustered by feed
+    <root>/<stage>/<table>/report_year=Y/report_month=M/run_id=R/   rows, clustered by feed
     <root>/<stage>/records/R/                                       one record per finished slot
 
 A slot's newest record names the run that holds its rows, and readers see those rows only. Writing that
 record therefore replaces the slot in all of a stage's tables at once, even with nothing, and a job that
 stops earlier has changed nothing that anyone reads.
+
+A scan names only the folders of its months. Spark lists the runs below them, and a join with the records picks
+the right ones, so nothing that a job holds outside Spark grows with the number of feeds or runs.
 """
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
+from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.execution import measure
 from skyledger.functions.calendar import season
 from skyledger.operators.keys import newest
 from skyledger.plans.stages import SEASON, Stage
-from skyledger.schemas import ddl, no_rows, require_types
-from skyledger.sources.listing import count_matches, exists, glob, has_content, qualified
+from skyledger.schemas import PERIOD, ddl, no_rows, require_types
+from skyledger.sources.listing import (
+    count_matches,
+    existing_folders,
+    exists,
+    glob,
+    list_files,
+    parquet_columns,
+    qualified,
+)
+from skyledger.sources.staging import Staged, staged
+
+_FILES_PER_TYPE_CHECK = 10_000
 
 
 def new_run_id() -> str:
@@ -28,10 +45,37 @@ def new_run_id() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
-def slot_folder(stage: Stage, run_id: Column) -> Column:
-    """The folder, relative to a table, in which a run keeps a slot's rows."""
-    period = [F.expr(f"'{name}=' || {name}") for name in stage.partition]
-    return F.concat_ws("/", F.concat(F.lit("run_id="), run_id), *period)
+class Extent(NamedTuple):
+    """Where some slots' rows can lie: their periods, and their least and greatest feed and, if known, run."""
+
+    periods: Sequence[Sequence[int]]
+    feeds: Sequence[int]
+    runs: Sequence[str] = ()
+
+    @staticmethod
+    def measure(stage: Stage, run_ids: str, where: str = "true") -> Column:
+        """An aggregate for the fields, over the slots that meet ``where``. ``run_ids`` is SQL for an array."""
+
+        def of_slots(value: str) -> str:
+            return f"if({where}, {value}, NULL)"
+
+        def span(least: str, greatest: str) -> str:
+            return f"array_compact(array(min({of_slots(least)}), max({of_slots(greatest)})))"
+
+        period = of_slots(f"CAST(array({', '.join(stage.partition)}) AS array<int>)")
+        runs = span(f"array_min({run_ids})", f"array_max({run_ids})")
+        return F.expr(
+            f"struct(collect_set({period}) AS periods, {span('feed_id', 'feed_id')} AS feeds, {runs} AS runs)"
+        )
+
+    def united(self, other: "Extent") -> "Extent":
+        """An extent that covers both."""
+        return Extent(*([*mine, *theirs] for mine, theirs in zip(self, other, strict=True)))
+
+    def condition(self) -> Column:
+        """Keeps a scan away from the folders of other runs and the row groups of other feeds."""
+        in_feeds = F.col("feed_id").between(min(self.feeds, default=None), max(self.feeds, default=None))
+        return in_feeds & F.col("run_id").between(min(self.runs), max(self.runs)) if self.runs else in_feeds
 
 
 class Store:
@@ -64,80 +108,90 @@ class Store:
     def snapshot(self, stage: Stage, records: DataFrame | None = None) -> "Snapshot":
         """What ``records`` stand for, by default those in force. Later runs do not change a snapshot."""
         records = self.records(stage) if records is None else records
-        # One row per run and month, whatever the number of feeds.
-        by_folder = records.groupBy(slot_folder(stage, F.col("run_id")).alias("folder"))
-        extents = by_folder.agg(F.array(F.min("feed_id"), F.max("feed_id")).alias("feeds")).collect()
-        feeds = [feed for extent in extents for feed in extent.feeds]
-        in_feed_range = F.col("feed_id").between(min(feeds, default=None), max(feeds, default=None))
-        return Snapshot(self, stage, records, [extent.folder for extent in extents], in_feed_range)
+        if not exists(self.spark, self.path(stage, "records")):
+            return Snapshot(self, stage, records, Extent([], []))
+        extent = measure(records, extent=Extent.measure(stage, "array(run_id)"))["extent"]
+        return Snapshot(self, stage, records, Extent(*extent))
 
     def read(self, stage: Stage, table: str, where: Column | str = "true") -> DataFrame:
         """The rows in force of one table, for the slots whose records meet ``where``."""
         return self.snapshot(stage, self.records(stage).where(where)).table(table)
 
     def read_versions(self, stage: Stage, table: str, versions: DataFrame) -> DataFrame:
-        """The rows of the given slots and versions, in force or not. No other run's folder is opened."""
+        """The rows of the given slots and versions, in force or not. Files of earlier and later runs stay closed."""
         records = self.history(stage).join(versions, versions.columns, "left_semi")
         return self.snapshot(stage, newest(records, [*stage.slot, *stage.version], ["processed_at"])).table(table)
 
-    def empty_folders(self, stage: Stage, folders: Iterable[str]) -> list[str]:
-        """Those of the folders, relative to the stage's own, that are gone or hold no file."""
-        return [folder for folder in set(folders) if not has_content(self.spark, self.path(stage, folder))]
+    def period_folders(self, stage: Stage, table: str, extent: Extent) -> list[str]:
+        """The folders that a table has for the periods of an extent. For a stage without periods, its own."""
+        paths = {
+            "/".join([table, *(f"{name}={value}" for name, value in zip(stage.partition, period, strict=True))])
+            for period in extent.periods
+        }
+        folders = [self.path(stage, path) for path in sorted(paths)]
+        present = {entry.uri for entry in glob(self.spark, self.path(stage, table) + "/*" * len(stage.partition))}
+        return [folder for folder in folders if folder in present]
+
+    def scan(self, stage: Stage, table: str, extent: Extent) -> DataFrame:
+        """All rows within an extent, with their ``run_id``, whether or not a record names them."""
+        return self._scan(stage, table, self.period_folders(stage, table, extent)).where(extent.condition())
+
+    def plain(self, stage: Stage, table: str) -> DataFrame:
+        """All rows in a table's folder, as a reader that knows no records finds them."""
+        return self._scan(stage, table, existing_folders(self.spark, self.path(stage, table)))
+
+    def files(self, stage: Stage, table: str, extent: Extent | None = None) -> DataFrame:
+        """The listing of a table, or of its periods in an extent, with each file's period and ``run_id``."""
+        root = self.path(stage, table)
+        folders = None if extent is None else self.period_folders(stage, table, extent)
+        within = folders and [folder[len(root) + 1 :] for folder in folders]
+        return list_files(
+            self.spark, root, {name: PERIOD[name] for name in stage.partition} | {"run_id": "string"}, within
+        )
+
+    def write(self, stage: Stage, table: str, run_id: str, rows: DataFrame) -> DataFrame:
+        """Write a run's rows of one table from the tasks that have them, and return them as read back."""
+        rows = rows.selectExpr(*stage.stored_columns(table))
+        if not stage.tables[table].bulky:
+            rows = rows.sortWithinPartitions(*stage.partition, "feed_id", *stage.tables[table].sorted_by)
+        with staged(rows, self.path(stage), stage.partition) as files:
+            return self.adopt(stage, table, run_id, files)
 
-    def find_folders(self, stage: Stage, table: str, patterns: Iterable[str]) -> list[str]:
-        """The folders of a table that exist and match one of the ``slot_folder`` patterns."""
-        alternatives = ",".join(sorted(patterns))
-        if not alternatives:
-            return []
-        return [entry.uri for entry in glob(self.spark, self.path(stage, table, f"{{{alternatives}}}"))]
+    def adopt(self, stage: Stage, table: str, run_id: str, files: Staged) -> DataFrame:
+        """Make staged files a run's rows of one table, check their types, and return them as read back."""
 
-    def scan(self, stage: Stage, table: str, patterns: Iterable[str]) -> DataFrame:
-        """All rows in the matching folders, with their ``run_id``, whether or not a record names them."""
-        columns = {**stage.stored_columns(table), "run_id": "string"}
-        folders = self.find_folders(stage, table, patterns)
-        if not folders:
-            return no_rows(self.spark, columns)
-        return self.spark.read.schema(ddl(columns)).option("basePath", self.path(stage, table)).parquet(*folders)
-
-    def write(self, stage: Stage, table: str, run_id: str, rows: DataFrame, compact: bool) -> DataFrame:
-        """Write a run's rows of one table, and return them as read back from the files.
-
-        ``compact`` shuffles the rows into few, sorted files. Otherwise each task writes the rows that it has.
-        """
-        columns = stage.stored_columns(table)
-        folder = self.path(stage, table, f"run_id={run_id}")
-        rows = rows.selectExpr(*columns)
-        if compact:
-            # Adaptive execution merges small periods into one task and splits a large one over many.
-            rows = rows.hint("rebalance", *(stage.partition or stage.slot))
-            rows = rows.sortWithinPartitions(*stage.partition, "feed_id", *stage.tables[table].sorted_by)
-        rows.write.partitionBy(*stage.partition).parquet(folder)
+        def folder_of(partition: str) -> str:
+            return self.path(stage, table, f"{partition}run_id={run_id}")
 
-        if not has_content(self.spark, folder):
-            return no_rows(self.spark, columns)
-        stored = self.spark.read.parquet(folder)
-        require_types(stored, columns, f"Stored {table}")
-        return stored
+        folders = list(map(folder_of, files.publish(folder_of)))
+        for folder in folders[:1]:
+            require_types(PERIOD | parquet_columns(self.spark, folder), stage.stored_columns(table), f"Stored {table}")
+        return self._scan(stage, table, folders).drop("run_id")
 
     def append_records(self, stage: Stage, run_id: str, records: DataFrame) -> None:
         """Put the records in force."""
-        stamped = records.withColumn("processed_at", F.current_timestamp())
-        typed = stamped.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in stage.record.items()])
+        self.copy_records(stage, run_id, records.withColumn("processed_at", F.current_timestamp()))
+
+    def copy_records(self, stage: Stage, run_id: str, records: DataFrame) -> None:
+        """Add records with the times that they have."""
+        typed = records.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in stage.record.items()])
         typed.write.parquet(self.path(stage, "records", run_id))
 
+    def _scan(self, stage: Stage, table: str, folders: list[str]) -> DataFrame:
+        columns = {**stage.stored_columns(table), "run_id": "string"}
+        if not folders:
+            return no_rows(self.spark, columns)
+        return self.spark.read.schema(ddl(columns)).option("basePath", self.path(stage, table)).parquet(*folders)
+
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A fixed set of records, and through them a consistent view of all of a stage's tables.
-
-    ``folders`` and ``in_feed_range`` keep scans away from the files and row groups of other slots.
-    """
+    """A fixed set of records, and through them a consistent view of all of a stage's tables."""
 
     store: Store
     stage: Stage
     records: DataFrame
-    folders: list[str]
-    in_feed_range: Column
+    extent: Extent
 
     def table(self, name: str) -> DataFrame:
         """One table as readers see it. A season appears once, although each of its months holds a copy."""
@@ -149,13 +203,19 @@ class Snapshot:
 
     def slot_rows(self, name: str) -> DataFrame:
         """The rows that were stored in one table for each of the records."""
-        rows = self.store.scan(self.stage, name, self.folders).where(self.in_feed_range)
+        return self.run_rows(name).drop("run_id")
+
+    def run_rows(self, name: str) -> DataFrame:
+        """The same rows with their ``run_id``."""
+        rows = self.store.scan(self.stage, name, self.extent)
         recorded = rows.join(self.records, [*self.stage.slot, "run_id"], "left_semi")
-        return recorded.selectExpr(*self.stage.stored_columns(name))
+        return recorded.selectExpr(*self.stage.stored_columns(name), "run_id")
 
     def require_types(self, name: str) -> None:
         """Fail unless the files of one table hold its columns with their types. Scans take that on trust."""
-        spark, folders = self.store.spark, self.store.find_folders(self.stage, name, self.folders)
-        if filled := [folder for folder in folders if has_content(spark, folder)]:
-            reader = spark.read.options(basePath=self.store.path(self.stage, name), mergeSchema=True)
-            require_types(reader.parquet(*filled), self.stage.stored_columns(name), f"Stored {name}")
+        store, stage = self.store, self.stage
+        files = store.files(stage, name, self.extent).join(self.records, [*stage.partition, "run_id"], "left_semi")
+        for some in batched(files.select("uri").toLocalIterator(), _FILES_PER_TYPE_CHECK):
+            reader = store.spark.read.options(basePath=store.path(stage, name), mergeSchema=True)
+            stored = reader.parquet(*(file.uri for file in some))
+            require_types(dict(stored.dtypes), stage.stored_columns(name), f"Stored {name}")

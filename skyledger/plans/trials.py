@@ -10,6 +10,7 @@ from skyledger.operators.rejections import rejection_figures
 from skyledger.schemas import FLIGHT_FILE_WIDTH
 from skyledger.sources import airport_csv, flight_csv
 from skyledger.sources.deliveries import fingerprint_flight_files
+from skyledger.sources.lines import read_lines
 from skyledger.sources.listing import list_files
 
 
@@ -19,13 +20,13 @@ def try_flight_files(
     """The ``status``, header faults and quality counts of the file at ``path``, or of each file in that folder."""
     rules = flight_csv.header_rules(source_columns)
     files = fingerprint_flight_files(list_files(spark, path).selectExpr("file_name", "uri AS source_uri"))
-    files = materialize(flight_csv.read_headers(files, "source_uri"))
-    layouts = files.where(meets_all(rules)).select("file_name", "positions")
+    files = materialize(files.join(flight_csv.describe_files(spark, path, {}), "file_name", "left"))
+    layouts = files.where(meets_all(rules)).select("file_name", "layout")
     lines = flight_csv.read_record_lines(spark, path, {}).join(layouts, "file_name")
     period = {"report_year": F.lit(year), "report_month": F.lit(month)}
-    raw = materialize(flight_csv.bind_columns(lines, source_columns)).withColumns(period)
+    raw = materialize(flight_csv.bind_columns(lines)).withColumns(period)
     return _report(
-        files.drop("source_uri", "positions"),
+        files.drop("source_uri", "layout", "parsed_rows"),
         validation.flight_quality(raw, ["file_name"]),
         validation.reject_flights(raw),
         {**rules, "row_count_mismatch": "input_rows = row_count"},
@@ -34,7 +35,7 @@ def try_flight_files(
 
 def try_airport_lists(spark: SparkSession, path: str) -> DataFrame:
     """The ``status``, shape and quality counts of the list at ``path``, or of each list in that folder."""
-    shapes = airport_csv.measure_shape(airport_csv.read_lines(spark, path, {}), ["file_name"])
+    shapes = airport_csv.measure_shape(read_lines(spark, path, {}), ["file_name"])
     raw, _ = airport_csv.read_airport_files(spark, path)
     return _report(
         shapes,

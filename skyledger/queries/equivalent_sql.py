@@ -15,6 +15,7 @@ _CHECKED = {
     "checked_reissues": ("flight_checks", "flight_reissues"),
     "checked_file_rows": ("flight_checks", "scan_flights_csv"),
     "checked_airports": ("airport_checks", "airport_records"),
+    "checked_revised_airports": ("airport_checks", "airport_reissues"),
     "checked_list_rows": ("airport_checks", "scan_airports_csv"),
 }
 

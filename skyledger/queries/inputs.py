@@ -1,6 +1,7 @@
 """The inputs that many queries start from."""
 
 from collections.abc import Iterable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from skyledger.operators.measures import add_up, tally
 from skyledger.operators.validation import accept_airports, accept_cancellations, accept_flights
 from skyledger.plans.airport_silver import validate_airport_records
 from skyledger.plans.flight_silver import validate_flight_records
+from skyledger.plans.gold import NO_FLIGHTS
 from skyledger.plans.options import Options
 from skyledger.plans.store import Store
 from skyledger.schemas import PERIOD
@@ -20,6 +22,9 @@ from skyledger.sources.tables import read_table
 # A repeated airport code costs a summary some names, which is no reason to withhold its figures.
 TOLERANT = Options(allow_repeated_codes=True)
 
+# A query fails rather than return a result that lacks a month. Only a month without flights has nothing to show.
+STRICT = replace(TOLERANT, tolerated_problems=(NO_FLIGHTS,))
+
 
 def flights(spark: SparkSession, folder: str, table: str = "flight_records") -> DataFrame:
     """The accepted flights of a raw table, typed."""
@@ -57,7 +62,7 @@ def validated_store(spark: SparkSession, folder: str) -> Store:
     store = new_store(spark)
     in_parallel(
         spark,
-        partial(validate_flight_records, store, read_table(spark, folder, "flight_records")),
-        partial(validate_airport_records, store, read_table(spark, folder, "airport_records"), TOLERANT),
+        partial(validate_flight_records, store, read_table(spark, folder, "flight_records"), STRICT),
+        partial(validate_airport_records, store, read_table(spark, folder, "airport_records"), STRICT),
     )
     return store

@@ -1,5 +1,7 @@
 """The publishing jobs, each run into a new store together with the stages that it depends on."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.operators.catalog import SUMMARIES
@@ -7,13 +9,16 @@ from skyledger.operators.enrichment import COVERAGE
 from skyledger.plans.airport_silver import validate_landed_airports
 from skyledger.plans.enriched import enrich_flights
 from skyledger.plans.flight_silver import validate_flight_records, validate_landed_flights
-from skyledger.plans.gold import publish_analytics, publish_carrier_summary
+from skyledger.plans.gold import NO_FLIGHTS
+from skyledger.plans.inspection import account_for_months
 from skyledger.plans.landing import land_airport_lists, land_flight_files
+from skyledger.plans.options import Options
 from skyledger.plans.serving import document_index
-from skyledger.plans.stages import CARRIER_GOLD, MONTH, SERVING
-from skyledger.plans.workflows import TO_SERVING, run_all_stages, run_steps
-from skyledger.queries.inputs import TOLERANT, new_store, validated_store
+from skyledger.plans.stages import ANALYTICS_GOLD, CARRIER_GOLD, MONTH, SERVING
+from skyledger.plans.workflows import TO_ANALYTICS, TO_CARRIER_SUMMARY, TO_SERVING, run_all_stages, run_steps
+from skyledger.queries.inputs import STRICT, TOLERANT, new_store, validated_store
 from skyledger.schemas import LINEAGE, PERIOD
+from skyledger.sources.flight_csv import header_rules
 from skyledger.sources.tables import read_table
 
 _STATUS = "coalesce(problem, outcome) AS status"
@@ -47,7 +52,7 @@ def build_flight_silver_from_files(spark: SparkSession, folder: str) -> DataFram
 
 def build_flight_silver(spark: SparkSession, folder: str) -> DataFrame:
     """Store typed flights and quarantined rows, and return each month's quality record."""
-    records = validate_flight_records(new_store(spark), read_table(spark, folder, "flight_records"))
+    records = validate_flight_records(new_store(spark), read_table(spark, folder, "flight_records"), STRICT)
     return records.selectExpr(*PERIOD, "flight_source_sha256 AS source_sha256", *_FLIGHT_COUNTS)
 
 
@@ -69,7 +74,8 @@ def build_airport_silver(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_enriched_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Store enriched flights, unless an airport code repeats, and return each month's match coverage."""
-    months = enrich_flights(validated_store(spark, folder)).where("input_rows > 0")
+    options = Options(tolerated_problems=("duplicate_codes",))
+    months = enrich_flights(validated_store(spark, folder), options).where("input_rows > 0")
     return months.selectExpr(
         *PERIOD,
         *LINEAGE,
@@ -84,17 +90,14 @@ def build_enriched_flights(spark: SparkSession, folder: str) -> DataFrame:
 def build_carrier_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Publish each carrier's monthly summary, checked and tied to its sources, and return it as stored."""
     store = validated_store(spark, folder)
-    enrich_flights(store, TOLERANT)
-    publish_carrier_summary(store)
+    run_steps(store, TO_CARRIER_SUMMARY, STRICT)
     return store.read(CARRIER_GOLD, "carrier_summary").select(*SUMMARIES["carrier_summary"].columns)
 
 
 def build_analytics_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the eight analytics tables as one bundle, and return the rows and flights stored in each."""
-    store = validated_store(spark, folder)
-    enrich_flights(store, TOLERANT)
     return (
-        publish_analytics(store)
+        run_steps(validated_store(spark, folder), TO_ANALYTICS, STRICT)[ANALYTICS_GOLD.name]
         .where("input_rows > 0")
         .selectExpr(*PERIOD, "table_flights", "explode(table_rows) AS (table_name, stored_rows)")
         .selectExpr(*PERIOD, "table_name", "stored_rows", "table_flights[table_name] AS flight_total")
@@ -104,14 +107,16 @@ def build_analytics_gold(spark: SparkSession, folder: str) -> DataFrame:
 def load_serving_store(spark: SparkSession, folder: str) -> DataFrame:
     """Publish and serve all nine summaries, and return the id and lineage of every served document."""
     store = validated_store(spark, folder)
-    run_steps(store, TO_SERVING, TOLERANT)
+    run_steps(store, TO_SERVING, STRICT)
     return document_index(store.snapshot(SERVING)).select("document_id", "collection_name", *PERIOD, "lineage.*")
 
 
 def files_to_serving(spark: SparkSession, folder: str) -> DataFrame:
     """Run every stage from the delivered files on, and return each feed's served route documents."""
     store, airports = new_store(spark), read_table(spark, folder, "airport_records")
-    run_all_stages(store, read_table(spark, folder, "flight_files"), airports, TOLERANT)
+    # A faulty file adds nothing by design. Any other refusal would leave out routes that are due.
+    options = replace(STRICT, tolerated_problems=(*header_rules(), "row_count_mismatch", NO_FLIGHTS))
+    run_all_stages(store, read_table(spark, folder, "flight_files"), airports, options)
     return store.read(SERVING, "route_summary").select(
         *MONTH,
         "origin",
@@ -125,3 +130,11 @@ def files_to_serving(spark: SparkSession, folder: str) -> DataFrame:
         "arrival_delay_rate",
         "lineage.flight_source_sha256",
     )
+
+
+def backfill_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every stage from the delivered files on, and tell of each month whether it is served, or why not."""
+    store, airports = new_store(spark), read_table(spark, folder, "airport_records")
+    return account_for_months(
+        store, run_all_stages(store, read_table(spark, folder, "flight_files"), airports, TOLERANT)
+    )

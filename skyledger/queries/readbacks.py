@@ -9,7 +9,8 @@ from skyledger.plans import stages
 from skyledger.plans.airport_silver import validate_landed_airports
 from skyledger.plans.enriched import enrich_flights
 from skyledger.plans.landing import land_airport_lists, land_flight_files
-from skyledger.plans.readback import read_back
+from skyledger.plans.options import Options
+from skyledger.plans.readback import read_back, read_back_all_months
 from skyledger.plans.workflows import TO_SUMMARIES, run_steps
 from skyledger.queries.inputs import TOLERANT, new_store, validated_store
 from skyledger.schemas import PERIOD
@@ -31,7 +32,7 @@ def airport_readback(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each feed's stored airports have the types, rows, codes and rejection reasons of their record."""
     store = new_store(spark)
     land_airport_lists(store, read_table(spark, folder, "airport_files"))
-    validate_landed_airports(store)
+    validate_landed_airports(store, Options(tolerated_problems=("duplicate_codes",)))
     return read_back(store, [stages.AIRPORT_SILVER]).drop(*PERIOD, "stage")
 
 
@@ -39,11 +40,11 @@ def enriched_readback(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each month's stored enriched flights have the types, rows and match counts of their record."""
     store = validated_store(spark, folder)
     enrich_flights(store, TOLERANT)
-    return read_back(store, [stages.ENRICHED]).drop("feed_id", "stage")
+    return read_back_all_months(store, [stages.ENRICHED]).drop("feed_id", "stage")
 
 
 def summary_readback(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each month's nine stored summaries have the types, rows and totals of their records."""
     store = validated_store(spark, folder)
     run_steps(store, TO_SUMMARIES, TOLERANT)
-    return read_back(store, [stages.CARRIER_GOLD, stages.ANALYTICS_GOLD]).drop("feed_id")
+    return read_back_all_months(store, [stages.CARRIER_GOLD, stages.ANALYTICS_GOLD]).drop("feed_id")

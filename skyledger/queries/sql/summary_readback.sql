@@ -22,4 +22,5 @@ FROM (
             SELECT report_year, report_month, count(*) AS carriers FROM carrier_summary GROUP BY ALL
         ) USING (report_year, report_month)
     )
+    WHERE total > 0
 )

@@ -25,11 +25,11 @@ def stream_file_arrivals(spark: SparkSession, folder: str, root: str | None = No
 
 def stream_flight_validation(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Validate flights as they arrive, and count the stored rows by month and first reason for rejection."""
-    accepted, rejected = _caught_up(jobs.flight_validation, spark, folder, root)
+    (validated,) = _caught_up(jobs.flight_validation, spark, folder, root)
     return (
-        accepted.read()
+        validated.read("flights")
         .selectExpr(*PERIOD, "'accepted' AS outcome")
-        .union(rejected.read().selectExpr(*PERIOD, "rejection_reasons[0]"))
+        .union(validated.read("rejected_flights").selectExpr(*PERIOD, "rejection_reasons[0]"))
         .groupBy(*PERIOD, "outcome")
         .agg(F.expr("count(*) AS stored_rows"))
     )

@@ -103,9 +103,8 @@ def require_columns(table: DataFrame, required: Iterable[str], label: str) -> No
         raise SchemaError(f"{label} lack columns: {', '.join(missing)}")
 
 
-def require_types(table: DataFrame, expected: Columns, label: str) -> None:
+def require_types(actual: Columns, expected: Columns, label: str) -> None:
     """Fail unless every expected column is present with exactly its type."""
-    actual = dict(table.dtypes)
     wrong = [
         f"{name} is {actual.get(name, 'absent')}, not {kind}"
         for name, kind in expected.items()

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from skyledger.execution import materialize
 from skyledger.functions import csv
 from skyledger.functions.rules import Rules, breaks_any, meets_all
-from skyledger.schemas import RAW_AIRPORT, Columns, ddl, no_rows
-from skyledger.sources.listing import exists
+from skyledger.schemas import RAW_AIRPORT
+from skyledger.sources.lines import read_lines
 
 AIRPORT_FILE_WIDTH = len(RAW_AIRPORT)
 NULL_TEXT = r"\N"
@@ -42,18 +42,6 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     return bind_columns(snapshots.where(is_well_formed()).select("snapshot_id", lines).hint("rebalance"))
 
 
-def read_lines(spark: SparkSession, root: str, folder_columns: Columns) -> DataFrame:
-    """Every ``line`` of the UTF-8 files below ``root``, empty ones included, with the ``file_name``."""
-    if not exists(spark, root):
-        return no_rows(spark, {**folder_columns, "file_name": "string", "line": "string"})
-    lines = spark.read.schema(ddl({"value": "string", **folder_columns})).text(root, lineSep="\n")
-    return lines.select(
-        *folder_columns,
-        F.col("_metadata.file_name"),
-        csv.without_carriage_return(F.col("value")).alias("line"),
-    )
-
-
 def measure_shape(lines: DataFrame, file_key: Iterable[str]) -> DataFrame:
     """The ``row_count`` and ``bad_rows`` of each file, from its lines."""
     bad_rows = F.count_if(_is_bad(F.col("line"))).alias("bad_rows")
@@ -61,10 +49,13 @@ def measure_shape(lines: DataFrame, file_key: Iterable[str]) -> DataFrame:
 
 
 def bind_columns(lines: DataFrame) -> DataFrame:
-    """Replace ``line`` by the airport columns, as text."""
+    """Replace ``line`` by the airport columns, as text. An unquoted empty field is null, and so is ``NULL_TEXT``."""
+    written = csv.quoted_fields(F.col("line"))
+    values = F.transform(written, lambda field: F.when(field != "", F.nullif(csv.unquoted(field), F.lit(NULL_TEXT))))
     # Through a plain projection Spark would push later filters down, and parse the line again for each.
-    record = F.inline(F.array(csv.record(F.col("line"), RAW_AIRPORT, NULL_TEXT)))
-    return lines.select("*", record).drop("line")
+    parsed = lines.select("*", F.explode(F.array(values)).alias("fields"))
+    bound = [f"get(fields, {position}) AS {name}" for position, name in enumerate(RAW_AIRPORT)]
+    return parsed.selectExpr("* EXCEPT (line, fields)", *bound)
 
 
 def read_airport_files(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -72,7 +63,7 @@ def read_airport_files(spark: SparkSession, root: str) -> tuple[DataFrame, DataF
 
     Both have a ``file_name``. A file without bytes is in neither, since Spark does not list it.
     """
-    lines = read_lines(spark, root, {})
+    lines = read_lines(spark, root, {}).select("file_name", "line")
     shapes = materialize(measure_shape(lines, ["file_name"]))
     well_formed = lines.join(shapes.where(meets_all(SHAPE_RULES)), "file_name", "left_semi")
     return bind_columns(well_formed), shapes.where(breaks_any(SHAPE_RULES))

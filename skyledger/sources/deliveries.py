@@ -69,7 +69,7 @@ def fingerprint_flight_files(files: DataFrame) -> DataFrame:
             csv.line_count(text).alias("line_count"),
         )
     else:
-        files, measured = spread(files), fingerprint("source_uri")
+        files, measured = spread(files), fingerprint(files.sparkSession, "source_uri")
     return (
         files.withColumn("measured", measured)
         .selectExpr(

@@ -4,37 +4,35 @@ Spark spreads the files over tasks. A task streams each file in chunks, so a fil
 """
 
 import hashlib
-import io
-import posixpath
 import sys
-import uuid
-from collections.abc import Iterable, Iterator
-from urllib.parse import quote
+from collections.abc import Iterator
+from functools import partial
 
 import pandas as pd
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.sources.storage import Storage
+
 # Sends this module's functions along with the task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CHUNK_BYTES = 8 * 1024 * 1024
 
 
-def first_line(uri: str) -> Column:
-    """The first line of the file named in column ``uri``, with its line end; null if the file is gone."""
-    return F.pandas_udf(_first_lines, "binary")(uri).cast("string")
-
-
-def fingerprint(uri: str) -> Column:
+def fingerprint(spark: SparkSession, uri: str) -> Column:
     """A struct of ``size_bytes``, ``sha256`` and ``line_count`` for the file named in column ``uri``.
 
     A file that is not named, or is gone, has no bytes.
     """
-    return F.pandas_udf(_fingerprints, "size_bytes bigint, sha256 string, line_count bigint")(uri)
+    storage = Storage.of(spark)
+
+    def fingerprints(uris: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_measure(storage, each) for each in uris], columns=["size_bytes", "sha256", "line_count"])
+
+    return F.pandas_udf(fingerprints, "size_bytes bigint, sha256 string, line_count bigint")(uri)
 
 
 def spread(files: DataFrame) -> DataFrame:
@@ -53,85 +51,40 @@ def write_files(files: DataFrame) -> None:
         jobs = files.selectExpr("file_uri", "CAST(file_text AS binary) AS content")
     else:
         jobs = spread(files.select("file_uri", "source_uri", "sha256"))
-    jobs.mapInArrow(_write_batches, "file_uri string").write.format("noop").mode("append").save()
-
-
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """Hadoop leaves its URIs unescaped and has a scheme of its own for S3."""
-    if uri.startswith("s3a://"):
-        uri = "s3" + uri.removeprefix("s3a")
-    return fs.FileSystem.from_uri(quote(uri, safe=":/@"))
-
-
-def _is_file(uri: str) -> bool:
-    file_system, path = _locate(uri)
-    return file_system.get_file_info(path).is_file
+    write = partial(_write_batches, Storage.of(files.sparkSession))
+    jobs.mapInArrow(write, "file_uri string").write.format("noop").mode("append").save()
 
 
-def _open(uri: str) -> pa.NativeFile:
-    file_system, path = _locate(uri)
-    return file_system.open_input_stream(path, compression=None)
-
-
-def _chunks(uri: str) -> Iterator[bytes]:
-    with _open(uri) as source:
+def _chunks(storage: Storage, uri: str) -> Iterator[bytes]:
+    with storage.open(uri) as source:
         while chunk := source.read(_CHUNK_BYTES):
             yield chunk
 
 
-def _verified(uri: str, sha256: str) -> Iterator[bytes]:
+def _verified(storage: Storage, uri: str, sha256: str) -> Iterator[bytes]:
     digest = hashlib.sha256()
-    for chunk in _chunks(uri):
+    for chunk in _chunks(storage, uri):
         digest.update(chunk)
         yield chunk
     if digest.hexdigest() != sha256:
         raise OSError(f"{uri} changed while it was being copied")
 
 
-def _first_lines(uris: pd.Series) -> pd.Series:
-    def read(uri: str) -> bytes | None:
-        try:
-            with io.BufferedReader(_open(uri)) as source:
-                return source.readline()
-        except FileNotFoundError:
-            return None
-
-    return uris.map(read)
-
-
-def _fingerprints(uris: pd.Series) -> pd.DataFrame:
-    def measure(uri: str | None) -> tuple[int, str, int]:
-        digest, size, line_ends, open_line = hashlib.sha256(), 0, 0, False
-        for chunk in _chunks(uri) if pd.notna(uri) and _is_file(uri) else ():
-            digest.update(chunk)
-            size += len(chunk)
-            line_ends += chunk.count(b"\n")
-            open_line = not chunk.endswith(b"\n")
-        return size, digest.hexdigest(), line_ends + open_line
-
-    return pd.DataFrame(map(measure, uris), columns=["size_bytes", "sha256", "line_count"])
+def _measure(storage: Storage, uri: str | None) -> tuple[int, str, int]:
+    digest, size, line_ends, open_line = hashlib.sha256(), 0, 0, False
+    for chunk in _chunks(storage, uri) if pd.notna(uri) and storage.is_file(uri) else ():
+        digest.update(chunk)
+        size += len(chunk)
+        line_ends += chunk.count(b"\n")
+        open_line = not chunk.endswith(b"\n")
+    return size, digest.hexdigest(), line_ends + open_line
 
 
-def _write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_batches(storage: Storage, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for job in batch.to_pylist():
-            chunks = [job["content"]] if "content" in job else _verified(job["source_uri"], job["sha256"])
-            _write_once(job["file_uri"], chunks)
+            if not storage.is_file(job["file_uri"]):
+                chunks = [job["content"]] if "content" in job else _verified(storage, job["source_uri"], job["sha256"])
+                with storage.create(job["file_uri"]) as target:
+                    target.writelines(chunks)
         yield batch.select(["file_uri"])
-
-
-def _write_once(uri: str, chunks: Iterable[bytes]) -> None:
-    if _is_file(uri):
-        return
-    file_system, path = _locate(uri)
-    folder, name = posixpath.split(path)
-    partial = f"{folder}/.{name}.{uuid.uuid4().hex}.partial"
-    file_system.create_dir(folder)
-    target = file_system.open_output_stream(partial, compression=None)
-    try:
-        with target:
-            target.writelines(chunks)
-    except OSError:
-        file_system.delete_file(partial)
-        raise
-    file_system.move(partial, path)

@@ -9,8 +9,8 @@ from skyledger.execution import materialize
 from skyledger.functions import csv
 from skyledger.functions.rules import Rules, meets_all
 from skyledger.schemas import FLIGHT_FILE_WIDTH, FLIGHT_HEADERS, PERIOD, Columns, ddl, no_rows
-from skyledger.sources.file_tasks import first_line, spread
-from skyledger.sources.listing import existing_folders, list_files
+from skyledger.sources.lines import read_lines
+from skyledger.sources.listing import existing_folders
 
 _REQUIRED = "array({})".format(", ".join(f"'{header}'" for header in FLIGHT_HEADERS.values()))
 
@@ -27,9 +27,13 @@ def header_rules(width: int = FLIGHT_FILE_WIDTH) -> Rules:
 def describe_headers(files: DataFrame, text: str) -> DataFrame:
     """Replace the column ``text``, which begins with a header line, by what that header holds.
 
-    Adds ``column_count``, the sorted lists ``duplicate_columns`` and ``missing_columns``, and
-    ``positions``: where each required column stands, from 0. Nameless fields are never duplicates.
+    Adds ``column_count``, the sorted lists ``duplicate_columns`` and ``missing_columns``, and the ``layout``
+    that ``bind_columns`` needs for a file that misses none. Nameless fields are never duplicates.
     """
+    layout = F.struct(
+        csv.field_picker(F.col("ascending")).alias("picker"),
+        F.expr("transform(positions, position -> CAST(array_position(ascending, position) - 1 AS int)) AS places"),
+    )
     # Through a plain projection Spark would push later filters down, and split the header again for every name.
     named = files.select("*", F.explode(F.array(csv.fields(csv.header_line(F.col(text))))).alias("names"))
     return (
@@ -42,13 +46,26 @@ def describe_headers(files: DataFrame, text: str) -> DataFrame:
             f"sort_array(array_except({_REQUIRED}, names)) AS missing_columns",
             f"transform({_REQUIRED}, name -> CAST(array_position(names, name) - 1 AS int)) AS positions",
         )
-        .drop(text, "names", "sorted_names")
+        .withColumn("ascending", F.sort_array("positions"))
+        .withColumn("layout", layout)
+        .drop(text, "names", "sorted_names", "positions", "ascending")
     )
 
 
-def read_headers(files: DataFrame, uri: str) -> DataFrame:
-    """``describe_headers`` for the stored files named in column ``uri``; all null for a file that is gone."""
-    return describe_headers(spread(files).withColumn("header", first_line(uri)), "header")
+def describe_files(
+    spark: SparkSession, root: str, folder_columns: Columns, within: Iterable[str] | None = None
+) -> DataFrame:
+    """``describe_headers`` for each non-empty file below ``root``, with its ``file_name`` and ``parsed_rows``.
+
+    Those are the lines after the first that are not empty. No line but the header is taken apart.
+    """
+    lines = read_lines(spark, root, folder_columns, within).withColumn("place", F.monotonically_increasing_id())
+    files = lines.groupBy(*folder_columns, "file_name").agg(
+        F.expr("min_by(line, if(in_first_split, place, NULL)) AS header"),
+        F.count_if(~csv.is_empty(F.col("line"))).alias("parsed_rows"),
+    )
+    records = F.col("parsed_rows") - F.when(csv.is_empty(F.col("header")), 0).otherwise(1)
+    return describe_headers(files.withColumn("parsed_rows", records), "header")
 
 
 def read_record_lines(
@@ -56,8 +73,8 @@ def read_record_lines(
 ) -> DataFrame:
     """Every non-empty ``line`` after the header of each file below ``root``, with the ``file_name``.
 
-    Large files are split over tasks. The CSV reader is used only for its knowledge of which line is a
-    file's first; with a separator that is not a character, it leaves lines whole.
+    Large files are split over tasks. The CSV reader is used only for its knowledge of which line is a file's
+    first. Its separator and quote are the line end itself, which no line can hold, so it leaves lines whole.
     """
     folders = existing_folders(spark, root, within)
     if not folders:
@@ -65,7 +82,7 @@ def read_record_lines(
     reader = spark.read.schema(ddl({"line": "string", **folder_columns}))
     if folder_columns:
         reader = reader.option("basePath", root)
-    lines = reader.csv(folders, header=True, sep="\uffff", quote="", lineSep="\n")
+    lines = reader.csv(folders, header=True, sep="\n", quote="\n", escape="\n", lineSep="\n")
     return lines.select(
         *folder_columns,
         F.col("_metadata.file_name"),
@@ -73,16 +90,14 @@ def read_record_lines(
     )
 
 
-def bind_columns(lines: DataFrame, width: int = FLIGHT_FILE_WIDTH) -> DataFrame:
-    """Replace ``line`` and its file's ``positions`` by the source columns, as text."""
-    positional = {f"field_{position}": "string" for position in range(width)}
-    kept = [name for name in lines.columns if name not in ("line", "positions")]
-    bound = [f"get(fields, positions[{place}]) AS {name}" for place, name in enumerate(FLIGHT_HEADERS)]
-    return (
-        lines.select(*kept, "positions", csv.record(F.col("line"), positional).alias("record"))
-        .selectExpr(*kept, "positions", "array(record.*) AS fields")
-        .selectExpr(*kept, *bound)
-    )
+def bind_columns(lines: DataFrame) -> DataFrame:
+    """Replace ``line`` and its file's ``layout`` by the source columns, as text. Unused fields are only skipped."""
+    picked = csv.picked_fields(F.col("line"), F.col("layout.picker"), len(FLIGHT_HEADERS))
+    values = F.transform(picked, lambda field: F.when(~field.isin("", '"', '""'), csv.unquoted(field)))
+    bound = [f"get(fields, layout.places[{number}]) AS {name}" for number, name in enumerate(FLIGHT_HEADERS)]
+    # Through a plain projection Spark would push later filters down, and parse the line again for each.
+    parsed = lines.select("*", F.explode(F.array(values)).alias("fields"))
+    return parsed.selectExpr("* EXCEPT (line, layout, fields)", *bound)
 
 
 def read_flight_folders(spark: SparkSession, root: str) -> DataFrame:
@@ -90,7 +105,7 @@ def read_flight_folders(spark: SparkSession, root: str) -> DataFrame:
 
     Each row has its ``file_name`` and the period of its folder.
     """
-    headers = read_headers(list_files(spark, root, PERIOD), "uri").where(meets_all(header_rules()))
-    layouts = headers.select(*PERIOD, "file_name", "positions")
-    lines = read_record_lines(spark, root, PERIOD)
-    return bind_columns(lines.join(materialize(layouts), [*PERIOD, "file_name"]))
+    layouts = describe_files(spark, root, PERIOD).where(meets_all(header_rules())).select(
+        *PERIOD, "file_name", "layout"
+    )
+    return bind_columns(read_record_lines(spark, root, PERIOD).join(materialize(layouts), [*PERIOD, "file_name"]))

@@ -1,16 +1,18 @@
 """Looks at what a file system holds, through Hadoop, so that any location Spark can read will do."""
 
+import json
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from copy import copy
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from skyledger.schemas import Columns, ddl, no_rows
+from skyledger.schemas import Columns, no_rows
 
 _FILE = {"uri": "string", "file_name": "string", "size_bytes": "bigint", "modified_at": "timestamp"}
-_BINARY_FILE = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
 
 
 class Entry(NamedTuple):
@@ -42,10 +44,23 @@ class OwnFolder:
     """A folder with a new name that is created here. Only such a folder, or a part of it, is ever removed."""
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str):
-        self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+        self._spark, self.path = spark, f"{parent}/{purpose}-{uuid.uuid4().hex}"
         self._file_system, self._created = _resolve(spark, self.path)
         self._file_system.mkdirs(self._created)
 
+    def move_out(self, part: str, destination: str) -> "OwnFolder":
+        """Put a folder from within this one in its final place, where nothing may exist yet."""
+        if not f"{part}/".startswith(f"{self.path}/"):
+            raise ValueError(f"{part} is not within {self.path}")
+        moved = copy(self)
+        moved.path, (_, moved._created) = destination, _resolve(self._spark, destination)
+        self._file_system.mkdirs(moved._created.getParent())
+        if exists(self._spark, destination) or not self._file_system.rename(
+            _resolve(self._spark, part)[1], moved._created
+        ):
+            raise OSError(f"{part} could not be moved to {destination}")
+        return moved
+
     def remove(self) -> None:
         """Remove the folder with all that it holds."""
         self._file_system.delete(self._created, True)
@@ -102,13 +117,25 @@ def list_files(
     folders = existing_folders(spark, root, within)
     if not folders:
         return no_rows(spark, _FILE | folder_columns)
-    reader = spark.read.format("binaryFile").schema(ddl(_BINARY_FILE | folder_columns))
-    files = reader.load(folders, basePath=root) if folder_columns else reader.load(folders, recursiveFileLookup=True)
-    return files.selectExpr(
-        "path AS uri", "_metadata.file_name", "length AS size_bytes", "modificationTime AS modified_at", *folder_columns
+    # Spark's own discovery of such columns fails where the folders hold no file.
+    from_folders = [
+        f"try_cast(regexp_extract(path, '.*/{name}=([^/]*)/', 1) AS {kind}) AS {name}"
+        for name, kind in folder_columns.items()
+    ]
+    return spark.read.load(folders, "binaryFile", recursiveFileLookup=True).selectExpr(
+        "path AS uri", "_metadata.file_name", "length AS size_bytes", "modificationTime AS modified_at", *from_folders
     )
 
 
+def parquet_columns(spark: SparkSession, folder: str) -> Columns:
+    """The columns that Spark wrote to a folder's first Parquet file, from its footer and without starting a job."""
+    _, location = _resolve(spark, glob(spark, f"{folder}/*.parquet")[0].uri)
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    notes = reader.readFooter(spark._jsc.hadoopConfiguration(), location).getFileMetaData().getKeyValueMetaData()
+    schema = StructType.fromJson(json.loads(notes["org.apache.spark.sql.parquet.row.metadata"]))
+    return {field.name: field.dataType.simpleString() for field in schema}
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -38,7 +38,9 @@ class Storage:
     def of(cls, spark: SparkSession) -> "Storage":
         """Access with the session's ``spark.hadoop.*`` settings."""
         settings = spark.sparkContext.getConf().getAll()
-        return cls({key.removeprefix(_HADOOP_PREFIX): value for key, value in settings if key.startswith(_HADOOP_PREFIX)})
+        return cls(
+            {key.removeprefix(_HADOOP_PREFIX): value for key, value in settings if key.startswith(_HADOOP_PREFIX)}
+        )
 
     def locate(self, uri: str) -> tuple[fs.FileSystem, str]:
         """The file system of a URI, which Hadoop leaves unescaped, and the path within it."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.schemas import PERIOD
 from skyledger.sources.deliveries import fingerprint_flight_files, is_csv
-from skyledger.streaming.sinks import AppendedTable, KeyedTable
+from skyledger.streaming.sinks import MONTH_PART, AppendedTable, KeyedTable
 
 _MONTH = ["feed_id", *PERIOD]
 
@@ -32,7 +32,7 @@ def file_versions(log: AppendedTable, root: str) -> KeyedTable:
             F.expr("max(delivered_at) AS last_delivered_at"),
         )
     )
-    return KeyedTable(versions, f"{root}/file_versions", key)
+    return KeyedTable(versions, f"{root}/file_versions", key, MONTH_PART)
 
 
 def monthly_arrivals(versions: DataFrame) -> DataFrame:

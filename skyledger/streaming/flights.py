@@ -13,20 +13,17 @@ from skyledger.operators.catalog import SUMMARIES
 from skyledger.operators.enrichment import ENDS, attach_airports
 from skyledger.operators.measures import measures, summarize, tally
 from skyledger.operators.summaries import ROUTE_MEASURES, carrier_summary, with_destination_names
-from skyledger.operators.validation import accept_cancellations, accept_flights, reject_flights
+from skyledger.operators.validation import accept_cancellations, accept_flights, accept_whole_flights
 from skyledger.schemas import PERIOD, RAW_FLIGHT
-from skyledger.streaming.sinks import AppendedTable, DistinctTable, KeyedTable
+from skyledger.streaming.sinks import MONTH_PART, DistinctTable, KeyedTable, ValidatedTables
 
-WAVE_GAP = "6 hours"
+WAVE_GAP_HOURS = 6
 WEATHER_CODE = "B"
 
 
-def validated_flights(raw: DataFrame, root: str) -> tuple[AppendedTable, AppendedTable]:
+def validated_flights(raw: DataFrame, root: str) -> ValidatedTables:
     """The accepted flights, typed, and the quarantine of the others with all their reasons."""
-    return (
-        AppendedTable(accept_flights(raw), f"{root}/flights", list(PERIOD)),
-        AppendedTable(reject_flights(raw), f"{root}/rejected_flights", list(PERIOD)),
-    )
+    return ValidatedTables(raw, f"{root}/flight_validation")
 
 
 def distinct_flights(raw: DataFrame, root: str) -> DistinctTable:
@@ -35,14 +32,15 @@ def distinct_flights(raw: DataFrame, root: str) -> DistinctTable:
     A record is recognised by its ``digest``, the SHA-256 of its raw text, so a check reads one narrow column.
     """
     digest = F.unhex(F.sha2(F.to_json(F.array(*RAW_FLIGHT)), 256))
-    accepted = accept_flights(raw.select(*PERIOD, digest.alias("digest"), *RAW_FLIGHT))
+    # The digest comes last. Spark would restate it for every subset of the columns that are named after it.
+    accepted = accept_whole_flights(raw.select(*PERIOD, *RAW_FLIGHT, digest.alias("digest")))
     return DistinctTable(accepted, f"{root}/distinct_flights", ["digest"])
 
 
 def carrier_summaries(raw: DataFrame, root: str) -> KeyedTable:
     """The monthly carrier summary."""
     summary = carrier_summary(tally(accept_flights(raw)))
-    return KeyedTable(summary, f"{root}/carrier_summary", list(SUMMARIES["carrier_summary"].key))
+    return KeyedTable(summary, f"{root}/carrier_summary", list(SUMMARIES["carrier_summary"].key), "report_year")
 
 
 def route_documents(raw: DataFrame, airports: DataFrame, root: str) -> KeyedTable:
@@ -52,7 +50,7 @@ def route_documents(raw: DataFrame, airports: DataFrame, root: str) -> KeyedTabl
     documents = with_destination_names(attach_airports(routes, airports)).select(
         document_id("route_summary", collection.key).alias("document_id"), *collection.columns
     )
-    return KeyedTable(documents, f"{root}/route_documents", ["document_id"])
+    return KeyedTable(documents, f"{root}/route_documents", ["document_id"], MONTH_PART)
 
 
 def airport_hours(raw: DataFrame, root: str) -> KeyedTable:
@@ -63,18 +61,20 @@ def airport_hours(raw: DataFrame, root: str) -> KeyedTable:
     longest_delay = F.expr("max(dep_delay) FILTER (WHERE NOT cancelled) AS max_departure_delay_minutes")
     departures = tally(_with_departure(accept_flights(raw)))
     hours = departures.groupBy("origin", hour_start).agg(*measures(counts), longest_delay)
-    return KeyedTable(hours, f"{root}/airport_hours", ["origin", "hour_start"])
+    return KeyedTable(hours, f"{root}/airport_hours", ["origin", "hour_start"], _month_of("hour_start"))
 
 
 def cancellation_waves(raw: DataFrame, root: str) -> KeyedTable:
     """Each origin's cancellations, grouped into waves in which none is over six hours after the last.
 
-    A late cancellation can unite two waves, so every batch stores all of them. An airport has fewer than
-    four waves a day, however many flights it cancels.
+    Cancellations within one fixed six-hour stretch always share a wave, so only a few figures per stretch are
+    kept, and a batch rewrites just the stretches that it touches. Reading joins neighbouring stretches up, which
+    is also how a late cancellation unites two waves.
     """
-    waves = (
+    stretch = F.expr(f"unix_date(date(departure)) * {24 // WAVE_GAP_HOURS}L + hour(departure) DIV {WAVE_GAP_HOURS}")
+    stretches = (
         _with_departure(accept_cancellations(raw))
-        .groupBy("origin", F.session_window("departure", WAVE_GAP))
+        .groupBy("origin", stretch.alias("stretch"))
         .agg(
             F.expr("min(departure) AS wave_start"),
             F.expr("max(departure) AS wave_end"),
@@ -82,7 +82,31 @@ def cancellation_waves(raw: DataFrame, root: str) -> KeyedTable:
             F.expr(f"count_if(trim(cancellation_code) = '{WEATHER_CODE}') AS weather_cancellations"),
         )
     )
-    return KeyedTable(waves.drop("session_window"), f"{root}/cancellation_waves")
+    return KeyedTable(
+        stretches, f"{root}/cancellation_waves", ["origin", "stretch"], _month_of("wave_start"), _as_waves
+    )
+
+
+def _as_waves(stretches: DataFrame) -> DataFrame:
+    """An airport's window holds at most four rows a day, however many flights it cancels."""
+    in_order = "OVER (PARTITION BY origin ORDER BY stretch)"
+    continues = f"wave_start <= lag(wave_end) {in_order} + INTERVAL {WAVE_GAP_HOURS} HOURS"
+    return (
+        stretches.selectExpr("*", f"({continues}) IS NOT TRUE AS is_first")
+        .selectExpr("*", f"count_if(is_first) {in_order} AS wave")
+        .groupBy("origin", "wave")
+        .agg(
+            F.expr("min(wave_start) AS wave_start"),
+            F.expr("max(wave_end) AS wave_end"),
+            F.expr("sum(cancelled_flights) AS cancelled_flights"),
+            F.expr("sum(weather_cancellations) AS weather_cancellations"),
+        )
+        .drop("wave")
+    )
+
+
+def _month_of(moment: str) -> str:
+    return f"year({moment}) * 100 + month({moment})"
 
 
 def _with_departure(flights: DataFrame) -> DataFrame:

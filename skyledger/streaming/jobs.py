@@ -16,7 +16,7 @@ def file_arrivals(spark: SparkSession, folder: str, root: str) -> list[StreamTab
 
 def flight_validation(spark: SparkSession, folder: str, root: str) -> list[StreamTable]:
     """The accepted flights, and the quarantine."""
-    return list(flights.validated_flights(_arriving_flights(spark, folder), root))
+    return [flights.validated_flights(_arriving_flights(spark, folder), root)]
 
 
 def distinct_flights(spark: SparkSession, folder: str, root: str) -> list[StreamTable]:

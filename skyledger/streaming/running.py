@@ -16,8 +16,6 @@ STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Merges a hub's events into sessions within each task, before they are shuffled by airport.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 _SETTINGS_LOCK = Lock()
 

@@ -1,33 +1,35 @@
 """Tables that a stream keeps current. A batch that is replayed after a failure changes none of them.
 
-Each table keeps its stream's checkpoint in its own folder, so the two are kept together.
+Each table keeps its stream's checkpoint in its own folder, so the two are kept together. What a batch reads and
+writes depends on its own rows and the months that they fall in, not on the batches before it.
 """
 
-import re
-import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.functions.calendar import in_periods, periods_of
+from skyledger.execution import materialize, materialize_measuring
+from skyledger.functions.calendar import periods_present
 from skyledger.operators.keys import newest
+from skyledger.operators.validation import accept_flights, classify_flights, quarantined, reject_flights
 from skyledger.schemas import PERIOD, Columns, ddl, no_rows
-from skyledger.sources.listing import exists, glob, make_folder
+from skyledger.sources.listing import exists, make_folder, period_folders, temporary_folder
+from skyledger.sources.staging import staged
+from skyledger.streaming.batches import TARGET_FILE_BYTES, BatchFiles, CommitLog
 
-_BATCH_MARKER = re.compile(r"(?P<uri>.*/batch=(?P<batch_id>[0-9]+)-(?P<kind>changes|whole)-[0-9a-f]+)/_SUCCESS")
+MONTH_PART = "report_year * 100L + report_month"
+
+_FOLDERS_PER_PARTITION = 20
 
 
-@dataclass(frozen=True)
 class StreamTable(ABC):
     """The stream ``rows`` as a table in ``folder``."""
 
-    rows: DataFrame
-    folder: str
+    def __init__(self, rows: DataFrame, folder: str) -> None:
+        self.rows, self.folder = rows, folder
 
     @abstractmethod
     def writer(self) -> DataStreamWriter:
@@ -37,103 +39,134 @@ class StreamTable(ABC):
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
 
-    @property
-    def _data(self) -> str:
-        return f"{self.folder}/data"
-
     def _resumable(self) -> DataStreamWriter:
         return self.rows.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
 
 
-@dataclass(frozen=True)
 class AppendedTable(StreamTable):
     """Every row, exactly once. Spark's file sink logs which files belong to finished batches."""
 
-    partition_by: Sequence[str] = ()
-
     def writer(self) -> DataStreamWriter:
-        return self._resumable().format("parquet").partitionBy(*self.partition_by).option("path", self._data)
+        return self._resumable().format("parquet").option("path", f"{self.folder}/data")
 
     def read(self) -> DataFrame:
         spark, columns = self.rows.sparkSession, dict(self.rows.dtypes)
-        if not exists(spark, self._data):
+        if not exists(spark, f"{self.folder}/data"):
             return no_rows(spark, columns)
-        return spark.read.schema(ddl(columns)).parquet(self._data).select(*columns)
+        return spark.read.schema(ddl(columns)).parquet(f"{self.folder}/data")
 
     def follow(self) -> DataFrame:
         """The rows of finished batches as a stream, for a table that is derived from this one."""
         spark = self.rows.sparkSession
-        make_folder(spark, self._data)
-        return spark.readStream.schema(self.rows.schema).parquet(self._data)
-
+        make_folder(spark, f"{self.folder}/data")
+        return spark.readStream.schema(self.rows.schema).parquet(f"{self.folder}/data")
 
-class _Batch(NamedTuple):
-    batch_id: int
-    uri: str
-    is_whole: bool
 
+class _BatchTable(StreamTable):
+    """A table that stores each batch itself, in ``BatchFiles`` that share one commit log."""
 
-class _BatchFolders(StreamTable):
-    """A table with a folder for each attempt at a batch. A folder counts once it is marked as complete."""
+    def __init__(self, rows: DataFrame, folder: str) -> None:
+        super().__init__(rows, folder)
+        self._log = CommitLog(rows.sparkSession, f"{folder}/committed")
 
-    def _finished(self) -> list[_Batch]:
-        markers = glob(self.rows.sparkSession, f"{self._data}/*/_SUCCESS")
-        matches = filter(None, (_BATCH_MARKER.fullmatch(marker.uri) for marker in markers))
-        return sorted(_Batch(int(match["batch_id"]), match["uri"], match["kind"] == "whole") for match in matches)
+    def writer(self) -> DataStreamWriter:
+        return self._resumable().outputMode("update").foreachBatch(self.apply_batch)
 
-    def _store(self, rows: DataFrame, batch_id: int, is_whole: bool = False, partition_by: Sequence[str] = ()) -> None:
-        name = f"batch={batch_id:012}-{'whole' if is_whole else 'changes'}-{uuid.uuid4().hex}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*partition_by).parquet(f"{self._data}/{name}")
+    def apply_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch, unless it is complete already."""
+        if batch_id > self._log.last():
+            self._store(rows, batch_id)
+        else:
+            # A state store commits a batch only when all of its rows have been computed.
+            rows.write.format("noop").mode("append").save()
 
-    def _scan(self, batches: list[_Batch], columns: Columns) -> DataFrame:
-        spark = self.rows.sparkSession
-        if not batches:
-            return no_rows(spark, columns)
-        reader = spark.read.schema(ddl(columns)).option("basePath", self._data)
-        return reader.parquet(*[batch.uri for batch in batches]).select(*columns)
+    @abstractmethod
+    def _store(self, rows: DataFrame, batch_id: int) -> None:
+        """Write a batch and commit it."""
+
+    def _files(self, name: str, columns: Columns, partition_by: Sequence[str]) -> BatchFiles:
+        return BatchFiles(self.rows.sparkSession, f"{self.folder}/{name}", columns, partition_by, self._log)
+
+
+class ValidatedTables(_BatchTable):
+    """Raw flights as ``flights``, typed, and ``rejected_flights``, with all their reasons. Each is validated once."""
+
+    def __init__(self, raw: DataFrame, folder: str) -> None:
+        super().__init__(raw, folder)
+        sides = {"flights": accept_flights(raw), "rejected_flights": reject_flights(raw)}
+        self.tables = {name: self._files(name, dict(rows.dtypes), list(PERIOD)) for name, rows in sides.items()}
+
+    def read(self, table: str = "flights") -> DataFrame:
+        return self.tables[table].read()
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+        """Merge the small files of both tables while the stream is stopped; see ``BatchFiles.compact``.
+
+        Returns each period and ``dataset`` with its ``stored_rows``, ``files_before`` and ``files_after``, and the
+        ``replaced_files`` of earlier runs, which no reader sees any more.
+        """
+        figures = []
+        for name, table in self.tables.items():
+            before = materialize(table.files().groupBy(*PERIOD).count())
+            table.compact(target_bytes)
+            after = {
+                "stored_rows": table.read(),
+                "files_after": table.files(),
+                "replaced_files": table.files(table.replaced()),
+            }
+            counts = {"files_before": before} | {key: rows.groupBy(*PERIOD).count() for key, rows in after.items()}
+            figures += [
+                rows.selectExpr("*", f"'{name}' AS dataset", f"'{key}' AS figure") for key, rows in counts.items()
+            ]
+        names = ["stored_rows", "files_before", "files_after", "replaced_files"]
+        return reduce(
+            DataFrame.union, figures
+        ).groupBy(*PERIOD, "dataset").pivot("figure", names).sum("count").fillna(0)
+
+    def _store(self, rows: DataFrame, batch_id: int) -> None:
+        with staged(classify_flights(rows), self.folder, ["is_rejected", *PERIOD]) as files:
+            self.tables["rejected_flights"].write(quarantined(files.read()), batch_id)
+            self.tables["flights"].adopt(files.with_first("false"), batch_id)
+        self._log.commit(batch_id)
+
+
+class KeyedTable(_BatchTable):
+    """The latest row of each ``key`` of a streaming aggregation, as ``view`` presents those rows.
+
+    A batch stores only the rows that it changed, under their ``part``: SQL for a number that depends on the key
+    alone, such as its month. A part with more than ``folders_per_part`` is merged, which bounds the cost of reading.
+    """
 
+    def __init__(
+        self,
+        rows: DataFrame,
+        folder: str,
+        key: Sequence[str],
+        part: str,
+        view: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        folders_per_part: int = _FOLDERS_PER_PARTITION,
+    ) -> None:
+        super().__init__(rows, folder)
+        self._key, self._part, self._view, self._folders_per_part = key, part, view, folders_per_part
+        self.files = self._files("data", dict(rows.dtypes) | {"batch_id": "bigint", "part": "bigint"}, ["part"])
 
-@dataclass(frozen=True)
-class KeyedTable(_BatchFolders):
-    """The latest row of each ``key`` of a streaming aggregation.
+    def read(self) -> DataFrame:
+        folders = self.files.live()
+        has_updates = len(folders) > len({folder.partition for folder in folders})
+        rows = self.files.read(folders)
+        return self._view((self._latest(rows) if has_updates else rows).drop("batch_id", "part"))
 
-    A batch stores only the rows that it changed. Once ``batches_per_rewrite`` of those have to be read
-    together, the next batch stores the whole table, which bounds the cost of reading. Without a key, every
-    batch stores the whole result, as aggregations whose rows can also disappear require.
-    """
+    def _store(self, rows: DataFrame, batch_id: int) -> None:
+        changes = rows.selectExpr("*", f"{batch_id:d}L AS batch_id", f"CAST({self._part} AS bigint) AS part")
+        touched = self.files.write(changes.hint("rebalance", "part"), batch_id)
+        self._log.commit(batch_id)
+        self.files.tidy(touched, self._folders_per_part, self._latest)
 
-    key: Sequence[str] = ()
-    batches_per_rewrite: int = 20
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return newest(versions, self._key, ["batch_id"])
 
-    def writer(self) -> DataStreamWriter:
-        return self._resumable().outputMode("update" if self.key else "complete").foreachBatch(self.apply_batch)
 
-    def read(self) -> DataFrame:
-        batches = _since_last_rewrite(self._finished())
-        rows = self._versions(batches)
-        return (newest(rows, self.key, ["batch_id"]) if len(batches) > 1 else rows).drop("batch_id")
-
-    def apply_batch(self, changes: DataFrame, batch_id: int) -> None:
-        """Replace or insert the changed rows by key, and keep all others."""
-        finished = self._finished()
-        if any(batch.batch_id == batch_id for batch in finished):
-            # The state store commits a batch only when all of its rows have been computed.
-            changes.write.format("noop").mode("append").save()
-            return
-        rows = changes.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        earlier = _since_last_rewrite(finished) if self.key else []
-        is_whole = not earlier or len(earlier) >= self.batches_per_rewrite
-        if is_whole and earlier:
-            rows = newest(rows.unionByName(self._versions(earlier)), self.key, ["batch_id"])
-        self._store(rows, batch_id, is_whole)
-
-    def _versions(self, batches: list[_Batch]) -> DataFrame:
-        return self._scan(batches, dict(self.rows.dtypes) | {"batch_id": "bigint"})
-
-
-@dataclass(frozen=True)
-class DistinctTable(_BatchFolders):
+class DistinctTable(_BatchTable):
     """Each different row once, however far apart its copies arrive. ``key`` tells the rows of a period apart.
 
     The table is its own memory: a batch appends the rows whose key its months do not hold yet. Unlike with
@@ -141,27 +174,23 @@ class DistinctTable(_BatchFolders):
     merged in each task instead of being sent to a single one.
     """
 
-    key: Sequence[str]
-
-    def writer(self) -> DataStreamWriter:
-        return self._resumable().foreachBatch(self.apply_batch)
+    def __init__(
+        self, rows: DataFrame, folder: str, key: Sequence[str], folders_per_month: int = _FOLDERS_PER_PARTITION
+    ) -> None:
+        super().__init__(rows, folder)
+        self._key, self._folders_per_month = key, folders_per_month
+        self.files = self._files("data", dict(rows.dtypes), list(PERIOD))
 
     def read(self) -> DataFrame:
-        return self._scan(self._finished(), dict(self.rows.dtypes))
-
-    def apply_batch(self, arrivals: DataFrame, batch_id: int) -> None:
-        """Append the rows that are new. Only the keys of the batch's own months are read."""
-        finished = self._finished()
-        if any(batch.batch_id == batch_id for batch in finished):
-            return
-        new_rows = arrivals.distinct()
-        if finished:
-            known = self._scan(finished, dict(arrivals.dtypes)).where(in_periods(periods_of(arrivals)))
-            new_rows = new_rows.join(known, [*PERIOD, *self.key], "left_anti")
-        self._store(new_rows, batch_id, partition_by=list(PERIOD))
-
-
-def _since_last_rewrite(batches: list[_Batch]) -> list[_Batch]:
-    """The last whole batch and all batches after it."""
-    first = max((batch.batch_id for batch in batches if batch.is_whole), default=0)
-    return [batch for batch in batches if batch.batch_id >= first]
+        return self.files.read()
+
+    def _store(self, rows: DataFrame, batch_id: int) -> None:
+        with temporary_folder(rows.sparkSession, self.folder) as scratch:
+            new_rows = rows.distinct()
+            if self._log.last() >= 0:
+                new_rows, seen = materialize_measuring(new_rows, f"{scratch}/arrivals", periods=periods_present())
+                known = self.files.read(self.files.live(f"{folder}/" for folder in period_folders(seen["periods"])))
+                new_rows = new_rows.join(known, [*PERIOD, *self._key], "left_anti")
+            touched = self.files.write(new_rows, batch_id)
+        self._log.commit(batch_id)
+        self.files.tidy(touched, self._folders_per_month, lambda kept: kept)

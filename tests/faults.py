@@ -18,14 +18,14 @@ class _StoppingStore(Store):
 
 
 class LossyStore(Store):
-    """The same store, but its writes lose the rows that meet a condition, given by table."""
+    """The same store, but the rows that meet a condition, given by table, are not there when a write is read back."""
 
     def __init__(self, store, **lost):
         super().__init__(store.spark, store.root)
         self._lost = lost
 
-    def write(self, stage, table, run_id, rows, compact):
-        return super().write(stage, table, run_id, rows.where(f"NOT ({self._lost.get(table, 'false')})"), compact)
+    def adopt(self, stage, table, run_id, files):
+        return super().adopt(stage, table, run_id, files).where(f"NOT ({self._lost.get(table, 'false')})")
 
 
 def stop_before_records(job, store, *arguments):

@@ -197,3 +197,29 @@ def test_a_wrong_setting_is_named(settings, capsys):
     with pytest.raises(SystemExit):
         build_parser(settings).parse_args(["enrich", "--store", "store"])
     assert next(iter(settings)) in capsys.readouterr().err.splitlines()[-1]
+
+
+def test_a_backfill_accounts_for_every_month_and_fails_if_one_is_not_served(site, ask, tmp_path):
+    (tmp_path / "2025-05").mkdir()
+    report = ask("backfill", *site.store, "--drop-folder", str(tmp_path), status=1)
+    assert {row["report_month"]: row["outcome"] for row in report} == {1: "served", 2: "served", 5: "not_landed"}
+
+
+def test_a_store_is_consolidated_given_another_list_and_published_by_version(site, ask, tmp_path):
+    tidy, january = ["--store", str(tmp_path / "tidy")], ["--year", "2025", "--month", "1"]
+    dropped = [row["table_name"] for row in ask("consolidate", *site.store, "--target", tidy[1]) if row["dropped_rows"]]
+    assert dropped == ["season_summary"] * 2
+    pq.write_table(rows.arrow_table("airport_records", [rows.airport("ZZZ")]), tmp_path / "revised.parquet")
+    adopted = ask("adopt-airports", *tidy, *january, "--table", str(tmp_path / "revised.parquet"))
+    assert [row["outcome"] for row in adopted] == ["written"] * 5
+    assert len(ask("publish-versions", *tidy, *january, "--target", str(tmp_path / "versions"))) == 2 * 10
+
+
+def test_streamed_validation_is_compacted(ask, tmp_path):
+    (tmp_path / "flight_records.parquet").mkdir()
+    flights = rows.arrow_table("flight_records", [rows.flight(), rows.flight(), rows.flight(origin=None)])
+    for part in range(2):
+        pq.write_table(flights, tmp_path / "flight_records.parquet" / f"{part}.parquet")
+    report = ask("compact", "--tables", str(tmp_path), "--target", str(tmp_path / "live"))
+    figures = {row["dataset"]: (row["stored_rows"], row["files_before"], row["files_after"]) for row in report}
+    assert figures == {"flights": (4, 2, 1), "rejected_flights": (2, 2, 1)}

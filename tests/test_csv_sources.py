@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import csv
 from skyledger.schemas import PERIOD, RAW_AIRPORT, RAW_FLIGHT
 from skyledger.sources.airport_csv import read_airport_files
-from skyledger.sources.flight_csv import read_flight_folders
+from skyledger.sources.flight_csv import bind_columns, describe_headers, read_flight_folders
 from tests import rows
 from tests.comparing import by_key
 
@@ -64,3 +64,29 @@ def test_a_last_line_end_starts_no_line(spark):
     split = texts.withColumns({"lines": csv.lines(F.col("text")), "line_count": csv.line_count(F.col("text"))})
     assert by_key(split, "text", "lines") == expected
     assert by_key(split, "text", "line_count") == {text: len(lines) for text, lines in expected.items()}
+
+
+def test_no_character_is_special_and_no_line_affects_the_next(spark, tmp_path):
+    fields = [form for text in ("a￿b", "\x00", "\x00a\x00", "#", "$1\\", " \x85") for form in (text, f'"{text}"')]
+    expected = [value for field in fields for value in (field.strip('"'), "clean")]
+    folder = tmp_path / "flights" / "report_year=2025" / "report_month=1"
+    folder.mkdir(parents=True)
+
+    def lines(width):
+        return "".join(",".join([value] * width) + "\n" for field in fields for value in (field, "clean"))
+
+    (folder / "flights.csv").write_text(rows.flight_csv([]) + lines(110))
+    flights = read_flight_folders(spark, str(tmp_path / "flights")).select(*RAW_FLIGHT)
+    assert Counter(map(tuple, flights.collect())) == Counter((value,) * 28 for value in expected)
+    (tmp_path / "airports.csv").write_text(lines(14))
+    airports = read_airport_files(spark, str(tmp_path / "airports.csv"))[0].select(*RAW_AIRPORT)
+    assert Counter(map(tuple, airports.collect())) == Counter((value,) * 14 for value in expected)
+
+
+def test_long_and_short_lines_that_are_cut_off_agree(spark):
+    endings = {'"': None, '""': None, "": None, '"a,b': "a,b", '"a""': 'a"', '"a"b': "ab"}
+    cases = [(f"x,{'y' * width},{ending}", width, ending) for width in (1, 21_000, 500_000) for ending in endings]
+    lines = spark.createDataFrame(cases, "line string, width int, ending string")
+    bound = bind_columns(describe_headers(lines.withColumn("header", F.lit(rows.flight_csv([]))), "header"))
+    found = by_key(bound.where("length(source_month) = width"), ["width", "ending"], "day_of_month", "day_of_week")
+    assert found == {(width, ending): (endings[ending], None) for _, width, ending in cases}

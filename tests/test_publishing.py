@@ -39,14 +39,14 @@ def rows_by_month(table):
 
 
 def unused(store):
-    return {(row.folder.split("/")[-1], row.state) for row in unused_folders(store, [FLIGHT_SILVER]).collect()}
+    return {(row.folder.split("/")[-2], row.state) for row in unused_folders(store, [FLIGHT_SILVER]).collect()}
 
 
 @pytest.mark.scenario
 def test_validation_skips_finished_months_redoes_unrecorded_ones_and_refuses_damaged_ones(spark, store):
     validate_flight_records(store, months(spark, 1, 2, 3))
     stop_before_records(validate_flight_records, store, months(spark, 4))
-    lose_files(store, "flight_silver/rejected_flights/*/*/report_month=2/*.parquet")
+    lose_files(store, "flight_silver/rejected_flights/*/report_month=2/*/*.parquet")
     before = files_under(store.root)
 
     raw = months(spark, 1, 2, 4, 5, 6).union(months(spark, 3, source_sha256="other"))
@@ -148,12 +148,12 @@ def test_each_stage_refuses_its_own_faults_and_the_other_months_go_on(spark, sto
     validate_flight_records(store, months(spark, 1, 2, 3, 4, 5, 6, 7, 10))
 
     stop_before_records(enrich_flights, store, Options(month=2))
-    lose_files(store, "flight_silver/flights/*/*/report_month=3/*.parquet")
+    lose_files(store, "flight_silver/flights/*/report_month=3/*/*.parquet")
     report = enrich_flights(LossyStore(store, enriched_flights="report_month = 4 AND cancelled"))
     problems = {2: "unrecorded_data", 3: "input_count_mismatch", 4: "stored_count_mismatch"}
     assert outcomes(report) == dict.fromkeys([1, 5, 6, 7, 10], "written") | problems
 
-    lose_files(store, "enriched/enriched_flights/*/*/report_month=5/*.parquet")
+    lose_files(store, "enriched/enriched_flights/*/report_month=5/*/*.parquet")
     report = publish_carrier_summary(LossyStore(store, carrier_summary="report_month = 6"))
     problems = {5: "input_count_mismatch", 6: "unbalanced_carrier_summary_flights"}
     assert outcomes(report) == dict.fromkeys([1, 7, 10], "written") | problems

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger import execution
-from skyledger.execution import in_parallel, materialize
+from skyledger.execution import Iteration, in_parallel, materialize
 from skyledger.functions.rules import meets_all
 from skyledger.operators.keys import with_places, with_previous
 from skyledger.plans import runs
@@ -18,13 +18,14 @@ from skyledger.queries import analyses, audits, dashboard, summaries, validation
 from skyledger.queries.index import QUERIES
 from skyledger.session import CHECKPOINT_SETTING, scratch_space, shared_folder
 from skyledger.sources.flight_csv import describe_headers, header_rules
+from skyledger.sources.storage import Storage
 from tests import rows
 from tests.faults import local
 
 RELATIONAL_TOPICS = {topic.__name__ for topic in (validation, summaries, dashboard, audits, analyses)}
 
-# The JVM only ever interprets a longer method, which is several times slower.
-LARGEST_COMPILED_METHOD_BYTES = 8000
+# The JVM only ever interprets a method of over 8,000 bytes, which is several times slower. This leaves room for rules.
+LARGEST_METHOD_BYTES = 6000
 
 
 @pytest.fixture
@@ -63,7 +64,7 @@ def test_the_code_for_validation_is_short_enough_for_the_jvm_to_compile(spark, t
     configure("spark.sql.adaptive.enabled", "false")
     QUERIES[name](spark, table_folders["sf0.001"]).explain("codegen")
     method_sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
-    assert max(map(int, method_sizes)) < LARGEST_COMPILED_METHOD_BYTES
+    assert max(map(int, method_sizes)) < LARGEST_METHOD_BYTES
 
 
 def test_a_header_is_split_once_however_many_rules_examine_it(spark, plan):
@@ -78,12 +79,13 @@ def test_the_reissued_months_are_pushed_into_the_scan_of_all_months(spark, table
 
 
 @pytest.mark.scenario
-def test_small_feeds_share_files_and_a_month_is_read_from_its_own_folder_only(spark, store):
+def test_small_feeds_share_one_file_per_task_and_a_month_is_read_from_its_own_folder_only(spark, store):
     flights = rows.frame(spark, "flight_records", [rows.flight(month=1), rows.flight(month=2)])
     validate_flight_records(store, flights.selectExpr("*", "explode(sequence(1L, 200L)) AS feed_id").repartition(8))
     february = store.read(FLIGHT_SILVER, "flights", "report_month = 2")
-    (data_file,) = [uri for uri in february.inputFiles() if "/flights/" in uri]
-    assert "/report_month=2/" in data_file
+    data_files = [uri for uri in february.inputFiles() if "/flights/" in uri]
+    assert len(data_files) == 8
+    assert all("/report_month=2/" in uri for uri in data_files)
     assert february.count() == 200
 
 
@@ -137,3 +139,51 @@ def test_a_cluster_must_name_a_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(session)
+
+
+def test_a_dashboard_filter_is_joined_on_year_and_month(spark, table_folders, plan):
+    explained = plan(dashboard.route_traffic(spark, table_folders["awkward"]))
+    assert re.search(r"hashpartitioning\(cycle_year#\d+, report_month#", explained)
+
+
+def test_validation_reads_the_source_columns_once(spark, store):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(distances):
+        read.add(len(distances))
+        return distances
+
+    raw = materialize(rows.frame(spark, "flight_records", [rows.flight()] * 9 + [rows.flight(origin=None)]))
+    validate_flight_records(store, raw.withColumn("distance", F.pandas_udf(counted, "string")("distance")))
+    assert read.value == 10
+
+
+def test_a_run_through_all_stages_starts_a_bounded_number_of_jobs(spark, table_folders):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "all stages")
+    try:
+        QUERIES["load_serving_store"](spark, table_folders["awkward"]).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(context.statusTracker().getJobIdsForGroup("all stages")) <= 100
+
+
+def test_an_iteration_keeps_only_its_last_state(spark):
+    iteration, (state, files) = Iteration(), (spark.range(3), [])
+    for _ in range(3):
+        state, seen = iteration.advance(state.selectExpr("id + 1 AS id"), total=F.sum("id"))
+        files.append(local(state.inputFiles()[0]))
+    assert ([path.exists() for path in files], seen["total"]) == ([False, False, True], 12)
+
+
+def test_tasks_reach_a_bucket_with_the_settings_that_hadoop_has():
+    # The key and the endpoints are made up for the test.
+    settings = {
+        "fs.s3a.access.key": "made-up", "fs.s3a.endpoint": "a.invalid", "fs.s3a.bucket.own.endpoint": "b.invalid"
+    }
+    given = SimpleNamespace(
+        getAll=lambda: [("spark.master", "yarn")] + [(f"spark.hadoop.{k}", v) for k, v in settings.items()]
+    )
+    storage = Storage.of(SimpleNamespace(sparkContext=SimpleNamespace(getConf=lambda: given)))
+    assert storage.s3_options("own") == {"access_key": "made-up", "endpoint_override": "b.invalid"}
+    assert storage.s3_options("other")["endpoint_override"] == "a.invalid"

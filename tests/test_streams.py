@@ -1,20 +1,24 @@
 """Streams end with the batch result, whatever the order of arrival and wherever they are interrupted."""
 
 import shutil
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
+from skyledger.operators.validation import reject_flights
 from skyledger.queries import streams
 from skyledger.queries.equivalent_sql import equivalent_sql
 from skyledger.queries.index import QUERIES
-from skyledger.streaming.jobs import cancellation_waves
+from skyledger.streaming import batches
+from skyledger.streaming.jobs import cancellation_waves, distinct_flights
 from skyledger.streaming.running import keep_current
-from skyledger.streaming.sinks import KeyedTable
+from skyledger.streaming.sinks import DistinctTable, KeyedTable, ValidatedTables
 from tests import rows
 from tests.comparing import assert_same_table, by_key, run_sql
+from tests.faults import files_under
 
 STREAM_QUERIES = [name for name, query in QUERIES.items() if query.__module__ == streams.__name__]
 
@@ -87,9 +91,82 @@ def test_a_keyed_table_keeps_untouched_rows_through_its_rewrites(spark, tmp_path
     def frame(changes):
         return spark.createDataFrame(list(changes.items()), "name string, total int")
 
-    table, expected = KeyedTable(frame({}), str(tmp_path), ["name"], batches_per_rewrite=2), {}
+    table, expected = KeyedTable(frame({}), str(tmp_path), ["name"], "0", folders_per_part=2), {}
     for batch_id, changes in enumerate([{"a": 1, "b": 1}, {"b": 2}, {"c": 3}, {"a": 4}]):
         table.apply_batch(frame(changes), batch_id)
         expected |= changes
         assert by_key(table.read(), "name", "total") == expected
-    assert len(list(tmp_path.glob("data/*-whole-*"))) == 2
+    assert [(folder.batch_id, folder.generation) for folder in table.files.live()] == [(2, 1), (3, 0)]
+
+
+def cancellations(month, day):
+    return [rows.flight(2024, month, day, cancelled=1, crs_dep_time=time) for time in ("0100", "0200", "2300")]
+
+
+def test_what_a_batch_writes_and_lists_does_not_grow_with_the_batches_before_it(spark, tmp_path, monkeypatch):
+    listed, glob = Counter(), batches.glob
+
+    def counting_glob(session, pattern):
+        found = glob(session, pattern)
+        listed[pattern.removeprefix("file:").removeprefix(f"{tmp_path}/").split("/")[0]] += len(found)
+        return found
+
+    monkeypatch.setattr(batches, "glob", counting_glob)
+    (waves,), (distinct,) = (job(spark, str(tmp_path), str(tmp_path)) for job in (cancellation_waves, distinct_flights))
+    running, listings = keep_current(waves, distinct, interval="50 milliseconds"), []
+    try:
+        for month in range(1, 9):
+            listed.clear()
+            deliver(tmp_path, "flight_records", rows.arrow_table("flight_records", cancellations(month, 5) * 2))
+            for stream in running * 2:
+                stream.processAllAvailable()
+            listings.append((listed["cancellation_waves"], listed["distinct_flights"]))
+    finally:
+        for stream in running:
+            stream.stop()
+    assert len(set(listings[1:])) == 1
+    for table, rows_per_batch in ((waves, 2), (distinct, 3)):
+        written = pq.read_table(f"{table.folder}/data")["batch"].to_pylist()
+        assert list(Counter(written).values()) == [rows_per_batch] * 8
+
+
+def test_a_month_that_gets_batch_after_batch_keeps_few_folders(spark, tmp_path):
+    def frame(*numbers):
+        return spark.range(1).selectExpr(
+            "2025 AS report_year", "1 AS report_month", f"explode(array{numbers}) AS number"
+        )
+
+    table = DistinctTable(frame(0, 0), str(tmp_path), ["number"], folders_per_month=2)
+    for batch_id in range(8):
+        table.apply_batch(frame(0, batch_id, batch_id + 1), batch_id)
+        assert len(table.files.live()) <= 2
+        assert len(table.files.replaced()) <= 3
+    assert sorted(by_key(table.read(), "number")) == list(range(9))
+
+
+def test_compaction_changes_no_row_and_removes_only_what_its_own_run_wrote(spark, tmp_path):
+    def batch(month, day):
+        return rows.frame(
+            spark, "flight_records", [rows.flight(2024, month, day), rows.flight(2024, month, origin=None)]
+        )
+
+    earlier = ValidatedTables(batch(1, 1), str(tmp_path))
+    earlier.apply_batch(batch(1, 1), 0)
+    earlier.apply_batch(batch(2, 1), 1)
+    inherited, tables = files_under(tmp_path), ValidatedTables(batch(1, 1), str(tmp_path))
+    # A first attempt at the batch gets as far as the quarantine.
+    tables.tables["rejected_flights"].write(reject_flights(batch(1, 2)), 2)
+    assert tables.read("rejected_flights").count() == 2
+    tables.apply_batch(batch(1, 2), 2)
+    flights = sorted(tables.read().collect())
+
+    figures = ["stored_rows", "files_before", "files_after", "replaced_files"]
+    report = by_key(tables.compact(), ["dataset", "report_month"], *figures)
+    assert report == {
+        (name, month): due for name in tables.tables for month, due in {1: (2, 2, 1, 1), 2: (1, 1, 1, 0)}.items()
+    }
+    compacted = files_under(tmp_path)
+    assert inherited.items() <= compacted.items()
+    tables.apply_batch(batch(1, 2), 2)
+    tables.compact()
+    assert (files_under(tmp_path), sorted(tables.read().collect())) == (compacted, flights)

@@ -6,8 +6,9 @@ import pytest
 
 from skyledger.operators import validation
 from skyledger.operators.rejections import rejection_figures
-from skyledger.schemas import PERIOD, SchemaError, require_types
+from skyledger.schemas import PERIOD, SOURCE_FLIGHT, SchemaError, require_types
 from tests import rows
+from tests.awkward_tables import BEYOND_THE_GRAMMAR
 from tests.comparing import by_key
 
 FLIGHT_FAULTS = {
@@ -101,4 +102,32 @@ def test_wrong_columns_are_named_before_any_job_starts(spark):
     with pytest.raises(SchemaError, match="repeat columns: origin"):
         validation.accept_flights(raw.select("*", "origin"))
     with pytest.raises(SchemaError, match="distance is string, not double; speed is absent"):
-        require_types(raw, {"distance": "double", "speed": "int"}, "Flights")
+        require_types(dict(raw.dtypes), {"distance": "double", "speed": "int"}, "Flights")
+
+
+def test_text_beyond_the_grammar_is_null_and_rejected_although_a_cast_would_read_it(spark):
+    reasons = {"dot_id": "invalid_dot_id_reporting_airline", "arr_delay": "invalid_arrdelay"}
+    reasons |= {name: f"invalid_{name}" for name in ("flight_date", "cancelled", "flights", "distance")}
+    cases = [(name, text) for name in reasons for text in BEYOND_THE_GRAMMAR[SOURCE_FLIGHT[name]]]
+    raw = rows.frame(spark, "flight_records", [rows.flight(source_sha256=name, **{name: text}) for name, text in cases])
+    assert [row[row.source_sha256] for row in validation.type_flights(raw).collect()] == [None] * len(cases)
+    rejected = [(row.source_sha256, row.rejection_reasons) for row in validation.reject_flights(raw).collect()]
+    assert sorted(rejected) == sorted((name, [reasons[name]]) for name, _ in cases)
+    assert validation.accept_flights(raw).isEmpty()
+
+    airports = rows.frame(
+        spark, "airport_records", [rows.airport(latitude="0x1p4", longitude="0x1p9", airport_id="\x011")]
+    )
+    faults = ["invalid_airport_id", "invalid_latitude", "invalid_longitude"]
+    assert validation.reject_airports(airports).first().rejection_reasons == faults
+    assert validation.accept_airports(airports).isEmpty()
+
+
+def test_one_pass_gives_the_same_two_sides(spark, table_folders):
+    raw = spark.read.parquet(f"{table_folders['awkward']}/flight_records.parquet")
+    classified = validation.classify_flights(raw)
+    accepted = classified.where("NOT is_rejected").drop("is_rejected", "rejected")
+    for found, expected in [
+        (accepted, validation.accept_flights), (validation.quarantined(classified), validation.reject_flights)
+    ]:
+        assert sorted(map(repr, found.collect())) == sorted(map(repr, expected(raw).collect()))
