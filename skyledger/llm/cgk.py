@@ -179,7 +179,9 @@ def repetitions_for_recall(
         is_found[trial[trial % len(originals) == item]] = True
         if is_found.mean() >= recall:
             return repetition + 1
-    raise ValueError(f"{most} repetitions find only {is_found.mean():.0%} of the copies with an edit rate of {edit_rate}")
+    raise ValueError(
+        f"{most} repetitions find only {is_found.mean():.0%} of the copies with an edit rate of {edit_rate}"
+    )
 
 
 def random_edits(text: str, edit_rate: float, random: np.random.Generator) -> str:

@@ -94,7 +94,9 @@ def redact_credentials(
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     reach = F.coalesce(F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     kept = unused_name(documents, "kept")
-    before = F.collect_list(F.expr("if(start > reach OR reach = 0, struct(reach AS first, start - reach AS size), NULL)"))
+    before = F.collect_list(
+        F.expr("if(start > reach OR reach = 0, struct(reach AS first, start - reach AS size), NULL)")
+    )
     rest = F.expr(f"array(struct(max(end) AS first, {2**31 - 1} - max(end) AS size))")
     pieces = _spans(documents, max_gap, rules).withColumn("reach", reach).groupBy("doc_id")
     pieces, seen = materialize_measuring(
@@ -151,7 +153,7 @@ def _candidates(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _matches(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """For each match, the lengths of the ``gap`` before it, of all that is ``matched``, and its candidate's ``size``."""
+    """For each match, the lengths of the ``gap`` before it and of all that is ``matched``, and its ``size``."""
 
     def lengths(number: int, rule: Rule) -> Column:
         pattern = F.lit(rule.pattern)
@@ -160,7 +162,9 @@ def _matches(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             "matched": F.regexp_extract_all("text", pattern, 0),
             "size": F.regexp_extract_all("text", pattern, 1),
         }
-        found = F.arrays_zip(*(F.transform(part, lambda each: F.length(each)).alias(name) for name, part in parts.items()))
+        found = F.arrays_zip(
+            *(F.transform(part, lambda each: F.length(each)).alias(name) for name, part in parts.items())
+        )
         return F.struct(F.lit(number).alias("rule"), F.when(F.rlike("text", pattern), found).alias("found"))
 
     # Without a secret or a strong candidate, nothing in a text can be reported.

@@ -72,11 +72,15 @@ def leak_report(documents: DataFrame, benchmark: DataFrame, **options: float) ->
     """
     documents = identified(documents)
     per_document = find_leaks(documents, benchmark, **options).groupBy("doc_id").agg(
-        F.expr("count(DISTINCT item_id) AS n_items"), F.expr("min(struct(edit_distance, start, item_id, end)) AS closest")
+        F.expr("count(DISTINCT item_id) AS n_items"), F.expr(
+            "min(struct(edit_distance, start, item_id, end)) AS closest"
+        )
     )
     report = texts(documents).select("doc_id").join(per_document, "doc_id", "left")
     closest = [f"closest.{name}" for name in _LEAK.names[1:]]
-    return report.selectExpr("doc_id", "closest IS NOT NULL AS contaminated", "coalesce(n_items, 0) AS n_items", *closest)
+    return report.selectExpr(
+        "doc_id", "closest IS NOT NULL AS contaminated", "coalesce(n_items, 0) AS n_items", *closest
+    )
 
 
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:

@@ -71,7 +71,9 @@ def build_forest(
     in_order = "array_join(transform(sort_array(collect_list(struct(node, digest))), child -> hex(child.digest)), '')"
     while last:
         parents = levels[-1].groupBy("replica", "file", F.expr(f"node DIV {fanout} AS parent"))
-        parents = parents.agg(F.expr("sum(length) AS length"), F.expr(f"unhex(sha2(unhex('01' || {in_order}), 256)) AS digest"))
+        parents = parents.agg(
+            F.expr("sum(length) AS length"), F.expr(f"unhex(sha2(unhex('01' || {in_order}), 256)) AS digest")
+        )
         levels.append(materialize(parents.withColumnRenamed("parent", "node")))
         last //= fanout
     return MerkleForest(list(replicas), levels, range_bytes, fanout)
@@ -95,10 +97,14 @@ def audit_fixity(forest: MerkleForest) -> DataFrame:
     nodes = forest.levels[-1]
     for children in reversed(forest.levels[:-1]):
         parents = _disputed(nodes, replicas).withColumnRenamed("node", "parent")
-        nodes = children.withColumn("parent", F.expr(f"node DIV {forest.fanout}")).join(parents, ["file", "parent"], "semi")
+        nodes = children.withColumn(
+            "parent", F.expr(f"node DIV {forest.fanout}")
+        ).join(parents, ["file", "parent"], "semi")
     leaves = materialize(nodes.join(_disputed(nodes, replicas), ["file", "node"], "semi"))
 
-    ranges = leaves.selectExpr("replica", "file", f"node * {forest.range_bytes} AS offset", "length", "bytes_digest AS digest")
+    ranges = leaves.selectExpr(
+        "replica", "file", f"node * {forest.range_bytes} AS offset", "length", "bytes_digest AS digest"
+    )
     records = leaves.selectExpr("replica", "file", "inline(records)")
     damaged_ranges = materialize(_judged(ranges, replicas, "range").where("status != 'intact'"))
     damaged_records = _with_moves(materialize(_judged(records, replicas, "record").where("status != 'intact'")))
@@ -141,7 +147,10 @@ def _disputed(nodes: DataFrame, replicas: Sequence[str]) -> DataFrame:
 
 def _judged(items: DataFrame, replicas: Sequence[str], scope: str) -> DataFrame:
     """Set what each replica has at each offset of each file against what most have there."""
-    names = [F.col(name) if name in items.columns else F.lit(None).cast("string").alias(name) for name in ("record_id", "url")]
+    names = [
+        F.col(name) if name in items.columns else F.lit(None).cast("string").alias(name)
+        for name in ("record_id", "url")
+    ]
     by_replica = F.map_from_entries(F.collect_list(F.struct("replica", F.struct("digest", "length", *names))))
     versions = items.groupBy("file", "offset").agg(by_replica.alias("versions"))
     held = [F.try_element_at("versions", F.lit(replica)) for replica in replicas]

@@ -90,7 +90,9 @@ class JaccardJoin:
         if not count_links:
             return members.selectExpr(*columns)
         links = materialize(reports.groupBy(F.col("doc_id").alias("representative")).agg(F.expr("sum(links) AS links")))
-        return members.join(links, "representative", "left").selectExpr(*columns, "copies - 1 + nvl(links, 0) AS n_links")
+        return members.join(links, "representative", "left").selectExpr(
+            *columns, "copies - 1 + nvl(links, 0) AS n_links"
+        )
 
     def _packed(self, sets: DataFrame) -> DataFrame:
         """Add the number of ``packs`` of each set's ``family``, and its own ``pack`` among them."""
@@ -129,7 +131,9 @@ class JaccardJoin:
         bounds = materialize(bounds)
         meet = "a.token = b.token AND a.family < b.family AND a.smallest <= b.partner AND b.smallest <= a.partner"
         across = bounds.alias("a").join(bounds.alias("b"), F.expr(meet))
-        across = across.selectExpr("a.family AS family_a", "a.packs AS packs_a", "b.family AS family_b", "b.packs AS packs_b")
+        across = across.selectExpr(
+            "a.family AS family_a", "a.packs AS packs_a", "b.family AS family_b", "b.packs AS packs_b"
+        )
         within = sets.where("sets > 1 AND root IS NULL").select("family", "packs", "family", "packs")
         return (
             across.union(within)

@@ -108,7 +108,9 @@ def _outline(documents: DataFrame, words: int) -> DataFrame:
 
     def rows(**given: object) -> pa.RecordBatch:
         count = len(next(iter(given.values())))
-        return pa.record_batch([given.get(field.name, pa.nulls(count, field.type)) for field in columns], schema=columns)
+        return pa.record_batch(
+            [given.get(field.name, pa.nulls(count, field.type)) for field in columns], schema=columns
+        )
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, _BLOCK_BYTES):

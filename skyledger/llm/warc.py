@@ -110,7 +110,9 @@ def splits_of(files: DataFrame, split_bytes: int) -> DataFrame:
     files, seen = materialize_measuring(files, bytes=F.expr("nvl(sum(size_bytes), 0)"))
     splits = files.withColumn("start", F.expr(f"explode(sequence(0L, size_bytes - 1, {split_bytes}L))"))
     tasks = max(files.sparkSession.sparkContext.defaultParallelism, seen["bytes"] // split_bytes)
-    return splits.withColumn("end", F.expr(f"least(start + {split_bytes}, size_bytes)")).repartition(tasks, "uri", "start")
+    return splits.withColumn(
+        "end", F.expr(f"least(start + {split_bytes}, size_bytes)")
+    ).repartition(tasks, "uri", "start")
 
 
 def scan_records(source: pa.NativeFile, name: str, start: int, end: int) -> Iterator[Record]:

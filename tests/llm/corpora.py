@@ -5,7 +5,9 @@ from random import Random
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-_SYLLABLES = "ba be bi bo bu da de di do ka ke ki ko la le li lo ma me mi mo na ne ni no ra re ri ro sa se si tö ué".split()
+_SYLLABLES = (
+    "ba be bi bo bu da de di do ka ke ki ko la le li lo ma me mi mo na ne ni no ra re ri ro sa se si tö ué"
+).split()
 
 # Names that the operators use for their own results or along the way.
 CLASHING_NAMES = (

@@ -48,11 +48,17 @@ def audit(spark, replicas):
 
 
 def findings(report, scope):
-    return {(row.replica, row.file, row.offset): row.status for row in report if row.scope == scope and row.status != "intact"}
+    return {
+        (row.replica, row.file, row.offset): row.status
+        for row in report
+        if row.scope == scope and row.status != "intact"
+    }
 
 
 def test_odd_pages_survive_lost_tasks_and_any_split(spark, tmp_path):
-    rows = [(1, "https://a.invalid/é", "<p>é</p>"), (1, "https://a.invalid/é", "<p>é</p>"), (None, None, None), (2, "u", "")]
+    rows = [
+        (1, "https://a.invalid/é", "<p>é</p>"), (1, "https://a.invalid/é", "<p>é</p>"), (None, None, None), (2, "u", "")
+    ]
     rows += [(3, "a b\r\nX: y", "WARC/1.1\r\n\r\n"), (4, "long", prose(Random(2), 300_000))]
     write_warc(failing_once(with_clashing_columns(pages(spark, rows))), str(tmp_path), CAPTURED)
     (tmp_path / "plain.warc").write_bytes(gzip.decompress((tmp_path / FIRST).read_bytes()))
@@ -87,7 +93,9 @@ def test_the_majority_locates_damage_in_any_replica(spark, archive, replicas):
     }
     report = [row for row in report if row.file != THIRD]
     places = [("a", FIRST, records[40].offset + 100), ("b", FIRST, records[7].offset + 4), ("b", SECOND, second_size)]
-    assert findings(report, "range") == {(name, file, offset // 2048 * 2048): "changed" for name, file, offset in places}
+    assert findings(report, "range") == {
+        (name, file, offset // 2048 * 2048): "changed" for name, file, offset in places
+    }
     assert findings(report, "record") == {("a", FIRST, records[40].offset): "missing"}
     assert [row.url for row in report if row.scope == "record"] == [records[40].fields["warc-target-uri"]]
 
@@ -97,7 +105,9 @@ def test_between_two_replicas_the_first_is_trusted_and_shifted_records_have_only
     original = gzip.decompress((replicas["b"] / FIRST).read_bytes()[forged.offset : forged.offset + forged.length])
     edit(replicas["b"] / FIRST, forged.offset, forged.length, gzip.compress(original.replace(b"200 OK", b"404 No"), 0))
     report = audit(spark, {name: replicas[name] for name in "ab"}).collect()
-    assert findings(report, "record") == {("b", FIRST, forged.offset): "changed"} | {("b", FIRST, row.offset): "moved" for row in later}
+    assert findings(report, "record") == {("b", FIRST, forged.offset): "changed"} | {
+        ("b", FIRST, row.offset): "moved" for row in later
+    }
 
 
 def test_branches_whose_digests_agree_are_not_descended(spark, replicas):
@@ -109,5 +119,7 @@ def test_branches_whose_digests_agree_are_not_descended(spark, replicas):
 
 
 def test_no_pages_and_no_files(spark, tmp_path):
-    assert write_warc(pages(spark, []), str(tmp_path), CAPTURED).collect() == read_warc(spark, str(tmp_path)).collect() == []
+    assert write_warc(
+        pages(spark, []), str(tmp_path), CAPTURED
+    ).collect() == read_warc(spark, str(tmp_path)).collect() == []
     assert audit(spark, {"a": tmp_path, "b": tmp_path / "absent"}).collect() == []

@@ -50,7 +50,9 @@ def test_awkward_texts(codec, texts):
 
 
 def test_very_long_words(codec):
-    assert_like_the_library(codec, ["a" * 100_001, "b" + "ha" * 30_000, "".join(Random(1).choices("etaoinqz", k=50_000))])
+    assert_like_the_library(
+        codec, ["a" * 100_001, "b" + "ha" * 30_000, "".join(Random(1).choices("etaoinqz", k=50_000))]
+    )
 
 
 def test_cuts_fall_exactly_between_bytes_that_no_token_joins(tokenizer_folder):
@@ -64,15 +66,24 @@ def test_cuts_fall_exactly_between_bytes_that_no_token_joins(tokenizer_folder):
 
 
 def test_a_round_trip_of_odd_rows_restores_every_text(spark, tokenizer_folder):
-    rows = [(1, None), (2, ""), (3, prose(Random(1), 400_000)), (4, " Two\n\n"), (4, " Two\n\n"), (None, "中 <|endoftext|>")]
+    rows = [
+        (1, None), (2, ""), (3, prose(Random(1), 400_000)), (4, " Two\n\n"), (4, " Two\n\n"), (None, "中 <|endoftext|>")
+    ]
     path = f"{tokenizer_folder}/byte_bpe_50k.json"
     encoded = encode_documents(with_clashing_columns(documents(spark, rows)), path)
     decoded = decode_documents(encoded.selectExpr("1 AS decoded", "*"), path).where("n_tokens = size(token_ids)")
-    assert sorted(map(tuple, decoded.select("decoded", "doc_id").collect())) == sorted((text or "", n) for n, text in rows)
+    assert sorted(
+        map(tuple, decoded.select("decoded", "doc_id").collect())
+    ) == sorted((text or "", n) for n, text in rows)
 
 
 def test_null_and_unknown_ids_decode_to_nothing(spark):
-    rows = table(spark, [(1, None), (2, []), (3, [320, None, -1, 10**6, 49407])], doc_id=pa.int64(), token_ids=pa.list_(pa.int32()))
+    rows = table(
+        spark,
+        [(1, None), (2, []), (3, [320, None, -1, 10**6, 49407])],
+        doc_id=pa.int64(),
+        token_ids=pa.list_(pa.int32()),
+    )
     assert by_key(decode_documents(rows), "doc_id", "decoded") == {1: "", 2: "", 3: "a</w> <|endoftext|>"}
 
 

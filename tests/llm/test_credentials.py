@@ -43,7 +43,9 @@ def test_weak_candidates_are_reported_only_with_a_complementary_part_in_their_sc
     expected = {
         f"\U0001f6eb {BARE_KEY} goes with {ACCESS}": [f"bare_key={BARE_KEY}", f"access={ACCESS}"],
         f"{BARE_KEY} is at https://files.invalid/a": [],
-        "host = db.invalid:5432\nuser: ann\npassword: hunter2": ["host=db.invalid:5432", "account=ann", "short_assign=hunter2"],
+        "host = db.invalid:5432\nuser: ann\npassword: hunter2": [
+            "host=db.invalid:5432", "account=ann", "short_assign=hunter2"
+        ],
         "password: hunter2 pwd=letmein": [],
         "user: ann host=db.invalid": [],
         "see db://ann:s3cr!t@db.invalid/main": ["url_user=ann", "url_password=s3cr!t", "url_host=db.invalid"],
@@ -56,7 +58,12 @@ def test_weak_candidates_are_reported_only_with_a_complementary_part_in_their_sc
 
 
 def test_parts_link_up_to_the_gap_wherever_the_bins_fall(spark):
-    texts = {" " * lead + first + " " * gap + second: gap for lead in range(12) for gap in (10, 11) for first, second in [(ACCESS, BARE_KEY), (BARE_KEY, ACCESS)]}
+    texts = {
+        " " * lead + first + " " * gap + second: gap
+        for lead in range(12)
+        for gap in (10, 11)
+        for first, second in [(ACCESS, BARE_KEY), (BARE_KEY, ACCESS)]
+    }
     found = reported(spark, list(texts), max_gap=10)
     assert {text: len(spans) for text, spans in found.items()} == {text: 1 + (gap == 10) for text, gap in texts.items()}
 
@@ -68,7 +75,16 @@ def test_a_part_belongs_to_the_nearest_secret(spark):
 
 def test_odd_rows_are_reported_and_redacted(spark):
     line, masked = f"é token={HEX}x user=ann;\n", "é token=# user=#;\n"
-    rows = [(1, None), (2, ""), (3, line * 20_000), (4, ACCESS), (4, ACCESS), (None, ACCESS), (5, "clean"), (6, f"{HEX}{ACCESS}.")]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, line * 20_000),
+        (4, ACCESS),
+        (4, ACCESS),
+        (None, ACCESS),
+        (5, "clean"),
+        (6, f"{HEX}{ACCESS}."),
+    ]
     corpus = with_clashing_columns(documents(spark, rows))
     counts = by_key(credential_report(corpus).selectExpr("doc_id", "size(spans) AS spans"), "doc_id", "spans")
     assert counts == {1: 0, 2: 0, 3: 60_000, 4: 1, 5: 0, 6: 2}
@@ -82,7 +98,9 @@ def test_an_empty_table(spark):
 
 
 def test_the_query_keeps_every_strong_span(spark, corpus_folder, tmp_path):
-    pieces = ["token", "TOKEN", "toKen", "Api_Key", "apikey", "passwd", "secret", "=", ":", " = ", '"', "'", " ", "\n\n"]
+    pieces = [
+        "token", "TOKEN", "toKen", "Api_Key", "apikey", "passwd", "secret", "=", ":", " = ", '"', "'", " ", "\n\n"
+    ]
     pieces += ["AKIA", "ABCDEFGH", "abcdef0123456789", HEX, "short", "é", "\U0001f6eb", "user=", "\t"]
     random = Random(1)
     texts = [*stored_texts(corpus_folder).values(), None, *("".join(random.choices(pieces, k=60)) for _ in range(2000))]

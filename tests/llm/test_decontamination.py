@@ -36,7 +36,9 @@ def least_distance(pattern, text, anywhere=True):
 @settings(deadline=None)
 def test_alignment_has_the_least_distance_of_any_part(pattern, text):
     found = best_alignment(pattern, text, len(pattern))
-    assert found.distance == least_distance(pattern, text) == least_distance(pattern, text[found.start : found.end], False)
+    assert found.distance == least_distance(pattern, text) == least_distance(
+        pattern, text[found.start : found.end], False
+    )
     assert found.distance == 0 or best_alignment(pattern, text, found.distance - 1) is None
 
 
@@ -48,7 +50,9 @@ def test_an_unedited_item_collides_in_every_repetition():
 
 
 def test_more_edits_and_more_recall_take_more_repetitions():
-    easy, usual, strict = (repetitions_for_recall(ITEMS, *goal, seed=1) for goal in [(0.02, 0.9), (0.1, 0.9), (0.1, 0.99)])
+    easy, usual, strict = (
+        repetitions_for_recall(ITEMS, *goal, seed=1) for goal in [(0.02, 0.9), (0.1, 0.9), (0.1, 0.99)]
+    )
     assert easy < usual < strict
     with pytest.raises(ValueError, match="find only"):
         repetitions_for_recall(ITEMS, 0.4, 0.99, seed=1, most=3)
@@ -58,7 +62,9 @@ def test_copies_with_all_allowed_edits_reach_the_recall_with_their_exact_distanc
     random, noise = Random(1), np.random.default_rng(5)
     items = [prose(random, random.randint(12, 60)) for _ in range(50)]
     edited = [" ".join(random_edits(items[number % 50], 0.1, noise).split()) for number in range(400)]
-    texts = [f"{prose(random, 30)} {copy} {prose(random, 30)}" for copy in edited] + [prose(random, 400) for _ in range(200)]
+    texts = [
+        f"{prose(random, 30)} {copy} {prose(random, 30)}" for copy in edited
+    ] + [prose(random, 400) for _ in range(200)]
     leaks = find_leaks(documents(spark, texts), benchmark(spark, enumerate(items))).collect()
     assert len({leak.doc_id for leak in leaks}) >= 0.93 * len(edited)
     for leak in leaks:
@@ -68,7 +74,9 @@ def test_copies_with_all_allowed_edits_reach_the_recall_with_their_exact_distanc
 
 def test_spans_point_into_the_original_text_whatever_its_case_and_punctuation(spark):
     shouted, unspaced = ITEMS[2].upper().replace(" ", "!!\n"), "".join(chr(0x4E00 + 7 * n) for n in range(60))
-    texts = [f"\U0001f6eb  «{shouted}» and again {ITEMS[2]}", f"前言{unspaced}后记", "Is it Two  plus two?", "two plus twofold"]
+    texts = [
+        f"\U0001f6eb  «{shouted}» and again {ITEMS[2]}", f"前言{unspaced}后记", "Is it Two  plus two?", "two plus twofold"
+    ]
     items = [(1, ITEMS[2]), (2, unspaced), (3, "two plus"), (4, "plus two")]
     leaks = find_leaks(documents(spark, texts), benchmark(spark, items)).collect()
     assert sorted((leak.doc_id, leak.item_id, texts[leak.doc_id][leak.start : leak.end]) for leak in leaks) == [
@@ -91,7 +99,9 @@ def test_a_short_item_is_found_with_edits_and_no_item_across_two_documents(spark
 def test_odd_rows_and_a_benchmark_in_several_blocks(spark):
     very_long = f"{prose(Random(99), 200_000)} {ITEMS[1]}"
     rows = [(1, None), (2, ""), (3, very_long), (4, ITEMS[2]), (4, ITEMS[2]), (None, ITEMS[2]), (5, "clean")]
-    items = [(7, ITEMS[1]), (9, ITEMS[2]), (8, ITEMS[2]), (8, ITEMS[2]), (10, None), (11, ""), (12, "?!"), (None, ITEMS[3])]
+    items = [
+        (7, ITEMS[1]), (9, ITEMS[2]), (8, ITEMS[2]), (8, ITEMS[2]), (10, None), (11, ""), (12, "?!"), (None, ITEMS[3])
+    ]
     corpus, items = with_clashing_columns(documents(spark, rows)), with_clashing_columns(benchmark(spark, items))
     report = by_key(leak_report(corpus, items, block_characters=300), "doc_id", "contaminated", "n_items", "item_id")
     assert report == dict.fromkeys([1, 2, 5], (False, 0, None)) | {3: (True, 1, 7), 4: (True, 2, 8)}

@@ -28,7 +28,9 @@ def shingles(text, size):
 def all_links(texts, size, threshold):
     sets = [shingles(text, size) for text in texts]
     sizes = {(a, b): (len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(range(len(sets)), 2)}
-    return {pair: (both, either) for pair, (both, either) in sizes.items() if both and Fraction(both, either) >= threshold}
+    return {
+        pair: (both, either) for pair, (both, either) in sizes.items() if both and Fraction(both, either) >= threshold
+    }
 
 
 def all_classes(texts, size, links):
@@ -47,7 +49,9 @@ def families():
         words = text.split()
         for _ in range(edits):
             place = random.randrange(len(words))
-            words[place : place + random.randint(0, 2)] = random.choices(["x", "y", prose(random, 1)], k=random.randint(0, 1))
+            words[place : place + random.randint(0, 2)] = random.choices(
+                ["x", "y", prose(random, 1)], k=random.randint(0, 1)
+            )
         return " ".join(words)
 
     bases, passage = [prose(random, words) for words in (30, 100, 150, 400)], prose(random, 120)
@@ -71,7 +75,9 @@ def test_the_filters_lose_no_pair(left, right, threshold):
         return Pack(np.array(sizes), np.concatenate(tokens), offsets_of(np.array(list(map(len, tokens)))))
 
     pairs = product(enumerate(left), enumerate(right)) if right else combinations(enumerate(left), 2)
-    expected = [(i, j, len(a & b)) for (i, (a, x)), (j, (b, y)) in pairs if len(a & b) >= threshold * (len(a | b) + x + y)]
+    expected = [
+        (i, j, len(a & b)) for (i, (a, x)), (j, (b, y)) in pairs if len(a & b) >= threshold * (len(a | b) + x + y)
+    ]
     assert sorted(zip(*similar_pairs(pack(left), right and pack(right), threshold), strict=True)) == expected
 
 
@@ -82,7 +88,9 @@ def test_links_and_classes_are_those_of_all_pairs(spark, words, threshold, pack_
     classes = all_classes(texts, words, links)
     join = JaccardJoin(documents(spark, texts), words, float(threshold), pack_sets)
     assert by_key(join.classes(), "doc_id", "n_shingles", "component_id", "n_links") == classes
-    assert by_key(join.classes(count_links=False), "doc_id", "component_id") == {n: row[1] for n, row in classes.items()}
+    assert by_key(
+        join.classes(count_links=False), "doc_id", "component_id"
+    ) == {n: row[1] for n, row in classes.items()}
     representatives = set(by_key(join.members(), "doc_id", "representative").values())
     between_them = {pair: sizes for pair, sizes in links.items() if set(pair) <= representatives}
     assert by_key(join.pairs(), ["left_id", "right_id"], "intersection", "union") == between_them
@@ -90,7 +98,17 @@ def test_links_and_classes_are_those_of_all_pairs(spark, words, threshold, pack_
 
 def test_odd_rows_a_pair_on_the_threshold_and_lost_tasks(spark):
     words, very_long = [f"w{number}" for number in range(24)], prose(Random(1), 300_000)
-    rows = [(1, None), (2, None), (3, " \t\n"), (4, "A  b"), (-5, "a\vB"), (6, "a b c"), (7, "É b"), (8, "é b"), (None, "a b")]
+    rows = [
+        (1, None),
+        (2, None),
+        (3, " \t\n"),
+        (4, "A  b"),
+        (-5, "a\vB"),
+        (6, "a b c"),
+        (7, "É b"),
+        (8, "é b"),
+        (None, "a b"),
+    ]
     rows += [(10, " ".join(words[:20])), (11, " ".join(words[:23])), (11, " ".join(words[:23])), (11, "a lesser text")]
     rows += [(2**62, very_long), (13, f"{very_long} end")]
     corpus = with_clashing_columns(documents(spark, rows))

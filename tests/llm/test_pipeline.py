@@ -25,7 +25,16 @@ REDACTED = f"password = [REDACTED] {TAIL}"
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory):
     folder, rows = tmp_path_factory.mktemp("planted"), [*TEXTS.items(), (12, TEXTS[12]), (None, "no id")]
-    corpus = [{"doc_id": n, "text": text, "lang": text and "xx", "source": text and "test", "n_chars": text and len(text) or None} for n, text in rows]
+    corpus = [
+        {
+            "doc_id": n,
+            "text": text,
+            "lang": text and "xx",
+            "source": text and "test",
+            "n_chars": text and len(text) or None,
+        }
+        for n, text in rows
+    ]
     tables = {
         "documents": corpus,
         "labels": [{"doc_id": number, "quality": int(number != 50)} for number in TEXTS],

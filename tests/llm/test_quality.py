@@ -7,7 +7,14 @@ import pyarrow as pa
 import pytest
 
 from skyledger.llm import queries
-from skyledger.llm.quality import BUCKET_BITS, importance_resample, log_ratios, ngram_buckets, remove_low_quality, select_by_quality
+from skyledger.llm.quality import (
+    BUCKET_BITS,
+    importance_resample,
+    log_ratios,
+    ngram_buckets,
+    remove_low_quality,
+    select_by_quality,
+)
 from skyledger.sources.tables import read_table
 from tests.comparing import by_key
 from tests.llm.corpora import documents, prose, stored, table, with_clashing_columns
@@ -26,7 +33,9 @@ def test_weights_equal_those_worked_out_one_document_at_a_time(spark):
     texts = [prose(random, random.randint(0, 80)) + " $$$" * (number % 3) for number in range(60)]
     ratios = log_ratios(sum(map(counts, texts[::3])), sum(map(counts, texts)))
     drawn = importance_resample(documents(spark, texts), documents(spark, texts[::3]), share=0.25)
-    assert by_key(drawn, "doc_id", "log_weight") == pytest.approx({n: counts(text) @ ratios for n, text in enumerate(texts)})
+    assert by_key(drawn, "doc_id", "log_weight") == pytest.approx(
+        {n: counts(text) @ ratios for n, text in enumerate(texts)}
+    )
     assert by_key(drawn, "draw", "selected") == {draw: draw <= 15 for draw in range(1, 61)}
 
 
@@ -67,4 +76,6 @@ def test_empty_tables(spark):
 def test_the_query_keeps_the_labelled_share(spark, corpus_folder):
     selected = queries.quality_resampling(spark, corpus_folder).toArrow()["selected"].to_pylist()
     assert len(selected) == len(stored(corpus_folder, "documents"))
-    assert np.mean(selected) == pytest.approx(np.mean([row["quality"] for row in stored(corpus_folder, "labels")]), abs=1e-3)
+    assert np.mean(selected) == pytest.approx(
+        np.mean([row["quality"] for row in stored(corpus_folder, "labels")]), abs=1e-3
+    )

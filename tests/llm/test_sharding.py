@@ -30,12 +30,16 @@ def assert_even_and_gapless(places, shards):
     assert sorted(places) == [(shard, slot) for shard in range(shards) for slot in range(loads[shard])]
 
 
-@pytest.mark.parametrize(("keys", "shards", "virtual_nodes", "slack"), [(1001, 7, 16, 0), (500, 5, 1, 0.1), (3, 24, 8, 0)])
+@pytest.mark.parametrize(
+    ("keys", "shards", "virtual_nodes", "slack"), [(1001, 7, 16, 0), (500, 5, 1, 0.1), (3, 24, 8, 0)]
+)
 def test_every_key_goes_to_the_first_shard_with_room(spark, configure, keys, shards, virtual_nodes, slack):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(keys).selectExpr("id AS doc_id", "xxhash64(id) AS hash")
     placed = assign_shards(rows, shards, virtual_nodes=virtual_nodes, slack=slack)
-    assert by_key(placed, "doc_id", "shard", "slot") == one_by_one(by_key(rows, "doc_id", "hash"), shards, virtual_nodes, slack)
+    assert by_key(placed, "doc_id", "shard", "slot") == one_by_one(
+        by_key(rows, "doc_id", "hash"), shards, virtual_nodes, slack
+    )
 
 
 def test_one_more_shard_moves_few_rows(spark):
@@ -45,7 +49,9 @@ def test_one_more_shard_moves_few_rows(spark):
 
 
 def test_odd_rows_and_a_hot_key_are_all_placed(spark):
-    rows = [(None, None), (None, "a"), (1, ""), (2, "x" * 2_000_000), (3, "a"), (3, "a")] + [(4, str(n)) for n in range(30)]
+    rows = [
+        (None, None), (None, "a"), (1, ""), (2, "x" * 2_000_000), (3, "a"), (3, "a")
+    ] + [(4, str(n)) for n in range(30)]
     corpus = with_clashing_columns(documents(spark, rows)).selectExpr("*", "map(1, 2) AS `a.b`", "'old' AS shard")
     placed = assign_shards(corpus, 5)
     assert placed.columns == [*corpus.columns, "slot"]
@@ -65,5 +71,7 @@ def test_the_query_balances_all_documents_without_python(spark, corpus_folder, c
     shards.explain()
     assert not re.search("Python|Arrow|RDD", capsys.readouterr().out)
     result, texts = shards.toArrow(), {n: text.encode() for n, text in stored_texts(corpus_folder).items()}
-    assert rows_by_id(result, "size", "text_crc32") == {n: (len(text) + 8, zlib.crc32(text)) for n, text in texts.items()}
+    assert rows_by_id(result, "size", "text_crc32") == {
+        n: (len(text) + 8, zlib.crc32(text)) for n, text in texts.items()
+    }
     assert_even_and_gapless(list(rows_by_id(result, "shard", "slot").values()), 24)

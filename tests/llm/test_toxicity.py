@@ -13,7 +13,10 @@ from tests.comparing import by_key
 from tests.llm.corpora import documents, prose, rows_by_id, stored, table, with_clashing_columns
 
 _RANDOM = Random(1)
-TEXTS = [f"{prose(_RANDOM, 40)} {'' if n % 4 else _RANDOM.choice(['grumpkin', 'zwibbler'])} {prose(_RANDOM, 9)}" for n in range(200)]
+TEXTS = [
+    f"{prose(_RANDOM, 40)} {'' if n % 4 else _RANDOM.choice(['grumpkin', 'zwibbler'])} {prose(_RANDOM, 9)}"
+    for n in range(200)
+]
 
 
 def labels(spark, rows):
@@ -27,7 +30,9 @@ def buckets_of(text):
 @pytest.fixture(scope="module")
 def model(spark):
     known = [(n, int(n % 4 == 0)) for n in range(200)] + [(0, 0), (0, 1), (1, None), (None, 1), (999, 1)]
-    return train_toxicity_model(with_clashing_columns(documents(spark, TEXTS)), with_clashing_columns(labels(spark, known)))
+    return train_toxicity_model(
+        with_clashing_columns(documents(spark, TEXTS)), with_clashing_columns(labels(spark, known))
+    )
 
 
 def test_ngrams_stay_within_words_and_ignore_case_and_punctuation():
@@ -36,17 +41,28 @@ def test_ngrams_stay_within_words_and_ignore_case_and_punctuation():
 
 
 def test_features_are_scaled_by_their_log_count_ratios(model):
-    toxic, clean = ([buckets_of(text) for n, text in enumerate(TEXTS) if (n % 4 == 0) == side] for side in (True, False))
+    toxic, clean = (
+        [buckets_of(text) for n, text in enumerate(TEXTS) if (n % 4 == 0) == side] for side in (True, False)
+    )
 
     def share(bucket, texts):
         return (1 + sum(bucket in text for text in texts)) / (1 + sum(map(len, texts)))
 
-    assert model.ratios == pytest.approx([np.log(share(bucket, toxic) / share(bucket, clean)) for bucket in model.buckets])
+    assert model.ratios == pytest.approx(
+        [np.log(share(bucket, toxic) / share(bucket, clean)) for bucket in model.buckets]
+    )
     assert len(buckets_of("grumpkin") & set(model.buckets)) > 30
 
 
 def test_odd_rows_misspellings_and_the_end_of_a_very_long_text(spark, model):
-    rows = [(1, None), (2, ""), (3, "la " * 500_000 + "zwibbler"), (4, "You GRUMPKINS!"), (4, "You GRUMPKINS!"), (None, "la mi")]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, "la " * 500_000 + "zwibbler"),
+        (4, "You GRUMPKINS!"),
+        (4, "You GRUMPKINS!"),
+        (None, "la mi"),
+    ]
     scores = score_toxicity(with_clashing_columns(documents(spark, rows)), model).collect()
     assert sorted(row.doc_id for row in scores if row.score >= 0.7) == [3, 4, 4]
     assert (len(scores), len(set(scores))) == (6, 5)
@@ -61,12 +77,16 @@ def test_without_evidence_every_text_gets_the_share_of_toxic_labels(spark, known
 
 
 def test_an_empty_table(spark):
-    assert score_toxicity(documents(spark, []), train_toxicity_model(documents(spark, []), labels(spark, []))).count() == 0
+    assert score_toxicity(
+        documents(spark, []), train_toxicity_model(documents(spark, []), labels(spark, []))
+    ).count() == 0
 
 
 def test_the_query_finds_toxic_documents_among_those_that_it_held_out(spark, table_folders):
     scored = rows_by_id(queries.toxicity_scores(spark, table_folders["sf0.1"]).toArrow(), "held_out", "predicted")
     held_out = [row for row in stored(table_folders["sf0.1"], "labels") if scored[row["doc_id"]][0]]
-    clean, toxic = (np.mean([scored[row["doc_id"]][1] for row in held_out if row["toxic"] == label]) for label in (0, 1))
+    clean, toxic = (
+        np.mean([scored[row["doc_id"]][1] for row in held_out if row["toxic"] == label]) for label in (0, 1)
+    )
     assert toxic > 0.88
     assert clean < 0.01
