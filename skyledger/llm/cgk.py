@@ -13,14 +13,17 @@ collide. Three things make this affordable for a window at every word of a corpu
   independent chances of a collision, and tolerates a changed beginning, without further walks over the corpus.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from skyledger.llm.arrays import KeySet, code_points, offsets_of, ranges, row_numbers
+from skyledger.llm.arrays import KeySet, code_points, offsets_of, ranges, row_numbers, run_starts
 from skyledger.llm.folding import SPACE
 
+_log = logging.getLogger(__name__)
+
 # Thai to Myanmar, Khmer, kana and ideographs are written without spaces, so any of their characters may start a word.
 _UNSPACED_BLOCKS = np.array([0x0E00, 0x10A0, 0x1780, 0x1800, 0x3040, 0xA000, 0x20000, 0x40000])
 
@@ -33,6 +36,9 @@ _FIRST_SAMPLES = 8
 _SAMPLES_PER_DOUBLING = 2
 _MOST_SAMPLES = 16
 
+# A longer item only has more words to be embedded from, so trials on this much of it understate its recall.
+_TRIAL_CHARACTERS = 1000
+
 SHORTEST_ITEM = _STRIDE * _FIRST_SAMPLES
 
 
@@ -128,9 +134,12 @@ class WindowIndex:
                 seen = walk.sample(number, self._windows.ahead, pointers, seen)
                 goes_on = pointers < self._end[embeddings]
             known = KeySet(keys, slots_per_key=2 if levels else 32)
-            ending = np.searchsorted(known.keys, keys[~goes_on])
-            offsets = offsets_of(np.bincount(ending, minlength=len(known.keys))).astype(np.int32)
-            levels.append(_Level(known, offsets, embeddings[~goes_on][np.argsort(ending)]))
+            ending, key = embeddings[~goes_on], np.searchsorted(known.keys, keys[~goes_on])
+            # A repetitive item has the same key from many words on. The first of them stands for all.
+            order = np.lexsort((self._shift[ending], self._item[ending], key))
+            order = order[run_starts(key[order]) | run_starts(self._item[ending[order]])]
+            offsets = offsets_of(np.bincount(key[order], minlength=len(known.keys))).astype(np.int32)
+            levels.append(_Level(known, offsets, ending[order]))
             embeddings, pointers, seen = embeddings[goes_on], pointers[goes_on], seen[goes_on]
             keys = keys[goes_on] << 4 | seen & 15
         self._repetitions.append((walk, levels))
@@ -164,10 +173,11 @@ def repetitions_for_recall(
 ) -> int:
     """The fewest repetitions with which that share of randomly edited items collides with its original.
 
-    Each trial has all the edits that ``edit_rate`` allows, so closer copies are found more surely still.
+    Each trial has all the edits that ``edit_rate`` allows, so closer copies are found more surely still. If
+    the ``most`` repetitions fall short, as they can for items without spaces, they are used and a warning is logged.
     """
     random = np.random.default_rng(seed)
-    originals = [items[number] for number in random.permutation(len(items))[:trials]]
+    originals = [items[number][:_TRIAL_CHARACTERS] for number in random.permutation(len(items))[:trials]]
     edited = [random_edits(originals[trial % len(originals)], edit_rate, random) for trial in range(trials)]
     characters, offsets = code_points(f" {text} " for text in edited)
     middles = np.array([len(item) // 2 for item in originals])
@@ -179,9 +189,8 @@ def repetitions_for_recall(
         is_found[trial[trial % len(originals) == item]] = True
         if is_found.mean() >= recall:
             return repetition + 1
-    raise ValueError(
-        f"{most} repetitions find only {is_found.mean():.0%} of the copies with an edit rate of {edit_rate}"
-    )
+    _log.warning("%d repetitions find only %.0f%% of the copies with all allowed edits", most, 100 * is_found.mean())
+    return most
 
 
 def random_edits(text: str, edit_rate: float, random: np.random.Generator) -> str:

@@ -4,7 +4,6 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -49,13 +48,13 @@ def test_an_unedited_item_collides_in_every_repetition():
         assert set(enumerate(folded.offsets[:-1] + len(" before it "))) <= set(zip(item, start, strict=True))
 
 
-def test_more_edits_and_more_recall_take_more_repetitions():
+def test_more_edits_and_more_recall_take_more_repetitions(caplog):
     easy, usual, strict = (
         repetitions_for_recall(ITEMS, *goal, seed=1) for goal in [(0.02, 0.9), (0.1, 0.9), (0.1, 0.99)]
     )
     assert easy < usual < strict
-    with pytest.raises(ValueError, match="find only"):
-        repetitions_for_recall(ITEMS, 0.4, 0.99, seed=1, most=3)
+    assert repetitions_for_recall(ITEMS, 0.4, 0.99, seed=1, most=3) == 3
+    assert "find only" in caplog.text
 
 
 def test_copies_with_all_allowed_edits_reach_the_recall_with_their_exact_distances(spark):
@@ -109,6 +108,12 @@ def test_odd_rows_and_a_benchmark_in_several_blocks(spark):
     assert (kept.columns, by_key(kept, "doc_id", "text")) == (corpus.columns, {1: None, 2: "", 5: "clean"})
 
 
+def test_very_long_and_repetitive_items(spark):
+    items = [prose(Random(98), 20_000), "la " * 50]
+    report = leak_report(documents(spark, [f"so {items[0]}", "la " * 50_000, "la"]), benchmark(spark, enumerate(items)))
+    assert by_key(report, "doc_id", "item_id", "edit_distance") == {0: (0, 0), 1: (1, 0), 2: (None, None)}
+
+
 def test_empty_tables(spark):
     assert leak_report(documents(spark, []), benchmark(spark, enumerate(ITEMS))).count() == 0
     assert by_key(leak_report(documents(spark, ["a"]), benchmark(spark, [])), "doc_id", "contaminated") == {0: False}
