@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.execution import Iteration
-from skyledger.llm.bpe import encode_documents
+from skyledger.llm.bpe import decode_documents, encode_documents
 from skyledger.llm.corpus import identified, unused_name
 from skyledger.llm.credentials import redact_credentials
 from skyledger.llm.decontamination import remove_contaminated
@@ -45,8 +45,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``doc_id``, ``n_tokens`` and ``token_ids``. Null and empty texts have no tokens."""
-    return encode_documents(identified(docs))
+    """Each document's ``n_tokens`` and ``token_ids``, with a checksum of the text that they decode to.
+
+    Null and empty texts have no tokens.
+    """
+    decoded = decode_documents(encode_documents(identified(docs)))
+    return decoded.selectExpr("doc_id", "n_tokens", "token_ids", "sha2(decoded, 256) AS decoded_sha256")
 
 
 STAGES = [
