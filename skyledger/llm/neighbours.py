@@ -64,7 +64,7 @@ class TreeIndex:
             raise ValueError("A node needs at least two branches, and sizes must be positive")
         self._shard_rows, self._seed = shard_rows, seed
         self._dimensions = _usable(vectors).agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 1
-        usable = materialize(self._prepared(vectors))
+        usable = self._prepared(vectors)
         sample = _matrix(self._sample(usable, sample_rows).toArrow()["vector"], self._dimensions)
         tree = KMeansTree(sample if len(sample) else np.ones((1, self._dimensions)), branching, leaf_size, seed)
         self.leaves, self._tree = tree.leaves, PerWorker.holding(vectors.sparkSession, tree)
@@ -83,7 +83,7 @@ class TreeIndex:
         """
         if k < 1:
             raise ValueError(f"At least one neighbour must be wanted, not {k}")
-        queries, candidates = materialize(self._prepared(queries)), self._candidates(k)
+        queries, candidates = self._prepared(queries), self._candidates(k)
         visits = visits or self._calibrate(queries, candidates, k, target_recall).visits
         return self._search(queries, candidates, k, visits).drop("leaf")
 
@@ -124,7 +124,9 @@ class TreeIndex:
             return _nearest_in_shard(probes, vectors, k, dimensions)
 
         found = asking.drop("blocks").groupBy("shard", "block").cogroup(asked.drop("blocks").groupBy("shard", "block"))
-        found = found.applyInArrow(scan, "query_id bigint, best array<struct<vec_id: bigint, score: double, leaf: int>>")
+        found = found.applyInArrow(
+            scan, "query_id bigint, best array<struct<vec_id: bigint, score: double, leaf: int>>"
+        )
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         ranked = found.selectExpr("query_id", "inline(best)").withColumn("rank", rank).where(F.col("rank") <= k)
         return ranked.select("query_id", "rank", "vec_id", "score", "leaf")
@@ -140,10 +142,12 @@ class TreeIndex:
 
     def _prepared(self, vectors: DataFrame) -> DataFrame:
         usable = _usable(vectors).where(F.size("vector") == self._dimensions)
-        return usable.groupBy("vec_id").agg(F.max("vector").alias("vector"))
+        return materialize(usable.groupBy("vec_id").agg(F.max("vector").alias("vector")))
 
     def _sample(self, vectors: DataFrame, rows: int) -> DataFrame:
-        return vectors.orderBy(F.xxhash64("vec_id", F.lit(self._seed)), "vec_id").limit(rows)
+        """The rows with the smallest hashes. All but about twice as many are dropped where they are read."""
+        lot = F.shiftrightunsigned(F.xxhash64("vec_id", F.lit(self._seed)), 11) / float(1 << 53)
+        return vectors.where(lot * vectors.count() < 2 * rows + 100).orderBy(lot, "vec_id").limit(rows)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -185,18 +189,20 @@ def _probes(
         return np.sort(np.array(leaves, np.int32))
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, vector in enumerate(batch["vector"]):
-                leaves = visited(vector.values.to_numpy())
-                shard = ranges(shards.first[leaves], shards.count[leaves])
-                firsts = np.flatnonzero(run_starts(shard))
-                packed = to_bytes(np.repeat(leaves, shards.count[leaves]), np.append(firsts, len(shard)))
-                query = batch.take(np.full(len(firsts), row))
-                yield pa.record_batch(
-                    {"query_id": query["vec_id"], "query": query["vector"], "shard": shard[firsts], "leaves": packed}
-                )
-
-    spread = queries.repartition("vec_id")
+        for some in (part for batch in batches for part in pa.table(batch).to_batches(_QUERIES_PER_STEP)):
+            per_query = [visited(vector.values.to_numpy()) for vector in some["vector"]]
+            leaves = np.concatenate(per_query)
+            shard = ranges(shards.first[leaves], shards.count[leaves])
+            row = np.repeat(row_numbers(np.array(list(map(len, per_query)))), shards.count[leaves])
+            firsts = np.flatnonzero(run_starts(row) | run_starts(shard))
+            packed = to_bytes(np.repeat(leaves, shards.count[leaves]), np.append(firsts, len(shard)))
+            asking = some.take(row[firsts])
+            yield pa.record_batch(
+                {"query_id": asking["vec_id"], "query": asking["vector"], "shard": shard[firsts], "leaves": packed}
+            )
+
+    # The work is large for the bytes, so adaptive execution must not merge the partitions.
+    spread = queries.repartition(int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")), "vec_id")
     return spread.mapInArrow(traverse, "query_id bigint, query array<double>, shard bigint, leaves binary")
 
 
@@ -220,7 +226,9 @@ def _nearest_in_shard(probes: pa.Table, shard: pa.Table, k: int, dimensions: int
         best.append((rows[order], columns[order], exact[order]))
     rows, columns, exact = map(np.concatenate, zip(*best, strict=True))
     found = pa.record_batch({"vec_id": vec_ids[columns], "score": exact, "leaf": leaf[columns]}).to_struct_array()
-    return pa.table({"query_id": query_ids, "best": to_lists(found, offsets_of(np.bincount(rows, minlength=len(queries))))})
+    return pa.table(
+        {"query_id": query_ids, "best": to_lists(found, offsets_of(np.bincount(rows, minlength=len(queries))))}
+    )
 
 
 def _leaf_products(queries: np.ndarray, visited: pa.Array, vectors: np.ndarray, leaf: np.ndarray) -> np.ndarray:
