@@ -37,7 +37,7 @@ from skyledger.llm.arrays import (
     to_lists,
     word_hashes,
 )
-from skyledger.llm.workers import PerWorker
+from skyledger.llm.workers import PerWorker, dealt_in_turn
 
 _BLOCK_BYTES = 2 << 20
 _SHINGLES_PER_BUCKET = 2_000_000
@@ -158,8 +158,9 @@ def _shared_tokens(documents: DataFrame, words: int, buckets: int, hot: PerWorke
         kept, places = KeySet(shared).find(shingles)
         return pa.table(_packed(_bucket_of(doc_ids[kept], buckets), tokens[places], doc_ids[kept]))
 
-    columns = "bucket bigint, hashes binary, doc_ids binary"
-    return documents.mapInArrow(deal, columns).groupBy("bucket").applyInArrow(count, columns)
+    columns = "bucket int, hashes binary, doc_ids binary"
+    dealt = dealt_in_turn(documents.mapInArrow(deal, columns), "bucket", buckets)
+    return dealt.groupBy("bucket").applyInArrow(count, columns)
 
 
 def _assemble(shared: DataFrame, representatives: DataFrame, buckets: int, threshold: Fraction) -> DataFrame:
@@ -167,7 +168,7 @@ def _assemble(shared: DataFrame, representatives: DataFrame, buckets: int, thres
 
     def with_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("bucket", pa.array(_bucket_of(batch["doc_id"].to_numpy(), buckets), pa.int64()))
+            yield batch.append_column("bucket", pa.array(_bucket_of(batch["doc_id"].to_numpy(), buckets), pa.int32()))
 
     def assemble(bucket: pa.Table, owners: pa.Table) -> pa.Table:
         tokens, doc_ids = _unpacked(bucket)
@@ -185,7 +186,7 @@ def _assemble(shared: DataFrame, representatives: DataFrame, buckets: int, thres
         }
         return pa.table({name: owners[name].filter(can_link) for name in ("doc_id", "copies", "size")} | found)
 
-    owners = representatives.mapInArrow(with_bucket, "doc_id bigint, copies bigint, size bigint, bucket bigint")
+    owners = representatives.mapInArrow(with_bucket, "doc_id bigint, copies bigint, size bigint, bucket int")
     return shared.groupBy("bucket").cogroup(owners.groupBy("bucket")).applyInArrow(assemble, _SETS)
 
 
@@ -200,7 +201,7 @@ def _packed(bucket: np.ndarray, hashes: np.ndarray, doc_ids: np.ndarray) -> pa.R
     offsets = np.append(firsts, len(order))
     return pa.record_batch(
         {
-            "bucket": bucket[order[firsts]].astype(np.int64),
+            "bucket": bucket[order[firsts]].astype(np.int32),
             "hashes": to_bytes(hashes[order], offsets),
             "doc_ids": to_bytes(doc_ids[order], offsets),
         }

@@ -1,14 +1,16 @@
-"""Objects that are costly to build and serve many tasks."""
+"""How objects and numbered pieces of work get to the Python workers."""
 
 import pickle
 from collections.abc import Callable
 from typing import Generic, TypeVar
 
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Value = TypeVar("Value")
 
+_MOST_TASKS = 100_000
+
 
 class PerWorker(Generic[Value]):
     """Broadcasts a recipe of bounded size. Each Python worker follows it once and keeps the result."""
@@ -32,3 +34,11 @@ class PerWorker(Generic[Value]):
     def release(self) -> None:
         """Free the broadcast once nothing will be computed from it again."""
         self._shared.destroy()
+
+
+def dealt_in_turn(rows: DataFrame, number: str, pieces: int) -> DataFrame:
+    """Give each of the equal ``pieces`` that an integer column numbers a task of its own, or each task equally many.
+
+    By their hashes, some tasks would get several pieces and others none.
+    """
+    return rows.repartitionById(min(pieces, _MOST_TASKS), number)
