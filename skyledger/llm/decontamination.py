@@ -71,11 +71,8 @@ def leak_report(documents: DataFrame, benchmark: DataFrame, **options: float) ->
     the same id the greatest text counts. Options and all other cases are those of ``find_leaks``.
     """
     documents = identified(documents)
-    per_document = find_leaks(documents, benchmark, **options).groupBy("doc_id").agg(
-        F.expr("count(DISTINCT item_id) AS n_items"), F.expr(
-            "min(struct(edit_distance, start, item_id, end)) AS closest"
-        )
-    )
+    figures = ["count(DISTINCT item_id) AS n_items", "min(struct(edit_distance, start, item_id, end)) AS closest"]
+    per_document = find_leaks(documents, benchmark, **options).groupBy("doc_id").agg(*map(F.expr, figures))
     report = texts(documents).select("doc_id").join(per_document, "doc_id", "left")
     closest = [f"closest.{name}" for name in _LEAK.names[1:]]
     return report.selectExpr(

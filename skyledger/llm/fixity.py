@@ -97,9 +97,8 @@ def audit_fixity(forest: MerkleForest) -> DataFrame:
     nodes = forest.levels[-1]
     for children in reversed(forest.levels[:-1]):
         parents = _disputed(nodes, replicas).withColumnRenamed("node", "parent")
-        nodes = children.withColumn(
-            "parent", F.expr(f"node DIV {forest.fanout}")
-        ).join(parents, ["file", "parent"], "semi")
+        parent = F.expr(f"node DIV {forest.fanout}")
+        nodes = children.withColumn("parent", parent).join(parents, ["file", "parent"], "semi")
     leaves = materialize(nodes.join(_disputed(nodes, replicas), ["file", "node"], "semi"))
 
     ranges = leaves.selectExpr(
@@ -175,7 +174,7 @@ def _judged(items: DataFrame, replicas: Sequence[str], scope: str) -> DataFrame:
 
 
 def _by_their_ranges(files: DataFrame, damaged_ranges: DataFrame) -> DataFrame:
-    """Judge files range by range. If two of three replicas are damaged in different places, no root has a majority."""
+    """Assess files range by range. If two of three replicas are damaged in different places, no root has a majority."""
     damaged = damaged_ranges.selectExpr("file", "replica", "true AS is_damaged").distinct()
     status = "CASE WHEN is_damaged IS NULL THEN 'intact' WHEN status = 'intact' THEN 'changed' ELSE status END"
     expected = "max(if(is_damaged, NULL, actual)) OVER (PARTITION BY file)"

@@ -35,8 +35,8 @@ def count_below(ascending: Sequence[int], value: Column) -> Column:
     """How many of the constants are smaller than ``value``, by binary search."""
     table = constants(ascending)
     steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(max(1, len(ascending).bit_length())))))
-    return F.aggregate(
-        steps, F.lit(0), lambda count, step: F.when(
-            F.get(table, count + step - 1) < value, count + step
-        ).otherwise(count)
-    )
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(table, count + step - 1) < value, count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advance)
