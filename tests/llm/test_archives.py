@@ -119,7 +119,6 @@ def test_branches_whose_digests_agree_are_not_descended(spark, replicas):
 
 
 def test_no_pages_and_no_files(spark, tmp_path):
-    assert write_warc(
-        pages(spark, []), str(tmp_path), CAPTURED
-    ).collect() == read_warc(spark, str(tmp_path)).collect() == []
+    assert write_warc(pages(spark, []), str(tmp_path), CAPTURED).collect() == []
+    assert read_warc(spark, str(tmp_path)).collect() == []
     assert audit(spark, {"a": tmp_path, "b": tmp_path / "absent"}).collect() == []

@@ -72,9 +72,8 @@ def test_a_round_trip_of_odd_rows_restores_every_text(spark, tokenizer_folder):
     path = f"{tokenizer_folder}/byte_bpe_50k.json"
     encoded = encode_documents(with_clashing_columns(documents(spark, rows)), path)
     decoded = decode_documents(encoded.selectExpr("1 AS decoded", "*"), path).where("n_tokens = size(token_ids)")
-    assert sorted(
-        map(tuple, decoded.select("decoded", "doc_id").collect())
-    ) == sorted((text or "", n) for n, text in rows)
+    restored = map(tuple, decoded.select("decoded", "doc_id").collect())
+    assert sorted(restored) == sorted((text or "", n) for n, text in rows)
 
 
 def test_null_and_unknown_ids_decode_to_nothing(spark):

@@ -61,9 +61,8 @@ def test_copies_with_all_allowed_edits_reach_the_recall_with_their_exact_distanc
     random, noise = Random(1), np.random.default_rng(5)
     items = [prose(random, random.randint(12, 60)) for _ in range(50)]
     edited = [" ".join(random_edits(items[number % 50], 0.1, noise).split()) for number in range(400)]
-    texts = [
-        f"{prose(random, 30)} {copy} {prose(random, 30)}" for copy in edited
-    ] + [prose(random, 400) for _ in range(200)]
+    texts = [f"{prose(random, 30)} {copy} {prose(random, 30)}" for copy in edited]
+    texts += [prose(random, 400) for _ in range(200)]
     leaks = find_leaks(documents(spark, texts), benchmark(spark, enumerate(items))).collect()
     assert len({leak.doc_id for leak in leaks}) >= 0.93 * len(edited)
     for leak in leaks:

@@ -38,18 +38,16 @@ def recall(found, truth):
 
 def test_clustered_vectors_of_any_length_reach_the_recall_in_few_leaves(spark):
     random = np.random.default_rng(1)
-    matrix = (
-        random.normal(size=(40, 24))[random.integers(40, size=6000)] + random.normal(0, 0.4, (6000, 24))
-    ) * random.lognormal(0, 0.3, (6000, 1))
+    matrix = random.normal(size=(40, 24))[random.integers(40, size=6000)] + random.normal(0, 0.4, (6000, 24))
+    matrix *= random.lognormal(0, 0.3, (6000, 1))
     by_id = dict(enumerate(matrix.tolist()))
     rows = vectors(spark, by_id.items())
     index, asked = TreeIndex(rows, branching=8, sample_rows=2000, shard_rows=500), rows.where("vec_id % 10 = 0")
     calibration = index.calibrate(asked, k=10)
     assert calibration.recall >= 0.95
     assert calibration.visits < index.leaves / 5
-    assert recall(
-        as_lists(index.search(asked, 10, visits=calibration.visits)), exact(by_id, range(0, 6000, 10), 10)
-    ) >= 0.94
+    found = as_lists(index.search(asked, 10, visits=calibration.visits))
+    assert recall(found, exact(by_id, range(0, 6000, 10), 10)) >= 0.94
 
 
 def test_visiting_every_leaf_is_exact_even_with_a_hot_vector_over_many_shards(spark):
@@ -59,9 +57,8 @@ def test_visiting_every_leaf_is_exact_even_with_a_hot_vector_over_many_shards(sp
     }
     rows = vectors(spark, by_id.items())
     index = TreeIndex(rows, branching=3, leaf_size=8, shard_rows=32)
-    assert as_lists(
-        index.search(rows.where("vec_id % 5 = 0"), 7, visits=index.leaves)
-    ) == exact(by_id, range(0, 600, 5), 7)
+    found = as_lists(index.search(rows.where("vec_id % 5 = 0"), 7, visits=index.leaves))
+    assert found == exact(by_id, range(0, 600, 5), 7)
 
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):

@@ -49,9 +49,8 @@ def test_one_more_shard_moves_few_rows(spark):
 
 
 def test_odd_rows_and_a_hot_key_are_all_placed(spark):
-    rows = [
-        (None, None), (None, "a"), (1, ""), (2, "x" * 2_000_000), (3, "a"), (3, "a")
-    ] + [(4, str(n)) for n in range(30)]
+    rows = [(None, None), (None, "a"), (1, ""), (2, "x" * 2_000_000), (3, "a"), (3, "a")]
+    rows += [(4, str(n)) for n in range(30)]
     corpus = with_clashing_columns(documents(spark, rows)).selectExpr("*", "map(1, 2) AS `a.b`", "'old' AS shard")
     placed = assign_shards(corpus, 5)
     assert placed.columns == [*corpus.columns, "slot"]

@@ -42,9 +42,8 @@ def written(spark, tmp_path_factory):
     folder, session = tmp_path_factory.mktemp("token files"), spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     corpus = with_clashing_columns(documents(session, ROWS))
-    manifest = write_token_files(
-        corpus, str(folder), end_id=1, sequence_length=16, batch_rows=4
-    ).orderBy("part").collect()
+    manifest = write_token_files(corpus, str(folder), end_id=1, sequence_length=16, batch_rows=4)
+    manifest = manifest.orderBy("part").collect()
     shutil.copy(folder / manifest[0].file, folder / "tokens-000000-lost.arrows")
     return folder, manifest
 
@@ -85,9 +84,8 @@ def test_random_access_to_a_mapped_file_copies_nothing(written):
 def test_wide_ids_a_finished_folder_and_a_cut_off_file(spark, tmp_path):
     corpus = documents(spark, ["a a a"] * 4)
     (entry,) = write_token_files(corpus, str(tmp_path), end_id=70_000, sequence_length=4, batch_rows=1).collect()
-    assert by_key(
-        read_documents(spark, str(tmp_path)), "start", "token_ids"
-    ) == dict.fromkeys([0, 4, 8, 12], [320] * 3 + [70_000])
+    stored = by_key(read_documents(spark, str(tmp_path)), "start", "token_ids")
+    assert stored == dict.fromkeys([0, 4, 8, 12], [320] * 3 + [70_000])
     with pytest.raises(FileExistsError):
         write_token_files(corpus, str(tmp_path), end_id=1)
     (tmp_path / entry.file).write_bytes((tmp_path / entry.file).read_bytes()[: entry.batch_offsets[2]])
@@ -105,6 +103,5 @@ def test_the_query_matches_the_library(spark, corpus_folder, encode):
     for doc_id, text in sorted(stored_texts(corpus_folder).items()):
         ids = encode(text)
         expected[doc_id], start = (start, len(ids), zlib.crc32(np.array(ids, "<u4"))), start + len(ids)
-    assert rows_by_id(
-        queries.arrow_token_files(spark, corpus_folder).toArrow(), "start", "n_tokens", "ids_crc32"
-    ) == expected
+    result = queries.arrow_token_files(spark, corpus_folder).toArrow()
+    assert rows_by_id(result, "start", "n_tokens", "ids_crc32") == expected

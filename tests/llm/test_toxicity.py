@@ -77,9 +77,8 @@ def test_without_evidence_every_text_gets_the_share_of_toxic_labels(spark, known
 
 
 def test_an_empty_table(spark):
-    assert score_toxicity(
-        documents(spark, []), train_toxicity_model(documents(spark, []), labels(spark, []))
-    ).count() == 0
+    corpus = documents(spark, [])
+    assert score_toxicity(corpus, train_toxicity_model(corpus, labels(spark, []))).count() == 0
 
 
 def test_the_query_finds_toxic_documents_among_those_that_it_held_out(spark, table_folders):
