@@ -92,9 +92,8 @@ def backfill(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Run every stage, and account for each delivered month in one row: served, or refused where and why."""
     if arguments.dry_run:
         raise SystemExit("skyledger: for a dry run of all stages, use the command run")
-    return materialize(
-        inspection.account_for_months(Store(spark, arguments.store), run(spark, arguments))
-    ).orderBy(*MONTH)
+    months = inspection.account_for_months(Store(spark, arguments.store), run(spark, arguments))
+    return materialize(months).orderBy(*MONTH)
 
 
 def adopt_airports(spark: SparkSession, arguments: Namespace) -> DataFrame:
@@ -105,9 +104,8 @@ def adopt_airports(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 def publish_versions(spark: SparkSession, arguments: Namespace) -> DataFrame:
     """Publish each version of the enriched flights and summaries in a folder named by month and checksums."""
-    return versions.publish_versions(
-        Store(spark, arguments.store), arguments.target, _scope(arguments)
-    ).orderBy("folder")
+    published = versions.publish_versions(Store(spark, arguments.store), arguments.target, _scope(arguments))
+    return published.orderBy("folder")
 
 
 def consolidate(spark: SparkSession, arguments: Namespace) -> DataFrame:

@@ -27,9 +27,8 @@ def shortest_paths(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         frontier, known, hops = edges, held.enter_context(partitioned(edges, pair)), 1
         while True:
             longer = frontier.join(onward, [*by, "dest"]).where("origin != next")
-            offers = longer.groupBy(
-                *by, "origin", F.col("next").alias("dest")
-            ).agg(F.expr("min(weight + step) AS offer"))
+            longer = longer.selectExpr(*by, "origin", "next AS dest", "weight + step AS weight")
+            offers = longer.groupBy(*pair).agg(F.expr("min(weight) AS offer"))
             best = known.groupBy(*pair).agg(F.expr("min(weight) AS weight"))
             better = offers.join(best.hint("shuffle_hash"), pair, "left").where("weight IS NULL OR offer < weight")
             hops += 1

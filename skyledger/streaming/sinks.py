@@ -119,9 +119,8 @@ class ValidatedTables(_BatchTable):
                 rows.selectExpr("*", f"'{name}' AS dataset", f"'{key}' AS figure") for key, rows in counts.items()
             ]
         names = ["stored_rows", "files_before", "files_after", "replaced_files"]
-        return reduce(
-            DataFrame.union, figures
-        ).groupBy(*PERIOD, "dataset").pivot("figure", names).sum("count").fillna(0)
+        listed = reduce(DataFrame.union, figures)
+        return listed.groupBy(*PERIOD, "dataset").pivot("figure", names).sum("count").fillna(0)
 
     def _store(self, rows: DataFrame, batch_id: int) -> None:
         with staged(classify_flights(rows), self.folder, ["is_rejected", *PERIOD]) as files:
