@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from skyledger.execution import materialize, materialize_measuring
 from skyledger.llm.arrays import blocks
+from skyledger.llm.workers import dealt_in_turn
 from skyledger.sources.listing import has_content, list_files, qualified
 from skyledger.sources.storage import Storage
 
@@ -73,8 +74,8 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime, file_bytes:
                     target.write(gzip.compress(record, compresslevel=6, mtime=0))
             yield pa.record_batch({"file": [name], "records": [records]})
 
-    numbered = pages.withColumn("number", F.pmod(F.xxhash64("page_id", "url"), F.lit(files)))
-    in_order = numbered.repartition("number").sortWithinPartitions("number", "page_id", "url", "html")
+    numbered = pages.withColumn("number", F.pmod(F.xxhash64("page_id", "url"), F.lit(files)).cast("int"))
+    in_order = dealt_in_turn(numbered, "number", files).sortWithinPartitions("number", "page_id", "url", "html")
     return materialize(in_order.mapInArrow(write, "file string, records bigint"))
 
 
@@ -110,9 +111,8 @@ def splits_of(files: DataFrame, split_bytes: int) -> DataFrame:
     files, seen = materialize_measuring(files, bytes=F.expr("nvl(sum(size_bytes), 0)"))
     splits = files.withColumn("start", F.expr(f"explode(sequence(0L, size_bytes - 1, {split_bytes}L))"))
     tasks = max(files.sparkSession.sparkContext.defaultParallelism, seen["bytes"] // split_bytes)
-    return splits.withColumn(
-        "end", F.expr(f"least(start + {split_bytes}, size_bytes)")
-    ).repartition(tasks, "uri", "start")
+    splits = splits.withColumn("end", F.expr(f"least(start + {split_bytes}, size_bytes)"))
+    return splits.repartition(tasks, "uri", "start")
 
 
 def scan_records(source: pa.NativeFile, name: str, start: int, end: int) -> Iterator[Record]:
