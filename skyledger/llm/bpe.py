@@ -21,23 +21,32 @@ from skyledger.llm.workers import PerWorker
 _BLOCK_BYTES = 1 << 20
 
 
-def encode_documents(documents: DataFrame, tokenizer_path: str | None = None, packed: bool = False) -> DataFrame:
+def encode_documents(
+    documents: DataFrame, tokenizer_path: str | None = None, packed: bool = False, and_decode: bool = False
+) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``token_ids`` of each row, as the tokenizers library would encode its text.
 
     No special tokens are added, but those that a text spells out get their ids. Texts are never truncated.
     A null or empty text has no tokens. Rows are independent, so null and repeated ids pass through. Other
     columns are ignored, and an empty table gives an empty result.
+
+    ``and_decode`` adds the column of ``decode_documents`` in the same pass, which spares each task a second
+    Python worker.
     """
     spark = documents.sparkSession
-    encoder = PerWorker.holding(spark, WordCache(BytePairEncoder(read_tokenizer(spark, tokenizer_path))))
+    definition = read_tokenizer(spark, tokenizer_path)
+    encoder = PerWorker.holding(spark, WordCache(BytePairEncoder(definition)))
+    decoder = PerWorker.holding(spark, BytePairDecoder(definition)) if and_decode else None
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, _BLOCK_BYTES):
             ids, offsets = encoder.get().encode(block["text"])
             token_ids = id_column(ids, offsets, packed)
-            yield pa.record_batch({"doc_id": block["doc_id"], "n_tokens": np.diff(offsets), "token_ids": token_ids})
+            encoded = pa.record_batch({"doc_id": block["doc_id"], "n_tokens": np.diff(offsets), "token_ids": token_ids})
+            yield encoded.append_column("decoded", decoder.get()(ids, offsets)) if decoder else encoded
 
-    return texts(documents).mapInArrow(encode, f"doc_id bigint, n_tokens bigint, token_ids {id_type(packed)}")
+    columns = f"doc_id bigint, n_tokens bigint, token_ids {id_type(packed)}"
+    return texts(documents).mapInArrow(encode, f"{columns}, decoded string" if decoder else columns)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:

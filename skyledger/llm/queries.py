@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm.bpe import decode_documents, encode_documents
+from skyledger.llm.bpe import encode_documents
 from skyledger.llm.corpus import texts
 from skyledger.llm.credentials import credential_report
 from skyledger.llm.decontamination import leak_report
@@ -93,7 +93,7 @@ def ring_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with checksums of its ids and of the text that they decode to."""
-    decoded = decode_documents(encode_documents(read_table(spark, folder, "documents"), packed=True))
+    decoded = encode_documents(read_table(spark, folder, "documents"), packed=True, and_decode=True)
     return decoded.selectExpr(
         "doc_id", "n_tokens", "sha2(token_ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
     )
