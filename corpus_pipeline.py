@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.execution import Iteration
-from skyledger.llm.bpe import decode_documents, encode_documents
+from skyledger.llm.bpe import encode_documents
 from skyledger.llm.corpus import identified, unused_name
 from skyledger.llm.credentials import redact_credentials
 from skyledger.llm.decontamination import remove_contaminated
@@ -49,7 +49,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts have no tokens.
     """
-    decoded = decode_documents(encode_documents(identified(docs)))
+    decoded = encode_documents(identified(docs), and_decode=True)
     return decoded.selectExpr("doc_id", "n_tokens", "token_ids", "sha2(decoded, 256) AS decoded_sha256")
 
 
