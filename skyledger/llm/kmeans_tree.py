@@ -60,14 +60,14 @@ class KMeansTree:
         """
         direction = query / np.abs(query).max()
         direction /= np.linalg.norm(direction)
+        # The tree is small, and one product for all of it costs less than a call for each branch that is opened.
+        priorities = (-(self._centres @ direction + self._reaches)).tolist()
         queue = [(0.0, 0)]
         while queue:
             _, node = heapq.heappop(queue)
             if children := self._children.get(node):
-                branches = slice(children.start, children.stop)
-                promises = self._centres[branches] @ direction + self._reaches[branches]
-                for entry in zip((-promises).tolist(), children, strict=True):
-                    heapq.heappush(queue, entry)
+                for child in children:
+                    heapq.heappush(queue, (priorities[child], child))
             else:
                 yield self._leaf_numbers[node]
 
