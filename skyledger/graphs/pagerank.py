@@ -9,6 +9,7 @@ The routes are partitioned once and stay where they are. A step shuffles only su
 """
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,17 +29,18 @@ def pagerank(edges: DataFrame, by: Sequence[str], damping: float = 0.85, toleran
     iteration, decay = Iteration(), damping**_STEPS
     with partitioned(_routes(materialize(edges), by, damping), node) as routes:
         ranks, change = routes.where("stays").selectExpr(*node, f"{1 / (1 - damping)}D AS rank"), float("inf")
-        while True:
+        for state in count(1):
             ranks = ranks.selectExpr(*node, "rank", "rank AS first")
             for _ in range(_STEPS):
                 ranks = _step(ranks, routes, by)
             ranks, seen = iteration.advance(ranks, change=F.expr("nvl(max(abs(rank - before)), 0)"))
             if seen["change"] <= tolerance:
                 break
-            # An error that shrinks no faster than the damping is rank that circles in a closed set of airports.
-            # Knowing its rate, one can subtract it at once (Haveliwala et al., 2003).
-            if abs(seen["change"] / change - decay) < decay / 4:
-                ranks = ranks.withColumn("rank", (F.col("rank") - decay * F.col("first")) / (1 - decay))
+            # The error that lasts is rank circling in closed sets of airports. It shrinks at a known rate, and so can
+            # be subtracted (Haveliwala et al., 2003). Under these conditions, no other error grows by that.
+            if state % 2 == 0 and decay < 0.4:
+                rate = min(seen["change"] / change, decay)
+                ranks = ranks.withColumn("rank", (F.col("rank") - rate * F.col("first")) / (1 - rate))
             change = seen["change"]
     totals = ranks.groupBy(*by).agg(F.expr("sum(rank) AS total"))
     return ranks.join(totals, by).selectExpr(*node, "rank / total AS pagerank")
