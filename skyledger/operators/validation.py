@@ -114,7 +114,7 @@ def accept_whole_flights(raw: DataFrame) -> DataFrame:
 
 
 def classify_flights(raw: DataFrame) -> DataFrame:
-    """Both sides in one pass: every flight with ``is_rejected``, the typed columns and a struct ``rejected``.
+    """Both sides in one pass: every flight with ``is_rejected``, the typed columns and an array ``rejected``.
 
     The typed columns mean something only for accepted flights. For the others, ``rejected`` has the source columns
     as they came.
@@ -128,13 +128,14 @@ def classify_flights(raw: DataFrame) -> DataFrame:
         *_other_columns(raw, SOURCE_FLIGHT),
         "is_rejected",
         *[name if kind == "string" else f"typed_{name} AS {name}" for name, kind in FLIGHT.items()],
-        f"if(is_rejected, struct({', '.join(SOURCE_FLIGHT)}), NULL) AS rejected",
+        f"if(is_rejected, array({', '.join(SOURCE_FLIGHT)}), NULL) AS rejected",
     )
 
 
 def quarantined(classified: DataFrame) -> DataFrame:
     """What ``reject_flights`` gives, from classified flights. Reasons are worked out for these few rows only."""
-    rejected = classified.where("is_rejected").drop("is_rejected", *FLIGHT).select("*", "rejected.*").drop("rejected")
+    unpacked = [f"rejected[{place}] AS {name}" for place, name in enumerate(SOURCE_FLIGHT)]
+    rejected = classified.where("is_rejected").drop("is_rejected", *FLIGHT).selectExpr("* EXCEPT (rejected)", *unpacked)
     return _with_reasons(rejected, FLIGHT_RULES)
 
 
