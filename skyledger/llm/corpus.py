@@ -30,15 +30,16 @@ def unused_name(rows: DataFrame, name: str) -> str:
 def identified(documents: DataFrame) -> DataFrame:
     """One row for each ``doc_id``: that with the greatest text. Rows without an id are left out.
 
-    Only the ids are counted, and only the rows of repeated ids are sorted.
+    Between equal texts a hash of the whole row decides, so a repeated task keeps the same row. Only the ids are
+    counted, and only the rows of repeated ids are sorted.
     """
     documents = documents.where("doc_id IS NOT NULL")
     repeated, count = _measured_ids(documents.groupBy("doc_id").count().where("count > 1"))
     if not count:
         return documents
-    place = unused_name(documents, "place")
+    place, row_hash = unused_name(documents, "place"), F.xxhash64(F.to_json(F.struct(*map(named, documents.columns))))
     numbered = documents.join(repeated, "doc_id", "left_semi").withColumn(
-        place, F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text")))
+        place, F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text"), row_hash))
     )
     singles = documents.join(repeated, "doc_id", "left_anti")
     return with_columns_of(documents, singles.union(numbered.where(F.col(place) == 1).drop(place)))
@@ -60,14 +61,15 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def binary_labels(labels: DataFrame, column: str) -> DataFrame:
-    """One ``label`` for each ``doc_id``. Values but 0 and 1 are ignored, and of conflicting ones 1 counts."""
+def binary_labels(documents: DataFrame, labels: DataFrame, column: str) -> DataFrame:
+    """One ``label`` for each labelled document. Values but 0 and 1 are ignored, and of conflicting ones 1 counts."""
     given = labels.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col(column).try_cast("int").alias("label"))
-    return given.where("doc_id IS NOT NULL AND label IN (0, 1)").groupBy("doc_id").agg(F.expr("max(label) AS label"))
+    decided = given.where("label IN (0, 1)").groupBy("doc_id").agg(F.expr("max(label) AS label"))
+    return decided.join(documents, "doc_id", "left_semi")
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` for at most ``max_rows`` labels, chosen by a hash of the id.
+    """``doc_id``, ``text`` and ``label`` of at most ``max_rows`` ``identified`` documents, chosen by a hash of the id.
 
     The bound allows the labels to be broadcast, so that the corpus is not shuffled to meet them.
     """

@@ -39,9 +39,7 @@ def select_by_quality(
     documents. Labels that are null or name no document are ignored.
     """
     documents = identified(documents)
-    known, seen = materialize_measuring(
-        binary_labels(labels, "quality").join(documents, "doc_id", "left_semi"), good_share=F.avg("label")
-    )
+    known, seen = materialize_measuring(binary_labels(documents, labels, "quality"), good_share=F.avg("label"))
     if share is None:
         share = 1.0 if seen["good_share"] is None else seen["good_share"]
     return _resample(documents, labelled_sample(documents, known.where("label = 1"), max_target_rows), share, seed)

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.execution import materialize, materialize_measuring
 from skyledger.llm.arrays import GOLDEN_GAMMA, blocks, distinct, row_numbers, row_sums, to_lists
-from skyledger.llm.corpus import binary_labels, labelled_sample, texts
+from skyledger.llm.corpus import binary_labels, identified, labelled_sample, texts
 from skyledger.llm.folding import SPACE, fold, folding_table
 from skyledger.llm.workers import PerWorker
 
@@ -54,11 +54,12 @@ def train_toxicity_model(
 
     The features are the ``max_features`` n-grams that tell the classes apart most clearly by a G-test, among those
     whose statistic reaches ``min_evidence``. Null labels and labels of absent documents are ignored, and of
-    conflicting labels toxic wins. Without both classes or any feature, the model gives every text the smoothed
-    share of toxic labels.
+    conflicting labels toxic wins. Of rows with the same id the greatest text counts, once. Without both classes or
+    any feature, the model gives every text the smoothed share of toxic labels.
     """
+    documents = identified(documents)
     training, seen = materialize_measuring(
-        labelled_sample(documents, binary_labels(labels, "toxic"), max_training_rows),
+        labelled_sample(documents, binary_labels(documents, labels, "toxic"), max_training_rows),
         toxic=F.expr("count_if(label = 1)"),
         clean=F.expr("count_if(label = 0)"),
     )

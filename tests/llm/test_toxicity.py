@@ -54,6 +54,14 @@ def test_features_are_scaled_by_their_log_count_ratios(model):
     assert len(buckets_of("grumpkin") & set(model.buckets)) > 30
 
 
+def test_repeated_documents_and_labels_of_absent_ones_do_not_change_the_training_sample(spark, model):
+    corpus = documents(spark, [*enumerate(TEXTS), *[(0, TEXTS[0])] * 100])
+    known = labels(spark, [(n, int(n % 4 == 0)) for n in range(2000)])
+    again = train_toxicity_model(corpus, known, max_training_rows=len(TEXTS))
+    assert again.buckets.tolist() == model.buckets.tolist()
+    assert again.ratios == pytest.approx(model.ratios)
+
+
 def test_odd_rows_misspellings_and_the_end_of_a_very_long_text(spark, model):
     rows = [
         (1, None),
