@@ -35,6 +35,7 @@ from skyledger.sources.storage import Storage
 _BLOCK_BYTES = 2 << 20
 _WRITTEN = "part int, file string, documents bigint, tokens bigint, sequences bigint, batch_rows int"
 _SEQUENCES_PER_LOOKUP = 1 << 14
+_BOUNDARY_CHARACTERS = 64
 
 
 class _Layout(NamedTuple):
@@ -67,7 +68,8 @@ def write_token_files(
 
     There is one file for each shuffle partition. A null or empty text is stored as the end id alone, and a long
     one runs on over as many sequences as it needs. Null ids come first; rows with the same id are all
-    stored, ordered by text. Other columns are ignored. An empty table gives a manifest without files.
+    stored, ordered by text, and run on over several files if they are many. Other columns are ignored. An empty
+    table gives a manifest without files.
     """
     spark = documents.sparkSession
     if min(sequence_length, batch_rows) < 1 or min(end_id, pad_id) < 0:
@@ -93,7 +95,9 @@ def write_token_files(
             entry = writer.close()
         yield pa.record_batch({"part": pa.array([part], pa.int32()), "file": [name]} | entry)
 
-    ordered = texts(documents).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # A file may end between texts of one id that begin differently. Whole texts would make the boundaries too large.
+    opening = F.substring("text", 1, _BOUNDARY_CHARACTERS)
+    ordered = texts(documents).repartitionByRange("doc_id", opening).sortWithinPartitions("doc_id", "text")
     written = materialize(ordered.mapInArrow(write, f"{_WRITTEN}, batch_offsets array<bigint>"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     firsts = written.select(

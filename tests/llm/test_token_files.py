@@ -105,3 +105,13 @@ def test_the_query_matches_the_library(spark, corpus_folder, encode):
         expected[doc_id], start = (start, len(ids), zlib.crc32(np.array(ids, "<u4"))), start + len(ids)
     result = queries.arrow_token_files(spark, corpus_folder).toArrow()
     assert rows_by_id(result, "start", "n_tokens", "ids_crc32") == expected
+
+
+def test_an_id_that_most_rows_share_is_spread_over_files_in_order(spark, configure, encode, tmp_path):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    random, folder = Random(2), str(tmp_path / "tokens")
+    rows = [(7 if number % 4 else number, prose(random, 30)) for number in range(400)]
+    manifest = write_token_files(documents(spark, rows), folder, end_id=1)
+    assert max(entry.documents for entry in manifest.collect()) < len(rows) / 4
+    read_back = sorted(read_documents(spark, folder).collect(), key=lambda row: row.start)
+    assert [(row.doc_id, row.token_ids) for row in read_back] == [(n, encode(text)) for n, text in sorted(rows)]
