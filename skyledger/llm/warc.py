@@ -49,7 +49,7 @@ class Record(NamedTuple):
 def write_warc(pages: DataFrame, folder: str, captured_at: datetime, file_bytes: int = 1 << 30) -> DataFrame:
     """Archive ``pages`` (``page_id``, ``url``, ``html``) in a new folder; return each ``file`` and its ``records``.
 
-    Pages are spread by a hash of their id over files of about ``file_bytes`` before compression. The bytes depend
+    Pages are spread by a hash of the row over files of about ``file_bytes`` before compression. The bytes depend
     only on the rows, so a repeated task writes the same file again. Null HTML becomes a response without content,
     and a null URL ``about:blank``; control characters and spaces in a URL are escaped. Null and repeated ids are
     archived like any others. Other columns are ignored, and an empty table gives no files.
@@ -74,7 +74,7 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime, file_bytes:
                     target.write(gzip.compress(record, compresslevel=6, mtime=0))
             yield pa.record_batch({"file": [name], "records": [records]})
 
-    numbered = pages.withColumn("number", F.pmod(F.xxhash64("page_id", "url"), F.lit(files)).cast("int"))
+    numbered = pages.withColumn("number", F.pmod(F.xxhash64(*pages.columns), F.lit(files)).cast("int"))
     in_order = dealt_in_turn(numbered, "number", files).sortWithinPartitions("number", "page_id", "url", "html")
     return materialize(in_order.mapInArrow(write, "file string, records bigint"))
 

@@ -122,3 +122,11 @@ def test_no_pages_and_no_files(spark, tmp_path):
     assert write_warc(pages(spark, []), str(tmp_path), CAPTURED).collect() == []
     assert read_warc(spark, str(tmp_path)).collect() == []
     assert audit(spark, {"a": tmp_path, "b": tmp_path / "absent"}).collect() == []
+
+
+def test_many_captures_of_one_page_are_spread_over_the_files(spark, tmp_path):
+    random = Random(2)
+    rows = [(None, "https://pages.invalid/", prose(random, 200)[:1000]) for _ in range(300)]
+    files = write_warc(pages(spark, rows), str(tmp_path), CAPTURED, file_bytes=75_000).collect()
+    assert sum(file.records for file in files) == len(rows)
+    assert max(file.records for file in files) < len(rows) / 2
