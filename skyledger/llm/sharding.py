@@ -44,8 +44,9 @@ def assign_shards(
     that share, and fewer rows move when rows or shards are added.
 
     Every row is placed. Null keys share one position. Rows with the same key are ordered by a hash of their
-    other values and overflow like any others, so a hot key fills neither one shard nor one task. Columns
-    named ``shard`` or ``slot`` are replaced, all others are kept, and an empty table gives an empty result.
+    other values and overflow like any others, so a hot key does not fill one shard, and only rows that are equal
+    throughout must pass through one task. Columns named ``shard`` or ``slot`` are replaced, all others are kept,
+    and an empty table gives an empty result.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("There must be at least one shard and one virtual node, and the slack cannot be negative")
