@@ -1,6 +1,6 @@
 """Reuse of intermediate results, and independent Spark jobs run side by side."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any, TypeVar
@@ -9,7 +9,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.session import new_workspace, removable_workspace
+from skyledger.session import new_workspace, removable_workspace, scratch_space
 from skyledger.sources.listing import OwnFolder
 
 Result = TypeVar("Result")
@@ -63,6 +63,22 @@ class Iteration:
         return state
 
 
+def in_steps(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the materialized result of the one before it. Only the last result stays stored.
+
+    A step's own intermediate tables, and the result that it started from, are removed as soon as it is done.
+    """
+    spark, spent = rows.sparkSession, None
+    for step in steps:
+        output = removable_workspace(spark, "step")
+        with scratch_space(spark):
+            rows = materialize(step(rows), f"{output.path}/rows")
+        if spent:
+            spent.remove()
+        spent = output
+    return rows
+
+
 @contextmanager
 def partitioned(rows: DataFrame, key: Sequence[str]) -> Iterator[DataFrame]:
     """Keep the rows on the executors during the block, laid out so that no step by ``key`` shuffles them again.
