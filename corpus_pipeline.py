@@ -7,10 +7,12 @@ In every stage, rows without an id are left out and of rows with the same id the
 the last keep whatever columns they are given. An empty table passes through.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.execution import Iteration
+from skyledger.execution import in_steps
 from skyledger.llm.bpe import encode_documents
 from skyledger.llm.corpus import identified, unused_name
 from skyledger.llm.credentials import redact_credentials
@@ -63,8 +65,6 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. A stage's output is removed once the next one is stored."""
-    docs, stored = read_table(spark, sf_dir, "documents"), Iteration()
-    for _, stage in STAGES:
-        docs, _ = stored.advance(stage(spark, docs, sf_dir), documents=F.count("*"))
-    return docs
+    """Apply all stages to the table ``documents``. What a stage has stored is removed once it is no longer needed."""
+    steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return in_steps(read_table(spark, sf_dir, "documents"), steps)
