@@ -1,5 +1,6 @@
 """Each stage of the pipeline on cases planted for it. The documents and the secret are made up for the tests."""
 
+from pathlib import Path
 from random import Random
 
 import pyarrow as pa
@@ -9,6 +10,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from skyledger.execution import materialize
+from skyledger.session import new_workspace, scratch_space
 from skyledger.sources.tables import read_table
 from tests.comparing import by_key
 from tests.llm.corpora import prose, with_clashing_columns
@@ -57,8 +59,11 @@ def test_a_stage_acts_on_its_own_cases_only_and_passes_an_empty_table(spark, fol
     assert stage(spark, corpus.limit(0), folder).collect() == []
 
 
-def test_all_stages_together(spark, folder, tokenizer_folder):
+def test_all_stages_together_leave_only_their_result(spark, folder, tokenizer_folder):
     library = Tokenizer.from_file(f"{tokenizer_folder}/word_bpe_49k.json")
     kept = {number: text or "" for number, text in TEXTS.items() if number < 50} | {54: REDACTED}
     expected = {number: library.encode(text, add_special_tokens=False).ids for number, text in kept.items()}
-    assert by_key(corpus_pipeline.run(spark, folder), "doc_id", "token_ids") == expected
+    with scratch_space(spark):
+        assert by_key(corpus_pipeline.run(spark, folder), "doc_id", "token_ids") == expected
+        workspaces = Path(new_workspace(spark, "unused")).parent
+        assert len(list(workspaces.iterdir())) == 1
