@@ -14,6 +14,8 @@ def dashboard_view(spark: SparkSession, folder: str) -> DataFrame:
     """The headline figures and the data of all six charts for each filter, from one scan of the flights."""
     tallies = materialize(inputs.route_tallies(spark, folder, ["reporting_airline", "cancellation_code"]))
     monthly = {name: SUMMARIES[name].build(tallies, PERIOD) for name in dashboard.PANEL_SUMMARIES}
+    # Three panels read the months; each other summary has one reader.
+    monthly["month_summary"] = materialize(monthly["month_summary"])
     return dashboard.panels(monthly, _filters(spark, folder))
 
 
