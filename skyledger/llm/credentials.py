@@ -67,17 +67,24 @@ def find_credentials(documents: DataFrame, max_gap: int = 256, rules: Sequence[R
     Whole texts are scanned; null and empty ones have no spans. Rows without an id are left out, and of rows
     with the same id the greatest text counts. Other columns are ignored. An empty table has no spans.
     """
-    return _spans(identified(documents), max_gap, rules).drop("rule")
+    return _spans(identified(documents), max_gap, rules).drop("rule", "match_start")
 
 
-def credential_report(documents: DataFrame, max_gap: int = 256, rules: Sequence[Rule] = RULES) -> DataFrame:
+def credential_report(
+    documents: DataFrame, max_gap: int = 256, rules: Sequence[Rule] = RULES, whole_matches: bool = False
+) -> DataFrame:
     """Every ``doc_id`` with the array of its ``spans``, ordered by start and then as the rules are listed.
 
-    A clean document has an empty array. Odd rows are treated as in ``find_credentials``.
+    With ``whole_matches``, a strong span covers all that its pattern matched, such as an assignment from its keyword
+    on. Links and ``credential`` still go by the value. A clean document has an empty array. Odd rows are treated as
+    in ``find_credentials``.
     """
     documents = identified(documents)
+    spans = _spans(documents, max_gap, rules)
+    if whole_matches:
+        spans = spans.withColumn("start", F.expr("if(strong, match_start, start)"))
     span = F.struct("start", "rule", "end", "kind", "role", "strong", "credential")
-    found = _spans(documents, max_gap, rules).groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    found = spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
     report = texts(documents).select("doc_id").join(found, "doc_id", "left")
     return report.withColumn("spans", F.coalesce(F.transform("spans", lambda each: each.dropFields("rule")), F.array()))
 
@@ -119,7 +126,7 @@ def _spans(documents: DataFrame, max_gap: int, rules: Sequence[Rule]) -> DataFra
     candidates = materialize(_candidates(texts(documents), rules))
     reported = candidates.join(_linked(candidates, max_gap), ["doc_id", "rule", "start"], "left")
     return reported.where("strong OR credential IS NOT NULL").select(
-        "doc_id", "rule", "kind", "role", "start", "end", "strong", "credential"
+        "doc_id", "rule", "kind", "role", "start", "end", "strong", "credential", "match_start"
     )
 
 
@@ -144,6 +151,7 @@ def _candidates(documents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             "rule",
             "start",
             "end",
+            "end - matched AS match_start",
             "if(size < of.strong_from, 'short_' || of.kind, of.kind) AS kind",
             "coalesce(size >= of.strong_from, false) AS strong",
             "of.role",

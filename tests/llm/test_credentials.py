@@ -23,7 +23,7 @@ STRONG_PATTERNS = {
 
 def strong_figures(text):
     spans = sorted(
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, (pattern, group, shortest)) in enumerate(STRONG_PATTERNS.items())
         for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest
@@ -111,3 +111,12 @@ def test_the_query_keeps_every_strong_span(spark, corpus_folder, tmp_path):
     for spans, digest in rows_by_id(result, "spans", "base_sha256").values():
         strong = [span for span in spans.split(",") if span.split(":")[0] in STRONG_PATTERNS]
         assert hashlib.sha256(",".join(strong).encode()).hexdigest() == digest
+
+
+def test_the_query_reports_an_assignment_from_its_keyword_on(spark, tmp_path):
+    texts = [f'\U0001f6eb Token = "{HEX}" user=ann', f"secret= {ACCESS}"]
+    pq.write_table(pa.table({"doc_id": [0, 1], "text": texts}), tmp_path / "documents.parquet")
+    assert by_key(queries.linked_credentials(spark, str(tmp_path)), "doc_id", "spans") == {
+        0: "assign:2:43,hex:11:43,account:50:53",
+        1: "assign:0:28,access:8:28",
+    }
