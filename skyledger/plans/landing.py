@@ -6,7 +6,7 @@ known to be right, and a restart only has to add the manifest. A file that is as
 landed beside it, with a newer manifest.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.execution import broadcast_if_small, materialize, materialize_measuring, total_bytes
@@ -68,6 +68,12 @@ def landed_name(checksum: str) -> str:
     return f"{checksum} || '.csv'"
 
 
+def landed_uri(store: Store, stage: Stage, checksum: str) -> Column:
+    """Where a slot's file is stored, from the slot columns and the column with its checksum."""
+    folders = [F.expr(f"'{name}=' || {name}") for name in (*stage.partition, "feed_id")]
+    return F.concat_ws("/", F.lit(landing_area(store, stage)), *folders, F.expr(landed_name(checksum)))
+
+
 def _held_back(offers: DataFrame, options: Options) -> DataFrame:
     """A dry run leaves the files that it would land ``pending``."""
     return offers.replace("ingested", "pending", "status") if options.dry_run else offers
@@ -80,10 +86,9 @@ def _land(
     area = landing_area(store, stage)
     present = list_files(store.spark, area, within=within).selectExpr("uri AS file_uri")
     lost = store.records(stage).join(present, "file_uri", "left_anti").selectExpr(*stage.slot, "true AS is_lost")
-    folders = [F.expr(f"'{name}=' || {name}") for name in (*stage.partition, "feed_id")]
     added = {
         "status": F.expr("if(is_lost AND status = 'already_ingested', 'landed_file_missing', status)"),
-        "file_uri": F.concat_ws("/", F.lit(area), *folders, F.expr(landed_name("sha256"))),
+        "file_uri": landed_uri(store, stage, "sha256"),
     }
     offers = offers.join(lost, list(stage.slot), "left").withColumns(added).drop("is_lost")
     offers, seen = materialize_measuring(offers, manifest_bytes=total_bytes(offers, "status = 'ingested'"))

@@ -3,15 +3,18 @@
 Spark spreads the files over tasks. A task streams each file in chunks, so a file's size does not limit it.
 """
 
+import codecs
 import hashlib
+import math
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import accumulate
 
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.sources.storage import Storage
@@ -20,6 +23,11 @@ from skyledger.sources.storage import Storage
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CHUNK_BYTES = 8 * 1024 * 1024
+_TASK_BYTES = 64 * 1024 * 1024
+_LINE_SEARCH_BYTES = 64 * 1024
+
+# Opening a file counts as much as reading this many bytes.
+_OPEN_BYTES = 4096
 
 
 def fingerprint(spark: SparkSession, uri: str) -> Column:
@@ -55,6 +63,72 @@ def write_files(files: DataFrame) -> None:
     jobs.mapInArrow(write, "file_uri string").write.format("noop").mode("append").save()
 
 
+def read_blocks(
+    files: DataFrame, groups: Sequence[str], order: Sequence[str], block_bytes: int = _CHUNK_BYTES
+) -> DataFrame:
+    """Each ``file_uri`` as blocks of whole lines, with its other columns. No folder is listed.
+
+    A block's ``text`` has the lines that begin within ``block_bytes`` from its ``block_start``, without a byte-order
+    mark or the last line feed. ``size_bytes`` only plans the blocks; the last one runs to the file's real end. A file
+    that is empty or gone has none. Tasks get even shares of the bytes, in the order of ``groups`` and then of
+    ``order``, so each meets few groups. There should be few of those, such as one per month.
+    """
+    starts = F.expr(f"explode(sequence(0L, greatest(size_bytes - 1, 0), {block_bytes:d}L))")
+    blocks = _in_even_tasks(files.withColumn("block_start", starts), groups, [*order, "block_start"], block_bytes)
+    read = partial(_read_batches, Storage.of(files.sparkSession), block_bytes)
+    columns = ", ".join(f"`{name}` {kind}" for name, kind in [*blocks.dtypes, ("text", "binary")])
+    text = F.make_valid_utf8(F.col("text").cast("string"))
+    return blocks.mapInArrow(read, columns).where("text IS NOT NULL").withColumn("text", text)
+
+
+def _in_even_tasks(blocks: DataFrame, groups: Sequence[str], order: Sequence[str], block_bytes: int) -> DataFrame:
+    group, cost = F.concat_ws("/", *groups), F.expr(f"least(size_bytes - block_start, {block_bytes:d}) + {_OPEN_BYTES}")
+    totals = dict(sorted(blocks.groupBy(group).agg(F.sum(cost)).collect()))
+    if not totals:
+        return blocks
+    *offsets, total = accumulate(totals.values(), initial=0)
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores * math.ceil(total / _TASK_BYTES / cores), total // _OPEN_BYTES)
+    in_order = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    offset = F.map_from_arrays(F.lit(list(totals)), F.lit(offsets))[group]
+    task = F.floor((offset + F.sum(cost).over(in_order) - cost) / math.ceil(total / tasks)).cast("int")
+    dealt = blocks.withColumn("task", task).repartitionById(tasks, "task")
+    return dealt.drop("task").sortWithinPartitions(*groups, *order)
+
+
+def _read_batches(storage: Storage, block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts, held = [], 0
+        for done, block in enumerate(batch.select(["file_uri", "block_start", "size_bytes"]).to_pylist(), 1):
+            start, end = block["block_start"], block["block_start"] + block_bytes
+            texts.append(_whole_lines(storage, block["file_uri"], start, end if end < block["size_bytes"] else None))
+            held += len(texts[-1] or b"")
+            if held >= _CHUNK_BYTES or done == batch.num_rows:
+                yield batch[done - len(texts) : done].append_column("text", pa.array(texts, pa.binary()))
+                texts, held = [], 0
+
+
+def _whole_lines(storage: Storage, uri: str, start: int, end: int | None) -> bytes | None:
+    if not storage.is_file(uri):
+        return None
+    with storage.open(uri) as source:
+        start, end = _next_line(source, start), source.size() if end is None else _next_line(source, end)
+        if start >= end:
+            return None
+        text = source.read_at(end - start, start).removesuffix(b"\n")
+    return text if start else text.removeprefix(codecs.BOM_UTF8)
+
+
+def _next_line(source: pa.NativeFile, offset: int) -> int:
+    """Where the first line from ``offset`` on begins, or else the file ends."""
+    if not offset:
+        return 0
+    for place in range(offset - 1, source.size(), _LINE_SEARCH_BYTES):
+        if (line_end := source.read_at(_LINE_SEARCH_BYTES, place).find(b"\n")) >= 0:
+            return place + line_end + 1
+    return source.size()
+
+
 def _chunks(storage: Storage, uri: str) -> Iterator[bytes]:
     with storage.open(uri) as source:
         while chunk := source.read(_CHUNK_BYTES):

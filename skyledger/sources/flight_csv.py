@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.execution import materialize
@@ -90,6 +90,20 @@ def read_record_lines(
     )
 
 
+def describe_blocks(blocks: DataFrame) -> DataFrame:
+    """Replace the text from ``read_blocks`` by its ``parsed_rows`` and, for a first block, by ``describe_headers``."""
+    header = F.when(F.col("block_start") == 0, csv.without_carriage_return(F.substring_index("text", "\n", 1)))
+    counted = blocks.withColumns({"parsed_rows": F.size(_records_of_block()), "header": header})
+    return describe_headers(counted.drop("text"), "header")
+
+
+def record_lines(blocks: DataFrame) -> DataFrame:
+    """Every non-empty ``line`` after the header of each file, from ``read_blocks``."""
+    return blocks.withColumn("line", F.explode(_records_of_block())).select(
+        *blocks.drop("text", "block_start").columns, csv.without_carriage_return(F.col("line")).alias("line")
+    )
+
+
 def bind_columns(lines: DataFrame) -> DataFrame:
     """Replace ``line`` and its file's ``layout`` by the source columns, as text. Unused fields are only skipped."""
     picked = csv.picked_fields(F.col("line"), F.col("layout.picker"), len(FLIGHT_HEADERS))
@@ -109,3 +123,10 @@ def read_flight_folders(spark: SparkSession, root: str) -> DataFrame:
         *PERIOD, "file_name", "layout"
     )
     return bind_columns(read_record_lines(spark, root, PERIOD).join(materialize(layouts), [*PERIOD, "file_name"]))
+
+
+def _records_of_block() -> Column:
+    def is_record(line: Column, place: Column) -> Column:
+        return ((place > 0) | (F.col("block_start") > 0)) & ~csv.is_empty(line)
+
+    return F.filter(F.split("text", "\n"), is_record)
