@@ -11,12 +11,14 @@ for their owner to remove.
 import math
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from itertools import groupby
+from functools import partial
+from itertools import batched, groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.execution import in_parallel, measure
 from skyledger.schemas import Columns, ddl, no_rows
 from skyledger.sources.listing import OwnFolder, glob, list_files, qualified
 from skyledger.sources.staging import Staged, staged
@@ -125,20 +127,20 @@ class BatchFiles:
         wanted = {partition: due for partition, files, size in sizes if files > (due := math.ceil(size / target_bytes))}
         if not wanted:
             return
-        newest = {folder.partition: folder for folder in folders}
         rows = reduce(self.read([folder for folder in folders if folder.partition in wanted]))
-        with staged(self._in_files(rows, wanted), self._beside, self.partition_by) as files:
-            before, after = (set(each.groupBy(*self.partition_by).count().collect()) for each in (rows, files.read()))
-            if before != after:
-                raise OSError(f"Merging the files of {self.root} changed their row counts")
-            self._publish(
-                files, lambda partition: newest[partition]._replace(generation=newest[partition].generation + 1)
-            )
-
-    def _in_files(self, rows: DataFrame, wanted: Mapping[str, int]) -> DataFrame:
-        files = F.map_from_arrays(F.lit(list(wanted)), F.lit(list(wanted.values())))[self._partition_path()]
-        dealt = rows.repartition(*self.partition_by, F.pmod(F.xxhash64(*rows.columns), files))
-        return dealt.sortWithinPartitions(*self.partition_by)
+        counts = dict(rows.groupBy(self._partition_path()).count().collect())
+
+        def merge(partition: str) -> None:
+            """A partition that is read by itself needs no shuffle: each task appends some of its files to one."""
+            merged = [folder for folder in folders if folder.partition == partition]
+            in_files = reduce(self.read(merged)).coalesce(wanted[partition])
+            with staged(in_files, self._beside, self.partition_by) as files:
+                if measure(files.read(), rows=F.count("*"))["rows"] != counts.get(partition, 0):
+                    raise OSError(f"Merging the files of {self.root} changed their row counts")
+                self._publish(files, lambda _: merged[-1]._replace(generation=merged[-1].generation + 1))
+
+        for some in batched(wanted, self.spark.sparkContext.defaultParallelism):
+            in_parallel(self.spark, *[partial(merge, partition) for partition in some])
 
     def _partition_path(self) -> Column:
         return F.concat(*(F.expr(f"'{name}=' || {name} || '/'") for name in self.partition_by))
