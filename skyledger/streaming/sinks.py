@@ -9,9 +9,10 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from skyledger.execution import materialize, materialize_measuring
+from skyledger.execution import BROADCAST_LIMIT_BYTES, materialize, materialize_measuring
 from skyledger.functions.calendar import periods_present
 from skyledger.operators.keys import newest
 from skyledger.operators.validation import accept_flights, classify_flights, quarantined, reject_flights
@@ -24,6 +25,9 @@ MONTH_PART = "report_year * 100L + report_month"
 
 _FOLDERS_PER_PARTITION = 20
 
+# What one hash takes in a broadcast hash table, generously.
+_BYTES_PER_HASH = 64
+
 
 class StreamTable(ABC):
     """The stream ``rows`` as a table in ``folder``."""
@@ -170,7 +174,8 @@ class DistinctTable(_BatchTable):
 
     The table is its own memory: a batch appends the rows whose key its months do not hold yet. Unlike with
     ``dropDuplicates`` on a stream, no state grows with the input, and a row that is copied very often is
-    merged in each task instead of being sent to a single one.
+    merged in each task instead of being sent to a single one. Rows without a copy are not shuffled at all, as long
+    as the keys that do repeat are few enough to broadcast.
     """
 
     def __init__(
@@ -185,11 +190,25 @@ class DistinctTable(_BatchTable):
 
     def _store(self, rows: DataFrame, batch_id: int) -> None:
         with temporary_folder(rows.sparkSession, self.folder) as scratch:
-            new_rows = rows.distinct()
-            if self._log.last() >= 0:
-                new_rows, seen = materialize_measuring(new_rows, f"{scratch}/arrivals", periods=periods_present())
-                known = self.files.read(self.files.live(f"{folder}/" for folder in period_folders(seen["periods"])))
-                new_rows = new_rows.join(known, [*PERIOD, *self._key], "left_anti")
-            touched = self.files.write(new_rows, batch_id)
+            arrivals, seen = materialize_measuring(rows, f"{scratch}/arrivals", periods=periods_present())
+            known = self.files.read(self.files.live(f"{folder}/" for folder in period_folders(seen["periods"])))
+            touched = self.files.write(self._new_rows(arrivals, known, scratch), batch_id)
         self._log.commit(batch_id)
         self.files.tidy(touched, self._folders_per_month, lambda kept: kept)
+
+    def _new_rows(self, arrivals: DataFrame, known: DataFrame, scratch: str) -> DataFrame:
+        """A key whose hash occurs once is new. The other rows are compared in full, so a collision loses nothing."""
+        key = [*PERIOD, *self._key]
+        key_hash = F.xxhash64(*key)
+        hashes = arrivals.select(key_hash.alias("key_hash")).union(known.select(key_hash)).groupBy("key_hash").count()
+        repeated, seen = materialize_measuring(
+            hashes.where("count > 1").drop("count"), f"{scratch}/repeated", hashes=F.count("*")
+        )
+        if seen["hashes"] * _BYTES_PER_HASH > BROADCAST_LIMIT_BYTES:
+            return arrivals.distinct().join(known, key, "left_anti")
+
+        def matching(rows: DataFrame, how: str) -> DataFrame:
+            return rows.join(F.broadcast(repeated), key_hash == repeated["key_hash"], how)
+
+        doubtful = matching(arrivals, "left_semi").distinct().join(matching(known, "left_semi"), key, "left_anti")
+        return matching(arrivals, "left_anti").unionByName(doubtful)
