@@ -34,3 +34,26 @@ def test_a_session_keeps_its_own_limit_of_open_files(spark, tmp_path):
     with staged(rows, str(tmp_path), ["month"]) as files:
         assert files.read().count() == 20
     assert session.conf.get(SETTING) == "2"
+
+
+def test_unevenly_used_codes_take_less_room_than_with_sparks_default_codec(spark, tmp_path):
+    def stored_bytes(folder):
+        return sum(file.stat().st_size for file in (tmp_path / folder).rglob("part-*.parquet"))
+
+    rows = spark.range(200_000, numPartitions=1).selectExpr("id % 2 AS month", "int(250 * pow(rand(1), 4)) AS airport")
+    rows.write.partitionBy("month").parquet(str(tmp_path / "plain"))
+    with staged(rows, str(tmp_path / "staged"), ["month"]) as files:
+        assert stored_bytes("staged") < 0.8 * stored_bytes("plain")
+        assert sorted(files.read().select(*rows.columns).collect()) == sorted(rows.collect())
+
+
+def test_a_session_keeps_its_own_codec(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.compression.codec", "gzip")
+    with staged(session.range(1).selectExpr("id", "1 AS month"), str(tmp_path), ["month"]):
+        assert [file.suffixes[-2:] for file in tmp_path.rglob("part-*")] == [[".gz", ".parquet"]]
+
+
+def test_json_stays_plain_text(spark, tmp_path):
+    with staged(spark.range(1).selectExpr("id", "1 AS month"), str(tmp_path), ["month"], "json"):
+        assert [file.read_text() for file in tmp_path.rglob("part-*")] == ['{"id":0}\n']
