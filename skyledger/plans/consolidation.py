remove_superseded_data: copy whole files instead of rewriting them

Symptom: Consolidation read every table three times: to rewrite its rows, to count the old store and to count the new one.
Evidence: With 48,480 flights, each of the two flight tables was decoded and encoded again in full (50,374 rows read apiece) and then counted twice, although no folder in force held a row to drop.
Fix: Count the old store once, by file, and let tasks copy the folders whose rows are all in force as they are. Folders shared with replaced feeds, and file systems that only Spark reaches, are still rewritten. Kept rows are still counted from the new files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4513 -> 3165 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 5.63 -> 3.64 GB, longest task 94 -> 94 s, peak JVM execution memory of a task 237 -> 237 MB; at 6 GB of input CPU 15471 -> 12375 s, shuffle 1.04 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 29.67 -> 17.88 GB, longest task 99 -> 95 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 3308 -> 3296 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 3.65 GB, longest task 76 -> 98 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -3,23 +3,27 @@
 In the new store a plain read of a table's folder gives exactly the rows in force, also where a run wrote feeds or
 months together of which only some have been replaced since. The old store is only read. Its owner removes it once
 readers have moved on, so neither a mistaken path nor a stop halfway can cost any data.
+
+A run's folder whose rows are all in force is copied file by file. Only the others are decoded, filtered and rewritten.
 """
 
-from collections.abc import Iterable
-from dataclasses import replace
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
+from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.execution import in_parallel, materialize, materialize_measuring
 from skyledger.functions.calendar import season
 from skyledger.plans.stages import LANDING_STAGES, MONTH, TABLE_STAGES, Stage
 from skyledger.plans.store import Store, new_run_id
-from skyledger.schemas import null_columns
-from skyledger.sources.file_tasks import write_files
-from skyledger.sources.listing import exists
-from skyledger.sources.staging import staged
+from skyledger.schemas import no_rows, null_columns
+from skyledger.sources.file_tasks import can_copy, copy_files, write_files
+from skyledger.sources.listing import OwnFolder, exists, make_folder
+from skyledger.sources.staging import Staged, staged
+
+_STORED_FILE = {"run_id": "string", "table_name": "string", "file_name": "string", "file_size": "bigint"}
 
 
 def consolidate(store: Store, target: Store, stages: Iterable[Stage] = TABLE_STAGES) -> DataFrame:
@@ -45,29 +49,85 @@ def _copy_landed_files(store: Store, target: Store, stage: Stage) -> None:
 
 def _copy_stage(store: Store, target: Store, stage: Stage) -> DataFrame:
     """The records come last, and only if the target's files hold just the rows that they count."""
-    records = materialize(_without_outdated_seasons(stage, store.records(stage)))
-    snapshot = store.snapshot(stage, records)
-
-    def copy(table: str) -> None:
-        if not exists(store.spark, target.path(stage, table)):
-            rows = replace(snapshot, records=records.where(f"table_rows['{table}'] > 0")).run_rows(table)
-            with staged(rows, target.path(stage), [*stage.partition, "run_id"]) as files:
-                files.as_one().publish(lambda _: target.path(stage, table))
-
-    if snapshot.extent.periods:
-        in_parallel(store.spark, *[partial(copy, table) for table in stage.tables])
+    records, in_force = materialize_measuring(
+        _without_outdated_seasons(stage, store.records(stage)), slots=F.count("*")
+    )
+    lacking = [table for table in stage.tables if not exists(store.spark, target.path(stage, table))]
+    contents, work = materialize_measuring(
+        _plan_copies(stage, _file_contents(store, stage), records, lacking, can_copy(store.root, target.root)),
+        files=F.count_if("is_copied"),
+        size_bytes=F.expr("sum(if(is_copied, file_size, 0))"),
+        rewritten=F.expr("collect_set(if(is_rewritten, table_name, NULL))"),
+    )
+    if in_force["slots"] and lacking:
+        _copy_tables(store, target, stage, lacking, contents, work)
     counts, seen = materialize_measuring(
-        _count(store, target, stage, records), mismatches=F.expr("count_if(kept_rows != recorded_rows)")
+        _count(contents, target, stage, records), mismatches=F.expr("count_if(kept_rows != recorded_rows)")
     )
     if seen["mismatches"]:
         raise OSError(f"{target.path(stage)} does not hold the rows that are recorded as in force")
-    if snapshot.extent.periods and target.history(stage).isEmpty():
+    if in_force["slots"] and target.history(stage).isEmpty():
         target.copy_records(stage, new_run_id(), records)
     no_period = null_columns({name: kind for name, kind in MONTH.items() if name not in stage.slot})
     figures = ["table_name", "kept_rows", "old_rows - kept_rows AS dropped_rows"]
     return counts.selectExpr(*stage.slot, *no_period, f"'{stage.name}' AS stage", *figures)
 
 
+def _file_contents(store: Store, stage: Stage) -> DataFrame:
+    """The ``old_rows`` that each file of the stage holds of each slot, in force or not."""
+    file = ["_metadata.file_name", "_metadata.file_size"]
+    tables = [
+        store.plain(stage, table).selectExpr(*stage.slot, "run_id", f"'{table}'", *file)
+        for table in stage.tables
+        if exists(store.spark, store.path(stage, table))
+    ]
+    rows = reduce(DataFrame.union, tables, no_rows(store.spark, {**stage.slot, **_STORED_FILE}))
+    return rows.groupBy(*rows.columns).agg(F.expr("count(*) AS old_rows"))
+
+
+def _plan_copies(
+    stage: Stage, contents: DataFrame, records: DataFrame, tables: list[str], copies_files: bool
+) -> DataFrame:
+    """Mark, once each, the files of ``tables`` that are copied as they are, and the slots that must be rewritten."""
+    folder = ["table_name", *stage.partition, "run_id"]
+    is_kept = F.col("table_name").isin(tables) & F.expr("(table_rows[table_name] > 0) IS TRUE")
+    is_whole = F.lit(copies_files) & F.bool_and(is_kept).over(Window.partitionBy(*folder))
+    is_first = F.row_number().over(Window.partitionBy(*folder, "file_name").orderBy("feed_id")) == 1
+    key = [*stage.slot, "run_id"]
+    return contents.join(records.select(*key, "table_rows"), key, "left").select(
+        *contents.columns, (is_whole & is_first).alias("is_copied"), (is_kept & ~is_whole).alias("is_rewritten")
+    )
+
+
+def _copy_tables(
+    store: Store, target: Store, stage: Stage, tables: Sequence[str], contents: DataFrame, work: Mapping[str, Any]
+) -> None:
+    """Put the tables together out of sight, and then move each into the target whole."""
+    spark, levels = store.spark, [*stage.partition, "run_id"]
+    folder = OwnFolder(spark, target.path(stage), "writing")
+
+    def rewrite(table: str) -> None:
+        slots = contents.where(f"is_rewritten AND table_name = '{table}'").select(*stage.slot, "run_id").distinct()
+        with staged(store.snapshot(stage, slots).run_rows(table), folder.path, levels) as files:
+            files.as_one().publish(lambda _: f"{folder.path}/{table}")
+
+    def uri(root: str) -> Column:
+        return F.concat_ws("/", F.lit(root), "table_name", *(F.expr(f"'{n}=' || {n}") for n in levels), "file_name")
+
+    try:
+        if work["rewritten"]:
+            in_parallel(spark, *[partial(rewrite, table) for table in work["rewritten"]])
+        if work["files"]:
+            uris = {"source_uri": uri(store.path(stage)), "file_uri": uri(folder.path)}
+            copy_files(contents.where("is_copied").withColumns(uris), work["files"], work["size_bytes"])
+        for table in tables:
+            make_folder(spark, f"{folder.path}/{table}")
+            files = Staged(no_rows(spark, stage.stored_columns(table)), folder, f"{folder.path}/{table}", levels)
+            files.as_one().publish(lambda _, table=table: target.path(stage, table))
+    finally:
+        folder.remove()
+
+
 def _without_outdated_seasons(stage: Stage, records: DataFrame) -> DataFrame:
     """Readers see only the newest month's copy of a season, so the records of its other months give theirs up."""
     seasonal = [name for name, table in stage.tables.items() if table.seasonal]
@@ -86,12 +146,9 @@ def _without_outdated_seasons(stage: Stage, records: DataFrame) -> DataFrame:
     return records.withColumn("is_outdated", F.row_number().over(newest_first) > 1).withColumns(counts)
 
 
-def _count(store: Store, target: Store, stage: Stage, records: DataFrame) -> DataFrame:
+def _count(contents: DataFrame, target: Store, stage: Stage, records: DataFrame) -> DataFrame:
     recorded = records.selectExpr(*stage.slot, "explode(table_rows) AS (table_name, recorded)", "0 AS old", "0 AS kept")
-    found = [
-        where.plain(stage, table).selectExpr(*stage.slot, f"'{table}'", "0", *ones)
-        for table in stage.tables
-        for where, ones in ((store, ("1", "0")), (target, ("0", "1")))
-    ]
+    old = contents.selectExpr(*stage.slot, "table_name", "0", "old_rows", "0")
+    kept = [target.plain(stage, table).selectExpr(*stage.slot, f"'{table}'", "0", "0", "1") for table in stage.tables]
     totals = [F.expr(f"sum({name}) AS {name}_rows") for name in ("recorded", "old", "kept")]
-    return reduce(DataFrame.union, found, recorded).groupBy(*stage.slot, "table_name").agg(*totals)
+    return reduce(DataFrame.union, [recorded, old, *kept]).groupBy(*stage.slot, "table_name").agg(*totals)

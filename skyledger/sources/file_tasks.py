@@ -29,6 +29,9 @@ _LINE_SEARCH_BYTES = 64 * 1024
 # Opening a file counts as much as reading this many bytes.
 _OPEN_BYTES = 4096
 
+# Each copy is also created and renamed, which takes a remote store several requests however small it is.
+_COPIES_PER_TASK = 256
+
 
 def fingerprint(spark: SparkSession, uri: str) -> Column:
     """A struct of ``size_bytes``, ``sha256`` and ``line_count`` for the file named in column ``uri``.
@@ -63,6 +66,19 @@ def write_files(files: DataFrame) -> None:
     jobs.mapInArrow(write, "file_uri string").write.format("noop").mode("append").save()
 
 
+def can_copy(*roots: str) -> bool:
+    """Whether the roots are on file systems that tasks open with the session's own settings."""
+    return all(root.startswith(("file:", "hdfs:", "s3:", "s3a:")) for root in roots)
+
+
+def copy_files(files: DataFrame, count: int, size_bytes: int) -> None:
+    """Copy each ``source_uri`` to its ``file_uri``. The files' ``count`` and total size set the number of tasks."""
+    tasks = max(math.ceil(size_bytes / _TASK_BYTES), math.ceil(count / _COPIES_PER_TASK))
+    jobs = files.select("source_uri", "file_uri").repartition(min(tasks, count))
+    copy = partial(_copy_batches, Storage.of(files.sparkSession))
+    jobs.mapInArrow(copy, "file_uri string").write.format("noop").mode("append").save()
+
+
 def read_blocks(
     files: DataFrame, groups: Sequence[str], order: Sequence[str], block_bytes: int = _CHUNK_BYTES
 ) -> DataFrame:
@@ -162,3 +178,11 @@ def _write_batches(storage: Storage, batches: Iterator[pa.RecordBatch]) -> Itera
                 with storage.create(job["file_uri"]) as target:
                     target.writelines(chunks)
         yield batch.select(["file_uri"])
+
+
+def _copy_batches(storage: Storage, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for job in batch.to_pylist():
+            with storage.create(job["file_uri"]) as target:
+                target.writelines(_chunks(storage, job["source_uri"]))
+        yield batch.select(["file_uri"])
