@@ -11,11 +11,12 @@ for their owner to remove.
 import math
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import ExitStack
 from functools import partial
 from itertools import batched, groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.execution import in_parallel, measure
@@ -27,6 +28,9 @@ TARGET_FILE_BYTES = 128 << 20
 
 _BATCH_FOLDER = re.compile(r"(?P<partition>.*)batch=(?P<batch_id>[0-9]+)-(?P<generation>[0-9]+)")
 
+# A merge takes the place of its files, so it may skip none of them, whatever the session allows.
+_EVERY_FILE = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
+
 
 class BatchFolder(NamedTuple):
     """One folder of files. ``partition`` is the path above it, such as ``report_year=2025/report_month=1/``."""
@@ -75,12 +79,12 @@ class BatchFiles:
         """The folders that a merged copy hides, and that are still there."""
         return self._sorted_out(partitions)[1]
 
-    def read(self, folders: Sequence[BatchFolder] | None = None) -> DataFrame:
-        """The rows of some folders, by default of all that are live."""
+    def read(self, folders: Sequence[BatchFolder] | None = None, **options: bool) -> DataFrame:
+        """The rows of some folders, by default of all that are live. The ``options`` are for Spark's reader."""
         folders = self.live() if folders is None else folders
         if not folders:
             return no_rows(self.spark, self.columns)
-        reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.root)
+        reader = self.spark.read.schema(ddl(self.columns)).options(basePath=self.root, **options)
         return reader.parquet(*(f"{self.root}/{folder.path}" for folder in folders)).select(*self.columns)
 
     def files(self, folders: Sequence[BatchFolder] | None = None) -> DataFrame:
@@ -88,6 +92,14 @@ class BatchFiles:
         within = [folder.path for folder in (self.live() if folders is None else folders)]
         return list_files(self.spark, self.root, {name: self.columns[name] for name in self.partition_by}, within)
 
+    def row_counts(self, known: Mapping[str, int]) -> DataFrame:
+        """Each partition's ``count`` of live rows. Those whose count is ``known``, by their path, are not read."""
+        others = self.read([folder for folder in self.live() if folder.partition not in known])
+        counts = F.map_from_arrays(F.lit(list(known)), F.lit(list(known.values()))).cast("map<string,bigint>")
+        values = [F.expr("str_to_map(key, '/', '=')")[name].cast(self.columns[name]) for name in self.partition_by]
+        listed = self.spark.range(1, numPartitions=1).select(F.explode(counts)).select(*values, "value")
+        return others.groupBy(*self.partition_by).count().union(listed)
+
     def write(self, rows: DataFrame, batch_id: int) -> list[str]:
         """Store a batch's rows, and give the partitions that it touched."""
         with staged(rows.select(*self.columns), self._beside, self.partition_by) as files:
@@ -97,13 +109,15 @@ class BatchFiles:
         """Like ``write``, for staged files. What an earlier attempt at the batch put in place is kept."""
         return self._publish(files, lambda partition: BatchFolder(partition, batch_id, 0))
 
-    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> dict[str, int]:
         """Merge each partition that has more files than its size calls for, and remove what this replaces.
 
         No stream may be writing the table meanwhile. If this stops, readers lose nothing and it can be run again.
+        Returns the rows that were read back from the new files, by the path of their partition.
         """
-        self._merge(self.live(), target_bytes, lambda rows: rows)
+        merged_rows = self._merge(self.live(), target_bytes, lambda rows: rows)
         self._remove_replaced(None)
+        return merged_rows
 
     def tidy(self, partitions: Sequence[str], most_folders: int, reduce: Callable[[DataFrame], DataFrame]) -> None:
         """Merge those of the partitions that have more than ``most_folders``, passing their rows through ``reduce``.
@@ -122,25 +136,38 @@ class BatchFiles:
 
     def _merge(
         self, folders: Sequence[BatchFolder], target_bytes: int, reduce: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    ) -> dict[str, int]:
         sizes = self.files(folders).groupBy(self._partition_path()).agg(F.count("*"), F.sum("size_bytes")).collect()
         wanted = {partition: due for partition, files, size in sizes if files > (due := math.ceil(size / target_bytes))}
-        if not wanted:
-            return
-        rows = reduce(self.read([folder for folder in folders if folder.partition in wanted]))
-        counts = dict(rows.groupBy(self._partition_path()).count().collect())
+        last = {folder.partition: folder for folder in folders if folder.partition in wanted}
+        if not last:
+            return {}
+        written = {partition: Observation() for partition in last}
 
-        def merge(partition: str) -> None:
+        def merge(partition: str, staging: ExitStack) -> Staged:
             """A partition that is read by itself needs no shuffle: each task appends some of its files to one."""
-            merged = [folder for folder in folders if folder.partition == partition]
-            in_files = reduce(self.read(merged)).coalesce(wanted[partition])
-            with staged(in_files, self._beside, self.partition_by) as files:
-                if measure(files.read(), rows=F.count("*"))["rows"] != counts.get(partition, 0):
-                    raise OSError(f"Merging the files of {self.root} changed their row counts")
-                self._publish(files, lambda _: merged[-1]._replace(generation=merged[-1].generation + 1))
-
-        for some in batched(wanted, self.spark.sparkContext.defaultParallelism):
-            in_parallel(self.spark, *[partial(merge, partition) for partition in some])
+            rows = reduce(self.read([folder for folder in folders if folder.partition == partition], **_EVERY_FILE))
+            in_files = rows.coalesce(wanted[partition]).observe(written[partition], F.expr("count(*) AS rows"))
+            return staging.enter_context(staged(in_files, self._beside, self.partition_by))
+
+        with ExitStack() as staging:
+            copies = []
+            for some in batched(last, self.spark.sparkContext.defaultParallelism):
+                copies += in_parallel(self.spark, *[partial(merge, partition, staging) for partition in some])
+            stored = self._count_staged(copies)
+            if any(stored.get(partition, 0) != seen.get["rows"] for partition, seen in written.items()):
+                raise OSError(f"Merging the files of {self.root} changed their row counts")
+            for files in copies:
+                self._publish(files, lambda path: last[path]._replace(generation=last[path].generation + 1))
+        return stored
+
+    def _count_staged(self, copies: Sequence[Staged]) -> dict[str, int]:
+        """The rows that the files hold, by the path of their partition, from one scan."""
+        reader = self.spark.read.schema(ddl(self.columns)).option("recursiveFileLookup", True)
+        by_file = reader.parquet(*(files.path for files in copies)).groupBy("_metadata.file_path").count()
+        partition = F.regexp_extract("file_path", f"/({'[^/]+/' * len(self.partition_by)})[^/]+$", 1)
+        totals = by_file.groupBy(partition.alias("path")).agg(F.expr("sum(count) AS rows"))
+        return measure(totals, rows=F.expr("map_from_entries(collect_list(struct(path, rows)))"))["rows"]
 
     def _partition_path(self) -> Column:
         return F.concat(*(F.expr(f"'{name}=' || {name} || '/'") for name in self.partition_by))

@@ -112,13 +112,13 @@ class ValidatedTables(_BatchTable):
         figures = []
         for name, table in self.tables.items():
             before = materialize(table.files().groupBy(*PERIOD).count())
-            table.compact(target_bytes)
-            after = {
-                "stored_rows": table.read(),
-                "files_after": table.files(),
-                "replaced_files": table.files(table.replaced()),
+            merged_rows = table.compact(target_bytes)
+            counts = {
+                "files_before": before,
+                "stored_rows": table.row_counts(merged_rows),
+                "files_after": table.files().groupBy(*PERIOD).count(),
+                "replaced_files": table.files(table.replaced()).groupBy(*PERIOD).count(),
             }
-            counts = {"files_before": before} | {key: rows.groupBy(*PERIOD).count() for key, rows in after.items()}
             figures += [
                 rows.selectExpr("*", f"'{name}' AS dataset", f"'{key}' AS figure") for key, rows in counts.items()
             ]

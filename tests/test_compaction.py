@@ -1,8 +1,25 @@
 """Merging the files that batches have left."""
 
 import pyarrow.parquet as pq
+import pytest
 
+from skyledger.sources.staging import staged
+from skyledger.streaming import batches
 from skyledger.streaming.batches import BatchFiles, CommitLog
+from skyledger.streaming.sinks import ValidatedTables
+from tests.comparing import by_key
+from tests.faults import files_under
+from tests.test_publishing import months
+from tests.test_reads import COPIES, counting_reads, repeated
+
+
+def table_of(spark, folder, *months_by_batch):
+    log = CommitLog(spark, f"{folder}/committed")
+    table = BatchFiles(spark, f"{folder}/data", {"month": "int", "id": "bigint"}, ["month"], log)
+    for batch_id, listed in enumerate(months_by_batch):
+        table.write(spark.sql(f"SELECT explode(array({listed})) AS month, bigint(NULL) AS id"), batch_id)
+        log.commit(batch_id)
+    return table
 
 
 def test_files_are_appended_to_each_other_rather_than_shuffled(spark, tmp_path):
@@ -17,3 +34,43 @@ def test_files_are_appended_to_each_other_rather_than_shuffled(spark, tmp_path):
     assert len(merged) == 2
     stretches = sorted(ids[first : first + 100] for ids in merged for first in range(0, len(ids), 100))
     assert stretches == [list(range(first, first + 100)) for first in range(0, 400, 100)]
+
+
+def test_rows_are_read_once_to_be_merged_and_once_to_be_checked(spark, tmp_path):
+    raw = repeated(months(spark, 1))
+    tables = ValidatedTables(raw, str(tmp_path))
+    for batch_id in range(2):
+        tables.apply_batch(raw, batch_id)
+    figures = ["stored_rows", "files_before", "files_after"]
+    report, read = counting_reads(spark, lambda: by_key(tables.compact(), "dataset", *figures))
+    assert report == {"flights": (4 * COPIES, 2, 1), "rejected_flights": (2 * COPIES, 2, 1)}
+    assert read // (6 * COPIES) == 2
+
+
+def test_merged_compact_and_null_partitions_are_all_counted_with_their_repeats(spark, tmp_path):
+    table = table_of(spark, tmp_path, "1, 1, 2, 11, NULL", "1, 11, NULL")
+    for merged in ({"month=1/": 3, "month=11/": 2}, {}):
+        assert table.compact() == merged
+        assert dict(table.row_counts(merged).collect()) == {1: 3, 2: 1, 11: 2, None: 2}
+    empty = table_of(spark, tmp_path / "empty")
+    assert empty.row_counts(empty.compact()).isEmpty()
+
+
+def test_a_merge_that_loses_rows_replaces_nothing(spark, tmp_path, monkeypatch):
+    table = table_of(spark, tmp_path, "1, 2", "1, 2, 2")
+    before = files_under(tmp_path)
+    monkeypatch.setattr(batches, "staged", lambda rows, *place: staged(rows.offset(1), *place))
+    with pytest.raises(OSError, match="changed their row counts"):
+        table.compact()
+    assert files_under(tmp_path) == before
+
+
+def test_a_damaged_file_stops_a_merge_even_if_the_session_would_skip_it(spark, tmp_path, configure):
+    table = table_of(spark, tmp_path, "1", "1")
+    # The damage is made up for the test.
+    next(tmp_path.rglob("*.parquet")).write_bytes(b"no longer a Parquet file")
+    before = files_under(tmp_path)
+    configure("spark.sql.files.ignoreCorruptFiles", "true")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        table.compact()
+    assert files_under(tmp_path) == before
